@@ -1,0 +1,28 @@
+"""Handing tables of word weights to Spark's machine-learning estimators."""
+
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
+
+from lexitally.sources.scratch import scratch_folder
+
+
+def file_vectors(entries: DataFrame, slot: Column, value: Column, size: int) -> DataFrame:
+    """``(file_id, features)``: a sparse vector per file that sums each entry's value into its slot.
+
+    Values are summed by slot first, so even the largest file gathers ``size`` numbers at most.
+    """
+    slots = entries.groupBy("file_id", slot.cast("int").alias("slot")).agg(F.sum(value).cast("double").alias("value"))
+    gathered = slots.groupBy("file_id").agg(F.sort_array(F.collect_list(F.struct("slot", "value"))).alias("entries"))
+    # This is how Parquet stores a sparse vector. Writing it directly keeps the rows out of Python.
+    stored_form = F.struct(
+        F.lit(0).cast("tinyint").alias("type"),
+        F.lit(size).alias("size"),
+        F.col("entries.slot").alias("indices"),
+        F.col("entries.value").alias("values"),
+    )
+    folder = scratch_folder(entries.sparkSession, "vectors")
+    gathered.select("file_id", stored_form.alias("features")).write.parquet(folder)
+    schema = StructType([entries.schema["file_id"], StructField("features", VectorUDT())])
+    return entries.sparkSession.read.schema(schema).parquet(folder)
