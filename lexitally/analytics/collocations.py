@@ -15,16 +15,16 @@ from lexitally.sources.scratch import materialize
 
 def ngram_counts(lines: DataFrame, sizes: Sequence[int] = (2, 3), min_count: int = 2) -> DataFrame:
     """``(ngram, n, cnt)`` for the sequences of ``n`` consecutive words that recur."""
-    starts = explode_word_positions(lines).withColumn("n", F.explode(F.lit(list(sizes))))
-    ngrams = starts.where(F.col("pos") + F.col("n") <= F.size("words"))
-    ngrams = ngrams.select(phrase_at("words", "pos", F.col("n")).alias("ngram"), "n")
-    return count_by_key(ngrams, "ngram", "n").where(F.col("cnt") >= min_count)
+    candidates = [F.struct(phrase_at("words", "pos", n).alias("ngram"), F.lit(n).alias("n")) for n in sizes]
+    room = (F.size("words") - F.col("pos")).alias("room")
+    ngrams = explode_word_positions(lines).select(room, F.inline(F.array(*candidates)))
+    return count_by_key(ngrams.where(F.col("n") <= F.col("room")), "ngram", "n").where(F.col("cnt") >= min_count)
 
 
 def count_nearby_pairs(lines: DataFrame, max_distance: int) -> DataFrame:
     """``(word_a, word_b, cnt)`` for different words at most ``max_distance`` apart, in either order."""
     pairs = explode_word_pairs(lines, range(1, max_distance + 1)).where(F.col("word") != F.col("next_word"))
-    ordered = pairs.select(F.least("word", "next_word").alias("word_a"), F.greatest("word", "next_word").alias("word_b"))
+    ordered = pairs.select(F.least("word", "next_word"), F.greatest("word", "next_word")).toDF("word_a", "word_b")
     return count_by_key(ordered, "word_a", "word_b")
 
 

@@ -12,26 +12,30 @@ from lexitally.operators.aggregates import count_words, frequency_histogram
 from lexitally.operators.ordering import top_per_group
 from lexitally.operators.similarity import shared_word_products
 from lexitally.operators.skew import explode_range, join_lookup
+from lexitally.operators.tokens import explode_words
 from lexitally.operators.word_lists import without_stop_words
 from lexitally.sources.scratch import materialize
 
 
 def top_words_per_feed(lines: DataFrame, listed_words: DataFrame, k: int = 20) -> DataFrame:
-    """Each feed's ``k`` commonest words other than stop words, with the number of files using them."""
-    by_file = without_stop_words(count_words(lines, "feed", "file_id"), listed_words)
-    counts = by_file.groupBy("feed", "word").agg(F.sum("cnt").alias("cnt"), F.count("*").alias("n_files"))
+    """Each feed's ``k`` commonest words other than stop words, with the number of files using them.
+
+    Files are counted in a second pass, for the winners only. That is cheaper than
+    shuffling a row for every word of every file.
+    """
+    counts = without_stop_words(count_words(lines, "feed"), listed_words)
     top = top_per_group(counts, ["feed"], [F.desc("cnt"), "word"], k)
-    return top.select("feed", "word_rank", "word", "cnt", "n_files")
+    uses = join_lookup(explode_words(lines, "feed", "file_id"), materialize(top), ["feed", "word"], weight="cnt")
+    return uses.groupBy("feed", "word_rank", "word", "cnt").agg(F.count_distinct("file_id").alias("n_files"))
 
 
 def feed_vocabulary_profile(lines: DataFrame) -> DataFrame:
     """Each feed's lines, tokens, distinct words, words seen once, and entropy in bits per word."""
     # A line without words still gives one row, so that one pass counts both lines and words.
-    positions = lines.select(
-        "feed", F.col("line").isNotNull().alias("has_line"), F.posexplode_outer(split_words("line")).alias("pos", "word")
-    )
-    opens_line = F.col("has_line") & (F.zeroifnull("pos") == 0)
-    counts = positions.groupBy("feed", "word").agg(F.count("word").alias("cnt"), F.count_if(opens_line).alias("n_lines"))
+    has_line = F.col("line").isNotNull().alias("has_line")
+    positions = lines.select("feed", has_line, F.posexplode_outer(split_words("line")).alias("pos", "word"))
+    lines_opened = F.count_if(F.col("has_line") & (F.zeroifnull("pos") == 0))
+    counts = positions.groupBy("feed", "word").agg(F.count("word").alias("cnt"), lines_opened.alias("n_lines"))
     cnt, n_tokens, n_words = F.col("cnt"), F.sum("cnt"), F.count("word")
     entropy = F.log2(n_tokens) - F.try_divide(F.sum(cnt * F.log2(cnt)), n_tokens)
     return counts.groupBy("feed").agg(

@@ -50,15 +50,16 @@ def _count_extensions(candidates: DataFrame, known: int, longest: int) -> DataFr
     ``starts`` lists, in order, where a line has a frequent phrase of ``known`` words. A
     phrase that is longer by ``extra`` words needs as many further starts right after its own.
     """
-    extra = F.col("n_words") - known
 
-    def extends(start: Column, index: Column) -> Column:
-        return F.get("starts", index + extra) == start + extra
+    def phrases_of(n_words: int) -> Column:
+        extra = n_words - known
+        starts = F.filter("starts", lambda start, index: F.get("starts", index + extra) == start + extra)
+        phrases = F.array_distinct(F.transform(starts, lambda start: phrase_at("words", start, n_words)))
+        return F.struct(phrases.alias("phrases"), F.lit(n_words).alias("n_words"))
 
-    phrases = F.transform(F.filter("starts", extends), lambda start: phrase_at("words", start, F.col("n_words")))
     return (
-        candidates.withColumn("n_words", F.explode(F.sequence(F.lit(known + 1), F.lit(longest))))
-        .select(F.explode(F.array_distinct(phrases)).alias("phrase"), "n_words", "copies")
+        candidates.select("copies", F.inline(F.array(*map(phrases_of, range(known + 1, longest + 1)))))
+        .select(F.explode("phrases").alias("phrase"), "n_words", "copies")
         .groupBy("phrase", "n_words")
         .agg(F.sum("copies").alias("support"))
     )

@@ -1,9 +1,10 @@
 """Finding words in the files of a table of ``(file_id, byte_offset, line)``."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexitally.functions.numbers import ranking_key
+from lexitally.functions.text import phrase_at
 from lexitally.operators.aggregates import count_by_key, count_words
 from lexitally.operators.ordering import running_totals, top_per_group
 from lexitally.operators.skew import join_lookup
@@ -23,7 +24,9 @@ def build_inverted_index(lines: DataFrame, output: str) -> None:
     """
     check_output(lines, output, replace=False)
     words = explode_words(lines.select("file_id", "byte_offset", "line").distinct(), "file_id", "byte_offset")
-    postings = words.groupBy("word", "file_id").agg(F.count("*").alias("cnt"), F.min("byte_offset").alias("first_offset"))
+    postings = words.groupBy("word", "file_id").agg(
+        F.count("*").alias("cnt"), F.min("byte_offset").alias("first_offset")
+    )
     with scratch_scope(lines.sparkSession):
         ranked = running_totals(
             postings,
@@ -65,11 +68,10 @@ def watch_word_concordance(lines: DataFrame, listed_words: DataFrame, width: int
 
     A redelivered line counts once. Copies are removed among the matches, so the text is not shuffled.
     """
-
-    def context(offsets: range) -> Column:
-        return F.concat_ws(" ", *(F.get("words", F.col("pos") + offset) for offset in offsets))
-
     occurrences = explode_word_positions(lines, "file_id", "byte_offset").withColumns(
-        {"left_words": context(range(-width, 0)), "right_words": context(range(1, width + 1))}
+        {
+            "left_words": phrase_at("words", F.col("pos") - width, width),
+            "right_words": phrase_at("words", F.col("pos") + 1, width),
+        }
     )
     return only_watch_words(occurrences.drop("words"), listed_words).distinct()

@@ -3,19 +3,20 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexitally.functions.numbers import DEFAULT_SEED, is_drawn, seeded_hash
 from lexitally.operators.aggregates import count_by_key, count_words
-from lexitally.operators.ordering import number_rows
 from lexitally.operators.pairs import lower_key
+from lexitally.operators.similarity import in_tile_pairs
 from lexitally.operators.tokens import explode_words
 from lexitally.session import shuffle_partitions
 from lexitally.sources.outputs import write_table
 
 # 2^16 HyperLogLog registers: at most 64 KiB, with a standard error of 0.4%.
 _HLL_REGISTER_BITS = 16
+_FEEDS_PER_TILE = 16
 # A count-min estimate is too high by over N/10,000 with a chance below (10,000/width)^depth, or 0.06%.
 _COUNT_MIN_WIDTH = 1 << 16
 _COUNT_MIN_DEPTH = 4
@@ -53,18 +54,29 @@ def estimate_vocabulary_overlap(sketches: DataFrame) -> DataFrame:
 
     The shared words follow by inclusion and exclusion, so their error is relative to the union.
     """
-    feeds = number_rows(sketches.where(F.col("feed").isNotNull()).select("feed", "sketch"), ["feed"], "place")
-    feeds = feeds.withColumn("size", F.hll_sketch_estimate("sketch"))
-    first, second = (feeds.toDF(*(f"{name}_{side}" for name in feeds.columns)) for side in "ab")
-    # The rows of the result are laid out as bare numbers before any sketch is attached to them.
-    pairs = second.where(F.col("place_b") > 1).select(
-        "place_b", F.explode(F.sequence(F.lit(1), F.col("place_b") - 1)).alias("place_a")
+    named = sketches.where(F.col("feed").isNotNull())
+    n_tiles = max(1, math.ceil(named.count() / _FEEDS_PER_TILE))
+
+    def side(tile: str) -> Column:
+        summary = F.struct("feed", "sketch", F.hll_sketch_estimate("sketch").alias("size"))
+        return F.collect_list(F.when(F.col("tile") == F.col(tile), summary))
+
+    tiled = in_tile_pairs(named, "feed", n_tiles).repartition(shuffle_partitions(sketches.sparkSession), "low", "high")
+    sized = (
+        tiled.groupBy("low", "high")
+        .agg(side("low").alias("one"), side("high").alias("other"))
+        .withColumn("one", F.explode("one"))
+        .withColumn("other", F.explode("other"))
+        .where((F.col("low") != F.col("high")) | (F.col("one.feed") < F.col("other.feed")))
+        .withColumn("est_union", F.hll_sketch_estimate(F.hll_union("one.sketch", "other.sketch")))
+    )
+    shared = F.greatest(F.col("one.size") + F.col("other.size") - F.col("est_union"), F.lit(0))
+    return sized.select(
+        F.least("one.feed", "other.feed").alias("feed_a"),
+        F.greatest("one.feed", "other.feed").alias("feed_b"),
+        F.least(shared, "est_union").alias("est_shared"),
+        "est_union",
     )
-    pairs = pairs.repartition(shuffle_partitions(sketches.sparkSession), "place_a", "place_b")
-    union = F.hll_sketch_estimate(F.hll_union("sketch_a", "sketch_b"))
-    sized = pairs.join(first, "place_a").join(second, "place_b").withColumn("est_union", union)
-    shared = F.greatest(F.col("size_a") + F.col("size_b") - F.col("est_union"), F.lit(0))
-    return sized.select("feed_a", "feed_b", F.least(shared, "est_union").alias("est_shared"), "est_union")
 
 
 def heavy_words(lines: DataFrame, one_in: int = 1000) -> DataFrame:
@@ -75,12 +87,11 @@ def heavy_words(lines: DataFrame, one_in: int = 1000) -> DataFrame:
     """
     tracked = F.lit(_TRACKED_PER_HEAVY_WORD * one_in)
     words = explode_words(_with_merge_group(lines), "merge_group")
-    partial = words.groupBy("merge_group").agg(
-        F.count("*").alias("n_tokens"), F.call_function("approx_top_k_accumulate", F.col("word"), tracked).alias("sketch")
-    )
-    merged = partial.groupBy(F.lit(True)).agg(
-        F.sum("n_tokens").alias("n_tokens"), F.call_function("approx_top_k_combine", F.col("sketch"), tracked).alias("sketch")
-    )
+    sketch = F.call_function("approx_top_k_accumulate", F.col("word"), tracked).alias("sketch")
+    partial = words.groupBy("merge_group").agg(F.count("*").alias("n_tokens"), sketch)
+    combined = F.call_function("approx_top_k_combine", F.col("sketch"), tracked).alias("sketch")
+    # With a key, even a constant one, a text without words gives no row rather than an empty sketch.
+    merged = partial.groupBy(F.lit(True)).agg(F.sum("n_tokens").alias("n_tokens"), combined)
     leaders = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(2 * one_in))
     estimates = merged.select(F.inline(leaders).alias("word", "est_cnt"), "n_tokens")
     return estimates.where(F.col("est_cnt") * one_in >= F.col("n_tokens"))
@@ -96,14 +107,15 @@ def estimate_word_counts(words: DataFrame, sketch_folder: str) -> DataFrame:
     sketch = words.sparkSession.read.schema("cell int, cnt bigint").parquet(sketch_folder)
     cells = _count_min_cells(lower_key(words.select("word").dropna()))
     # The sketch has at most width * depth rows.
-    return cells.join(F.broadcast(sketch), "cell", "left").groupBy("word").agg(F.min(F.zeroifnull("cnt")).alias("est_cnt"))
+    looked_up = cells.join(F.broadcast(sketch), "cell", "left")
+    return looked_up.groupBy("word").agg(F.min(F.zeroifnull("cnt")).alias("est_cnt"))
 
 
 def frequency_quantiles(lines: DataFrame, percents: Sequence[int] = (50, 75, 90, 95, 99)) -> DataFrame:
     """``(feed, pct, est_freq)``: percentiles of the counts of a feed's words, within 0.1% by rank."""
     estimates = F.percentile_approx("cnt", [percent / 100 for percent in percents], accuracy=1000)
-    feeds = count_words(lines, "feed").groupBy("feed").agg(F.lit(list(percents)).alias("pct"), estimates.alias("est_freq"))
-    return feeds.select("feed", F.inline(F.arrays_zip("pct", "est_freq")))
+    feeds = count_words(lines, "feed").groupBy("feed").agg(estimates.alias("est_freq"))
+    return feeds.select("feed", F.inline(F.arrays_zip(F.lit(list(percents)).alias("pct"), "est_freq")))
 
 
 def sampled_word_count(lines: DataFrame, one_in: int = 10, seed: int = DEFAULT_SEED) -> DataFrame:

@@ -28,7 +28,8 @@ def top_words(lines: DataFrame, listed_words: DataFrame, k: int = 100) -> DataFr
     """The ``k`` commonest words other than stop words, each with its ``share`` of all such words."""
     counts = without_stop_words(count_words(lines), listed_words)
     share = F.col("cnt") / counts.agg(F.sum("cnt")).scalar()
-    return top_per_group(counts, [], [F.desc("cnt"), "word"], k).select("word_rank", "word", "cnt", share.alias("share"))
+    top = top_per_group(counts, [], [F.desc("cnt"), "word"], k)
+    return top.select("word_rank", "word", "cnt", share.alias("share"))
 
 
 def word_rank_coverage(lines: DataFrame) -> DataFrame:

@@ -74,19 +74,28 @@ def split_lines(text: ColumnOrName) -> Column:
     return F.when(text != "", F.split(body, "\n")).otherwise(F.array())
 
 
-def phrase_at(words: ColumnOrName, start: ColumnOrName, length: Column | int) -> Column:
-    """Up to ``length`` words from position ``start``, counted from 0, joined by spaces."""
-    return F.array_join(F.slice(words, as_column(start) + 1, length), " ")
+def phrase_at(words: ColumnOrName, start: ColumnOrName, length: int) -> Column:
+    """The ``length`` words from position ``start``, counted from 0, joined by spaces.
+
+    Positions outside the array are left out.
+    """
+    # Inside a lambda, slice would copy the whole array for every phrase.
+    return F.concat_ws(" ", *(F.get(words, as_column(start) + offset) for offset in range(length)))
+
+
+def has_line_break(text: ColumnOrName) -> Column:
+    """True if a text holds a CR or an LF, and so cannot be written as one line."""
+    return as_column(text).contains("\n") | as_column(text).contains("\r")
 
 
 def ascii_lower(text: ColumnOrName) -> Column:
     """Lower-case the ASCII letters of any text and leave all other characters alone."""
-    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    return _fold_ascii(text, F.lower, string.ascii_uppercase, string.ascii_lowercase)
 
 
 def ascii_upper(text: ColumnOrName) -> Column:
     """Upper-case the ASCII letters of any text and leave all other characters alone."""
-    return F.translate(text, string.ascii_lowercase, string.ascii_uppercase)
+    return _fold_ascii(text, F.upper, string.ascii_lowercase, string.ascii_uppercase)
 
 
 def unicode_lower(text: ColumnOrName) -> Column:
@@ -94,6 +103,12 @@ def unicode_lower(text: ColumnOrName) -> Column:
     return F.collate(F.lower(F.collate(text, "UNICODE")), "UTF8_BINARY").cast("string")
 
 
+def _fold_ascii(text: ColumnOrName, fold: CaseFold, letters: str, folded: str) -> Column:
+    # translate is slow, and only needed for text that holds more than ASCII.
+    is_ascii = F.octet_length(text) == F.length(text)
+    return F.when(is_ascii, fold(as_column(text))).otherwise(F.translate(text, letters, folded))
+
+
 def _delimiters_to_spaces(text: ColumnOrName) -> Column:
     # The result is pure ASCII with one kind of delimiter, so folding its case and
     # splitting it both take the JVM's fast paths.

@@ -18,7 +18,10 @@ FILE_VERSIONS = Table(
     merge={"version": F.max},
 )
 FILE_WORD_COUNTS = Table(
-    "file_word_counts", "word string, cnt bigint, n_files bigint", merge={"cnt": F.sum, "n_files": F.sum}, drop_zeros=True
+    "file_word_counts",
+    "word string, cnt bigint, n_files bigint",
+    merge={"cnt": F.sum, "n_files": F.sum},
+    drop_zeros=True,
 )
 
 

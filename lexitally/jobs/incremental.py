@@ -65,8 +65,9 @@ def backfill_late_lines(store: Store, lines: DataFrame) -> None:
     ``lines`` must hold all late lines so far of any day that it touches. Lines that were
     on time are ignored, and running this twice changes nothing.
     """
-    late = _daily_counts(lines.where(arrived_late()), "late_cnt", "on_time_cnt")
-    store.apply(None, lambda draft: draft.merge(DAILY_COUNTS, late))
+    late = lines.where(arrived_late())
+    recounts = _daily_counts(late, "late_cnt", "on_time_cnt")
+    store.apply(None, lambda draft: draft.merge(DAILY_COUNTS, recounts, days_written(late)))
 
 
 def read_daily_counts(store: Store, days: list[str] | None = None) -> DataFrame:
@@ -75,6 +76,12 @@ def read_daily_counts(store: Store, days: list[str] | None = None) -> DataFrame:
     return store.read(DAILY_COUNTS, days=days).select("written_day", "word", total.alias("cnt"), "late_cnt")
 
 
+def days_written(lines: DataFrame) -> list[str]:
+    """The ISO dates, in UTC, on which some of the lines were written."""
+    days = lines.select(utc_day("written_at").alias("day")).dropna().distinct()
+    return [day for (day,) in days.select(F.col("day").cast("string")).collect()]
+
+
 def _daily_counts(lines: DataFrame, counted: str, left_at_zero: str) -> DataFrame:
     counts = count_words(lines.withColumn("written_day", utc_day("written_at")), "written_day")
     return counts.withColumnRenamed("cnt", counted).withColumn(left_at_zero, F.lit(0))

@@ -4,19 +4,20 @@ Lines that a job cannot use are kept as Parquet in the folder ``rejects``, with
 line number and a reason. It defaults to the output's name followed by ``.rejects``.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexitally.functions.numbers import exact_sum
+from lexitally.functions.text import has_line_break
 from lexitally.operators.aggregates import count_by_key, frequency_histogram
 from lexitally.operators.ordering import number_rows, with_next_key
 from lexitally.operators.pairs import lower_key, swap_key_value
 from lexitally.operators.skew import join_lookup
 from lexitally.session import shuffle_partitions
-from lexitally.sources.kv_text import read_kv_text, write_kv_text
+from lexitally.sources.kv_text import write_kv_text
 from lexitally.sources.outputs import check_output, write_rejects
 from lexitally.sources.scratch import materialize
-from lexitally.sources.stored_counts import invalid_lines, read_stored_runs, valid_counts
+from lexitally.sources.stored_counts import read_stored_runs, unusable_lines, valid_counts
 
 
 def histogram_from_stored_counts(
@@ -27,10 +28,12 @@ def histogram_from_stored_counts(
     Every valid line stands for one word, even if the word repeats.
     """
     stored = read_stored_runs(spark, source)
-    _set_aside(invalid_lines(stored), output, rejects)
-    histograms = frequency_histogram(valid_counts(stored), "run_id")
-    write_kv_text(histograms, output, "freq", "n_words", replace=True, order_by=["freq"], partition_by=["run_id"])
-    return read_kv_text(spark, output, "freq bigint, n_words bigint, run_id bigint").select(*histograms.columns)
+    _set_aside(unusable_lines(stored, words_are_written=False), output, rejects)
+    histograms = materialize(frequency_histogram(valid_counts(stored), "run_id"))
+    # Histograms are small but their folders many, so all tasks share in creating them.
+    layout = {"order_by": ["freq"], "partition_by": ["run_id"], "files": shuffle_partitions(spark)}
+    write_kv_text(histograms, output, "freq", "n_words", replace=True, **layout)
+    return histograms
 
 
 def merge_stored_runs(spark: SparkSession, source: str, output: str, *, rejects: str | None = None) -> DataFrame:
@@ -39,10 +42,10 @@ def merge_stored_runs(spark: SparkSession, source: str, output: str, *, rejects:
     The result is ``(word, cnt, n_runs)``. A total beyond 64 bits is an error.
     """
     stored = read_stored_runs(spark, source)
-    _set_aside(_lines_not_written(stored), output, rejects)
+    _set_aside(unusable_lines(stored, words_are_written=True), output, rejects)
     totals = exact_sum("cnt").alias("cnt"), F.count_distinct("run_id").alias("n_runs")
     merged = materialize(lower_key(valid_counts(stored)).groupBy("word").agg(*totals))
-    write_kv_text(merged.where(~_breaks_line("word")), output, "word", "cnt", replace=True, order_by=["word"])
+    write_kv_text(merged.where(~has_line_break("word")), output, "word", "cnt", replace=True, order_by=["word"])
     return merged
 
 
@@ -54,11 +57,12 @@ def sort_by_count(
     The result is ``(row_no, freq, word)``. Any earlier output is replaced.
     """
     stored = read_stored_runs(spark, source)
-    _set_aside(_lines_not_written(stored), output, rejects)
+    _set_aside(unusable_lines(stored, words_are_written=True), output, rejects)
     order = ["freq", "word"]
     numbered = number_rows(swap_key_value(valid_counts(stored)), order)
     files = files or max(2, shuffle_partitions(spark))
-    write_kv_text(numbered.where(~_breaks_line("word")), output, *order, replace=True, order_by=["row_no"], files=files)
+    writable = numbered.where(~has_line_break("word"))
+    write_kv_text(writable, output, *order, replace=True, order_by=["row_no"], files=files)
     return numbered
 
 
@@ -82,17 +86,6 @@ def compare_runs(stored: DataFrame) -> DataFrame:
     )
 
 
-def _breaks_line(text: str) -> Column:
-    return F.col(text).contains("\n") | F.col(text).contains("\r")
-
-
-def _lines_not_written(stored: DataFrame) -> DataFrame:
-    """The invalid lines, and the valid ones whose word would not survive as a line of text."""
-    broken = valid_counts(stored.where(_breaks_line("line")))
-    unwritable = broken.select("run_id", "line_no", F.concat_ws("\t", "word", "cnt"), F.lit("line_break_in_word"))
-    return invalid_lines(stored).union(unwritable)
-
-
 def _set_aside(lines: DataFrame, output: str, rejects: str | None) -> None:
     check_output(lines, output, replace=True)
     write_rejects(lines, rejects or f"{output.rstrip('/')}.rejects", beside=output, replace=True)

@@ -1,25 +1,24 @@
 """Sorting files into groups of similar word use by k-means.
 
-Spark's k-means sends dense centres to every task, so it can only work on words hashed into
-a fixed number of slots. That gives a first grouping. The steps that follow use the true
-words, with the means kept as a table, so the reported means and distances are exact.
+On long sparse vectors k-means stalls wherever it starts, and Spark's implementation would
+send centres as long as the vocabulary to every task. A first grouping is therefore taken
+from the corpus's main themes. The steps that follow use the true words, with the means kept
+as a table, so the reported means and distances are exact.
 """
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import Normalizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lexitally.analytics.search import tf_idf
 from lexitally.functions.numbers import DEFAULT_SEED
-from lexitally.models.features import file_vectors
+from lexitally.models.file_matrix import FileMatrix
 from lexitally.operators.aggregates import count_by_key
 from lexitally.operators.graphs import NotSettledError
 from lexitally.operators.skew import join_lookup
 from lexitally.sources.outputs import check_output, write_table
 from lexitally.sources.scratch import LatestTable, materialize, scratch_scope
 
-_HASHED_SLOTS = 1 << 14
+_HASHED_SLOTS = 1 << 15
 _SETTLED_SHARE = 0.97
 _MAX_STEPS = 50
 # Squared distances below this are floating-point noise.
@@ -50,10 +49,10 @@ def cluster_files(
                 F.zeroifnull(F.max("squared_distance")),
             ).first()
             unused = sorted(set(range(k)) - set(sizes))
-            if unused and its_distance > 0:
-                moved = F.when(F.col("file_id") == farthest, unused[0]).otherwise(F.col("cluster_no"))
-            elif n_moving > (1 - _SETTLED_SHARE) * sum(sizes.values()):
+            if n_moving > (1 - _SETTLED_SHARE) * sum(sizes.values()):
                 moved = F.col("nearest")
+            elif unused and its_distance > 0:
+                moved = F.when(F.col("file_id") == farthest, unused[0]).otherwise(F.col("cluster_no"))
             else:
                 return _store(files, means, output)
             files = files.select("file_id", "norm", "n_words", moved.alias("cluster_no"))
@@ -61,15 +60,14 @@ def cluster_files(
 
 
 def _first_grouping(weights: DataFrame, k: int, seed: int) -> DataFrame:
-    """``(file_id, norm, n_words, cluster_no)`` from k-means on hashed words."""
+    """``(file_id, norm, n_words, cluster_no)``, with each file under the theme that it follows most."""
     score = F.col("score")
+    matrix = FileMatrix(weights, F.pmod(F.hash("word"), F.lit(_HASHED_SLOTS)), score, _HASHED_SLOTS)
+    themes = matrix.themes(k, seed)
+    leanings = matrix.map_files(lambda block: block.sum_by_file(themes[block.slots]), "leanings")
+    strongest = (F.array_position("leanings", F.array_max("leanings")) - 1).cast("int")
     files = weights.groupBy("file_id").agg(F.sqrt(F.sum(score * score)).alias("norm"), F.count("*").alias("n_words"))
-    if weights.isEmpty():
-        return files.withColumn("cluster_no", F.lit(0))
-    hashed = file_vectors(weights, F.pmod(F.hash("word"), F.lit(_HASHED_SLOTS)), score, _HASHED_SLOTS)
-    points = Normalizer(inputCol="features", outputCol="point").transform(hashed)
-    model = KMeans(k=k, seed=seed, maxIter=10, featuresCol="point", predictionCol="cluster_no").fit(points)
-    return files.join(model.transform(points).select("file_id", "cluster_no"), "file_id")
+    return files.join(leanings.select("file_id", strongest.alias("cluster_no")), "file_id")
 
 
 def _means(weights: DataFrame, files: DataFrame, sizes: dict[int, int], k: int) -> DataFrame:
@@ -102,4 +100,5 @@ def _measure(weights: DataFrame, files: DataFrame, means: DataFrame, sizes: dict
 def _store(files: DataFrame, means: DataFrame, output: str) -> DataFrame:
     by_cluster = means.select(F.posexplode("means").alias("cluster_no", "mean"), "word")
     write_table(by_cluster.where(F.col("mean") > 0).select("cluster_no", "word", "mean"), f"{output}/means")
-    return materialize(files.select("file_id", "cluster_no", F.sqrt("squared_distance").alias("distance")), f"{output}/files")
+    distances = files.select("file_id", "cluster_no", F.sqrt("squared_distance").alias("distance"))
+    return materialize(distances, f"{output}/files")

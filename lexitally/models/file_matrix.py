@@ -1,0 +1,112 @@
+"""A sparse matrix of files by word slots, spread over the cluster.
+
+The number of slots is fixed, so the dense matrices that are sent to the tasks and collected
+from them, with one row per slot and a few columns, do not grow with the corpus.
+"""
+
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from lexitally.sources.scratch import materialize
+
+_FILES_PER_BLOCK = 1000
+_POWER_STEPS = 4
+_SPARE_DIRECTIONS = 8
+_ROTATION_STEPS = 50
+
+
+@dataclass(frozen=True)
+class Block:
+    """Some rows of the matrix inside a task, as the row, slot and value of each entry."""
+
+    file_ids: pa.Array
+    rows: np.ndarray
+    slots: np.ndarray
+    values: np.ndarray
+    n_slots: int
+
+    def sum_by_file(self, factors: np.ndarray) -> np.ndarray:
+        """Multiply each entry's value by its row of ``factors``, and sum the products per file."""
+        return np.column_stack([np.bincount(self.rows, self.values * f, len(self.file_ids)) for f in factors.T])
+
+    def sum_by_slot(self, factors: np.ndarray) -> np.ndarray:
+        """Multiply each entry's value by its row of ``factors``, and sum the products per slot."""
+        return np.column_stack([np.bincount(self.slots, self.values * f, self.n_slots) for f in factors.T])
+
+
+class FileMatrix:
+    """One row per ``file_id``, scaled to length 1 so that a huge file counts no more than a small one."""
+
+    def __init__(self, entries: DataFrame, slot: Column, value: Column, n_slots: int):
+        # Values are summed by slot first, so even the largest file gathers n_slots numbers at most.
+        cells = entries.groupBy("file_id", slot.cast("int").alias("slot")).agg(F.sum(value).alias("value"))
+        rows = cells.groupBy("file_id").agg(F.collect_list(F.struct("slot", "value")).alias("cells"))
+        self._rows = materialize(rows)
+        self._n_slots = n_slots
+
+    def map_files(self, compute: Callable[[Block], np.ndarray], name: str) -> DataFrame:
+        """``(file_id, name)`` with the row of numbers that ``compute`` gives for each file of a block."""
+        n_slots = self._n_slots
+
+        def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for block in _blocks(batches, n_slots):
+                yield pa.record_batch({"file_id": block.file_ids, name: pa.array(list(compute(block)))})
+
+        return self._rows.mapInArrow(apply, f"file_id bigint, {name} array<double>")
+
+    def sum_blocks(self, compute: Callable[[Block], np.ndarray], width: int) -> np.ndarray:
+        """The sum over all blocks of a matrix with one row per slot and ``width`` columns."""
+        n_slots, names = self._n_slots, [f"column_{no}" for no in range(width)]
+
+        def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            partial = sum(map(compute, _blocks(batches, n_slots)), np.zeros((n_slots, width)))
+            used = np.flatnonzero(partial.any(axis=1))
+            yield pa.record_batch([used, *partial[used].T], names=["slot", *names])
+
+        partials = self._rows.mapInArrow(add_up, "slot bigint, " + ", ".join(f"{name} double" for name in names))
+        slots, *sums = (column.to_numpy() for column in partials.groupBy("slot").sum(*names).toArrow().columns)
+        total = np.zeros((n_slots, width))
+        total[slots] = np.column_stack(sums)
+        return total
+
+    def themes(self, k: int, seed: int) -> np.ndarray:
+        """``k`` directions, as columns, that each stand for the words one kind of file favours.
+
+        They are the leading singular vectors, found by subspace iteration (Halko et al., 2011)
+        and then turned by varimax so that each rests on slots of its own (Rohe and Zeng, 2023).
+        """
+        directions = np.random.default_rng(seed).standard_normal((self._n_slots, k + _SPARE_DIRECTIONS))
+        for _ in range(_POWER_STEPS):
+            directions = np.linalg.svd(self._gram_times(directions), full_matrices=False).U
+        return _varimax(directions[:, :k])
+
+    def _gram_times(self, directions: np.ndarray) -> np.ndarray:
+        def multiply(block: Block) -> np.ndarray:
+            return block.sum_by_slot(block.sum_by_file(directions[block.slots])[block.rows])
+
+        return self.sum_blocks(multiply, directions.shape[1])
+
+
+def _blocks(batches: Iterator[pa.RecordBatch], n_slots: int) -> Iterator[Block]:
+    for batch in batches:
+        for start in range(0, len(batch), _FILES_PER_BLOCK):
+            files = batch.slice(start, _FILES_PER_BLOCK)
+            rows = np.arange(len(files)).repeat(files["cells"].value_lengths().to_numpy())
+            slots, values = (field.to_numpy() for field in files["cells"].flatten().flatten())
+            lengths = np.maximum(np.sqrt(np.bincount(rows, values * values)), np.finfo(float).tiny)
+            yield Block(files["file_id"], rows, slots, values / lengths[rows], n_slots)
+
+
+def _varimax(directions: np.ndarray) -> np.ndarray:
+    turned = directions
+    for _ in range(_ROTATION_STEPS):
+        squares = turned * turned
+        left, _, right = np.linalg.svd(directions.T @ (turned * (squares - squares.mean(axis=0))))
+        turned = directions @ (left @ right)
+    # A direction and its opposite are equally good; take the one whose large entries are positive.
+    return turned * np.where((turned**3).sum(axis=0) < 0, -1, 1)

@@ -69,7 +69,7 @@ def train_genre_model(counts: DataFrame, training_files: DataFrame, model: str)
 
     tokens = [F.sum(F.col("by_genre")[index]) for index in range(len(sizes))]
     n_words, *n_tokens = _read_words(counts, model).agg(F.count("*"), *tokens).first()
-    genres = [{"genre": genre, "n_files": n_files, "n_tokens": total} for (genre, n_files), total in zip(sizes, n_tokens)]
+    genres = [{"genre": genre, "n_files": size, "n_tokens": total} for (genre, size), total in zip(sizes, n_tokens)]
     filesystem.write_note(spark, f"{model}/genres.json", json.dumps({"n_words": n_words, "genres": genres}))
 
 

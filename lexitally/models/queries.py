@@ -35,7 +35,8 @@ def file_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def topic_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn eight topics, and give each file's share of each with the topic's leading words."""
-    return topics.describe_mixes(*topics.learn_topics(load_text_table(spark, data_dir), scratch_folder(spark, "topics")))
+    leading_words, mixes = topics.learn_topics(load_text_table(spark, data_dir), scratch_folder(spark, "topics"))
+    return topics.describe_mixes(leading_words, mixes)
 
 
 def word_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

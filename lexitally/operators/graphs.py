@@ -6,10 +6,10 @@ executor costs only the step in hand.
 
 import math
 
-from pyspark.sql import DataFrame, Observation, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lexitally.operators.skew import Salting
+from lexitally.operators.skew import Salting, join_lookup
 from lexitally.session import shuffle_partitions
 from lexitally.sources.scratch import LatestTable, materialize, scratch_folder, scratch_scope
 
@@ -32,15 +32,17 @@ def connected_components(edges: DataFrame, max_steps: int = 200) -> DataFrame:
     result = scratch_folder(spark, "components")
     with scratch_scope(spark):
         latest = LatestTable()
-        links = latest.keep(edges.select(F.greatest(*edges.columns).alias("node"), F.least(*edges.columns).alias("other")))
+        links = latest.keep(edges.select(F.greatest(*edges.columns), F.least(*edges.columns)).toDF("node", "other"))
         for _ in range(max_steps):
             has_lower = F.bool_or(F.col("other") < F.col("node")).alias("has_lower")
             nodes = _both_ways(links).groupBy("node").agg(F.count("*").alias("degree"), has_lower)
-            if nodes.where(F.col("has_lower") & (F.col("degree") > 1)).count() == 0:
+            is_unsettled = F.col("has_lower") & (F.col("degree") > 1)
+            n_unsettled, max_degree = nodes.agg(F.count_if(is_unsettled), F.max("degree")).first()
+            if n_unsettled == 0:
                 # Only stars are left: every node is linked to its component's lowest node alone.
                 centres = links.select(F.col("other").alias("node"), "other").distinct()
                 return materialize(links.union(centres).toDF("node", "component"), result)
-            hubs = Salting.find(nodes, ["node"], "degree")
+            hubs = _find_hubs(nodes, "node", max_degree)
             links = latest.keep(_small_star(_large_star(links, hubs), hubs).distinct())
     raise NotSettledError(f"components were still merging after {max_steps} steps")
 
@@ -60,40 +62,23 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3,
     result = scratch_folder(spark, "scores")
     with scratch_scope(spark):
         edges = materialize(edges)
-        out_weight = F.sum(F.when(F.col("target").isNotNull(), F.col("weight")).otherwise(0)).alias("out_weight")
-        nodes = materialize(edges.groupBy("node").agg(out_weight, F.count("*").alias("degree")))
-        hubs = Salting.find(nodes, ["node"], "degree")
-        tasks = min(shuffle_partitions(spark), math.ceil(edges.count() / _EDGES_PER_TASK))
-        if tasks == 0:
+        nodes = materialize(_numbered_nodes(edges))
+        n_edges, max_degree, mean_weight = nodes.agg(F.sum("degree"), F.max("degree"), F.avg("weight")).first()
+        if n_edges is None:
             return materialize(nodes.select("node", F.lit(0.0).alias("score")), result)
-
-        # A weightless edge to itself carries each node's own columns through a step.
-        loops = nodes.select("node", F.col("node").alias("target"), F.lit(0).alias("weight"), F.lit(True).alias("is_own"))
-        links = edges.where(F.col("target").isNotNull()).withColumn("is_own", F.lit(False)).unionByName(loops)
-        links = hubs.spread(links).repartition(tasks, *hubs.join_columns).persist()
+        hubs = _find_hubs(nodes, "id", max_degree)
+        tasks = min(shuffle_partitions(spark), math.ceil(n_edges / _EDGES_PER_TASK))
+        moves = hubs.spread(_moves(edges, nodes, damping)).repartition(tasks, *hubs.join_columns).persist()
         try:
-            latest, jump = LatestTable(), 1 - damping
-            scores = nodes.select("node", "out_weight", F.lit(1.0).alias("score"))
-            for _ in range(math.ceil(max_steps / _STEPS_PER_CHECK)):
-                for _ in range(_STEPS_PER_CHECK):
-                    scores = _walk(links, scores, hubs, jump, damping)
-                seen = Observation()
-                scores = latest.keep(
-                    scores.observe(
-                        seen,
-                        F.sum("score").alias("total"),
-                        F.max(F.abs(F.col("score") - F.col("previous"))).alias("change"),
-                        F.avg(F.col("score") * F.when(F.col("out_weight") > 0, 1 - damping).otherwise(1)).alias("jump"),
-                    )
-                )
-                # Dividing by the total can double the relative error.
-                if seen.get["change"] <= jump * tolerance / (2 + tolerance):
-                    return materialize(scores.select("node", (F.col("score") / seen.get["total"]).alias("score")), result)
-                # Matching the jump to the mass that leaves by jumps removes the slowest part of the error.
-                jump = seen.get["jump"]
+            first_guess = nodes.select("id", (1 - damping + damping * F.col("weight") / mean_weight).alias("score"))
+            scores = _settle(moves, first_guess, hubs, 1 - damping, tolerance, max_steps)
         finally:
-            links.unpersist()
-    raise NotSettledError(f"scores were still changing after {max_steps} steps")
+            moves.unpersist()
+        return materialize(nodes.join(scores, "id").select("node", "score"), result)
+
+
+def _find_hubs(nodes: DataFrame, key: str, max_degree: int) -> Salting:
+    return Salting.find(nodes, [key], "degree") if max_degree > _EDGES_PER_TASK else Salting((key,))
 
 
 def _both_ways(links: DataFrame) -> DataFrame:
@@ -114,15 +99,55 @@ def _large_star(links: DataFrame, hubs: Salting) -> DataFrame:
 def _small_star(links: DataFrame, hubs: Salting) -> DataFrame:
     """Link each node and its lower neighbours to the lowest of them."""
     moved = F.when(F.col("other") == F.col("lowest"), F.col("node")).otherwise(F.col("other"))
-    return _with_lowest_neighbour(links.distinct(), hubs).select(moved.alias("node"), F.col("lowest").alias("other"))
+    return _with_lowest_neighbour(links, hubs).select(moved.alias("node"), F.col("lowest").alias("other"))
 
 
-def _walk(links: DataFrame, scores: DataFrame, hubs: Salting, jump: float, damping: float) -> DataFrame:
-    """One step. The cached edges stay where they are; only scores and their sums are shuffled."""
-    flows = links.join(hubs.replicate(scores).hint("shuffle_hash"), hubs.join_columns)
-    inflow = F.sum(F.try_divide(F.col("score") * F.col("weight"), "out_weight"))
-    return flows.groupBy(F.col("target").alias("node")).agg(
-        F.max(F.when(F.col("is_own"), F.col("out_weight"))).alias("out_weight"),
-        F.max(F.when(F.col("is_own"), F.col("score"))).alias("previous"),
-        (jump + damping * F.zeroifnull(inflow)).alias("score"),
+def _numbered_nodes(edges: DataFrame) -> DataFrame:
+    """Give each node an ``id``, which is far cheaper to join and shuffle than its name."""
+    nodes = edges.groupBy("node").agg(
+        F.sum("weight").alias("weight"),
+        F.sum(F.when(F.col("target").isNotNull(), F.col("weight"))).alias("out_weight"),
+        F.count("*").alias("degree"),
     )
+    return nodes.withColumn("id", F.monotonically_increasing_id())
+
+
+def _moves(edges: DataFrame, nodes: DataFrame, damping: float) -> DataFrame:
+    """``(id, target_id, chance, jump_chance)``: the walker's chance of taking each edge.
+
+    Each node also gets a move of chance 0 to itself, the only one with a ``jump_chance``.
+    It keeps nodes that nothing points to from dropping out of a step.
+    """
+    sourced = join_lookup(edges, nodes.drop("weight"), "node", weight="degree")
+    sourced = sourced.select("id", "target", (damping * F.col("weight") / F.col("out_weight")).alias("chance"))
+    targets = nodes.select(F.col("node").alias("target"), F.col("id").alias("target_id"), "weight")
+    moves = join_lookup(sourced.where(F.col("target").isNotNull()), targets, "target", weight="weight")
+    jump_chance = F.when(F.col("out_weight").isNull(), 1.0).otherwise(1 - damping).alias("jump_chance")
+    stays = nodes.select("id", F.col("id").alias("target_id"), F.lit(0.0).alias("chance"), jump_chance)
+    return moves.select("id", "target_id", "chance").unionByName(stays, allowMissingColumns=True)
+
+
+def _settle(
+    moves: DataFrame, scores: DataFrame, hubs: Salting, jump: float, tolerance: float, max_steps: int
+) -> DataFrame:
+    """Step until the scores settle. The cached moves stay put; only scores and their sums are shuffled."""
+    score, latest = F.col("score"), LatestTable()
+    for _ in range(math.ceil(max_steps / _STEPS_PER_CHECK)):
+        outcome = [
+            (jump + F.sum(score * F.col("chance"))).alias("score"),
+            F.max(F.when(F.col("jump_chance").isNotNull(), score)).alias("previous"),
+            F.max("jump_chance").alias("jump_chance"),
+        ]
+        for _ in range(_STEPS_PER_CHECK):
+            flows = moves.join(hubs.replicate(scores.select("id", "score")).hint("shuffle_hash"), hubs.join_columns)
+            scores = flows.groupBy(F.col("target_id").alias("id")).agg(*outcome)
+        scores = latest.keep(scores)
+        change, total, jumping = scores.agg(
+            F.max(F.abs(score - F.col("previous"))), F.sum(score), F.avg(score * F.col("jump_chance"))
+        ).first()
+        # Dividing by the total can double the relative error.
+        if change <= jump * tolerance / (2 + tolerance):
+            return scores.select("id", (score / total).alias("score"))
+        # Matching the jump to the mass that leaves by jumps removes the slowest part of the error.
+        jump = jumping
+    raise NotSettledError(f"scores were still changing after {max_steps} steps")

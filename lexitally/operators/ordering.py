@@ -35,8 +35,10 @@ def running_totals(
         finals: For each further column, the running sum whose last value in the group it holds.
     """
     # Range bounds come from a sample, so the ranges are written down before they are used twice.
-    ranged = rows.withColumns({name: as_column(value) for name, value in sums.items()})
-    ranged = materialize(ranged.repartitionByRange(*group_by, *order_by).withColumn(_RANGE, F.spark_partition_id()))
+    order = [*group_by, *order_by]
+    ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    values = {name: as_column(value) for name, value in sums.items()}
+    ranged = materialize(ranged.withColumns({**values, _RANGE: F.spark_partition_id()}))
 
     piece = Window.partitionBy(_RANGE, *group_by).orderBy(*order_by)
     so_far = piece.rowsBetween(Window.unboundedPreceding, Window.currentRow)

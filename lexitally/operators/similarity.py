@@ -3,7 +3,8 @@
 import math
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +16,17 @@ _CELLS_PER_BLOCK = 2_000_000
 _SIGNATURE_BITS = 62
 
 
+def in_tile_pairs(rows: DataFrame, owner: str, n_tiles: int) -> DataFrame:
+    """Prepare a comparison of every two owners as many small ones, each for a task of its own.
+
+    Owners are hashed into tiles. A row is copied to each pair ``(low, high)`` of tiles that
+    includes its own ``tile``, so any two owners meet in exactly one pair as its two sides.
+    """
+    facing = F.explode(F.sequence(F.lit(0), F.lit(n_tiles - 1))).alias("facing")
+    tiled = rows.select("*", F.pmod(F.hash(owner), F.lit(n_tiles)).alias("tile"), facing)
+    return tiled.withColumns({"low": F.least("tile", "facing"), "high": F.greatest("tile", "facing")}).drop("facing")
+
+
 def shared_word_products(counts: DataFrame, owner: str) -> DataFrame:
     """``(owner_a, owner_b, shared_words, product)`` for every two owners with a word in common.
 
@@ -29,20 +41,13 @@ def shared_word_products(counts: DataFrame, owner: str) -> DataFrame:
     n_owners, n_words = counts.agg(F.approx_count_distinct(owner), F.approx_count_distinct("word")).first()
     n_tiles = max(1, math.ceil(n_owners / _OWNERS_PER_TILE))
     n_bands = max(1, math.ceil(n_words * min(n_owners, 2 * _OWNERS_PER_TILE) / _CELLS_PER_BLOCK))
-    cells = counts.select(
-        F.col(owner).alias("owner"),
-        "word",
-        "cnt",
-        F.pmod(F.xxhash64("word"), F.lit(n_bands)).alias("band"),
-        F.pmod(F.hash(owner), F.lit(n_tiles)).alias("tile"),
-        F.explode(F.sequence(F.lit(0), F.lit(n_tiles - 1))).alias("facing"),
-    ).withColumns({"low": F.least("tile", "facing"), "high": F.greatest("tile", "facing")})
-    products = cells.groupBy("band", "low", "high").applyInPandas(
+    band = F.pmod(F.xxhash64("word"), F.lit(n_bands)).alias("band")
+    cells = in_tile_pairs(counts.select(F.col(owner).alias("owner"), "word", "cnt", band), "owner", n_tiles)
+    products = cells.groupBy("band", "low", "high").applyInArrow(
         _multiply_block, "left string, right string, shared_words bigint, product double"
     )
-    return products.groupBy(F.least("left", "right").alias("owner_a"), F.greatest("left", "right").alias("owner_b")).agg(
-        F.sum("shared_words").alias("shared_words"), F.sum("product").alias("product")
-    )
+    pairs = products.groupBy(F.least("left", "right").alias("owner_a"), F.greatest("left", "right").alias("owner_b"))
+    return pairs.agg(F.sum("shared_words").alias("shared_words"), F.sum("product").alias("product"))
 
 
 def nearest_neighbours(
@@ -60,56 +65,65 @@ def nearest_neighbours(
     n_blocks = math.ceil(n_words / block_size)
     n_orders = n_orders if n_blocks > 1 else 1
 
-    @F.pandas_udf("array<bigint>")
-    def signatures(batch: pd.Series) -> pd.Series:
-        points = np.stack(batch)
+    @F.arrow_udf("array<bigint>")
+    def signatures(batch: pa.Array) -> pa.Array:
+        points = _as_matrix(batch)
         planes = np.random.default_rng(seed).standard_normal((points.shape[1], n_orders * _SIGNATURE_BITS))
         sides = (points @ planes > 0).reshape(len(points), n_orders, _SIGNATURE_BITS)
-        return pd.Series(list(sides @ (1 << np.arange(_SIGNATURE_BITS))))
+        return pa.array(list(sides @ (1 << np.arange(_SIGNATURE_BITS))))
 
-    def search(block: pd.DataFrame) -> pd.DataFrame:
+    def search(block: pa.Table) -> pa.Table:
         return _search_block(block, k)
 
     signed = vectors.select("word", "vector", F.posexplode(signatures("vector")).alias("order_no", "signature"))
     placed = number_rows(signed, ["order_no", "signature", "word"])
     blocks = placed.withColumn("block", F.expr(f"(row_no - 1) * {n_blocks} div {max(n_words, 1)}")).groupBy("block")
-    found = blocks.applyInPandas(search, "word string, neighbour string, cosine double")
+    found = blocks.applyInArrow(search, "word string, neighbour string, cosine double")
     distinct = found.groupBy("word", "neighbour").agg(F.max("cosine").alias("cosine"))
     nearest = top_per_group(distinct, ["word"], [F.desc("cosine"), "neighbour"], k, "neighbour_no")
     return nearest.select("word", "neighbour_no", "neighbour", "cosine")
 
 
-def _multiply_block(key: tuple, block: pd.DataFrame) -> pd.DataFrame:
+def _multiply_block(key: tuple[pa.Scalar, ...], block: pa.Table) -> pa.Table:
     _, low, high = key
-    word_nos, words = pd.factorize(block["word"])
+    words = block["word"].combine_chunks().dictionary_encode()
+    block = block.append_column("word_no", words.indices)
 
-    def tile_matrix(tile: int) -> tuple[pd.Index, np.ndarray]:
-        inside = (block["tile"] == tile).to_numpy()
-        owner_nos, owners = pd.factorize(block["owner"][inside])
-        matrix = np.zeros((len(words), len(owners)))
-        matrix[word_nos[inside], owner_nos] = block["cnt"][inside]
-        return owners, matrix
+    def tile_matrix(tile: pa.Scalar) -> tuple[pa.Array, np.ndarray]:
+        cells = block.filter(pc.equal(block["tile"], tile))
+        owners = cells["owner"].combine_chunks().dictionary_encode()
+        matrix = np.zeros((len(words.dictionary), len(owners.dictionary)))
+        matrix[cells["word_no"].to_numpy(), owners.indices.to_numpy()] = cells["cnt"].to_numpy()
+        return owners.dictionary, matrix
 
     (left_owners, left), (right_owners, right) = tile_matrix(low), tile_matrix(high)
     shared = np.sign(left).T @ np.sign(right)
     rows, columns = np.nonzero(np.triu(shared) if low == high else shared)
-    return pd.DataFrame(
+    return pa.table(
         {
-            "left": left_owners[rows],
-            "right": right_owners[columns],
+            "left": left_owners.take(rows),
+            "right": right_owners.take(columns),
             "shared_words": shared[rows, columns].astype(np.int64),
             "product": (left.T @ right)[rows, columns],
         }
     )
 
 
-def _search_block(block: pd.DataFrame, k: int) -> pd.DataFrame:
-    words, points = block["word"].to_numpy(), np.stack(block["vector"])
+def _search_block(block: pa.Table, k: int) -> pa.Table:
+    words, points = block["word"], _as_matrix(block["vector"])
     distances = -(points @ points.T)
     np.fill_diagonal(distances, np.inf)
     k = min(k, len(words) - 1)
     nearest = np.argpartition(distances, k, axis=1)[:, :k]
     cosines = -np.take_along_axis(distances, nearest, axis=1).astype(np.float64)
-    return pd.DataFrame(
-        {"word": np.repeat(words, k), "neighbour": words[nearest.ravel()], "cosine": cosines.ravel().clip(-1, 1)}
+    return pa.table(
+        {
+            "word": words.take(np.arange(len(words)).repeat(k)),
+            "neighbour": words.take(nearest.ravel()),
+            "cosine": cosines.ravel().clip(-1, 1),
+        }
     )
+
+
+def _as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return pc.list_flatten(vectors).to_numpy().reshape(len(vectors), -1)

@@ -68,8 +68,10 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], wei
     if not _fits_broadcast(lookup):
         # Estimates for an aggregate are far too high; a written table has its true size.
         lookup = materialize(lookup)
-        if not _fits_broadcast(lookup):
-            salting = Salting.find(lookup, salting.keys, weight)
+    if _fits_broadcast(lookup):
+        lookup = F.broadcast(lookup)
+    else:
+        salting = Salting.find(lookup, salting.keys, weight)
     renamed = {name: f"_lookup_{name}" for name in salting.join_columns}
     matches = reduce(and_, (F.col(ours).eqNullSafe(F.col(theirs)) for ours, theirs in renamed.items()))
     joined = salting.spread(rows).join(salting.replicate(lookup).withColumnsRenamed(renamed), matches)

@@ -32,6 +32,9 @@ _PYTHON_TYPES = (
     (pa.types.is_binary, (bytes, bytearray)),
     (pa.types.is_timestamp, datetime.datetime),
     (pa.types.is_date, datetime.date),
+    (pa.types.is_map, dict),
+    (pa.types.is_list, (list, tuple)),
+    (pa.types.is_struct, (dict, tuple)),
 )
 
 
@@ -134,10 +137,30 @@ def _to_batches(results: Iterator[tuple], schema: pa.Schema) -> Iterator[pa.Reco
 
 
 def _to_array(values: Sequence, field: pa.Field) -> pa.Array:
+    complaint = f"the rule gave a value that does not fit column {field.name} of type {field.type}"
+    if not _fit(values, field):
+        raise TypeError(complaint)
+    try:
+        return pa.array(values, field.type)
+    except (pa.ArrowException, OverflowError) as error:
+        raise TypeError(f"{complaint}: {error}") from error
+
+
+def _fit(values: Sequence, field: pa.Field) -> bool:
+    """Whether values, and the values nested in them, are of the Python types that a field stands for."""
     expected = next((python_type for applies, python_type in _PYTHON_TYPES if applies(field.type)), object)
     if not _all_of_type(values, (expected, type(None))) or (not field.nullable and None in values):
-        raise TypeError(f"the rule gave a value that does not fit column {field.name} of type {field.type}")
-    return pa.array(values, field.type)
+        return False
+    present = (value for value in values if value is not None)
+    if pa.types.is_map(field.type):
+        return _fit([entry for value in present for entry in value.items()], field.type.field(0))
+    if pa.types.is_list(field.type):
+        return _fit(list(chain.from_iterable(present)), field.type.value_field)
+    if pa.types.is_struct(field.type):
+        names = [inner.name for inner in field.type]
+        records = [map(value.get, names) if isinstance(value, dict) else value for value in present]
+        return all(map(_fit, zip(*records), field.type))
+    return True
 
 
 def _all_of_type(values: Iterable, expected: tuple) -> bool:

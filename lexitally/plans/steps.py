@@ -1,5 +1,7 @@
 """Ready-made row steps for chains over ``line``, ``word`` and ``cnt``."""
 
+import string
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,7 +32,7 @@ def drop_short_words(min_length: int) -> Step:
 
 
 def drop_words_without_letters() -> Step:
-    """Keep the words that hold an ASCII letter."""
+    """Drop the tokens that are empty or made of digits alone."""
     return Step(_drop_words_without_letters, "word string")
 
 
@@ -58,7 +60,7 @@ def _drop_short_words(rows: DataFrame, min_length: int) -> DataFrame:
 
 
 def _drop_words_without_letters(rows: DataFrame) -> DataFrame:
-    return rows.where(F.col("word").rlike(r"\p{Alpha}"))
+    return rows.where(F.ltrim("word", F.lit(string.digits)) != "")
 
 
 def _drop_rare_words(rows: DataFrame, min_count: int) -> DataFrame:

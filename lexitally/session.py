@@ -5,6 +5,11 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+_STARTUP_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # Recording the Python call site of every column expression makes plans slow to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
 # SQL settings that only make jobs faster. No result depends on them.
 _PREFERRED_SETTINGS = {
     # Tokens are ASCII by the time their case is folded, and loading the ICU case
@@ -14,8 +19,8 @@ _PREFERRED_SETTINGS = {
 
 
 def get_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Return a session tuned for this library. Settings given to ``spark-submit`` are kept."""
-    builder = SparkSession.builder.appName("lexitally").config("spark.ui.enabled", "false")
+    """Return a session tuned for this library. Any other session works too."""
+    builder = SparkSession.builder.appName("lexitally").config(map=_STARTUP_SETTINGS)
     if master is not None:
         builder = builder.master(master)
     spark = builder.config(map=dict(settings or {})).getOrCreate()

@@ -12,6 +12,7 @@ from pyspark.sql.types import IntegralType, StringType, StructField, StructType
 
 from lexitally.functions.columns import ColumnOrName
 from lexitally.functions.numbers import parse_integer
+from lexitally.functions.text import has_line_break
 from lexitally.sources.outputs import check_output, in_total_order, save_mode, write_rejects
 
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
@@ -70,18 +71,18 @@ def write_kv_text(
         partition_by: Columns whose values each get a ``name=value`` subfolder.
     """
     check_output(rows, output, replace=replace)
-    reason = _reason_unwritable(key, value)
+    key_text, value_text = F.col(key).cast("string"), F.col(value).cast("string")
+    reason = _reason_unwritable(key_text, value_text, in_subfolders=bool(partition_by))
     if rejects is not None:
         unwritable = rows.withColumn("reason", reason).where(F.col("reason").isNotNull())
         write_rejects(unwritable, rejects, beside=output, replace=replace)
         rows = rows.where(reason.isNull())
     if order_by:
         rows = in_total_order(rows, [*partition_by, *order_by], files)
-    line = F.concat_ws("\t", F.col(key).cast("string"), F.col(value).cast("string"))
     failure = F.raise_error(F.concat(F.lit("cannot write key/value text: "), reason))
-    lines = rows.select(F.when(reason.isNull(), line).otherwise(failure).alias("_line"), *partition_by)
-    writer = lines.withColumn("_line", _protect_leading_mark(F.col("_line"))).write.mode(save_mode(replace))
-    writer.option("partitionOverwriteMode", "static").partitionBy(*partition_by).text(output)
+    line = F.when(reason.isNull(), F.concat_ws("\t", key_text, value_text)).otherwise(failure)
+    writer = _protect_leading_mark(rows.select(line.alias("_line"), *partition_by)).write.mode(save_mode(replace))
+    writer.options(partitionOverwriteMode="static", maxRecordsPerFile=0).partitionBy(*partition_by).text(output)
 
 
 def write_sorted_pairs(pairs: DataFrame, output: str, *, replace: bool = False) -> DataFrame:
@@ -91,23 +92,28 @@ def write_sorted_pairs(pairs: DataFrame, output: str, *, replace: bool = False)
     return read_kv_text(pairs.sparkSession, output, pairs.schema)
 
 
-def _reason_unwritable(key: str, value: str) -> Column:
-    key_text, value_text = F.col(key).cast("string"), F.col(value).cast("string")
+def _reason_unwritable(key: Column, value: Column, *, in_subfolders: bool) -> Column:
     return (
-        F.when(key_text.isNull(), "null_key")
-        .when(value_text.isNull(), "null_value")
-        .when(key_text.contains("\t"), "tab_in_key")
-        .when(key_text.contains("\n") | key_text.contains("\r"), "line_break_in_key")
-        .when(value_text.contains("\n") | value_text.contains("\r"), "line_break_in_value")
+        F.when(key.isNull(), "null_key")
+        .when(value.isNull(), "null_value")
+        .when(key.contains("\t"), "tab_in_key")
+        .when(has_line_break(key), "line_break_in_key")
+        .when(has_line_break(value), "line_break_in_value")
+        .when(F.lit(in_subfolders) & key.startswith(_BYTE_ORDER_MARK), "byte_order_mark_in_key")
     )
 
 
-def _protect_leading_mark(line: Column) -> Column:
-    # Readers drop U+FEFF at the start of a file. If the first key begins with that
-    # character, the file gets a real byte-order mark for them to drop instead.
-    opens_file = F.monotonically_increasing_id() % _ROW_IDS_PER_PARTITION == 0
-    at_risk = opens_file & line.startswith(_BYTE_ORDER_MARK)
-    return F.when(at_risk, F.concat(F.lit(_BYTE_ORDER_MARK), line)).otherwise(line)
+def _protect_leading_mark(lines: DataFrame) -> DataFrame:
+    """Give a file whose first key begins with U+FEFF a real byte-order mark for readers to drop instead.
+
+    This relies on each task writing one file, which does not hold with subfolders.
+    """
+    # The explode changes no row. It stops the optimizer from working out the rows of an
+    # in-memory table, and so their ids, before that table is divided among tasks.
+    in_tasks = lines.withColumn("_line", F.explode(F.array("_line")))
+    line, opens_file = F.col("_line"), F.monotonically_increasing_id() % _ROW_IDS_PER_PARTITION == 0
+    marked = F.when(opens_file & line.startswith(_BYTE_ORDER_MARK), F.concat(F.lit(_BYTE_ORDER_MARK), line))
+    return in_tasks.withColumn("_line", marked.otherwise(line))
 
 
 def _typed(text: Column, field: StructField) -> Column:

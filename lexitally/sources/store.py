@@ -14,23 +14,28 @@ A store has one writer at a time.
 
 import json
 import posixpath
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Collection, Iterable, Mapping
 from dataclasses import dataclass, field
+from typing import NamedTuple
 from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lexitally.sources import filesystem
 from lexitally.sources.scratch import scratch_scope
 
 REWRITE_BYTES = 64 << 20
-_MAX_FOLDERS = 32
-_UNDIVIDED = "all"
+_MAX_ADDED_FOLDERS = 32
 
-# For each table and day: the folders in use, oldest first, with their sizes in bytes.
-_Folders = dict[str, dict[str, dict[str, int]]]
+
+class _Piece(NamedTuple):
+    """A folder in use, relative to the store. Pieces are listed oldest first."""
+
+    table: str
+    day: str | None
+    folder: str
+    n_bytes: int
 
 
 @dataclass(frozen=True)
@@ -62,83 +67,78 @@ class Table:
 class Snapshot:
     """The tables of a store at one moment."""
 
-    def __init__(self, spark: SparkSession, root: str, folders: _Folders):
+    def __init__(self, spark: SparkSession, root: str, pieces: Iterable[_Piece]):
         self._spark = spark
         self._root = root
-        self.folders = folders
+        self.pieces = list(pieces)
 
-    def read(self, table: Table, *, days: Iterable[str] | None = None, keys: DataFrame | None = None) -> DataFrame:
+    def read(self, table: Table, *, days: Collection[str] | None = None, keys: DataFrame | None = None) -> DataFrame:
         """One row per key, optionally only for some ISO ``days`` or for the keys in ``keys``."""
-        stored = self.folders.get(table.name, {})
-        chosen = list(stored.values()) if days is None else [stored[day] for day in set(days) if day in stored]
-        paths = [f"{self._root}/{folder}" for folders in chosen for folder in folders]
-        rows = self._spark.read.schema(table.schema).parquet(*paths)
+        pieces = self._pieces_of(table, days)
+        rows = self._scan(table, pieces)
         if keys is not None:
             rows = rows.join(keys, keys.columns, "left_semi").select(*rows.columns)
-        return table.merged(rows) if table.merge and len(paths) > len(chosen) else rows
+        is_merged = len(pieces) == len({piece.day for piece in pieces})
+        return rows if is_merged or not table.merge else table.merged(rows)
 
     def top_folders(self) -> set[str]:
         """The folders directly under the store that this snapshot reads from."""
-        in_use = (folder for days in self.folders.values() for folders in days.values() for folder in folders)
-        return {f"{self._root}/{folder.split('/')[0]}" for folder in in_use}
+        return {f"{self._root}/{piece.folder.split('/')[0]}" for piece in self.pieces}
+
+    def _pieces_of(self, table: Table, days: Collection[str | None] | None) -> list[_Piece]:
+        return [piece for piece in self.pieces if piece.table == table.name and (days is None or piece.day in days)]
+
+    def _scan(self, table: Table, pieces: list[_Piece]) -> DataFrame:
+        if not pieces:
+            return self._spark.createDataFrame([], table.schema).limit(0)
+        return self._spark.read.schema(table.schema).parquet(*(f"{self._root}/{piece.folder}" for piece in pieces))
 
 
 class Draft(Snapshot):
     """The tables as one batch is changing them. It sees its own changes; nobody else does yet."""
 
-    def __init__(self, spark: SparkSession, root: str, folders: _Folders, rewrite_bytes: int):
-        super().__init__(spark, root, {name: dict(days) for name, days in folders.items()})
+    def __init__(self, spark: SparkSession, root: str, pieces: Iterable[_Piece], rewrite_bytes: int):
+        super().__init__(spark, root, pieces)
         self._rewrite_bytes = rewrite_bytes
         self.written: set[str] = set()
 
-    def merge(self, table: Table, changes: DataFrame) -> list[str]:
-        """Update known keys and insert new ones. Returns the days that changed."""
-        stored = self.folders.setdefault(table.name, {})
-        if table.day is None and sum(stored.get(_UNDIVIDED, {}).values()) <= self._rewrite_bytes:
-            self.replace(table, table.merged(self.read(table).unionByName(changes)), [_UNDIVIDED])
-            return [_UNDIVIDED]
-        days = self.append(table, table.merged(changes))
-        if due := [day for day in days if self._is_rewrite_due(*stored[day].values())]:
-            self.replace(table, self.read(table, days=due), due)
-        return days
-
-    def append(self, table: Table, rows: DataFrame) -> list[str]:
-        """Add rows as they are, as to a table without keys. Returns the days that got any."""
-        stored = self.folders.setdefault(table.name, {})
-        added = self._write(table, rows)
-        for day, folders in added.items():
-            stored[day] = stored.get(day, {}) | folders
-        return list(added)
-
-    def replace(self, table: Table, rows: DataFrame, days: Iterable[str]) -> None:
-        """Put ``rows`` in the place of everything stored for the given days."""
-        stored = self.folders.setdefault(table.name, {})
-        for day in days:
-            stored.pop(day, None)
-        stored.update(self._write(table, rows))
-
-    def _is_rewrite_due(self, base_bytes: int, *added_bytes: int) -> bool:
-        if not added_bytes:
-            return False
-        return base_bytes <= max(self._rewrite_bytes, sum(added_bytes)) or len(added_bytes) >= _MAX_FOLDERS
+    def merge(self, table: Table, changes: DataFrame, days: Collection[str] = ()) -> None:
+        """Update known keys and insert new ones.
 
-    def _write(self, table: Table, rows: DataFrame) -> dict[str, dict[str, int]]:
+        For a table that is divided by day, name the ISO ``days`` that the changes touch.
+        Only those are considered for rewriting.
+        """
+        due = [day for day in (days if table.day else [None]) if self._is_rewrite_due(table, day)]
+        rows = self._scan(table, self._pieces_of(table, due)).unionByName(changes)
+        self.replace(table, table.merged(rows), days=due)
+
+    def replace(self, table: Table, rows: DataFrame, *, days: Collection[str | None] | None = None) -> None:
+        """Put ``rows`` in the place of a whole table, or of the given days of it."""
+        outdated = set(self._pieces_of(table, days))
+        self.append(table, rows)
+        self.pieces = [piece for piece in self.pieces if piece not in outdated]
+
+    def append(self, table: Table, rows: DataFrame) -> None:
+        """Add rows as they are. In a table with keys, no two of them may share one."""
         path = filesystem.new_folder(self._root, table.name)
         self.written.add(path)
         name = posixpath.basename(path)
         rows = rows.to(StructType.fromDDL(table.schema))
         if table.day is None:
             rows.write.parquet(path)
-            folders = {_UNDIVIDED: name}
+            folders = {None: name}
         else:
             # Rebalancing gives a small day one file and divides a large day among tasks.
             rows.withColumn("day", table.day()).hint("rebalance", "day").write.partitionBy("day").parquet(path)
             days = (found.rpartition("=")[2] for found in filesystem.glob(self._spark, f"{path}/day=*"))
             folders = {day: f"{name}/day={day}" for day in days}
-        return {
-            day: {folder: filesystem.size_in_bytes(self._spark, f"{self._root}/{folder}")}
-            for day, folder in folders.items()
-        }
+        for day, folder in folders.items():
+            n_bytes = filesystem.size_in_bytes(self._spark, f"{self._root}/{folder}")
+            self.pieces.append(_Piece(table.name, day, folder, n_bytes))
+
+    def _is_rewrite_due(self, table: Table, day: str | None) -> bool:
+        base_bytes, *added_bytes = [piece.n_bytes for piece in self._pieces_of(table, [day])] or [0]
+        return base_bytes <= max(self._rewrite_bytes, sum(added_bytes)) or len(added_bytes) >= _MAX_ADDED_FOLDERS
 
 
 class Store:
@@ -152,10 +152,10 @@ class Store:
         notes = filesystem.glob(spark, f"{self.root}/_batches/*.json")
         self._n_notes = len(notes)
         self._applied = {posixpath.basename(note).removesuffix(".json").partition("-")[2] for note in notes}
-        folders = json.loads(filesystem.read_note(spark, notes[-1])) if notes else {}
-        self._current = Snapshot(spark, self.root, folders)
+        pieces = json.loads(filesystem.read_note(spark, notes[-1])) if notes else []
+        self._current = Snapshot(spark, self.root, map(_Piece._make, pieces))
 
-    def read(self, table: Table, *, days: Iterable[str] | None = None) -> DataFrame:
+    def read(self, table: Table, *, days: Collection[str] | None = None) -> DataFrame:
         """A table as the last complete batch left it, optionally only some ISO ``days``."""
         return self._current.read(table, days=days)
 
@@ -168,7 +168,7 @@ class Store:
         if label and label in self._applied:
             return False
         previous = self._current
-        draft = Draft(self.spark, self.root, previous.folders, self._rewrite_bytes)
+        draft = Draft(self.spark, self.root, previous.pieces, self._rewrite_bytes)
         try:
             with scratch_scope(self.spark):
                 change(draft)
@@ -178,7 +178,7 @@ class Store:
         note = f"{self.root}/_batches/{self._n_notes:012d}"
         if filesystem.glob(self.spark, f"{note}-*.json"):
             raise RuntimeError(f"another writer has changed {self.root}; open the store again")
-        filesystem.write_note(self.spark, f"{note}-{label}.json", json.dumps(draft.folders))
+        filesystem.write_note(self.spark, f"{note}-{label}.json", json.dumps(draft.pieces))
         self._n_notes += 1
         self._applied.add(label)
         self._current = draft

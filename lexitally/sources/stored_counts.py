@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexitally.functions.numbers import parse_integer
+from lexitally.functions.text import has_line_break
 from lexitally.sources.kv_text import key_of, value_of
 from lexitally.sources.tables import SCHEMAS
 
@@ -28,13 +29,17 @@ def valid_counts(stored: DataFrame) -> DataFrame:
     return parse_counts(stored).where(F.col("cnt").isNotNull()).drop("line")
 
 
-def invalid_lines(stored: DataFrame) -> DataFrame:
-    """The invalid lines, as ``(run_id, line_no, line, reason)``."""
+def unusable_lines(stored: DataFrame, *, words_are_written: bool) -> DataFrame:
+    """The invalid lines, as ``(run_id, line_no, line, reason)``.
+
+    For a job that writes words as text, valid lines whose word holds a line break are listed too.
+    """
     reason = (
-        F.when(F.col("line").isNull(), "null_line")
+        F.when(F.col("cnt").isNotNull(), "line_break_in_word")
+        .when(F.col("line").isNull(), "null_line")
         .when(~F.col("line").contains("\t"), "no_tab")
         .when(value_of("line").rlike(r"\A\d+\z"), "count_beyond_64_bits")
         .otherwise("count_not_digits")
     )
-    invalid = parse_counts(stored).where(F.col("cnt").isNull())
-    return invalid.select("run_id", "line_no", "line", reason.alias("reason"))
+    unusable = parse_counts(stored).where(F.col("cnt").isNull() | (F.lit(words_are_written) & has_line_break("line")))
+    return unusable.select("run_id", "line_no", "line", reason.alias("reason"))

@@ -73,17 +73,20 @@ def relative_path(spark: SparkSession, file_uri: ColumnOrName, folder: str) -> C
 
 
 def _checked_lines(reader: Callable[[], DataFrameReader | DataStreamReader], source: str) -> DataFrame:
-    text = reader().options(**_READ_EVERYTHING).text(source)
+    # Spark skips most hidden names by itself, but not those that hold an equals sign.
+    visible = ~is_hidden("_metadata.file_name")
+    text = reader().options(**_READ_EVERYTHING).text(source).where(visible)
     lines = text.select(F.col("_metadata.file_path").alias("file_uri"), F.make_valid_utf8("value").alias("line"))
     # Spark's splittable bzip2 reader hunts for blocks, so it passes over a ruined header
     # or a cut-off end in silence. This branch adds no rows but fails on such a file.
     listing = reader().options(**_READ_EVERYTHING, pathGlobFilter="*.bz2").format("binaryFile").schema(_FILE_LISTING)
-    return lines.unionByName(listing.load(source).select("path").mapInArrow(_fail_on_damage, _LINES))
+    archives = listing.load(source).where(visible).select(F.col("_metadata.file_path").alias("file_uri"))
+    return lines.unionByName(archives.mapInArrow(_fail_on_damage, _LINES))
 
 
 def _fail_on_damage(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for uri in batch["path"].to_pylist():
+        for uri in batch["file_uri"].to_pylist():
             file_system, path = locate_for_arrow(uri)
             with file_system.open_input_stream(path, compression=None) as stored:
                 for _ in content_chunks(path, stored):

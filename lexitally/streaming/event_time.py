@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lexitally.functions.instants import arrived_late, utc_day, utc_hour
+from lexitally.jobs.incremental import days_written
 from lexitally.operators.ordering import top_per_group
 from lexitally.operators.tokens import explode_words
 from lexitally.operators.word_lists import only_watch_words, without_stop_words
@@ -13,15 +14,16 @@ from lexitally.sources.tables import SCHEMAS
 from lexitally.streaming.sink import start_into_store
 
 HOURLY_COUNTS = Table(
-    "hourly_counts", "hour_start timestamp, word string, cnt bigint", merge={"cnt": F.sum}, day=lambda: utc_day("hour_start")
+    "hourly_counts",
+    "hour_start timestamp, word string, cnt bigint",
+    merge={"cnt": F.sum},
+    day=lambda: utc_day("hour_start"),
 )
 LINES_SET_ASIDE = Table("lines_set_aside", f"{SCHEMAS['text_lines']}, reason string")
 DAILY_WORDS = Table(
     "daily_words", "written_day date, word string, cnt bigint", merge={"cnt": F.sum}, day=lambda: F.col("written_day")
 )
-DAILY_TOP_WORDS = Table(
-    "daily_top_words", "written_day date, word_rank int, word string, cnt bigint", day=lambda: F.col("written_day")
-)
+DAILY_TOP_WORDS = Table("daily_top_words", "written_day date, word_rank int, word string, cnt bigint")
 ALERTS = Table("alerts", "window_start timestamp, word string, cnt bigint", merge={"cnt": F.max})
 FIRST_SIGHTINGS = Table(
     "first_sightings",
@@ -40,7 +42,8 @@ def keep_hourly_counts(lines: DataFrame, store: Store, every: str | None = None)
     def count(draft: Draft, batch: DataFrame) -> None:
         draft.append(LINES_SET_ASIDE, batch.where(F.col("reason").isNotNull()))
         on_time = batch.where(F.col("reason").isNull()).withColumn("hour_start", utc_hour("written_at"))
-        draft.merge(HOURLY_COUNTS, explode_words(on_time, "hour_start").withColumn("cnt", F.lit(1)))
+        occurrences = explode_words(on_time, "hour_start").withColumn("cnt", F.lit(1))
+        draft.merge(HOURLY_COUNTS, occurrences, days_written(on_time))
 
     reason = F.when(F.col("written_at").isNull(), "undated").when(arrived_late(), "late")
     return start_into_store(lines.withColumn("reason", reason), store, count, every)
@@ -51,13 +54,15 @@ def keep_daily_top_words(
 ) -> StreamingQuery:
     """Replace in ``DAILY_TOP_WORDS`` the list of every day that a batch touches. Stop words are left out."""
 
-    def rank_days(draft: Draft, words: DataFrame) -> None:
-        days = draft.merge(DAILY_WORDS, without_stop_words(words, listed_words))
-        top = top_per_group(draft.read(DAILY_WORDS, days=days), ["written_day"], [F.desc("cnt"), "word"], k)
-        draft.replace(DAILY_TOP_WORDS, top, days)
+    def rank_days(draft: Draft, batch: DataFrame) -> None:
+        days = days_written(batch)
+        words = explode_words(batch.withColumn("written_day", utc_day("written_at")), "written_day")
+        draft.merge(DAILY_WORDS, without_stop_words(words, listed_words).withColumn("cnt", F.lit(1)), days)
+        renewed = top_per_group(draft.read(DAILY_WORDS, days=days), ["written_day"], [F.desc("cnt"), "word"], k)
+        untouched = draft.read(DAILY_TOP_WORDS).where(~F.col("written_day").cast("string").isin(days))
+        draft.replace(DAILY_TOP_WORDS, untouched.unionByName(renewed))
 
-    words = explode_words(_dated(lines).withColumn("written_day", utc_day("written_at")), "written_day")
-    return start_into_store(words.withColumn("cnt", F.lit(1)), store, rank_days, every)
+    return start_into_store(_dated(lines).select("written_at", "line"), store, rank_days, every)
 
 
 def keep_watch_word_alerts(

@@ -66,7 +66,9 @@ def stream_folder_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read(counts.FOLDER_COUNTS)
 
 
-def _catch_up(job: Callable[..., StreamingQuery], spark: SparkSession, data_dir: str, streamed: str, *fixed: str) -> Store:
+def _catch_up(
+    job: Callable[..., StreamingQuery], spark: SparkSession, data_dir: str, streamed: str, *fixed: str
+) -> Store:
     """Run a job, into a new store, until it has worked off the table ``streamed``."""
     store = Store(spark, scratch_folder(spark, "store"))
     with scratch_scope(spark):
