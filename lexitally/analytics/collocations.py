@@ -50,7 +50,8 @@ def word_cooccurrence(lines: DataFrame, max_distance: int = 3, min_count: int =
         .agg(F.sum("cnt").alias("cnt"))
     )
     words = totals.where(F.col("word_b").isNull()).select(F.col("word_a").alias("word"), F.col("cnt").alias("total"))
-    pairs = join_both_words(totals.where(F.col("word_b").isNotNull()), words, weight="total")
+    frequent_pairs = totals.where(F.col("word_b").isNotNull())
+    pairs = join_both_words(frequent_pairs, words.where(F.col("total") >= min_count), weight="total")
     twice_all_pairs = words.agg(F.sum("total").cast("double")).scalar()
     lift = twice_all_pairs * F.col("cnt") / (F.col("total_a").cast("double") * F.col("total_b"))
     return pairs.select("word_a", "word_b", "cnt", lift.alias("lift"))

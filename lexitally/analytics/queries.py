@@ -32,6 +32,11 @@ def good_turing_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     return vocabulary.good_turing_histogram(load_text_table(spark, data_dir))
 
 
+def word_dispersion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how evenly each word is spread over the files."""
+    return vocabulary.word_dispersion(load_text_table(spark, data_dir))
+
+
 def case_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which spellings case folding merges."""
     return vocabulary.case_variants(load_text_table(spark, data_dir))

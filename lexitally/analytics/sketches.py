@@ -20,8 +20,9 @@ _FEEDS_PER_TILE = 16
 # A count-min estimate is too high by over N/10,000 with a chance below (10,000/width)^depth, or 0.06%.
 _COUNT_MIN_WIDTH = 1 << 16
 _COUNT_MIN_DEPTH = 4
-# A frequent-items sketch that tracks m words is off by less than 3.5 N/m.
-_TRACKED_PER_HEAVY_WORD = 8
+# A frequent-items sketch that tracks m words is off by less than 3 N/m, here a quarter of the threshold.
+_TRACKED_PER_HEAVY_WORD = 12
+_MERGE_GROUPS = 1024
 
 
 def store_vocabulary_sketches(lines: DataFrame, output: str) -> None:
@@ -83,7 +84,7 @@ def heavy_words(lines: DataFrame, one_in: int = 1000) -> DataFrame:
     """``(word, est_cnt, n_tokens)`` for the words that make up one in ``one_in`` tokens, or nearly.
 
     All such words are reported, and none that is less than half as common. An estimate is
-    never too low, and too high by less than half that threshold, in whatever order the rows come.
+    off by less than a quarter of that threshold, in whatever order the rows come.
     """
     tracked = F.lit(_TRACKED_PER_HEAVY_WORD * one_in)
     words = explode_words(_with_merge_group(lines), "merge_group")
@@ -94,7 +95,7 @@ def heavy_words(lines: DataFrame, one_in: int = 1000) -> DataFrame:
     merged = partial.groupBy(F.lit(True)).agg(F.sum("n_tokens").alias("n_tokens"), combined)
     leaders = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(2 * one_in))
     estimates = merged.select(F.inline(leaders).alias("word", "est_cnt"), "n_tokens")
-    return estimates.where(F.col("est_cnt") * one_in >= F.col("n_tokens"))
+    return estimates.where(F.col("est_cnt") * one_in >= 0.75 * F.col("n_tokens"))
 
 
 def store_count_sketch(lines: DataFrame, output: str) -> None:
@@ -112,8 +113,8 @@ def estimate_word_counts(words: DataFrame, sketch_folder: str) -> DataFrame:
 
 
 def frequency_quantiles(lines: DataFrame, percents: Sequence[int] = (50, 75, 90, 95, 99)) -> DataFrame:
-    """``(feed, pct, est_freq)``: percentiles of the counts of a feed's words, within 0.1% by rank."""
-    estimates = F.percentile_approx("cnt", [percent / 100 for percent in percents], accuracy=1000)
+    """``(feed, pct, est_freq)``: percentiles of the counts of a feed's words, within 0.01% by rank."""
+    estimates = F.percentile_approx("cnt", [percent / 100 for percent in percents])
     feeds = count_words(lines, "feed").groupBy("feed").agg(estimates.alias("est_freq"))
     return feeds.select("feed", F.inline(F.arrays_zip(F.lit(list(percents)).alias("pct"), "est_freq")))
 
@@ -129,7 +130,7 @@ def sampled_word_count(lines: DataFrame, one_in: int = 10, seed: int = DEFAULT_S
 
 def _with_merge_group(lines: DataFrame) -> DataFrame:
     """Assign each reading task to a group, so that no single task has to merge the sketches of all."""
-    return lines.withColumn("merge_group", F.spark_partition_id() % shuffle_partitions(lines.sparkSession))
+    return lines.withColumn("merge_group", F.spark_partition_id() % _MERGE_GROUPS)
 
 
 def _count_min_cells(words: DataFrame) -> DataFrame:

@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from lexitally.functions.text import keep_case, split_lines, split_tokens, split_unicode_words, unicode_lower
 from lexitally.operators.aggregates import count_by_key, count_with_holders, count_words, frequency_histogram
 from lexitally.operators.ordering import running_totals, top_per_group
+from lexitally.operators.skew import join_lookup
 from lexitally.operators.word_lists import without_stop_words
+from lexitally.sources.scratch import materialize
 
 
 def document_word_count(documents: DataFrame) -> DataFrame:
@@ -62,6 +64,24 @@ def good_turing_histogram(lines: DataFrame) -> DataFrame:
     )
 
 
+def word_dispersion(lines: DataFrame) -> DataFrame:
+    """``(word, cnt, n_files, clumping)``, to tell common words from those that a few files repeat.
+
+    ``clumping`` is the deviation of proportions of Gries (2008): the share of a word's
+    occurrences that would have to move for every file to use it equally often for its size.
+    """
+    counts = materialize(count_words(lines, "file_id"))
+    files = counts.groupBy("file_id").agg(F.sum("cnt").alias("file_tokens"), F.count("*").alias("n_words"))
+    words = counts.groupBy("word").agg(F.sum("cnt").alias("word_tokens"), F.count("*").alias("n_files"))
+    joined = join_lookup(join_lookup(counts, files, "file_id", weight="n_words"), words, "word", weight="n_files")
+    excess = F.col("cnt") / F.col("word_tokens") - F.col("file_tokens") / counts.agg(F.sum("cnt")).scalar()
+    return (
+        joined.withColumn("excess", F.greatest(excess, F.lit(0.0)))
+        .groupBy("word")
+        .agg(F.sum("cnt").alias("cnt"), F.count("*").alias("n_files"), F.sum("excess").alias("clumping"))
+    )
+
+
 def case_variants(lines: DataFrame) -> DataFrame:
     """For each word written in several ways: how many, and the commonest, ties going by byte order."""
     spellings = count_words(lines, fold=keep_case).withColumnRenamed("word", "spelling")

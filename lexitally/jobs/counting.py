@@ -85,10 +85,12 @@ def folder_cumulative_counts(spark: SparkSession, source: str, output: str) -> D
     The result is ``(file_uri, word, running_cnt)``; the text leaves out the file.
     """
     lines = read_text(spark, source)
-    check_output(lines, output, replace=True)
+    check_output(lines, output, replace=True, source=source)
     result = scratch_folder(spark, "result")
     with scratch_scope(spark):
-        totals = materialize(cumulative_counts(_upper_counts(lines, "file_uri"), "file_uri"), result)
+        # URIs begin alike, which makes them slow to sort unless a number goes first.
+        counts = _upper_counts(lines, "file_uri").withColumn("file_hash", F.xxhash64("file_uri"))
+        totals = materialize(cumulative_counts(counts, "file_hash", "file_uri").drop("file_hash"), result)
     write_kv_text(totals, output, "word", "running_cnt", replace=True, order_by=["word", "running_cnt"])
     return totals
 
@@ -97,7 +99,7 @@ def shard_partial_counts(spark: SparkSession, source: str, output: str) -> DataF
     """Store each file's upper-cased word counts, unmerged, in a new Parquet folder.
 
     The shard is ``file_id`` in a table and ``file_uri`` in raw text. Any set of files can
-    be totalled later with ``merge_partial_counts``.
+    be totalled later with ``total_shard_sets``.
     """
     lines = read_lines(spark, source)
     partials = _upper_counts(lines, "file_id" if "file_id" in lines.columns else "file_uri")
@@ -113,6 +115,6 @@ def _run(
     spark: SparkSession, source: str, output: str, compute: Callable[[DataFrame], DataFrame], *, replace: bool
 ) -> DataFrame:
     lines = read_lines(spark, source)
-    check_output(lines, output, replace=replace)
+    check_output(lines, output, replace=replace, source=source)
     with scratch_scope(spark):
         return write_sorted_pairs(compute(lines), output, replace=replace)

@@ -53,7 +53,7 @@ def load_daily_counts(store: Store, lines: DataFrame) -> None:
     """First load: store the daily word counts of the lines that came on time, and keep undated lines aside."""
 
     def load(draft: Draft) -> None:
-        draft.append(UNDATED_LINES, lines.where(F.col("written_at").isNull()))
+        draft.merge(UNDATED_LINES, lines.where(F.col("written_at").isNull()))
         draft.merge(DAILY_COUNTS, _daily_counts(lines.where(~arrived_late()), "on_time_cnt", "late_cnt"))
 
     store.apply("first_load", load)

@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from lexitally.jobs import audits, counting, feed_histograms, file_changes, incremental, sorting, stored_runs
+from lexitally.operators.aggregates import total_shard_sets
 from lexitally.operators.pairs import complete_pairs
 from lexitally.sources.file_tables import unpack_files
 from lexitally.sources.scratch import scratch_folder
@@ -53,6 +54,12 @@ def shard_partial_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return _run(counting.shard_partial_counts, spark, data_dir)
 
 
+def genre_word_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total the stored per-file counts for the files of each genre."""
+    labelled = load_table(spark, data_dir, "file_genres").dropna()
+    return total_shard_sets(shard_partial_counts(spark, data_dir), labelled, shard="file_id", label="genre")
+
+
 def folder_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count every lower-cased token straight from the raw input files."""
     folder = unpack_files(load_text_table(spark, data_dir, "input_files"))
@@ -97,6 +104,11 @@ def audit_input_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.audit_file_table(load_table(spark, data_dir, "input_files"))
 
 
+def audit_input_folder(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Make the same report from the files as they lie in their folders, whatever their size."""
+    return audits.audit_folder(spark, unpack_files(load_text_table(spark, data_dir, "input_files")))
+
+
 def audit_stored_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each stored run for malformed lines, repeated words and broken order."""
     return audits.audit_stored_runs(load_table(spark, data_dir, "count_lines"))
@@ -133,4 +145,4 @@ def backfill_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _run(job: Callable[..., DataFrame], spark: SparkSession, data_dir: str, table: str = "text_lines") -> DataFrame:
-    return job(spark, table_path(data_dir, table), f"{scratch_folder(spark, job.__name__)}/output")
+    return job(spark, table_path(data_dir, table), scratch_folder(spark, "output"))

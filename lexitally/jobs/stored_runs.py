@@ -1,7 +1,7 @@
 """Jobs over the stored output of earlier counting runs, a table of ``(run_id, line_no, line)``.
 
-Lines that a job cannot use are kept as Parquet in the folder ``rejects``, with their run,
-line number and a reason. It defaults to the output's name followed by ``.rejects``.
+Lines that a job cannot use are kept with its output, for ``read_rejects``, each with its run,
+its line number and a reason.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,54 +15,56 @@ from lexitally.operators.pairs import lower_key, swap_key_value
 from lexitally.operators.skew import join_lookup
 from lexitally.session import shuffle_partitions
 from lexitally.sources.kv_text import write_kv_text
-from lexitally.sources.outputs import check_output, write_rejects
+from lexitally.sources.outputs import check_output
 from lexitally.sources.scratch import materialize
 from lexitally.sources.stored_counts import read_stored_runs, unusable_lines, valid_counts
 
 
-def histogram_from_stored_counts(
-    spark: SparkSession, source: str, output: str, *, rejects: str | None = None
-) -> DataFrame:
+def histogram_from_stored_counts(spark: SparkSession, source: str, output: str) -> DataFrame:
     """Write each run's ``freq<TAB>n_words`` lines to its own subfolder, over any earlier output.
 
     Every valid line stands for one word, even if the word repeats.
     """
-    stored = read_stored_runs(spark, source)
-    _set_aside(unusable_lines(stored, words_are_written=False), output, rejects)
+    stored = _open(spark, source, output)
     histograms = materialize(frequency_histogram(valid_counts(stored), "run_id"))
-    # Histograms are small but their folders many, so all tasks share in creating them.
-    layout = {"order_by": ["freq"], "partition_by": ["run_id"], "files": shuffle_partitions(spark)}
-    write_kv_text(histograms, output, "freq", "n_words", replace=True, **layout)
+    write_kv_text(
+        histograms,
+        output,
+        "freq",
+        "n_words",
+        replace=True,
+        rejects=unusable_lines(stored, words_are_written=False),
+        order_by=["freq"],
+        partition_by=["run_id"],
+        # Histograms are small but their folders many, so all tasks share in creating them.
+        files=shuffle_partitions(spark),
+    )
     return histograms
 
 
-def merge_stored_runs(spark: SparkSession, source: str, output: str, *, rejects: str | None = None) -> DataFrame:
+def merge_stored_runs(spark: SparkSession, source: str, output: str) -> DataFrame:
     """Merge all runs, whatever their case, into sorted ``word<TAB>cnt`` text over any earlier output.
 
     The result is ``(word, cnt, n_runs)``. A total beyond 64 bits is an error.
     """
-    stored = read_stored_runs(spark, source)
-    _set_aside(unusable_lines(stored, words_are_written=True), output, rejects)
+    stored = _open(spark, source, output)
     totals = exact_sum("cnt").alias("cnt"), F.count_distinct("run_id").alias("n_runs")
     merged = materialize(lower_key(valid_counts(stored)).groupBy("word").agg(*totals))
-    write_kv_text(merged.where(~has_line_break("word")), output, "word", "cnt", replace=True, order_by=["word"])
+    writable, rejects = merged.where(~has_line_break("word")), unusable_lines(stored, words_are_written=True)
+    write_kv_text(writable, output, "word", "cnt", replace=True, rejects=rejects, order_by=["word"])
     return merged
 
 
-def sort_by_count(
-    spark: SparkSession, source: str, output: str, *, files: int | None = None, rejects: str | None = None
-) -> DataFrame:
-    """Write all valid lines as ``freq<TAB>word`` in one numeric order across several files.
+def sort_by_count(spark: SparkSession, source: str, output: str, *, files: int | None = None) -> DataFrame:
+    """Write all valid lines as ``freq<TAB>word``, sorted across several files, over any earlier output.
 
-    The result is ``(row_no, freq, word)``. Any earlier output is replaced.
+    The result is ``(row_no, freq, word)``. Counts sort by value, and equal counts by word.
     """
-    stored = read_stored_runs(spark, source)
-    _set_aside(unusable_lines(stored, words_are_written=True), output, rejects)
-    order = ["freq", "word"]
-    numbered = number_rows(swap_key_value(valid_counts(stored)), order)
+    stored = _open(spark, source, output)
+    numbered = number_rows(swap_key_value(valid_counts(stored)), ["freq", "word"])
+    writable, rejects = numbered.where(~has_line_break("word")), unusable_lines(stored, words_are_written=True)
     files = files or max(2, shuffle_partitions(spark))
-    writable = numbered.where(~has_line_break("word"))
-    write_kv_text(writable, output, *order, replace=True, order_by=["row_no"], files=files)
+    write_kv_text(writable, output, "freq", "word", replace=True, rejects=rejects, order_by=["row_no"], files=files)
     return numbered
 
 
@@ -86,6 +88,7 @@ def compare_runs(stored: DataFrame) -> DataFrame:
     )
 
 
-def _set_aside(lines: DataFrame, output: str, rejects: str | None) -> None:
-    check_output(lines, output, replace=True)
-    write_rejects(lines, rejects or f"{output.rstrip('/')}.rejects", beside=output, replace=True)
+def _open(spark: SparkSession, source: str, output: str) -> DataFrame:
+    stored = read_stored_runs(spark, source)
+    check_output(stored, output, replace=True, source=source)
+    return stored

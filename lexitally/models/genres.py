@@ -5,6 +5,7 @@ aggregations and joins, and no limit is put on the vocabulary.
 """
 
 import json
+import logging
 import math
 from dataclasses import asdict, dataclass
 
@@ -21,6 +22,8 @@ from lexitally.sources.scratch import materialize, scratch_scope
 MAX_GENRES = 1000
 _WEIGHT_RESOLUTION = 1 << 16
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Accuracy:
@@ -53,6 +56,7 @@ def classify_genres(
     is_correct = F.col("genre").eqNullSafe(F.col("predicted_genre"))
     accuracy = Accuracy(*held_out.agg(F.count("*"), F.avg(is_correct.cast("int"))).first())
     filesystem.write_note(spark, f"{output}/accuracy.json", json.dumps(asdict(accuracy)))
+    _log.info("genre model in %s: %s", output, accuracy)
     return predictions, accuracy
 
 

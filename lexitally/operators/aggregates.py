@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from lexitally.functions.numbers import DEFAULT_SEED, exact_sum, random_weight
 from lexitally.functions.text import CaseFold
 from lexitally.operators.pairs import complete_pairs
-from lexitally.operators.skew import explode_range
+from lexitally.operators.skew import explode_range, join_lookup
 from lexitally.operators.tokens import explode_tokens, explode_words
 
 
@@ -65,6 +65,16 @@ def merge_partial_counts(partials: DataFrame, shard: str = "shard", key: str = "
     return complete_pairs(partials, key, count).groupBy(key).agg(*totals)
 
 
+def total_shard_sets(partials: DataFrame, sets: DataFrame, shard: str, label: str) -> DataFrame:
+    """``(label, word, cnt, n_shards)`` from stored ``(shard, word, cnt)``, without reading the text again.
+
+    ``sets`` gives each shard of interest one ``label``. Other shards are left out.
+    """
+    sized = sets.select(shard, label).join(count_by_key(partials, shard, name="n_words"), shard)
+    labelled = join_lookup(partials, sized, shard, weight="n_words")
+    return labelled.groupBy(label, "word").agg(F.sum("cnt").alias("cnt"), F.count("*").alias("n_shards"))
+
+
 def frequency_histogram(counts: DataFrame, *by: str, count: str = "cnt") -> DataFrame:
     """``(*by, freq, n_words)``: how many rows of a count table have each count."""
     return count_by_key(counts.select(*by, F.col(count).alias("freq")), *by, "freq", name="n_words")

@@ -10,12 +10,6 @@ _STARTUP_SETTINGS = {
     # Recording the Python call site of every column expression makes plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
-# SQL settings that only make jobs faster. No result depends on them.
-_PREFERRED_SETTINGS = {
-    # Tokens are ASCII by the time their case is folded, and loading the ICU case
-    # tables costs every JVM several seconds.
-    "spark.sql.icu.caseMappings.enabled": "false",
-}
 
 
 def get_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -24,10 +18,21 @@ def get_session(master: str | None = None, settings: Mapping[str, str] | None =
     if master is not None:
         builder = builder.master(master)
     spark = builder.config(map=dict(settings or {})).getOrCreate()
-    _set_where_unset(spark, _PREFERRED_SETTINGS)
+    _set_where_unset(spark, preferred_settings(spark))
     return spark
 
 
+def preferred_settings(spark: SparkSession) -> dict[str, str]:
+    """SQL settings that only make jobs faster. No result depends on them."""
+    return {
+        # Tokens are ASCII by the time their case is folded, and loading the ICU case
+        # tables costs every JVM several seconds.
+        "spark.sql.icu.caseMappings.enabled": "false",
+        # By default, a stream looks up every new file in a task of its own.
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(4 * spark.sparkContext.defaultParallelism),
+    }
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks among which the session divides a shuffle."""
     initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)

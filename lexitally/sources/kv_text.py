@@ -13,8 +13,12 @@ from pyspark.sql.types import IntegralType, StringType, StructField, StructType
 from lexitally.functions.columns import ColumnOrName
 from lexitally.functions.numbers import parse_integer
 from lexitally.functions.text import has_line_break
-from lexitally.sources.outputs import check_output, in_total_order, save_mode, write_rejects
+from lexitally.sources import filesystem
+from lexitally.sources.outputs import check_output, in_total_order, save_mode
 
+# Readers of the text skip this subfolder because of its name.
+_REJECTS = "_rejects"
+_MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 # monotonically_increasing_id counts the rows of each partition in its low 33 bits.
 _ROW_IDS_PER_PARTITION = 1 << 33
@@ -55,34 +59,46 @@ def write_kv_text(
     value: str,
     *,
     replace: bool = False,
-    rejects: str | None = None,
+    rejects: DataFrame | None = None,
     order_by: Sequence[ColumnOrName] = (),
     files: int | None = None,
     partition_by: Sequence[str] = (),
 ) -> None:
     """Write two columns as key/value text. ``_SUCCESS`` appears once the folder is complete.
 
+    A row that the format cannot hold fails the job; ``split_writable`` takes such rows out.
+
     Args:
         replace: Replace an existing folder, unless it holds the input, instead of refusing it.
-        rejects: A folder for the rows that the format cannot hold, each with a ``reason``.
-            Without one, such a row fails the job.
+        rejects: Rows that the job has set aside, to be kept with the output for ``read_rejects``.
         order_by: Sort the lines by these columns, across files too.
         files: How many sorted files to write. By default that depends on the data.
         partition_by: Columns whose values each get a ``name=value`` subfolder.
     """
-    check_output(rows, output, replace=replace)
-    key_text, value_text = F.col(key).cast("string"), F.col(value).cast("string")
-    reason = _reason_unwritable(key_text, value_text, in_subfolders=bool(partition_by))
-    if rejects is not None:
-        unwritable = rows.withColumn("reason", reason).where(F.col("reason").isNotNull())
-        write_rejects(unwritable, rejects, beside=output, replace=replace)
-        rows = rows.where(reason.isNull())
+    for table in (rows,) if rejects is None else (rows, rejects):
+        check_output(table, output, replace=replace)
     if order_by:
         rows = in_total_order(rows, [*partition_by, *order_by], files)
+    reason = _reason_unwritable(key, value, in_subfolders=bool(partition_by))
     failure = F.raise_error(F.concat(F.lit("cannot write key/value text: "), reason))
-    line = F.when(reason.isNull(), F.concat_ws("\t", key_text, value_text)).otherwise(failure)
+    line = F.when(reason.isNull(), F.concat_ws("\t", _as_text(key), _as_text(value))).otherwise(failure)
     writer = _protect_leading_mark(rows.select(line.alias("_line"), *partition_by)).write.mode(save_mode(replace))
-    writer.options(partitionOverwriteMode="static", maxRecordsPerFile=0).partitionBy(*partition_by).text(output)
+    writer = writer.options(partitionOverwriteMode="static", maxRecordsPerFile=0).partitionBy(*partition_by)
+    writer.option(_MARK_SUCCESS, rejects is None).text(output)
+    if rejects is not None:
+        rejects.write.parquet(f"{output}/{_REJECTS}")
+        filesystem.write_note(rows.sparkSession, f"{output}/_SUCCESS")
+
+
+def split_writable(rows: DataFrame, key: str, value: str) -> tuple[DataFrame, DataFrame]:
+    """The rows that key/value text can hold, and the others, each with a ``reason``."""
+    reason = _reason_unwritable(key, value)
+    return rows.where(reason.isNull()), rows.where(reason.isNotNull()).withColumn("reason", reason)
+
+
+def read_rejects(spark: SparkSession, output: str) -> DataFrame:
+    """The rows that were set aside when a folder of key/value text was written."""
+    return spark.read.parquet(f"{output}/{_REJECTS}/*.parquet")
 
 
 def write_sorted_pairs(pairs: DataFrame, output: str, *, replace: bool = False) -> DataFrame:
@@ -92,7 +108,12 @@ def write_sorted_pairs(pairs: DataFrame, output: str, *, replace: bool = False)
     return read_kv_text(pairs.sparkSession, output, pairs.schema)
 
 
-def _reason_unwritable(key: Column, value: Column, *, in_subfolders: bool) -> Column:
+def _as_text(name: str) -> Column:
+    return F.col(name).cast("string")
+
+
+def _reason_unwritable(key_name: str, value_name: str, *, in_subfolders: bool = False) -> Column:
+    key, value = _as_text(key_name), _as_text(value_name)
     return (
         F.when(key.isNull(), "null_key")
         .when(value.isNull(), "null_value")

@@ -14,11 +14,11 @@ from lexitally.sources import filesystem
 MAX_SORTED_FILES = 100_000
 
 
-def check_output(rows: DataFrame, output: str, *, replace: bool) -> None:
+def check_output(rows: DataFrame, output: str, *, replace: bool, source: str | None = None) -> None:
     """Fail, before any work is done, if a result of ``rows`` may not be written to ``output``.
 
-    An existing folder is refused unless ``replace`` is set, and even then if it holds
-    any file that ``rows`` reads, since Spark would clear it before reading.
+    An existing folder is refused unless ``replace`` is set, and even then if it holds the
+    path ``source`` or any file that ``rows`` reads, since Spark would clear those too.
     """
     spark = rows.sparkSession
     if not filesystem.exists(spark, output):
@@ -26,7 +26,8 @@ def check_output(rows: DataFrame, output: str, *, replace: bool) -> None:
     if not replace:
         raise FileExistsError(f"output folder {output} already exists")
     output_uri = filesystem.to_uri(spark, output)
-    if any(filesystem.lies_within(uri, output_uri) for uri in rows.inputFiles()):
+    inputs = rows.inputFiles() + ([filesystem.to_uri(spark, source)] if source else [])
+    if any(filesystem.lies_within(uri, output_uri) for uri in inputs):
         raise ValueError(f"output folder {output} holds the input and cannot be replaced")
 
 
@@ -42,14 +43,6 @@ def write_table(rows: DataFrame, output: str, *, replace: bool = False, partitio
     writer.partitionBy(*partition_by).parquet(output)
 
 
-def write_rejects(rows: DataFrame, rejects: str, *, beside: str, replace: bool) -> None:
-    """Keep the rows that a job set aside, in a folder apart from its output ``beside``."""
-    ours, theirs = (filesystem.to_uri(rows.sparkSession, folder) for folder in (rejects, beside))
-    if filesystem.lies_within(ours, theirs) or filesystem.lies_within(theirs, ours):
-        raise ValueError(f"the folder for rejected rows, {rejects}, overlaps the output folder {beside}")
-    write_table(rows, rejects, replace=replace)
-
-
 def in_total_order(rows: DataFrame, order_by: Sequence[ColumnOrName], files: int | None = None) -> DataFrame:
     """Arrange rows so that the part files written from them are sorted across files too.
 

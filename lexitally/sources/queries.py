@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lexitally.sources.file_tables import unpack_files
-from lexitally.sources.kv_text import read_kv_text, split_kv_lines, write_kv_text
+from lexitally.sources.kv_text import read_kv_text, split_kv_lines, split_writable, write_kv_text
 from lexitally.sources.scratch import scratch_folder
 from lexitally.sources.tables import load_table, load_text_table
 from lexitally.sources.text_files import every_folder_in, read_text, relative_path
@@ -25,5 +25,6 @@ def kv_text_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the weighted tokens as key/value text, setting aside those it cannot hold, and read them back."""
     tokens = load_table(spark, data_dir, "weighted_tokens")
     output = scratch_folder(spark, "pairs")
-    write_kv_text(tokens, output, "word", "weight", rejects=scratch_folder(spark, "rejects"))
+    writable, rejects = split_writable(tokens, "word", "weight")
+    write_kv_text(writable, output, "word", "weight", rejects=rejects)
     return read_kv_text(spark, output, tokens.schema)

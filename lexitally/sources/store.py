@@ -5,9 +5,10 @@ small note that lists the folders now in use. A stop before that leaves the prev
 tables readable, and the notes tell a restarted job which batches it has applied.
 
 A small table is rewritten by each batch. A large one only gets the batch's rows as a
-further folder, which readers merge by key, and is rewritten once those folders have
-grown large or many. In a table that is divided by day this is decided per day, and days
-that a batch does not touch are neither read nor written.
+further folder, which readers merge by key. A folder is rewritten once the newer ones
+together have outgrown it, so folders stay few and a row is seldom copied. In a table that
+is divided by day this is decided per day, and days that a batch does not touch are neither
+read nor written.
 
 A store has one writer at a time.
 """
@@ -26,7 +27,6 @@ from lexitally.sources import filesystem
 from lexitally.sources.scratch import scratch_scope
 
 REWRITE_BYTES = 64 << 20
-_MAX_ADDED_FOLDERS = 32
 
 
 class _Piece(NamedTuple):
@@ -44,7 +44,7 @@ class Table:
 
     Attributes:
         merge: For each value column, the aggregate that merges rows of equal key, such as
-            ``F.sum``. All other columns form the key. Without any, rows are only appended.
+            ``F.sum``. All other columns form the key. Without any, all rows are kept.
         day: Gives the date by which the table is divided, if it is.
         drop_zeros: Whether a row disappears when all its values have summed to zero.
     """
@@ -57,6 +57,8 @@ class Table:
 
     def merged(self, rows: DataFrame) -> DataFrame:
         """Reduce rows of this table to one per key."""
+        if not self.merge:
+            return rows
         keys = [name for name in rows.columns if name not in self.merge]
         result = rows.groupBy(*keys).agg(*(combine(name).alias(name) for name, combine in self.merge.items()))
         if self.drop_zeros:
@@ -79,7 +81,7 @@ class Snapshot:
         if keys is not None:
             rows = rows.join(keys, keys.columns, "left_semi").select(*rows.columns)
         is_merged = len(pieces) == len({piece.day for piece in pieces})
-        return rows if is_merged or not table.merge else table.merged(rows)
+        return rows if is_merged else table.merged(rows)
 
     def top_folders(self) -> set[str]:
         """The folders directly under the store that this snapshot reads from."""
@@ -108,18 +110,20 @@ class Draft(Snapshot):
         For a table that is divided by day, name the ISO ``days`` that the changes touch.
         Only those are considered for rewriting.
         """
-        due = [day for day in (days if table.day else [None]) if self._is_rewrite_due(table, day)]
-        rows = self._scan(table, self._pieces_of(table, due)).unionByName(changes)
-        self.replace(table, table.merged(rows), days=due)
-
-    def replace(self, table: Table, rows: DataFrame, *, days: Collection[str | None] | None = None) -> None:
-        """Put ``rows`` in the place of a whole table, or of the given days of it."""
-        outdated = set(self._pieces_of(table, days))
-        self.append(table, rows)
-        self.pieces = [piece for piece in self.pieces if piece not in outdated]
+        due = [piece for day in (days if table.day else [None]) for piece in self._due_for_rewrite(table, day)]
+        self._write(table, table.merged(self._scan(table, due).unionByName(changes)), in_place_of=due)
+
+    def replace(self, table: Table, rows: DataFrame) -> None:
+        """Put ``rows`` in the place of a whole table."""
+        self._write(table, rows, in_place_of=self._pieces_of(table, None))
+
+    def _due_for_rewrite(self, table: Table, day: str | None) -> list[_Piece]:
+        pieces = self._pieces_of(table, [day])
+        while pieces and pieces[0].n_bytes > max(self._rewrite_bytes, sum(newer.n_bytes for newer in pieces[1:])):
+            del pieces[0]
+        return pieces
 
-    def append(self, table: Table, rows: DataFrame) -> None:
-        """Add rows as they are. In a table with keys, no two of them may share one."""
+    def _write(self, table: Table, rows: DataFrame, in_place_of: list[_Piece]) -> None:
         path = filesystem.new_folder(self._root, table.name)
         self.written.add(path)
         name = posixpath.basename(path)
@@ -132,14 +136,12 @@ class Draft(Snapshot):
             rows.withColumn("day", table.day()).hint("rebalance", "day").write.partitionBy("day").parquet(path)
             days = (found.rpartition("=")[2] for found in filesystem.glob(self._spark, f"{path}/day=*"))
             folders = {day: f"{name}/day={day}" for day in days}
+        outdated = set(in_place_of)
+        self.pieces = [piece for piece in self.pieces if piece not in outdated]
         for day, folder in folders.items():
             n_bytes = filesystem.size_in_bytes(self._spark, f"{self._root}/{folder}")
             self.pieces.append(_Piece(table.name, day, folder, n_bytes))
 
-    def _is_rewrite_due(self, table: Table, day: str | None) -> bool:
-        base_bytes, *added_bytes = [piece.n_bytes for piece in self._pieces_of(table, [day])] or [0]
-        return base_bytes <= max(self._rewrite_bytes, sum(added_bytes)) or len(added_bytes) >= _MAX_ADDED_FOLDERS
-
 
 class Store:
     """Tables under one folder that change together, one batch at a time."""

@@ -80,7 +80,7 @@ def keep_weight_totals(tokens: DataFrame, store: Store, every: str | None = None
     """Sum ``(word, weight)`` into ``WEIGHT_TOTALS``, keeping rows with a null in ``INCOMPLETE_TOKENS``."""
 
     def add_weights(draft: Draft, batch: DataFrame) -> None:
-        draft.append(INCOMPLETE_TOKENS, batch.where(F.col("word").isNull() | F.col("weight").isNull()))
+        draft.merge(INCOMPLETE_TOKENS, batch.where(F.col("word").isNull() | F.col("weight").isNull()))
         pairs = complete_pairs(batch, "word", "weight")
         draft.merge(WEIGHT_TOTALS, pairs.select("word", widen("weight").alias("total"), F.lit(1).alias("n_rows")))
 

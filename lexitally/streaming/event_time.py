@@ -40,7 +40,7 @@ def keep_hourly_counts(lines: DataFrame, store: Store, every: str | None = None)
     """
 
     def count(draft: Draft, batch: DataFrame) -> None:
-        draft.append(LINES_SET_ASIDE, batch.where(F.col("reason").isNotNull()))
+        draft.merge(LINES_SET_ASIDE, batch.where(F.col("reason").isNotNull()))
         on_time = batch.where(F.col("reason").isNull()).withColumn("hour_start", utc_hour("written_at"))
         occurrences = explode_words(on_time, "hour_start").withColumn("cnt", F.lit(1))
         draft.merge(HOURLY_COUNTS, occurrences, days_written(on_time))

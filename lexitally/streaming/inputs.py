@@ -19,15 +19,16 @@ def watch_table(
     return reader.parquet(folder)
 
 
-def replay(table: DataFrame, n_batches: int = 3) -> DataFrame:
-    """Stream a stored table in about ``n_batches`` batches, to build a store from history.
+def replay(spark: SparkSession, table: str, schema: StructType | str, n_batches: int = 3) -> DataFrame:
+    """Stream a stored Parquet table in about ``n_batches`` batches, to build a store from history.
 
-    A stream takes whole files, so the rows are first copied, without a shuffle, into scratch
-    files that are small enough. To stream a folder of many files in place, use ``watch_table``.
+    A stream takes whole files. A table of enough files is therefore read in place, and any
+    other is first copied, without a shuffle, into smaller files in scratch space.
     """
-    spark = table.sparkSession
-    folder = scratch_folder(spark, "replay")
-    rows_per_file = math.ceil(table.count() / (n_batches * max(1, table.rdd.getNumPartitions())))
-    table.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
-    n_files = len(spark.read.schema(table.schema).parquet(folder).inputFiles())
-    return watch_table(spark, folder, table.schema, math.ceil(n_files / n_batches))
+    rows = spark.read.schema(schema).parquet(table)
+    if len(rows.inputFiles()) < max(2, n_batches):
+        table = scratch_folder(spark, "replay")
+        rows_per_file = math.ceil(rows.count() / (n_batches * max(1, rows.rdd.getNumPartitions())))
+        rows.write.option("maxRecordsPerFile", rows_per_file).parquet(table)
+        rows = spark.read.schema(schema).parquet(table)
+    return watch_table(spark, table, schema, math.ceil(len(rows.inputFiles()) / n_batches))

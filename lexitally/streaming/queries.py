@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from lexitally.jobs.incremental import in_arrival_order
+from lexitally.session import default_settings, preferred_settings
 from lexitally.sources.file_tables import unpack_files
 from lexitally.sources.scratch import scratch_folder, scratch_scope
 from lexitally.sources.store import Store
-from lexitally.sources.tables import load_table
+from lexitally.sources.tables import SCHEMAS, load_table, load_text_table, table_path
 from lexitally.sources.text_files import every_folder_in, watch_text
 from lexitally.streaming import counts, event_time
 from lexitally.streaming.inputs import replay
@@ -60,9 +61,10 @@ def stream_new_words(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_folder_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep word counts per folder current while the raw input files land in waves."""
     store, landing = Store(spark, scratch_folder(spark, "store")), scratch_folder(spark, "landing")
-    for _, wave in in_arrival_order(load_table(spark, data_dir, "input_files"), "modified_at", n_batches=3):
-        unpack_files(wave, landing)
-        counts.keep_folder_counts(watch_text(spark, every_folder_in(landing)), landing, store).awaitTermination()
+    with default_settings(spark, preferred_settings(spark)):
+        for _, wave in in_arrival_order(load_text_table(spark, data_dir, "input_files"), "modified_at", n_batches=3):
+            unpack_files(wave, landing)
+            counts.keep_folder_counts(watch_text(spark, every_folder_in(landing)), landing, store).awaitTermination()
     return store.read(counts.FOLDER_COUNTS)
 
 
@@ -72,6 +74,6 @@ def _catch_up(
     """Run a job, into a new store, until it has worked off the table ``streamed``."""
     store = Store(spark, scratch_folder(spark, "store"))
     with scratch_scope(spark):
-        stream = replay(load_table(spark, data_dir, streamed))
+        stream = replay(spark, table_path(data_dir, streamed), SCHEMAS[streamed])
         job(stream, *(load_table(spark, data_dir, name) for name in fixed), store).awaitTermination()
     return store

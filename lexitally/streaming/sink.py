@@ -33,5 +33,7 @@ def start_into_store(
 
     writer = stream.writeStream.outputMode("update").foreachBatch(apply_batch)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    with default_settings(stream.sparkSession, _STATE_ON_DISK):
+    # Each partition of the state is a database of its own, so their number should suit the cluster.
+    one_per_core = {"spark.sql.shuffle.partitions": str(store.spark.sparkContext.defaultParallelism)}
+    with default_settings(store.spark, _STATE_ON_DISK | one_per_core):
         return writer.option("checkpointLocation", f"{store.root}/_checkpoint").start()

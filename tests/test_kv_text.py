@@ -1,6 +1,6 @@
 import pytest
 
-from lexitally.sources.kv_text import read_kv_text, split_kv_lines, write_kv_text
+from lexitally.sources.kv_text import read_kv_text, read_rejects, split_kv_lines, split_writable, write_kv_text
 from tests.support.comparison import assert_rows
 from tests.support.datasets import BOM, MIN_LONG, SCRIPT_A, WIDE_Z, lines_of, table_of, text_in, write_files
 
@@ -37,9 +37,10 @@ def test_text_keys_sort_by_utf8_bytes_across_files(spark, tmp_path):
 
 def test_unwritable_rows_are_kept_with_a_reason(spark, tmp_path):
     bad = [(None, 1, "null_key"), ("a", None, "null_value"), ("a\tb", 1, "tab_in_key"), ("a\r", 1, "line_break_in_key")]
-    write(spark, [("ok", 1), *(row[:2] for row in bad)], tmp_path / "out", rejects=f"{tmp_path}/rejects")
+    writable, rejects = split_writable(table_of(spark, PAIRS, [("ok", 1), *(row[:2] for row in bad)]), "word", "n")
+    write_kv_text(writable, f"{tmp_path}/out", "word", "n", rejects=rejects)
     assert text_in(tmp_path / "out") == "ok\t1\n"
-    assert_rows(spark.read.parquet(f"{tmp_path}/rejects"), bad)
+    assert_rows(read_rejects(spark, f"{tmp_path}/out"), bad)
 
 
 def test_unwritable_row_fails_a_job_that_keeps_no_rejects(spark, tmp_path):
@@ -48,9 +49,10 @@ def test_unwritable_row_fails_a_job_that_keeps_no_rejects(spark, tmp_path):
     assert not (tmp_path / "out/_SUCCESS").exists()
 
 
-def test_rejects_may_not_lie_inside_the_output(spark, tmp_path):
-    with pytest.raises(ValueError, match="overlaps"):
-        write(spark, [("a", 1)], tmp_path / "out", rejects=f"{tmp_path}/out/rejects", replace=True)
+def test_output_is_not_complete_until_its_rejects_are_kept(spark, tmp_path):
+    with pytest.raises(Exception, match="disk full"):
+        write(spark, [("a", 1)], tmp_path / "out", rejects=spark.sql("SELECT string(raise_error('disk full'))"))
+    assert not (tmp_path / "out/_SUCCESS").exists()
 
 
 def test_value_of_the_wrong_type_fails_the_read(spark, tmp_path):

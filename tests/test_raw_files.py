@@ -101,6 +101,13 @@ def test_audit_reports_on_every_file(spark, tmp_path):
     assert_rows(audits.audit_folder(spark, write_files(tmp_path, files)), expected)
 
 
+def test_audits_of_a_table_and_of_its_folder_count_the_lines_that_are_read(spark, data_dir, lines_by_file):
+    report = job_queries.audit_input_files(spark, data_dir).collect()
+    visible = [(row.file_path, row.n_lines) for row in report if not row.hidden]
+    assert_rows(visible, [(path, len(lines)) for path, lines in lines_by_file.items()])
+    assert_rows(job_queries.audit_input_folder(spark, data_dir), report)
+
+
 @pytest.mark.parametrize("chunk_bytes", [3, 4, 5, 7])
 def test_inspection_does_not_depend_on_where_chunks_end(monkeypatch, chunk_bytes):
     monkeypatch.setattr(file_content, "_CHUNK_BYTES", chunk_bytes)

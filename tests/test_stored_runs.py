@@ -3,6 +3,7 @@ import pytest
 
 from lexitally.jobs import audits, stored_runs
 from lexitally.jobs.sorting import sort_table
+from lexitally.sources.kv_text import read_rejects
 from lexitally.sources.tables import SCHEMAS
 from tests.support.comparison import assert_rows
 from tests.support.datasets import MAX_LONG, table_of, text_in, write_parquet
@@ -28,14 +29,14 @@ def test_each_run_gets_its_own_histogram(spark, source, tmp_path):
         run.name: "".join(part.read_text() for part in sorted(run.glob("part-*"))) for run in tmp_path.glob("out/run_*")
     }
     assert written == {"run_id=1": "2\t2\n10\t1\n", "run_id=2": "0\t1\n10\t1\n"}
-    assert_rows(spark.read.parquet(f"{tmp_path}/out.rejects"), INVALID)
+    assert_rows(read_rejects(spark, f"{tmp_path}/out"), INVALID)
 
 
 def test_merging_again_replaces_output_and_rejects(spark, source, tmp_path):
     for _ in range(2):
-        stored_runs.merge_stored_runs(spark, source, f"{tmp_path}/out", rejects=f"{tmp_path}/bad")
+        stored_runs.merge_stored_runs(spark, source, f"{tmp_path}/out")
     assert text_in(tmp_path / "out") == "\t10\n7\t2\nb\t12\nÉ\t0\n"
-    assert_rows(spark.read.parquet(f"{tmp_path}/bad"), INVALID)
+    assert_rows(read_rejects(spark, f"{tmp_path}/out"), INVALID)
 
 
 def test_counts_sort_numerically_across_files(spark, source, tmp_path):
@@ -48,15 +49,13 @@ def test_word_with_a_line_break_is_returned_but_kept_out_of_the_text(spark, tmp_
     source = write_parquet(tmp_path / "runs.parquet", "count_lines", [(1, 0, "a\nb\t1"), (1, 1, "c\t2")])
     assert_rows(stored_runs.merge_stored_runs(spark, source, f"{tmp_path}/out"), [("a\nb", 1, 1), ("c", 2, 1)])
     assert text_in(tmp_path / "out") == "c\t2\n"
-    assert_rows(spark.read.parquet(f"{tmp_path}/out.rejects"), [(1, 0, "a\nb\t1", "line_break_in_word")])
+    assert_rows(read_rejects(spark, f"{tmp_path}/out"), [(1, 0, "a\nb\t1", "line_break_in_word")])
 
 
 @pytest.mark.parametrize("job", JOBS)
-def test_neither_output_nor_rejects_may_hold_the_input(spark, source, tmp_path, job):
+def test_output_may_not_hold_the_input(spark, source, tmp_path, job):
     with pytest.raises(ValueError, match="holds the input"):
         job(spark, source, f"{tmp_path}/data")
-    with pytest.raises(ValueError, match="holds the input"):
-        job(spark, source, f"{tmp_path}/out", rejects=f"{tmp_path}/data")
     assert [path.name for path in tmp_path.rglob("*")] == ["data", "runs.parquet"]
 
 

@@ -73,12 +73,15 @@ def test_restart_neither_loses_nor_recounts_rows(spark, configure, awkward_datas
     assert_matches_sql(stored, equivalent_sql(query), awkward_dataset)
 
 
-def test_history_is_replayed_in_several_batches(spark, awkward_dataset):
-    table, sizes = load_table(spark, awkward_dataset, "text_lines"), []
-    writer = replay(table, n_batches=3).writeStream.foreachBatch(lambda batch, _: sizes.append(batch.count()))
+@pytest.mark.parametrize("n_files", [1, 6])
+def test_history_is_replayed_in_several_batches(spark, tmp_path, new_scratch_folders, n_files):
+    for file_no in range(n_files):
+        write_parquet(tmp_path / f"table/{file_no}.parquet", "number_tokens", [(1, 1)] * (60 // n_files))
+    stream, sizes = replay(spark, f"{tmp_path}/table", SCHEMAS["number_tokens"], n_batches=3), []
+    writer = stream.writeStream.foreachBatch(lambda batch, _: sizes.append(batch.count()))
     writer.trigger(availableNow=True).start().awaitTermination()
-    assert len(sizes) == 3
-    assert sum(sizes) == table.count()
+    assert sizes == [20, 20, 20]
+    assert bool(new_scratch_folders()) == (n_files == 1)
 
 
 def test_histogram_drops_a_frequency_that_no_word_has_any_more(spark, tmp_path):
