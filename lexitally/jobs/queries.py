@@ -7,12 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from lexitally.jobs import audits, counting, feed_histograms, file_changes, incremental, sorting, stored_runs
 from lexitally.operators.aggregates import total_shard_sets
 from lexitally.operators.pairs import complete_pairs
+from lexitally.session import default_settings
 from lexitally.sources.file_tables import unpack_files
 from lexitally.sources.scratch import scratch_folder
 from lexitally.sources.store import Store
 from lexitally.sources.tables import load_table, load_text_table, table_path
 from lexitally.sources.text_files import every_folder_in, relative_path
 
+_N_BATCHES = 3
+
 
 def word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count every lower-cased token of the lines into sorted key/value text."""
@@ -123,9 +126,12 @@ def resume_feed_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_word_count_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build a stored count table by merging the lines into it in batches, in order of arrival."""
-    store = Store(spark, scratch_folder(spark, "store"))
-    for batch_id, lines in incremental.in_arrival_order(load_text_table(spark, data_dir), "received_at", n_batches=3):
-        incremental.merge_line_batch(store, batch_id, lines)
+    store, lines = Store(spark, scratch_folder(spark, "store")), load_text_table(spark, data_dir)
+    # A batch lies in one stretch of the table, which must by itself have a split for every core.
+    splits = str(_N_BATCHES * spark.sparkContext.defaultParallelism)
+    with default_settings(spark, {"spark.sql.files.minPartitionNum": splits}):
+        for batch_id, batch in incremental.in_arrival_order(lines, "received_at", _N_BATCHES):
+            incremental.merge_line_batch(store, batch_id, batch)
     return store.read(incremental.WORD_TOTALS)
 
 

@@ -1,8 +1,9 @@
 """Keeping tasks even when one word, file or feed holds a large share of all rows."""
 
 import math
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 from functools import reduce
 from operator import and_
 
@@ -18,11 +19,14 @@ _RANGE_CHUNK = 4096
 
 @dataclass(frozen=True)
 class Salting:
-    """How to divide the hot keys of a join into slices, each of which is joined on its own."""
+    """How to divide the hot keys of a join into slices, each of which is joined on its own.
+
+    Attributes:
+        hot: For each number of slices, a power of two, the hashes of the keys that get so many.
+    """
 
     keys: tuple[str, ...]
-    hot_hashes: tuple[int, ...] = ()
-    slices: int = 1
+    hot: Mapping[int, Sequence[int]] = field(default_factory=dict)
 
     @classmethod
     def find(cls, lookup: DataFrame, keys: Sequence[str], weight: str) -> "Salting":
@@ -32,29 +36,31 @@ class Salting:
         """
         total = lookup.agg(F.sum(weight)).first()[0] or 0
         limit = total / (2 * shuffle_partitions(lookup.sparkSession))
-        hot = lookup.where(F.col(weight) > limit).select(F.xxhash64(*keys), weight).collect()
-        slices = max((math.ceil(rows / limit) for _, rows in hot), default=1)
-        return cls(tuple(keys), tuple(key_hash for key_hash, _ in hot), slices)
+        hot = defaultdict(list)
+        for key_hash, n_rows in lookup.where(F.col(weight) > limit).select(F.xxhash64(*keys), weight).collect():
+            hot[2 ** math.ceil(math.log2(n_rows / limit))].append(key_hash)
+        return cls(tuple(keys), hot)
 
     @property
     def join_columns(self) -> list[str]:
         """The columns on which to join the results of ``spread`` and ``replicate``."""
-        return [*self.keys, _SALT] if self.hot_hashes else list(self.keys)
+        return [*self.keys, _SALT] if self.hot else list(self.keys)
 
     def spread(self, rows: DataFrame) -> DataFrame:
         """Send each row of a hot key to one slice, chosen by the row's content."""
-        if not self.hot_hashes:
+        if not self.hot:
             return rows
         return rows.withColumn(_SALT, F.pmod(F.hash(*rows.columns), self._slices_of_key()))
 
     def replicate(self, lookup: DataFrame) -> DataFrame:
         """Copy each row of a hot key to every slice."""
-        if not self.hot_hashes:
+        if not self.hot:
             return lookup
         return lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), self._slices_of_key() - 1)))
 
     def _slices_of_key(self) -> Column:
-        return F.when(F.xxhash64(*self.keys).isin(*self.hot_hashes), self.slices).otherwise(1)
+        choices = (F.when(F.xxhash64(*self.keys).isin(hashes), slices) for slices, hashes in self.hot.items())
+        return F.coalesce(*choices, F.lit(1))
 
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], weight: str) -> DataFrame:

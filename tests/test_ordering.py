@@ -78,6 +78,6 @@ class TestLookupJoin:
     def test_no_slice_of_a_hot_key_exceeds_the_share_of_a_task(self, sides):
         rows, lookup = sides
         salting = Salting.find(lookup, ["key"], "size")
-        assert len(salting.hot_hashes) == 2
+        assert sum(map(len, salting.hot.values())) == 2
         largest = salting.spread(rows).groupBy(*salting.join_columns).count().agg(F.max("count")).first()[0]
         assert largest < len(self.ROWS) / 8
