@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from lexitally.analytics.search import tf_idf
 from lexitally.functions.numbers import DEFAULT_SEED
-from lexitally.models.file_matrix import FileMatrix
+from lexitally.models.slot_matrix import SlotMatrix, hashed_slot
 from lexitally.operators.aggregates import count_by_key
 from lexitally.operators.graphs import NotSettledError
 from lexitally.operators.skew import join_lookup
@@ -62,9 +62,9 @@ def cluster_files(
 def _first_grouping(weights: DataFrame, k: int, seed: int) -> DataFrame:
     """``(file_id, norm, n_words, cluster_no)``, with each file under the theme that it follows most."""
     score = F.col("score")
-    matrix = FileMatrix(weights, F.pmod(F.hash("word"), F.lit(_HASHED_SLOTS)), score, _HASHED_SLOTS)
+    matrix = SlotMatrix.build(weights, "file_id", hashed_slot("word", _HASHED_SLOTS), score, _HASHED_SLOTS)
     themes = matrix.themes(k, seed)
-    leanings = matrix.map_files(lambda block: block.sum_by_file(themes[block.slots]), "leanings")
+    leanings = matrix.map_rows(lambda block: block.times(themes), "leanings")
     strongest = (F.array_position("leanings", F.array_max("leanings")) - 1).cast("int")
     files = weights.groupBy("file_id").agg(F.sqrt(F.sum(score * score)).alias("norm"), F.count("*").alias("n_words"))
     return files.join(leanings.select("file_id", strongest.alias("cluster_no")), "file_id")

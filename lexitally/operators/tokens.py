@@ -42,7 +42,7 @@ def explode_word_positions(lines: DataFrame, *keep: str, line: str = "line") ->
 
 
 def explode_word_pairs(lines: DataFrame, distances: Sequence[int] = (1,), line: str = "line") -> DataFrame:
-    """Each ``word`` with the ``next_word`` at each distance, which is null beyond the line's end."""
+    """Each ``word`` with the ``next_word`` at each distance, which is null outside the line."""
     ahead = [F.get("words", F.col("pos") + distance) for distance in distances]
     next_word = ahead[0] if len(ahead) == 1 else F.explode(F.array(*ahead))
     return explode_word_positions(lines, line=line).select("word", next_word.alias("next_word"))
