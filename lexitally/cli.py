@@ -92,8 +92,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     given = vars(_parser().parse_args(argv))
     job = given.pop("job")
     spark = get_session()
-    arguments = [_argument(spark, job, parameter, given) for parameter in _parameters(job)]
-    result = job(**{parameter.name: argument for parameter, argument in zip(_parameters(job), arguments)})
+    result = job(**{parameter.name: _argument(spark, job, parameter, given) for parameter in _parameters(job)})
     if isinstance(result, StreamingQuery):
         result.awaitTermination()
 

@@ -1,12 +1,11 @@
 """Keeping stored counts current as lines arrive, without recounting earlier text."""
 
-from collections.abc import Iterator
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lexitally.functions.instants import arrived_late, utc_day
 from lexitally.operators.aggregates import count_words
+from lexitally.operators.batches import days_written
 from lexitally.operators.tokens import explode_tokens
 from lexitally.sources.store import Draft, Store, Table
 from lexitally.sources.tables import SCHEMAS
@@ -38,17 +37,6 @@ def merge_line_batch(store: Store, batch_id: int | str, lines: DataFrame) -> Non
     store.apply(batch_id, lambda draft: draft.merge(WORD_TOTALS, occurrences))
 
 
-def in_arrival_order(rows: DataFrame, arrived_at: str, n_batches: int) -> Iterator[tuple[str, DataFrame]]:
-    """Cut a table into equal spans of arrival time, each with an id that names its span."""
-    first, last = rows.agg(F.unix_micros(F.min(arrived_at)), F.unix_micros(F.max(arrived_at))).first()
-    if first is None:
-        return
-    span = (last - first) // n_batches + 1
-    for start in range(first, last + 1, span):
-        bounds = (F.timestamp_micros(F.lit(micros)) for micros in (start, start + span - 1))
-        yield f"{start}_{span}", rows.where(F.col(arrived_at).between(*bounds))
-
-
 def load_daily_counts(store: Store, lines: DataFrame) -> None:
     """First load: store the daily word counts of the lines that came on time, and keep undated lines aside."""
 
@@ -76,12 +64,6 @@ def read_daily_counts(store: Store, days: list[str] | None = None) -> DataFrame:
     return store.read(DAILY_COUNTS, days=days).select("written_day", "word", total.alias("cnt"), "late_cnt")
 
 
-def days_written(lines: DataFrame) -> list[str]:
-    """The ISO dates, in UTC, on which some of the lines were written."""
-    days = lines.select(utc_day("written_at").alias("day")).dropna().distinct()
-    return [day for (day,) in days.select(F.col("day").cast("string")).collect()]
-
-
 def _daily_counts(lines: DataFrame, counted: str, left_at_zero: str) -> DataFrame:
     counts = count_words(lines.withColumn("written_day", utc_day("written_at")), "written_day")
     return counts.withColumnRenamed("cnt", counted).withColumn(left_at_zero, F.lit(0))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lexitally.jobs import audits, counting, feed_histograms, file_changes, incremental, sorting, stored_runs
 from lexitally.operators.aggregates import total_shard_sets
+from lexitally.operators.batches import in_arrival_order
 from lexitally.operators.pairs import complete_pairs
 from lexitally.session import default_settings
 from lexitally.sources.file_tables import unpack_files
@@ -130,7 +131,7 @@ def merge_word_count_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     # A batch lies in one stretch of the table, which must by itself have a split for every core.
     splits = str(_N_BATCHES * spark.sparkContext.defaultParallelism)
     with default_settings(spark, {"spark.sql.files.minPartitionNum": splits}):
-        for batch_id, batch in incremental.in_arrival_order(lines, "received_at", _N_BATCHES):
+        for batch_id, batch in in_arrival_order(lines, "received_at", _N_BATCHES):
             incremental.merge_line_batch(store, batch_id, batch)
     return store.read(incremental.WORD_TOTALS)
 

@@ -51,7 +51,7 @@ def shared_word_products(counts: DataFrame, owner: str) -> DataFrame:
 
 
 def nearest_neighbours(
-    vectors: DataFrame, k: int, *, n_orders: int = 8, block_size: int = 2048, seed: int = DEFAULT_SEED
+    vectors: DataFrame, k: int, *, n_orders: int = 8, block_size: int = 4096, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """``(word, neighbour_no, neighbour, cosine)``: about the ``k`` nearest of each ``(word, vector)``.
 
@@ -111,18 +111,17 @@ def _multiply_block(key: tuple[pa.Scalar, ...], block: pa.Table) -> pa.Table:
 
 def _search_block(block: pa.Table, k: int) -> pa.Table:
     words, points = block["word"], _as_matrix(block["vector"])
-    distances = -(points @ points.T)
-    np.fill_diagonal(distances, np.inf)
-    k = min(k, len(words) - 1)
-    nearest = np.argpartition(distances, k, axis=1)[:, :k]
-    cosines = -np.take_along_axis(distances, nearest, axis=1).astype(np.float64)
-    return pa.table(
-        {
-            "word": words.take(np.arange(len(words)).repeat(k)),
-            "neighbour": words.take(nearest.ravel()),
-            "cosine": cosines.ravel().clip(-1, 1),
-        }
-    )
+    cosines = points @ points.T.copy()
+    np.fill_diagonal(cosines, -np.inf)
+    rows, found = np.arange(len(words)), []
+    # For a handful of neighbours, taking the maximum again and again beats partitioning every row.
+    for _ in range(k):
+        nearest = cosines.argmax(axis=1)
+        best = cosines[rows, nearest].astype(np.float64)
+        pairs = pa.table({"word": words, "neighbour": words.take(nearest), "cosine": best.clip(-1, 1)})
+        found.append(pairs.filter(np.isfinite(best)))
+        cosines[rows, nearest] = -np.inf
+    return pa.concat_tables(found)
 
 
 def _as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lexitally.functions.instants import arrived_late, utc_day, utc_hour
-from lexitally.jobs.incremental import days_written
+from lexitally.operators.batches import days_written
 from lexitally.operators.ordering import top_per_group
 from lexitally.operators.tokens import explode_words
 from lexitally.operators.word_lists import only_watch_words, without_stop_words

@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from lexitally.jobs.incremental import in_arrival_order
+from lexitally.operators.batches import in_arrival_order
 from lexitally.session import default_settings, preferred_settings
 from lexitally.sources.file_tables import unpack_files
 from lexitally.sources.scratch import scratch_folder, scratch_scope

@@ -19,6 +19,9 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         # Far from UTC, and not by whole hours: no result may depend on the session's zone.
         "spark.sql.session.timeZone": "Asia/Kathmandu",
         "spark.driver.memory": "6g",
+        # Otherwise each of the many tiny tasks clears tens of megabytes before its first row.
+        "spark.buffer.pageSize": "1m",
+        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "OFF",
     }

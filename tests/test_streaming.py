@@ -107,6 +107,14 @@ def test_total_may_leave_64_bits_and_come_back(spark, tmp_path):
     assert_rows(store.read(counts.INCOMPLETE_TOKENS), [("a", None), (None, 1), (None, 1)])
 
 
+def test_command_line_streams_a_table_against_a_word_list(spark, tmp_path):
+    for no, line in enumerate(["a a b", "b b The the the the"]):
+        write_parquet(tmp_path / f"landing/{no}.parquet", "text_lines", [(1, no, "", line, START, START)])
+    listed = write_parquet(tmp_path / "listed.parquet", "listed_words", [("THE", "stop")])
+    main(["keep-daily-top-words", f"{tmp_path}/landing", listed, f"{tmp_path}/store", "--k=1", "--files-per-batch=1"])
+    assert_rows(Store(spark, f"{tmp_path}/store").read(event_time.DAILY_TOP_WORDS), [(START.date(), 1, "b", 3)])
+
+
 def test_watched_folder_picks_up_only_new_files(spark, tmp_path):
     for files in ({"x/1": b"a b"}, {"x/2": b"a", "y/1": b"a", "y/.partial": b"a"}):
         main(["watch-folder", write_files(tmp_path / "in", files), f"{tmp_path}/store"])
