@@ -2,6 +2,7 @@
 
 import os
 import uuid
+from contextlib import closing
 from urllib.parse import unquote, urlsplit
 
 import pyarrow.fs
@@ -43,6 +44,14 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
+def count_row_groups(spark: SparkSession, path: str) -> int:
+    """The number of row groups in one Parquet file, from its footer."""
+    file_system, location = _locate(spark, path)
+    parquet = spark._jvm.org.apache.parquet.hadoop
+    with closing(parquet.ParquetFileReader.open(file_system.getConf(), location)) as reader:
+        return reader.getRowGroups().size()
+
+
 def to_uri(spark: SparkSession, path: str) -> str:
     """A path as an absolute, percent-encoded URI, the form in which Spark reports files."""
     file_system, location = _locate(spark, path)
@@ -58,22 +67,16 @@ def lies_within(uri: str, folder_uri: str) -> bool:
 def read_note(spark: SparkSession, path: str) -> str:
     """Read a small bookkeeping file."""
     file_system, location = _locate(spark, path)
-    stream = file_system.open(location)
-    try:
+    with closing(file_system.open(location)) as stream:
         return bytes(stream.readAllBytes()).decode()
-    finally:
-        stream.close()
 
 
 def write_note(spark: SparkSession, path: str, text: str = "") -> None:
     """Write a small bookkeeping file so that readers see either all of it or nothing."""
     file_system, location = _locate(spark, path)
     draft = location.suffix(".draft")
-    stream = file_system.create(draft)
-    try:
+    with closing(file_system.create(draft)) as stream:
         stream.write(text.encode())
-    finally:
-        stream.close()
     if not file_system.rename(draft, location):
         raise OSError(f"could not publish {path}")
 

@@ -2,7 +2,6 @@
 
 import math
 
-import pyarrow.parquet
 from pyspark.sql import DataFrame, SparkSession
 
 from lexitally.sources import filesystem
@@ -56,8 +55,6 @@ def use_all_cores(scan: DataFrame, path: str) -> DataFrame:
     size = filesystem.size_in_bytes(spark, path)
     if size < _WORTH_SPREADING_BYTES:
         return scan
-    file_system, location = filesystem.locate_for_arrow(filesystem.to_uri(spark, path))
-    row_groups = pyarrow.parquet.read_metadata(location, filesystem=file_system).num_row_groups
-    busy_cores = min(row_groups, math.ceil(size / _SPLIT_BYTES))
+    busy_cores = min(filesystem.count_row_groups(spark, path), math.ceil(size / _SPLIT_BYTES))
     cores = spark.sparkContext.defaultParallelism
     return scan.repartition(cores) if 2 * busy_cores < cores else scan

@@ -22,6 +22,7 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         # Otherwise each of the many tiny tasks clears tens of megabytes before its first row.
         "spark.buffer.pageSize": "1m",
         "spark.sql.codegen.cache.maxEntries": "2000",
+        "spark.stage.maxConsecutiveAttempts": "100",
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "OFF",
     }
