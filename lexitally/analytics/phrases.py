@@ -87,12 +87,10 @@ def _narrow_starts(candidates: DataFrame, frequent: DataFrame, length: int) -> D
 
 def _maximal(frequent: DataFrame) -> DataFrame:
     """Drop the phrases that some frequent phrase extends by one word, at either end."""
-    shorter, covered = F.col("n_words") - 1, F.lit(0).cast("bigint")
-    entries = F.stack(
-        F.lit(3),
-        *("phrase", "n_words", "support"),
-        *(F.expr("substring_index(phrase, ' ', n_words - 1)"), shorter, covered),
-        *(F.expr("substring_index(phrase, ' ', 1 - n_words)"), shorter, covered),
-    )
-    marked = frequent.select(entries.alias("phrase", "n_words", "support"))
-    return marked.groupBy("phrase", "n_words").agg(F.min("support").alias("support")).where(F.col("support") != covered)
+    # Each phrase marks its two shorter stretches with a support of 0. Unlike an anti join,
+    # this is aggregated before the shuffle, however many extensions one stretch has.
+    head, tail = (F.expr(f"substring_index(phrase, ' ', {count})") for count in ("n_words - 1", "1 - n_words"))
+    mark = (F.col("n_words") - 1, F.lit(0).cast("bigint"))
+    entries = F.stack(F.lit(3), *frequent.columns, head, *mark, tail, *mark).alias(*frequent.columns)
+    marked = frequent.select(entries).groupBy("phrase", "n_words").agg(F.min("support").alias("support"))
+    return marked.where(F.col("support") > 0)

@@ -6,6 +6,7 @@ WITH held AS (
 ), frequent AS (
     SELECT phrase, n_words, count(*) AS support FROM held GROUP BY phrase, n_words HAVING support >= 5
 ), extended AS (
-    SELECT unnest([regexp_replace(phrase, '^[^ ]+ ', ''), regexp_replace(phrase, ' [^ ]+$', '')]) AS phrase FROM frequent
+    SELECT unnest([regexp_replace(phrase, '^[^ ]+ ', ''), regexp_replace(phrase, ' [^ ]+$', '')]) AS phrase
+    FROM frequent
 )
 SELECT * FROM frequent ANTI JOIN extended USING (phrase)

@@ -3,7 +3,7 @@ import pytest
 
 from lexitally.jobs import audits, stored_runs
 from lexitally.jobs.sorting import sort_table
-from lexitally.sources.kv_text import read_rejects
+from lexitally.sources.kv_text import read_kv_text, read_rejects
 from lexitally.sources.tables import SCHEMAS
 from tests.support.comparison import assert_rows
 from tests.support.datasets import MAX_LONG, table_of, text_in, write_parquet
@@ -29,6 +29,8 @@ def test_each_run_gets_its_own_histogram(spark, source, tmp_path):
         run.name: "".join(part.read_text() for part in sorted(run.glob("part-*"))) for run in tmp_path.glob("out/run_*")
     }
     assert written == {"run_id=1": "2\t2\n10\t1\n", "run_id=2": "0\t1\n10\t1\n"}
+    read_back = read_kv_text(spark, f"{tmp_path}/out", "freq bigint, n_words bigint, run_id bigint")
+    assert_rows(read_back, [(2, 2, 1), (10, 1, 1), (0, 1, 2), (10, 1, 2)])
     assert_rows(read_rejects(spark, f"{tmp_path}/out"), INVALID)
 
 
