@@ -4,9 +4,33 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexitally.llm.decontamination import find_benchmark_passages
+from lexitally.llm.embedding_dedup import group_similar_vectors
+from lexitally.llm.licenses import scan_licenses
+from lexitally.llm.line_dedup import drop_template_lines
 from lexitally.llm.packing import pack_documents
+from lexitally.llm.pii import replace_personal_data
+from lexitally.llm.quality import MIN_SCORE, describe_documents, fit_quality_model
+from lexitally.llm.simhash import group_near_duplicates
 from lexitally.llm.substring_dedup import remove_repeated_passages
-from lexitally.llm.tables import load, load_documents, tokenizer_file
+from lexitally.llm.tables import is_held_out, load, load_documents, load_training_labels, tokenizer_file
+from lexitally.llm.url_filter import ALLOW, BLOCK, UrlRule, judge_urls
+
+URL_RULES = (
+    UrlRule(BLOCK, "net", "/"),
+    UrlRule(ALLOW, "example.net", "/en/"),
+    UrlRule(BLOCK, "example.com", "/de/"),
+    UrlRule(ALLOW, "org", "/fr/"),
+)
+# Spark hides settings with "secret" in their name from its logs.
+SURROGATE_KEY_SETTING = "spark.lexitally.surrogates.secret"
+_PUBLIC_TRIAL_KEY = "for trials only"
+
+
+def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drop the lines whose template occurs in five or more documents, from all but the first of those."""
+    cleaned = drop_template_lines(load_documents(spark, data_dir))
+    counts = "n_lines", F.size("dropped").alias("n_dropped")
+    return cleaned.select("doc_id", F.col("clean_text").alias("text"), *counts, "dropped")
 
 
 def best_fit_packing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,6 +52,49 @@ def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def embedding_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the vectors of each label that are joined by cosines of at least 0.93, and keep one of each group."""
+    return group_similar_vectors(load(spark, data_dir, "embeddings"))
+
+
+def simhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents that are joined by fingerprints at most three bits apart."""
+    groups = group_near_duplicates(load_documents(spark, data_dir))
+    return groups.withColumn("fingerprint", F.format_string("%016x", "fingerprint"))
+
+
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name the licences that each document declares, and the strictest kind among them."""
+    scanned = scan_licenses(load_documents(spark, data_dir))
+    return scanned.select("doc_id", "licenses", "license_category", "sentence_ids")
+
+
+def url_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block every page: by the longest of ``URL_RULES`` that fits, and else by what they teach."""
+    judged = judge_urls(load(spark, data_dir, "pages"), URL_RULES)
+    return judged.select("page_id", "host", "path", "rule", "verdict", "log_ratio", "block_chance")
+
+
+def quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for quality, having learned from the labels of three quarters of them."""
+    described = describe_documents(load_documents(spark, data_dir))
+    scored = fit_quality_model(described, load_training_labels(spark, data_dir)).with_score(described, "statistics")
+    predicted = (F.col("score") >= MIN_SCORE).cast("int").alias("predicted")
+    return scored.select("doc_id", is_held_out().alias("held_out"), "score", predicted)
+
+
+def pii_surrogates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replace personal data and credentials by surrogates.
+
+    Give the key in ``SURROGATE_KEY_SETTING``. Without it a public key is used, with which
+    anyone could test a guess of the original.
+    """
+    key = spark.conf.get(SURROGATE_KEY_SETTING, _PUBLIC_TRIAL_KEY).encode()
+    replaced = replace_personal_data(load_documents(spark, data_dir), key)
+    n_replaced = F.size("replacements").alias("n_replaced")
+    return replaced.select("doc_id", F.col("clean_text").alias("text"), n_replaced, "replacements")
+
+
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove every 35-word passage that occurs twice, and report a digest of the words each document keeps."""
     kept_words = F.trim(F.regexp_replace("text", r"\s{2,}|[\t-\r]", " "))

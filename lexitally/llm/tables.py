@@ -2,7 +2,8 @@
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lexitally.sources.tables import load_text_table, table_path
 
@@ -24,6 +25,16 @@ def load_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_text_table(spark, data_dir, "documents")
 
 
+def is_held_out() -> Column:
+    """True for the quarter of all ids whose labels are kept back, to measure a classifier on."""
+    return F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+
+
+def load_training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scan the labels that a classifier may learn from."""
+    return load(spark, data_dir, "labels").where(~is_held_out())
+
+
 def tokenizer_file(folder: str | None = None) -> str:
     """The byte-level BPE vocabulary in a folder, by default the one that ``TOKENIZER_DIR`` names."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
