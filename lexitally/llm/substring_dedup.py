@@ -77,9 +77,13 @@ def window_lengths(window: int, first_window: int) -> list[int]:
 
 
 def _per_shard(shards: DataFrame, answers: DataFrame | None, step: Callable, schema: str) -> DataFrame:
+    def in_order(shard: pa.Table, its_answers: pa.Table | None) -> pa.Table:
+        # Shuffled rows arrive in any order, but every level must number a shard's words alike.
+        return step(shard.sort_by([("doc_id", "ascending"), ("text", "ascending")]), its_answers)
+
     if answers is None:
-        return shards.groupBy("shard").applyInArrow(lambda shard: step(shard, None), schema)
-    return shards.groupBy("shard").cogroup(answers.groupBy("shard")).applyInArrow(step, schema)
+        return shards.groupBy("shard").applyInArrow(lambda shard: in_order(shard, None), schema)
+    return shards.groupBy("shard").cogroup(answers.groupBy("shard")).applyInArrow(in_order, schema)
 
 
 def _asking(shorter: int | None, length: int, n_buckets: int, *, is_last: bool) -> Callable:
