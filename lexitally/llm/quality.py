@@ -99,7 +99,9 @@ def fit_quality_model(
     features = FourierFeatures(*_centre_and_spread(described), frequencies)
 
     products = _summed_products(examples, features, mean_label)
-    inverse = np.linalg.inv(products[:-1, :-1] + ridge * np.eye(2 * n_frequencies))
+    # Not inv or solve: OpenBLAS's threaded LU can hang in a process that has forked to start a JVM.
+    strengths, directions = np.linalg.eigh(products[:-1, :-1])
+    inverse = directions / (strengths + ridge) @ directions.T
     weights = inverse @ products[:-1, -1]
 
     @F.arrow_udf("double")
