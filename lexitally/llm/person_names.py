@@ -1,12 +1,13 @@
 """What personal names look like in three scripts, for recognising them and for inventing new ones."""
 
 import unicodedata
-from typing import NamedTuple
+from dataclasses import dataclass
 
 FEMALE, MALE, UNGENDERED, SURNAME = NAME_KINDS = "female_name", "male_name", "given_name", "surname"
 
 
-class Script(NamedTuple):
+@dataclass(frozen=True)
+class Script:
     """Common given names, the letters of an invented syllable, and typical endings, all in lower case."""
 
     given_names: dict[str, list[str]]

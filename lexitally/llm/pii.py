@@ -5,6 +5,7 @@ same one without any lookup. Collisions are then found across the whole corpus a
 Only those few exceptions are joined back to the documents.
 """
 
+from dataclasses import astuple
 from functools import reduce
 from itertools import count
 
@@ -99,7 +100,7 @@ def _retries_by_document(docs: DataFrame, key: bytes) -> DataFrame:
 
 def _rewritten(key: bytes, text: str, mentions: list[Mention], attempts: dict) -> tuple[str, list[tuple]]:
     parts, replacements, read, written = [], [], 0, 0
-    for start, end, kind, value in mentions:
+    for start, end, kind, value in map(astuple, mentions):
         stand_in = spelled_like(text[start:end], kind, surrogate(key, kind, value, attempts.get((kind, value), 0)))
         parts += [text[read:start], stand_in]
         replacements.append((kind, written + start - read, len(stand_in)))

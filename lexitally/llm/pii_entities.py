@@ -2,8 +2,8 @@
 
 import ipaddress
 from collections.abc import Iterator
+from dataclasses import dataclass
 from itertools import accumulate
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -44,7 +44,8 @@ _CAPITALISED = regex.compile(r"(?<!\w)\p{Lu}(?:['’-]\p{Lu}|\p{L})++")
 _CUES = rf"[0-9@=:_]|A[KS]IA|AIza|sk-|xox|Bearer |(?:{_TITLE})\.? |(?:{_GIVEN_NAME}) "
 
 
-class Mention(NamedTuple):
+@dataclass(frozen=True, order=True)
+class Mention:
     """The characters ``start`` to ``end`` of a text. All spellings of one entity have the same kind and value."""
 
     start: int
@@ -77,7 +78,7 @@ def iban_remainder(account: str) -> int:
     return int("".join(str(int(character, 36)) for character in account[4:] + account[:4])) % 97
 
 
-def _mentions_of(match: regex.Match) -> Iterator[Mention]:
+def _mentions_of(match: "regex.Match") -> Iterator[Mention]:
     if match["surname"]:
         for name, span in zip(match.captures("given"), match.spans("given")):
             kind = KIND_OF_GIVEN_NAME.get(name.lower(), TITLES.get(match["title"], UNGENDERED))
