@@ -8,8 +8,6 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from lexitally.sources.tables import SCHEMAS
-
 
 def assert_rows(actual: DataFrame | Iterable, expected: Iterable) -> None:
     """Assert that two bags of rows are equal, allowing floats to differ in their last digits."""
@@ -25,8 +23,8 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     """Assert that a result has the columns, types and rows that DuckDB gives for a statement."""
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for name in SCHEMAS:
-            connection.read_parquet(str(Path(data_dir, f"{name}.parquet"))).create_view(name)
+        for table in Path(data_dir).glob("*.parquet"):
+            connection.read_parquet(str(table)).create_view(table.stem)
         expected = connection.sql(sql).to_arrow_table()
     actual = result.toArrow()
     assert _columns(actual) == _columns(expected), f"got {_columns(actual)}, expected {_columns(expected)}"

@@ -3,7 +3,6 @@
 import re
 
 import pytest
-from pyspark.sql import DataFrame
 
 from lexitally.analytics import queries as analytics
 from lexitally.analytics import search
@@ -11,6 +10,7 @@ from lexitally.operators import queries as operators
 from lexitally.operators.aggregates import count_tokens, frequency_histogram
 from lexitally.plans import queries as plans
 from lexitally.sources.tables import load_table, load_text_table
+from tests.support.plans import executed_nodes, executed_plan
 
 SINGLE_PASS = [
     plans.map_chain,
@@ -30,26 +30,6 @@ SINGLE_PASS = [
 ]
 
 
-def executed_nodes(result: DataFrame) -> list:
-    """Run a query and list the operators that ran. A reused shuffle appears once."""
-    result.collect()
-    nodes, waiting = [], [result._jdf.queryExecution().executedPlan()]
-    while waiting:
-        node = waiting.pop()
-        nodes.append(node)
-        if node.nodeName() == "AdaptiveSparkPlan":
-            waiting.append(node.executedPlan())
-        elif node.nodeName().endswith("QueryStage"):
-            waiting.append(node.plan())
-        for inputs in (node.children(), node.subqueries()):
-            waiting += [inputs.apply(index) for index in range(inputs.size())]
-    return nodes
-
-
-def executed_plan(result: DataFrame) -> str:
-    return "\n".join(node.simpleString(100) for node in executed_nodes(result))
-
-
 def test_histogram_reads_one_column_and_shuffles_only_partial_counts(spark, awkward_dataset):
     plan = executed_plan(frequency_histogram(count_tokens(load_text_table(spark, awkward_dataset))))
     assert "ReadSchema: struct<line:string>" in plan
