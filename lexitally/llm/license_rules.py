@@ -85,7 +85,7 @@ def _with_and_without_later(name: str, sentence: str) -> tuple[LicenseRule, Lice
 
 # Rules apply in this order and use up the sentences they match, so longer notices come before their beginnings.
 RULES = (
-    LicenseRule("BSD-4-Clause", "permissive", "BSD_PERMISSION BSD_SOURCE BSD_BINARY BSD_ADVERTISING BSD_NO_ENDORSEMENT"),
+    LicenseRule("BSD-4-Clause", "permissive", "BSD_PERMISSION BSD_SOURCE BSD_BINARY BSD_ADVERTISING"),
     LicenseRule("BSD-3-Clause", "permissive", "BSD_PERMISSION BSD_SOURCE BSD_BINARY BSD_NO_ENDORSEMENT|BSD_3"),
     LicenseRule("BSD-2-Clause", "permissive", "BSD_PERMISSION BSD_SOURCE BSD_BINARY|BSD_2"),
     LicenseRule("MIT", "permissive", "MIT_PERMISSION MIT_KEEP_NOTICE|MIT"),

@@ -37,7 +37,9 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     )
 
 
-def keep_licensed(docs: DataFrame, categories: Collection[str] = (NO_LICENSE, "public_domain", "permissive")) -> DataFrame:
+def keep_licensed(
+    docs: DataFrame, categories: Collection[str] = (NO_LICENSE, "public_domain", "permissive")
+) -> DataFrame:
     """The rows of ``docs``, unchanged, whose strictest licence is of one of the given categories."""
     return docs.where(_strictest_category(matched_licenses(sentence_ids("text"))).isin(*categories))
 

@@ -141,7 +141,8 @@ def _templates(lines: DataFrame, tree: TemplateTree) -> DataFrame:
     least_support = F.get("cells", F.col("n_needed") - 1)["support"]
     kept = F.filter("cells", lambda cell: cell["support"] >= least_support)
     bits = F.aggregate(kept["place"], F.lit(0), lambda so_far, place: so_far + _bit(place))
-    return ranked.select("shape", "n_lines", F.xxhash64(F.sort_array(kept["cell"])).alias("template"), bits.alias("kept_fields"))
+    template = F.xxhash64(F.sort_array(kept["cell"]))
+    return ranked.select("shape", "n_lines", template.alias("template"), bits.alias("kept_fields"))
 
 
 def _document_key() -> Column:

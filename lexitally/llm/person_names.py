@@ -43,7 +43,12 @@ SCRIPTS = {
         },
         "бвгдзклмнпрст",
         "аеиоу",
-        {FEMALE: ["на", "лия", "ра"], MALE: ["мир", "слав", "рий"], UNGENDERED: ["ша", "ня"], SURNAME: ["нов", "рев", "лин"]},
+        {
+            FEMALE: ["на", "лия", "ра"],
+            MALE: ["мир", "слав", "рий"],
+            UNGENDERED: ["ша", "ня"],
+            SURNAME: ["нов", "рев", "лин"],
+        },
         ("ова", "ева", "ина", "ая"),
     ),
     "GREEK": Script(

@@ -91,7 +91,7 @@ def _retries_by_document(docs: DataFrame, key: bytes) -> DataFrame:
 
     result = scratch_folder(docs.sparkSession, "retries")
     with scratch_scope(docs.sparkSession):
-        listed = docs.select(F.xxhash64("doc_id", "text").alias("document"), distinct_entities(F.make_valid_utf8("text")))
+        listed = docs.select(F.xxhash64("doc_id", "text"), distinct_entities(F.make_valid_utf8("text")))
         found = materialize(listed.toDF("document", "entities").select("document", F.inline("entities")))
         retried = assign_surrogates(materialize(found.select("kind", "value").distinct()), key).where("attempt > 0")
         retries = F.collect_set(F.struct("kind", "value", "attempt")).alias("retries")

@@ -15,12 +15,13 @@ from lexitally.llm.person_names import KIND_OF_GIVEN_NAME, NAME_KINDS, SURNAME,
 _TITLE = "|".join(TITLES)
 _GIVEN_NAME = "|".join(name.capitalize() for name in KIND_OF_GIVEN_NAME)
 _NAME = rf"(?!(?:{_TITLE})\b)\p{{Lu}}(?:['’]\p{{Lu}})?\p{{Ll}}\p{{L}}*+(?:-\p{{Lu}}\p{{L}}++)?"
+_CASED = r"\p{Lu}\p{Ll}"
 _OCTET = r"(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
 _SECRET_WORD = r"(?i:password|passwd|pwd|secret|token|(?:api|access|secret)[_-]?key)"
 
 # The part to replace is a group named for its kind. Country codes and the prefixes of keys lie outside it.
 _PATTERNS = (
-    r"(?<![.%+-]|_)[._%+-]*+(?P<email>[\p{L}0-9][\p{L}0-9._%+-]*+@(?:[\p{L}0-9-]++\.)+\p{L}{2,})",
+    rf"(?<![._%+-])[._%+-]*+(?P<email>[{_CASED}0-9._%+-]++@(?:[\p{{L}}0-9-]++\.)+[{_CASED}]{{2,}})",
     r"(?:AKIA|ASIA)(?P<secret>[0-9A-Z]{16})",
     r"(?:gh[pousr]_|xox[abpr]-|[sr]k_(?:live|test)_|sk-|AIza|Bearer )(?P<secret>[0-9A-Za-z_.-]{19,}[0-9A-Za-z])",
     rf"""{_SECRET_WORD}["']?[ \t]*+[=:][ \t]*+["'](?P<secret>[^\s"']{{6,}}+)(?=["'])""",
@@ -37,7 +38,7 @@ _PATTERNS = (
     rf"(?=\p{{Lu}})(?P<given>{_GIVEN_NAME})(?: (?P<given>{_GIVEN_NAME}))?(?: \p{{Lu}}\.)? (?P<surname>{_NAME})",
 )
 # Only letters of scripts that separate their words can hide the edge of an entity.
-_JOINS = r"[\p{Lu}\p{Ll}0-9]"
+_JOINS = f"[{_CASED}0-9]"
 _ENTITY = regex.compile(rf"(?<!{_JOINS})(?:{'|'.join(_PATTERNS)})(?!{_JOINS})")
 _CAPITALISED = regex.compile(r"(?<!\w)\p{Lu}(?:['’-]\p{Lu}|\p{L})++")
 # Every entity holds one of these, and Arrow finds the few lines that do far faster than Python could.

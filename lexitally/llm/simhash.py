@@ -64,7 +64,9 @@ def group_near_duplicates(
     if not 0 <= radius < 64 or shingle_words < 1:
         raise ValueError("the radius must be 0 to 63 bits, and a shingle at least one word")
     hashed = docs.where(F.col("doc_id").isNotNull()).select(
-        F.col("doc_id").cast("bigint"), F.xxhash64("text").alias("rank"), fingerprint("text", shingle_words).alias("bits")
+        F.col("doc_id").cast("bigint"),
+        F.xxhash64("text").alias("rank"),
+        fingerprint("text", shingle_words).alias("bits"),
     )
     fingerprints = materialize(hashed.groupBy("doc_id").agg(F.min_by("bits", "rank").alias("fingerprint")))
     distinct = merge_copies(fingerprints, "doc_id", ["fingerprint"])
@@ -106,7 +108,7 @@ def _bit_ranges(radius: int, width: int) -> Column:
 def _within_radius(left: pa.StructArray, right: pa.StructArray, radius: int) -> tuple[np.ndarray, np.ndarray]:
     ours, theirs = (tile.field("fingerprint").to_numpy().view(np.uint64) for tile in (left, right))
     cells = [
-        start * len(theirs) + np.flatnonzero(np.bitwise_count(ours[start : start + _ROWS_PER_STEP, None] ^ theirs) <= radius)
+        start * len(theirs) + np.flatnonzero(np.bitwise_count(ours[start:][:_ROWS_PER_STEP, None] ^ theirs) <= radius)
         for start in range(0, len(ours), _ROWS_PER_STEP)
     ]
     return np.divmod(np.concatenate(cells), len(theirs))

@@ -32,7 +32,8 @@ def surrogate(key: bytes, kind: str, value: str, attempt: int = 0) -> str:
         octets = {1: range(1, 10), 2: range(10, 100), 3: range(100, 256)}
         return ".".join(str(choose(range(128 << extra) if extra else octets[len(part)])) for part in value.split("."))
     if kind == "ipv6":
-        groups = [group and format(choose(range(16 ** (len(group) - 1), 16 ** len(group))), "x") for group in value.split(":")]
+        widths = [len(group) for group in value.split(":")]
+        groups = [f"{choose(range(16 ** (width - 1), 16**width)):x}" if width else "" for width in widths]
         return ":".join(groups) + _alike(choose, "0" * extra)
     if kind == "email":
         address, _, top_level = value.rpartition(".")
@@ -56,7 +57,8 @@ def spelled_like(mention: str, kind: str, stand_in: str) -> str:
     if kind in ("secret", "ipv4", "ipv6"):
         return stand_in.upper() if kind == "ipv6" and mention.isupper() else stand_in
     if kind == "email":
-        return "".join(new.upper() if old.isupper() else new for old, new in zip(mention.rjust(len(stand_in)), stand_in))
+        aligned = zip(mention.rjust(len(stand_in)), stand_in)
+        return "".join(new.upper() if old.isupper() else new for old, new in aligned)
     characters = iter(stand_in)
     return "".join(next(characters) if old.isalnum() else old for old in mention) + "".join(characters)
 

@@ -66,7 +66,8 @@ def with_components(items: DataFrame, pairs: DataFrame, compare: Comparison) ->
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [_links(compare, left.values, right.values, same.as_py()) for left, right, same in zip(*batch.columns)]
+            rows = zip(*batch.columns)
+            found = [_links(compare, left.values, right.values, diagonal.as_py()) for left, right, diagonal in rows]
             ids, lowest, n_linked = map(np.concatenate, zip(*found))
             nodes, places = np.unique(ids, return_inverse=True)
             roots = _lowest_connected(len(nodes), places, np.searchsorted(nodes, lowest))

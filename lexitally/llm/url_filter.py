@@ -67,7 +67,8 @@ def judge_urls(pages: DataFrame, rules: Sequence[UrlRule], *, order: int = 5, bl
     ).withColumn("rule", _longest_fit(rules))
     scored = join_lookup(ruled, _scored_forms(ruled, order), "form", weight="n_pages")
     learned = F.when(F.col("block_chance") > block_above, BLOCK).otherwise(ALLOW)
-    outcome = F.col("rule.name").alias("rule"), "log_ratio", "block_chance", F.coalesce("rule.verdict", learned).alias("verdict")
+    verdict = F.coalesce("rule.verdict", learned).alias("verdict")
+    outcome = F.col("rule.name").alias("rule"), "log_ratio", "block_chance", verdict
     return scored.select("page_id", "url", "host", "path", *outcome)
 
 
@@ -88,7 +89,8 @@ def log_likelihood_ratios(forms: DataFrame, order: int) -> DataFrame:
     model = endings.groupBy("ending").agg(F.count("*").alias("n_grams"), *counts)
     model = model.withColumns({verdict: _witten_bell(verdict) for verdict in VERDICTS})
     shortest_first = F.sort_array(F.collect_list(F.struct("length", *VERDICTS))).alias("steps")
-    blends = join_lookup(endings.drop(*VERDICTS), model, "ending", "n_grams").groupBy("gram", "n_positions").agg(shortest_first)
+    steps = join_lookup(endings.drop(*VERDICTS), model, "ending", weight="n_grams")
+    blends = steps.groupBy("gram", "n_positions").agg(shortest_first)
 
     def chance(verdict: str) -> Column:
         first = F.lit(_UNSEEN_CHARACTER_CHANCE)
