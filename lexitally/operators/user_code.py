@@ -10,6 +10,7 @@ import numbers
 from collections import namedtuple
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import chain, groupby, islice, repeat, starmap
 from typing import Any
 
@@ -33,7 +34,7 @@ _PYTHON_TYPES = (
     (pa.types.is_timestamp, datetime.datetime),
     (pa.types.is_date, datetime.date),
     (pa.types.is_map, dict),
-    (pa.types.is_list, (list, tuple)),
+    (pa.types.is_list, (list, tuple, set, np.ndarray)),
     (pa.types.is_struct, (dict, tuple)),
 )
 
@@ -57,7 +58,7 @@ class GroupValues:
 
 RowRule = Callable[[Any], Iterable[tuple]]
 GroupRule = Callable[[tuple, GroupValues], Iterable[tuple]]
-Partials = Mapping[str, np.ndarray]
+Partials = Mapping[str, Any]
 MergeRule = Callable[[Partials, Partials], Partials]
 
 
@@ -96,24 +97,27 @@ def reduce_groups(rows: DataFrame, keys: Sequence[str], value: str, rule: GroupR
     return runs.mapInArrow(apply, schema)
 
 
-def combine_by_key(rows: DataFrame, keys: Sequence[str], merge: MergeRule) -> DataFrame:
+def combine_by_key(rows: DataFrame, keys: Sequence[str], merge: MergeRule, *, vectorized: bool = True) -> DataFrame:
     """Reduce rows to one per key with an associative, commutative rule.
 
-    All columns but the keys are values and must not be null. ``merge(left, right)`` gets
-    two mappings from value column to NumPy array and merges them element by element. It
-    runs before the shuffle and again after it, so a hot key is folded where it is read.
+    All columns but the keys are values, of any type. ``merge(left, right)`` gets two mappings
+    from value column to NumPy array and merges them element by element. Numbers and booleans
+    without nulls come as arrays of their type, and all else as arrays of Python objects. If
+    the rule is not ``vectorized``, it gets and returns mappings of single Python values.
+
+    The rule runs before the shuffle and again after it, so a hot key is folded where it is read.
     """
-    keys = list(keys)
+    fold = partial(_fold, keys=list(keys), merge=merge, vectorized=vectorized)
 
     def fold_before_shuffle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in _gather(batches):
-            yield from _fold(table, keys, merge).to_batches()
+            yield from fold(table).to_batches()
 
     def fold_sorted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # The last key of a stretch may go on in the next one, so it is held back.
         held: list[pa.Table] = []
         for table in _gather(batches):
-            folded = _fold(pa.concat_tables([*held, table]), keys, merge)
+            folded = fold(pa.concat_tables([*held, table]))
             yield from folded[:-1].to_batches()
             held = [folded[-1:]]
         for last in held:
@@ -149,7 +153,7 @@ def _to_array(values: Sequence, field: pa.Field) -> pa.Array:
 def _fit(values: Sequence, field: pa.Field) -> bool:
     """Whether values, and the values nested in them, are of the Python types that a field stands for."""
     expected = next((python_type for applies, python_type in _PYTHON_TYPES if applies(field.type)), object)
-    if not _all_of_type(values, (expected, type(None))) or (not field.nullable and None in values):
+    if not _all_of_type(values, (expected, type(None))) or (not field.nullable and any(v is None for v in values)):
         return False
     present = (value for value in values if value is not None)
     if pa.types.is_map(field.type):
@@ -180,23 +184,41 @@ def _gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(pending)
 
 
-def _fold(table: pa.Table, keys: list[str], merge: MergeRule) -> pa.Table:
+def _fold(table: pa.Table, keys: list[str], merge: MergeRule, vectorized: bool) -> pa.Table:
     """One row per key, in order of first appearance. Each pass merges pairs and halves every key."""
     names = [name for name in table.column_names if name not in keys]
-    if any(table[name].null_count for name in names):
-        raise ValueError("combine_by_key cannot merge null values")
     numbered = table.select(keys).append_column("_row", pa.array(np.arange(len(table))))
     groups = numbered.group_by(keys, use_threads=False).aggregate([("_row", "list"), ("_row", "min")])
     groups = groups.sort_by("_row_min")
     members = groups["_row_list"].combine_chunks()
     order, sizes = members.flatten().to_numpy(), members.value_lengths().to_numpy()
-    values = {name: table[name].to_numpy()[order] for name in names}
+    values = {name: _to_numpy(table[name], vectorized)[order] for name in names}
     while sizes.max() > 1:
         place = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
         right = np.flatnonzero(place % 2)
-        merged = merge(*({name: column[side] for name, column in values.items()} for side in (right - 1, right)))
+        sides = [{name: column[side] for name, column in values.items()} for side in (right - 1, right)]
+        merged = merge(*sides) if vectorized else _merge_one_by_one(merge, sides)
         for name, column in values.items():
-            column[right - 1] = np.asarray(merged[name]).astype(column.dtype, casting="safe")
+            if column.dtype == object:
+                column[right - 1] = np.fromiter(merged[name], object, len(right))
+            else:
+                column[right - 1] = np.asarray(merged[name]).astype(column.dtype, casting="safe")
         values = {name: column[place % 2 == 0] for name, column in values.items()}
         sizes = (sizes + 1) // 2
+    for name, column in values.items():
+        if column.dtype == object:
+            values[name] = _to_array(column.tolist(), table.field(name))
     return pa.table({**{key: groups[key] for key in keys}, **values}, schema=table.schema)
+
+
+def _to_numpy(column: pa.ChunkedArray, may_be_typed: bool) -> np.ndarray:
+    is_plain = pa.types.is_integer(column.type) or pa.types.is_floating(column.type) or pa.types.is_boolean(column.type)
+    if may_be_typed and is_plain and not column.null_count:
+        return column.to_numpy()
+    # Filling the array one by one keeps NumPy from turning lists of equal length into a matrix.
+    return np.fromiter(column.to_pylist(maps_as_pydicts="strict"), object, len(column))
+
+
+def _merge_one_by_one(merge: MergeRule, sides: list[Partials]) -> Partials:
+    merged = list(map(merge, *([dict(zip(side, row)) for row in zip(*side.values())] for side in sides)))
+    return {name: [row[name] for row in merged] for name in sides[0]}

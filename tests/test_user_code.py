@@ -85,6 +85,32 @@ def test_merge_rule_folds_every_row_exactly_once(spark, small_batches, pairwise,
     assert_rows(result, [(*key, whole(values)) for key, values in values_by_key().items()])
 
 
+@pytest.mark.parametrize("vectorized", [True, False])
+def test_merge_rule_may_work_on_sets_lists_strings_structs_and_nulls(spark, small_batches, vectorized):
+    rules = {
+        "union": lambda one, other: sorted({*one, *other}),
+        "top_two": lambda one, other: sorted(one + other)[-2:],
+        "longest": lambda one, other: max(one, other, key=len),
+        "range": lambda one, other: {"low": min(one["low"], other["low"]), "high": max(one["high"], other["high"])},
+        "least_odd": lambda one, other: min({one, other} - {None}, default=None),
+    }
+
+    def merge(left, right):
+        apply = map if vectorized else lambda rule, *sides: rule(*sides)
+        return {name: apply(rule, left[name], right[name]) for name, rule in rules.items()}
+
+    def expected(values: list[int]) -> tuple:
+        least_odd = min((value for value in values if value % 2), default=None)
+        longest = "x" * max(value % 9 for value in values)
+        return sorted(set(values)), sorted(values)[-2:], longest, (min(values), max(values)), least_odd
+
+    starts = ["array(value)"] * 2 + ["repeat('x', pmod(value, 9))", "named_struct('low', value, 'high', value)"]
+    rows = table_of(spark, SCHEMA, ROWS).selectExpr("shard", "word", *starts, "if(value % 2 = 0, NULL, value)")
+    keys = ["shard", "word"]
+    result = user_code.combine_by_key(rows.toDF(*keys, *rules), keys, merge, vectorized=vectorized)
+    assert_rows(result, [(*key, *expected(values)) for key, values in values_by_key().items()])
+
+
 @pytest.mark.parametrize(
     "run",
     [
