@@ -18,7 +18,6 @@ from lexitally.operators.skew import join_lookup
 from lexitally.sources.outputs import check_output, write_table
 from lexitally.sources.scratch import LatestTable, materialize, scratch_scope
 
-_HASHED_SLOTS = 1 << 15
 _SETTLED_SHARE = 0.97
 _MAX_STEPS = 50
 # Squared distances below this are floating-point noise.
@@ -26,18 +25,21 @@ _NOISE = 1e-12
 
 
 def cluster_files(
-    lines: DataFrame, output: str, k: int = 8, min_files: int = 5, seed: int = DEFAULT_SEED
+    lines: DataFrame, output: str, k: int = 8, min_files: int = 5, n_slots: int = 1 << 15, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Group files by their TF-IDF vectors, scaled to length 1, over the words of ``min_files`` files or more.
 
     The new folder ``output`` gets ``means``, as ``(cluster_no, word, mean)``, and ``files``,
     which is also returned: ``(file_id, cluster_no, distance)`` with the Euclidean distance
     to the mean of the file's cluster. All clusters are used if ``k`` vectors differ.
+
+    Words are hashed into ``n_slots`` only for the first grouping. With a large vocabulary,
+    more slots make that sharper and save steps.
     """
     check_output(lines, output, replace=False)
     with scratch_scope(lines.sparkSession):
         weights = materialize(tf_idf(lines, min_files).drop("cnt"))
-        files = materialize(_first_grouping(weights, k, seed))
+        files = materialize(_first_grouping(weights, k, n_slots, seed))
         latest_means, latest_files = LatestTable(), LatestTable()
         for _ in range(_MAX_STEPS):
             sizes = dict(count_by_key(files, "cluster_no").collect())
@@ -59,10 +61,10 @@ def cluster_files(
     raise NotSettledError(f"files were still changing clusters after {_MAX_STEPS} steps")
 
 
-def _first_grouping(weights: DataFrame, k: int, seed: int) -> DataFrame:
+def _first_grouping(weights: DataFrame, k: int, n_slots: int, seed: int) -> DataFrame:
     """``(file_id, norm, n_words, cluster_no)``, with each file under the theme that it follows most."""
     score = F.col("score")
-    matrix = SlotMatrix.build(weights, "file_id", hashed_slot("word", _HASHED_SLOTS), score, _HASHED_SLOTS)
+    matrix = SlotMatrix.build(weights, "file_id", hashed_slot("word", n_slots), score, n_slots)
     themes = matrix.themes(k, seed)
     leanings = matrix.map_rows(lambda block: block.times(themes), "leanings")
     strongest = (F.array_position("leanings", F.array_max("leanings")) - 1).cast("int")

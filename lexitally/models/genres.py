@@ -1,26 +1,25 @@
 """Predicting a file's genre from its word counts by multinomial naive Bayes.
 
-The model is a table with a row for every training word, so it is learned and applied by
-aggregations and joins, and no limit is put on the vocabulary.
+The model is a table with a row for every word that a genre's training files hold. It is learned
+and applied by aggregations and joins, so no limit is put on the vocabulary or on the genres.
 """
 
 import json
 import logging
-import math
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lexitally.operators.aggregates import count_by_key, count_words
-from lexitally.operators.skew import join_lookup
+from lexitally.operators.aggregates import count_by_key, count_words, sum_counts_by_key
+from lexitally.operators.skew import Salting, join_lookup
 from lexitally.sources import filesystem
 from lexitally.sources.outputs import check_output, write_table
 from lexitally.sources.scratch import materialize, scratch_scope
 
-# Each genre is a column while files are scored. More labels than this are ids, not genres.
-MAX_GENRES = 1000
-_WEIGHT_RESOLUTION = 1 << 16
+_WEIGHT_RESOLUTION = 1 << 24
+# Two features that no word can be: one that every file has once, and one for each of its known words.
+_PRIOR, _LENGTH = "#prior", "#length"
 
 _log = logging.getLogger(__name__)
 
@@ -61,20 +60,15 @@ def classify_genres(
 
 
 def train_genre_model(counts: DataFrame, training_files: DataFrame, model: str) -> None:
-    """Learn from ``(file_id, word, cnt)`` and ``(file_id, genre, n_words)``, and store the model."""
-    spark = counts.sparkSession
-    sizes = count_by_key(training_files, "genre").orderBy(F.desc("cnt"), "genre").take(MAX_GENRES + 1)
-    if len(sizes) > MAX_GENRES:
-        raise ValueError(f"there are more than {MAX_GENRES} genres")
-    in_each_genre = [F.sum(F.when(F.col("genre") == genre, F.col("cnt")).otherwise(0)) for genre, _ in sizes]
-    labelled = join_lookup(counts, training_files, "file_id", weight="n_words")
-    words = labelled.groupBy("word").agg(F.array(*in_each_genre).cast("array<bigint>").alias("by_genre"))
-    write_table(words, f"{model}/words")
+    """Learn from ``(file_id, word, cnt)`` and ``(file_id, genre, n_words)``.
 
-    tokens = [F.sum(F.col("by_genre")[index]) for index in range(len(sizes))]
-    n_words, *n_tokens = _read_words(counts, model).agg(F.count("*"), *tokens).first()
-    genres = [{"genre": genre, "n_files": size, "n_tokens": total} for (genre, size), total in zip(sizes, n_tokens)]
-    filesystem.write_note(spark, f"{model}/genres.json", json.dumps({"n_words": n_words, "genres": genres}))
+    The new folder ``model`` gets ``words``, as ``(word, genre, cnt)``, and ``genres``, as
+    ``(genre, n_files, n_tokens)``.
+    """
+    labelled = join_lookup(counts, training_files, "file_id", weight="n_words")
+    words = materialize(sum_counts_by_key(labelled, "word", "genre", count="cnt"), f"{model}/words")
+    n_tokens = words.groupBy("genre").agg(F.sum("cnt").alias("n_tokens"))
+    write_table(count_by_key(training_files, "genre", name="n_files").join(n_tokens, "genre"), f"{model}/genres")
 
 
 def predict_genres(counts: DataFrame, files: DataFrame, model: str) -> DataFrame:
@@ -83,33 +77,25 @@ def predict_genres(counts: DataFrame, files: DataFrame, model: str) -> DataFrame
     Words that training never saw are ignored, and a file of only such words gets the
     commonest genre. A model learned from no files predicts null.
     """
-    summary = json.loads(filesystem.read_note(counts.sparkSession, f"{model}/genres.json"))
-    genres = summary["genres"]
-    if not genres:
-        return files.withColumn("predicted_genre", F.lit(None).cast("string"))
-
-    weights = [
-        _log_share(F.col("by_genre")[index] + 1, genre["n_tokens"] + summary["n_words"])
-        for index, genre in enumerate(genres)
-    ]
-    words = _read_words(counts, model).join(count_by_key(counts, "word", name="n_files"), "word")
-    words = words.select("word", "n_files", F.array(*weights).alias("weights"))
-    scores = [
-        F.struct(
-            (math.log(genre["n_files"]) + F.sum(F.col("cnt") * F.col("weights")[index])).alias("score"),
-            F.lit(genre["genre"]).alias("genre"),
-        )
-        for index, genre in enumerate(genres)
-    ]
-    known = join_lookup(counts, words, "word", weight="n_files")
-    best = known.groupBy("file_id").agg(F.array_max(F.array(*scores))["genre"].alias("predicted_genre"))
-    return files.join(best, "file_id", "left").fillna({"predicted_genre": genres[0]["genre"]})
-
-
-def _read_words(counts: DataFrame, model: str) -> DataFrame:
-    return counts.sparkSession.read.schema("word string, by_genre array<bigint>").parquet(f"{model}/words")
-
-
-def _log_share(count: Column, total: int) -> Column:
-    # Multiples of a power of two add up exactly, in any order, so equal files get equal scores.
-    return F.rint(F.log(count / total) * _WEIGHT_RESOLUTION) / _WEIGHT_RESOLUTION
+    spark = counts.sparkSession
+    words = spark.read.schema("word string, genre string, cnt bigint").parquet(f"{model}/words")
+    genres = spark.read.schema("genre string, n_files bigint, n_tokens bigint").parquet(f"{model}/genres")
+    vocabulary = words.select("word").distinct().join(count_by_key(counts, "word", name="n_files"), "word", "left")
+    vocabulary = materialize(vocabulary)
+
+    # With add-one smoothing split into numerator and denominator, a word that a genre lacks needs no row.
+    weights = (
+        words.select("word", "genre", F.log1p("cnt").alias("weight"))
+        .union(genres.select(F.lit(_LENGTH), "genre", -F.log(F.col("n_tokens") + vocabulary.count())))
+        .union(genres.select(F.lit(_PRIOR), "genre", F.log("n_files")))
+    )
+    known = join_lookup(counts, vocabulary, "word", weight="n_files").select("file_id", "word", "cnt")
+    lengths = known.groupBy("file_id").agg(F.lit(_LENGTH), F.sum("cnt"))
+    features = materialize(known.union(lengths).union(files.select("file_id", F.lit(_PRIOR), F.lit(1))))
+
+    salting = Salting.find(count_by_key(features, "word", name="n_files"), ["word"], "n_files")
+    weighted = salting.spread(features).join(salting.replicate(weights), salting.join_columns)
+    # Whole numbers add up exactly, in any order, so equal files get equal scores.
+    score = F.sum(F.col("cnt") * F.rint(F.col("weight") * _WEIGHT_RESOLUTION)).alias("score")
+    best = F.max(F.struct("score", "genre"))["genre"].alias("predicted_genre")
+    return files.join(weighted.groupBy("file_id", "genre").agg(score).groupBy("file_id").agg(best), "file_id", "left")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lexitally.models import clusters, followers, genres, topics
 from lexitally.models.word_vectors import learn_word_vectors
-from lexitally.operators.similarity import nearest_neighbours
+from lexitally.operators.neighbours import nearest_neighbours
 from lexitally.sources.scratch import scratch_folder
 from lexitally.sources.tables import load_table, load_text_table
 

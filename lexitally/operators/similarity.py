@@ -8,12 +8,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lexitally.functions.numbers import DEFAULT_SEED
-from lexitally.operators.ordering import number_rows, top_per_group
-
 _OWNERS_PER_TILE = 512
 _CELLS_PER_BLOCK = 2_000_000
-_SIGNATURE_BITS = 62
 
 
 def in_tile_pairs(rows: DataFrame, owner: str, n_tiles: int) -> DataFrame:
@@ -50,40 +46,6 @@ def shared_word_products(counts: DataFrame, owner: str) -> DataFrame:
     return pairs.agg(F.sum("shared_words").alias("shared_words"), F.sum("product").alias("product"))
 
 
-def nearest_neighbours(
-    vectors: DataFrame, k: int, *, n_orders: int = 8, block_size: int = 4096, seed: int = DEFAULT_SEED
-) -> DataFrame:
-    """``(word, neighbour_no, neighbour, cosine)``: about the ``k`` nearest of each ``(word, vector)``.
-
-    Vectors must have length 1. They are sorted by the sides of random hyperplanes on which
-    they lie, which brings similar ones together, and searched exactly within blocks of that
-    order. Blocks have equal sizes however the vectors crowd. Every word is searched in each
-    of ``n_orders`` independent orders; more orders miss fewer neighbours, and up to
-    ``block_size`` words the result is exact.
-    """
-    n_words = vectors.count()
-    n_blocks = math.ceil(n_words / block_size)
-    n_orders = n_orders if n_blocks > 1 else 1
-
-    @F.arrow_udf("array<bigint>")
-    def signatures(batch: pa.Array) -> pa.Array:
-        points = _as_matrix(batch)
-        planes = np.random.default_rng(seed).standard_normal((points.shape[1], n_orders * _SIGNATURE_BITS))
-        sides = (points @ planes > 0).reshape(len(points), n_orders, _SIGNATURE_BITS)
-        return pa.array(list(sides @ (1 << np.arange(_SIGNATURE_BITS))))
-
-    def search(block: pa.Table) -> pa.Table:
-        return _search_block(block, k)
-
-    signed = vectors.select("word", "vector", F.posexplode(signatures("vector")).alias("order_no", "signature"))
-    placed = number_rows(signed, ["order_no", "signature", "word"])
-    blocks = placed.withColumn("block", F.expr(f"(row_no - 1) * {n_blocks} div {max(n_words, 1)}")).groupBy("block")
-    found = blocks.applyInArrow(search, "word string, neighbour string, cosine double")
-    distinct = found.groupBy("word", "neighbour").agg(F.max("cosine").alias("cosine"))
-    nearest = top_per_group(distinct, ["word"], [F.desc("cosine"), "neighbour"], k, "neighbour_no")
-    return nearest.select("word", "neighbour_no", "neighbour", "cosine")
-
-
 def _multiply_block(key: tuple[pa.Scalar, ...], block: pa.Table) -> pa.Table:
     _, low, high = key
     words = block["word"].combine_chunks().dictionary_encode()
@@ -107,22 +69,3 @@ def _multiply_block(key: tuple[pa.Scalar, ...], block: pa.Table) -> pa.Table:
             "product": (left.T @ right)[rows, columns],
         }
     )
-
-
-def _search_block(block: pa.Table, k: int) -> pa.Table:
-    words, points = block["word"], _as_matrix(block["vector"])
-    cosines = points @ points.T.copy()
-    np.fill_diagonal(cosines, -np.inf)
-    rows, found = np.arange(len(words)), []
-    # For a handful of neighbours, taking the maximum again and again beats partitioning every row.
-    for _ in range(k):
-        nearest = cosines.argmax(axis=1)
-        best = cosines[rows, nearest].astype(np.float64)
-        pairs = pa.table({"word": words, "neighbour": words.take(nearest), "cosine": best.clip(-1, 1)})
-        found.append(pairs.filter(np.isfinite(best)))
-        cosines[rows, nearest] = -np.inf
-    return pa.concat_tables(found)
-
-
-def _as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    return pc.list_flatten(vectors).to_numpy().reshape(len(vectors), -1)

@@ -10,7 +10,7 @@ import pyarrow as pa
 import pytest
 
 from lexitally.models import clusters, genres, topics, word_vectors
-from lexitally.operators.similarity import nearest_neighbours
+from lexitally.operators.neighbours import nearest_neighbours
 from lexitally.sources.tables import load_table
 from tests.support import plain
 from tests.support.comparison import assert_rows
@@ -58,8 +58,8 @@ def unit_vectors(files: dict[int, Counter]) -> tuple[list[int], list[str], np.nd
 
 
 @pytest.fixture(params=["sample", "awkward"])
-def data_dir(request, sample_data, awkward_dataset) -> str:
-    return str(sample_data / "sf0.01") if request.param == "sample" else awkward_dataset
+def data_dir(request, awkward_dataset) -> str:
+    return str(request.getfixturevalue("sample_data") / "sf0.01") if request.param == "sample" else awkward_dataset
 
 
 def test_genres_are_those_of_naive_bayes(spark, data_dir, tmp_path):
@@ -79,6 +79,13 @@ def test_genres_are_those_of_naive_bayes(spark, data_dir, tmp_path):
     assert json.loads((tmp_path / "out/accuracy.json").read_text())["n_held_out"] == len(hits)
 
 
+def test_there_may_be_as_many_genres_as_files(spark, tmp_path):
+    lines = table_of(spark, LINES, [(5 * no + 1, f"w{no} w{no}") for no in range(1100)])
+    labels = table_of(spark, LABELS, [(5 * no + 1, f"genre {no}") for no in range(1100)])
+    predictions, _ = genres.classify_genres(lines, labels, f"{tmp_path}/out")
+    assert predictions.where("genre = predicted_genre").count() == 1100
+
+
 def test_genre_is_null_without_training_files(spark, tmp_path):
     lines, labels = table_of(spark, LINES, [(5, "a"), (6, "b")]), table_of(spark, LABELS, [(5, "verse"), (6, None)])
     predictions, _ = genres.classify_genres(lines, labels, f"{tmp_path}/out")
@@ -120,6 +127,15 @@ def test_topics_recover_the_planted_themes(themed_lines, tmp_path):
         assert [word[0] for word in leading_words] == [THEMES[file_id % 4]] * 10
 
 
+def test_rare_words_lead_their_topic_behind_any_number_of_commoner_ones(spark, tmp_path):
+    common, rare = (" ".join(f"{letter}{no}" for no in range(size)) for letter, size in (("c", 40_000), ("z", 30)))
+    lines = table_of(spark, LINES, list(enumerate([common] * 4 + [rare] * 3)))
+    described = topics.describe_mixes(*topics.learn_topics(lines, f"{tmp_path}/out", n_topics=2))
+    rows = described.where("share > 0.9").collect()
+    initials = {row.file_id: {word[0] for word in row.leading_words.split()} for row in rows}
+    assert initials == dict(enumerate([{"c"}] * 4 + [{"z"}] * 3))
+
+
 def test_neighbours_of_a_word_share_its_theme(themed_lines, tmp_path):
     vectors = word_vectors.learn_word_vectors(themed_lines, f"{tmp_path}/out", dimensions=6)
     rows = [row for row in nearest_neighbours(vectors, k=5).collect() if row.word[0] in THEMES]
@@ -127,7 +143,7 @@ def test_neighbours_of_a_word_share_its_theme(themed_lines, tmp_path):
     assert np.mean([row.word[0] == row.neighbour[0] for row in rows]) >= 0.95
 
 
-@pytest.mark.parametrize(("block_size", "least_recall"), [(1000, 1.0), (130, 0.9)])
+@pytest.mark.parametrize(("block_size", "least_recall"), [(1000, 1.0), (130, 0.9), (130, 0.99)])
 def test_search_finds_the_true_neighbours(spark, block_size, least_recall):
     points = np.random.default_rng(2).standard_normal((1000, 8))
     # A third of all points crowd together.
@@ -136,7 +152,7 @@ def test_search_finds_the_true_neighbours(spark, block_size, least_recall):
     cosines = points @ points.T - 2 * np.eye(len(points))
     third_best = np.sort(cosines, axis=1)[:, -3]
     vectors = spark.createDataFrame(pa.table({"word": list(map(str, range(1000))), "vector": list(points)}))
-    rows = nearest_neighbours(vectors, k=3, block_size=block_size).collect()
+    rows = nearest_neighbours(vectors, k=3, recall=least_recall, block_size=block_size).collect()
     assert len(rows) == 3000
     assert [row.cosine for row in rows] == pytest.approx([cosines[int(r.word), int(r.neighbour)] for r in rows])
     assert np.mean([row.cosine >= third_best[int(row.word)] - 1e-6 for row in rows]) >= least_recall
