@@ -8,6 +8,7 @@ under the same name. It is written for DuckDB and serves as an independent check
 import inspect
 from collections.abc import Callable
 from importlib import import_module, resources
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,9 +20,13 @@ _PACKAGES = ("jobs", "sources", "functions", "operators", "plans", "analytics",
 def dataset_queries() -> dict[str, Query]:
     """All dataset queries by name."""
     modules = [import_module(f"lexitally.{package}.queries") for package in _PACKAGES]
+    return {name: query for module in modules for name, query in queries_of(module).items()}
+
+
+def queries_of(module: ModuleType) -> dict[str, Query]:
+    """The queries that one module defines, by name."""
     return {
         name: function
-        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
     }

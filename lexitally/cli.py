@@ -12,15 +12,15 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from lexitally.analytics import search, sketches
+from lexitally.analytics import relevance, search, sketches
 from lexitally.catalog import dataset_queries
-from lexitally.jobs import audits, counting, feed_histograms, file_changes, incremental, stored_runs
+from lexitally.jobs import audits, counting, feed_histograms, file_changes, incremental, stored_runs, text_folders
 from lexitally.models import clusters, followers, genres, topics, word_vectors
 from lexitally.session import get_session
 from lexitally.sources.outputs import write_table
 from lexitally.sources.store import Store
 from lexitally.sources.tables import SCHEMAS
-from lexitally.sources.text_files import read_lines, watch_text
+from lexitally.sources.text_files import read_lines
 from lexitally.streaming import counts, event_time
 from lexitally.streaming.inputs import watch_table
 
@@ -38,11 +38,17 @@ def audit_folder(spark: SparkSession, folder: str, output: str) -> None:
     write_table(audits.audit_folder(spark, folder), output)
 
 
-def watch_folder(
-    spark: SparkSession, folder: str, store: Store, every: str | None = None, files_per_batch: int | None = None
-) -> StreamingQuery:
-    """Keep word counts per subfolder current as raw text files land below a folder."""
-    return counts.keep_folder_counts(watch_text(spark, folder, files_per_batch), folder, store, every)
+def search_index(spark: SparkSession, index: str, searches: Sequence[str], k: int = 10) -> None:
+    """Print the most relevant files of an index for each search, with their first matching line."""
+    hits = relevance.search_index(spark, index, spark.createDataFrame(zip(searches), "search string"), k)
+    for hit in hits.orderBy("search", "hit_no").collect():
+        print(*hit, sep="\t")
+
+
+def list_outdated(store: Store) -> None:
+    """Print the folders of a store that are no longer needed and may be deleted while no job writes to it."""
+    for folder in store.outdated_folders():
+        print(folder)
 
 
 _BATCH_JOBS = (
@@ -59,10 +65,18 @@ _BATCH_JOBS = (
     stored_runs.histogram_from_stored_counts,
     stored_runs.merge_stored_runs,
     stored_runs.sort_by_count,
+    stored_runs.count_merge_histogram,
+    text_folders.ingest_text_folder,
+    text_folders.index_text_folder,
+    search_index,
     incremental.merge_line_batch,
+    incremental.merge_new_lines,
     incremental.load_daily_counts,
     incremental.backfill_late_lines,
+    incremental.replace_days,
     file_changes.apply_change_log,
+    counts.watch_folder,
+    list_outdated,
     search.build_inverted_index,
     sketches.store_vocabulary_sketches,
     sketches.store_count_sketch,
@@ -100,7 +114,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="lexitally", description="Word-frequency analytics on Spark.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    for job in (*_BATCH_JOBS, *_STREAMING_JOBS, watch_folder):
+    for job in (*_BATCH_JOBS, *_STREAMING_JOBS):
         description = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(
             job.__name__.replace("_", "-"), help=description.splitlines()[0], description=description
@@ -111,13 +125,15 @@ def _parser() -> argparse.ArgumentParser:
                 _declare(command, parameter)
         if job in _STREAMING_JOBS:
             command.add_argument("--files-per-batch", type=int)
+        elif any(parameter.name == "lines" for parameter in _parameters(job)):
+            command.add_argument("--source-format", choices=["parquet", "text"])
     return parser
 
 
 def _declare(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     option = f"--{parameter.name.replace('_', '-')}"
     if parameter.default is parameter.empty:
-        command.add_argument(parameter.name)
+        command.add_argument(parameter.name, nargs="+" if parameter.annotation == Sequence[str] else None)
     elif parameter.annotation is bool:
         command.add_argument(option, action=argparse.BooleanOptionalAction, default=parameter.default)
     else:
@@ -135,7 +151,9 @@ def _argument(spark: SparkSession, job: Callable, parameter: inspect.Parameter,
         return value
     if job in _STREAMING_JOBS and parameter == _parameters(job)[0]:
         return watch_table(spark, value, SCHEMAS[_STREAMING_JOBS[job]], given["files_per_batch"])
-    return read_lines(spark, value) if parameter.name == "lines" else spark.read.parquet(value)
+    if parameter.name == "lines":
+        return read_lines(spark, value, given["source_format"], positions=True)
+    return spark.read.parquet(value)
 
 
 def _parameters(job: Callable) -> list[inspect.Parameter]:

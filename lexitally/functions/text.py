@@ -18,8 +18,7 @@ from lexitally.functions.columns import ColumnOrName, as_column
 
 CaseFold = Callable[[Column], Column]
 
-# In Java, \p{Alnum} means the ASCII letters and digits. It matches several times
-# faster than the same set written as three ranges.
+# In Java, \p{Alnum} means the ASCII letters and digits, [a-zA-Z0-9].
 _LETTER_OR_DIGIT = r"\p{Alnum}"
 _DELIMITER_OTHER_THAN_SPACE = r"[^\p{Alnum} ]"
 _ALL_DIGIT_WORD = r"(?<!\p{Alnum})\d++(?!\p{Alpha})"

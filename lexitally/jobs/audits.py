@@ -1,6 +1,5 @@
 """Checks to run on input files and on stored output before a long job relies on them."""
 
-import posixpath
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -9,10 +8,9 @@ from pyspark.sql import functions as F
 
 from lexitally.functions.numbers import checked_bigint, widen
 from lexitally.operators.user_code import flat_map
-from lexitally.sources import filesystem
 from lexitally.sources.file_content import inspect_content
-from lexitally.sources.file_tables import list_files
 from lexitally.sources.filesystem import locate_for_arrow
+from lexitally.sources.listing import list_files, spread_by_size
 from lexitally.sources.stored_counts import parse_counts, valid_counts
 from lexitally.sources.text_files import is_hidden
 
@@ -36,14 +34,13 @@ def audit_file_table(files: DataFrame) -> DataFrame:
 
 def audit_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The same report for every file below a folder. Files of any size are read in pieces."""
-    folder_uri = filesystem.to_uri(spark, folder)
 
     def inspect(file) -> Iterator[tuple]:
-        file_system, root = locate_for_arrow(folder_uri)
-        with file_system.open_input_stream(posixpath.join(root, file.file_path), compression=None) as stored:
-            yield *file, *inspect_content(file.file_path, file.n_bytes, stored)
+        file_system, path = locate_for_arrow(file.file_uri)
+        with file_system.open_input_stream(path, compression=None) as stored:
+            yield file.file_path, file.n_bytes, *inspect_content(file.file_path, file.n_bytes, stored)
 
-    files = list_files(spark, folder).repartition(spark.sparkContext.defaultParallelism, "file_path")
+    files = spread_by_size(list_files(spark, folder))
     return _with_hidden(flat_map(files, inspect, _FINDINGS))
 
 

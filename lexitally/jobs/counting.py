@@ -1,9 +1,9 @@
 """Word counts and histograms, from text to sorted key/value text.
 
-``source`` is a text file, folder or glob, or a Parquet table with a ``line`` column whose
-name ends in ``.parquet``. The empty token counts as a word. Output is sorted across its
-files, ``_SUCCESS`` appears only once it is complete, and any failure is raised. Each job
-returns its result.
+``source`` is a text file, folder or glob, or a Parquet table with a ``line`` column. A table's
+name ends in ``.parquet``, or else ``source_format`` says that it is one. The empty token counts
+as a word. Output is sorted across its files, ``_SUCCESS`` appears only once it is complete, and
+any failure is raised. Each job returns its result.
 """
 
 from collections.abc import Callable
@@ -22,48 +22,66 @@ from lexitally.sources.scratch import materialize, scratch_folder, scratch_scope
 from lexitally.sources.text_files import read_lines, read_text
 
 
-def word_count(spark: SparkSession, source: str, output: str, *, keep_empty: bool = True) -> DataFrame:
+def word_count(
+    spark: SparkSession, source: str, output: str, *, keep_empty: bool = True, source_format: str | None = None
+) -> DataFrame:
     """Write ``word<TAB>cnt`` for every lower-cased word to a new folder."""
-    return _run(spark, source, output, count_tokens if keep_empty else count_words, replace=False)
+    return _run(spark, source, source_format, output, count_tokens if keep_empty else count_words, replace=False)
 
 
-def upper_word_count(spark: SparkSession, source: str, output: str) -> DataFrame:
+def upper_word_count(
+    spark: SparkSession, source: str, output: str, *, source_format: str | None = None
+) -> DataFrame:
     """Write ``word<TAB>cnt`` for every upper-cased word, over any earlier output."""
-    return _run(spark, source, output, _upper_counts, replace=True)
+    return _run(spark, source, source_format, output, _upper_counts, replace=True)
 
 
-def weighted_word_sum(spark: SparkSession, source: str, output: str, *, seed: int = DEFAULT_SEED) -> DataFrame:
+def weighted_word_sum(
+    spark: SparkSession, source: str, output: str, *, seed: int = DEFAULT_SEED, source_format: str | None = None
+) -> DataFrame:
     """Write each lower-cased word's sum of seeded random weights to a new folder.
 
     The result is ``(word, cnt, weight_sum)``; the text leaves out ``cnt``.
     """
-    lines = read_lines(spark, source)
+    lines = read_lines(spark, source, source_format)
     check_output(lines, output, replace=False)
     sums = materialize(sum_random_weights(count_tokens(lines), seed))
     write_kv_text(sums, output, "word", "weight_sum", order_by=["word"])
     return sums
 
 
-def word_frequency_histogram(spark: SparkSession, source: str, output: str) -> DataFrame:
+def word_frequency_histogram(
+    spark: SparkSession, source: str, output: str, *, source_format: str | None = None
+) -> DataFrame:
     """Write how many words occur exactly f times as ``freq<TAB>n_words``, over any earlier output."""
-    return _run(spark, source, output, lambda lines: frequency_histogram(count_tokens(lines)), replace=True)
+
+    def histogram(lines: DataFrame) -> DataFrame:
+        return frequency_histogram(count_tokens(lines))
+
+    return _run(spark, source, source_format, output, histogram, replace=True)
 
 
-def staged_word_histogram(spark: SparkSession, source: str, output: str) -> DataFrame:
+def staged_word_histogram(
+    spark: SparkSession, source: str, output: str, *, source_format: str | None = None
+) -> DataFrame:
     """Write the frequency histogram in two stages that are joined by stored count text."""
 
     def histogram(lines: DataFrame) -> DataFrame:
         return frequency_histogram(hand_off(_upper_counts(lines), "text"))
 
-    return _run(spark, source, output, histogram, replace=True)
+    return _run(spark, source, source_format, output, histogram, replace=True)
 
 
-def cumulative_word_count(spark: SparkSession, source: str, output: str) -> DataFrame:
+def cumulative_word_count(
+    spark: SparkSession, source: str, output: str, *, source_format: str | None = None
+) -> DataFrame:
     """Write how many tokens sort at or before each upper-cased word, over any earlier output."""
-    return _run(spark, source, output, lambda lines: cumulative_counts(_upper_counts(lines)), replace=True)
+    return _run(spark, source, source_format, output, _running_counts, replace=True, in_ranges=True)
 
 
-def cumulative_number_histogram(spark: SparkSession, source: str, output: str) -> DataFrame:
+def cumulative_number_histogram(
+    spark: SparkSession, source: str, output: str, *, source_format: str | None = None
+) -> DataFrame:
     """Write the cumulative distribution of all integers in the text of the running word totals.
 
     The second stage reads that text as plain lines, so a word made of digits counts as
@@ -72,11 +90,11 @@ def cumulative_number_histogram(spark: SparkSession, source: str, output: str) -
 
     def histogram(lines: DataFrame) -> DataFrame:
         staged = scratch_folder(spark, "running-totals")
-        write_kv_text(cumulative_counts(_upper_counts(lines)), staged, "word", "running_cnt")
+        write_kv_text(_running_counts(lines), staged, "word", "running_cnt")
         numbers = extract_integers(spark.read.text(staged), line="value")
         return running_count_by_key(numbers, "num").select("num", "running_n")
 
-    return _run(spark, source, output, histogram, replace=True)
+    return _run(spark, source, source_format, output, histogram, replace=True, in_ranges=True)
 
 
 def folder_cumulative_counts(spark: SparkSession, source: str, output: str) -> DataFrame:
@@ -95,13 +113,15 @@ def folder_cumulative_counts(spark: SparkSession, source: str, output: str) -> D
     return totals
 
 
-def shard_partial_counts(spark: SparkSession, source: str, output: str) -> DataFrame:
+def shard_partial_counts(
+    spark: SparkSession, source: str, output: str, *, source_format: str | None = None
+) -> DataFrame:
     """Store each file's upper-cased word counts, unmerged, in a new Parquet folder.
 
     The shard is ``file_id`` in a table and ``file_uri`` in raw text. Any set of files can
     be totalled later with ``total_shard_sets``.
     """
-    lines = read_lines(spark, source)
+    lines = read_lines(spark, source, source_format)
     partials = _upper_counts(lines, "file_id" if "file_id" in lines.columns else "file_uri")
     write_table(partials, output)
     return spark.read.schema(partials.schema).parquet(output)
@@ -111,10 +131,21 @@ def _upper_counts(lines: DataFrame, *by: str) -> DataFrame:
     return count_tokens(lines, *by, fold=F.upper)
 
 
+def _running_counts(lines: DataFrame) -> DataFrame:
+    return cumulative_counts(_upper_counts(lines))
+
+
 def _run(
-    spark: SparkSession, source: str, output: str, compute: Callable[[DataFrame], DataFrame], *, replace: bool
+    spark: SparkSession,
+    source: str,
+    source_format: str | None,
+    output: str,
+    compute: Callable[[DataFrame], DataFrame],
+    *,
+    replace: bool,
+    in_ranges: bool = False,
 ) -> DataFrame:
-    lines = read_lines(spark, source)
-    check_output(lines, output, replace=replace, source=source)
     with scratch_scope(spark):
-        return write_sorted_pairs(compute(lines), output, replace=replace)
+        lines = read_lines(spark, source, source_format)
+        check_output(lines, output, replace=replace, source=source)
+        return write_sorted_pairs(compute(lines), output, replace=replace, in_ranges=in_ranges)

@@ -3,6 +3,9 @@
 For each path the change with the latest ``changed_at`` wins, then the highest
 ``change_id``, whichever batch brought it. The winners are stored, deletes included, so
 that an older change that comes late can never bring a file back.
+
+Winners are chosen on a narrow table. Texts lie in a second one, which is never sorted by
+content. Both are clustered by path, so a batch reads little besides the files that it changes.
 """
 
 from pyspark.sql import DataFrame
@@ -10,12 +13,22 @@ from pyspark.sql import functions as F
 
 from lexitally.functions.text import split_words
 from lexitally.operators.aggregates import count_with_holders
+from lexitally.sources.scratch import materialize
 from lexitally.sources.store import Draft, Store, Table
 
-FILE_VERSIONS = Table(
-    "file_versions",
-    "file_path string, version struct<changed_at: timestamp, change_id: bigint, body: string>",
-    merge={"version": F.max},
+LATEST_CHANGES = Table(
+    "latest_changes",
+    "file_path string, change struct<changed_at: timestamp, change_id: bigint>",
+    merge={"change": F.max},
+    cluster_by="file_path",
+)
+# A text is taken back by adding it again with the sign -1.
+FILE_TEXTS = Table(
+    "file_texts",
+    "file_path string, body string, sign bigint",
+    merge={"sign": F.sum},
+    drop_zeros=True,
+    cluster_by="file_path",
 )
 FILE_WORD_COUNTS = Table(
     "file_word_counts",
@@ -27,27 +40,25 @@ FILE_WORD_COUNTS = Table(
 
 def apply_change_log(store: Store, changes: DataFrame) -> None:
     """Apply a change log in order of ``batch_no``, going on from the last complete batch."""
-    for (batch_no,) in changes.select("batch_no").distinct().orderBy("batch_no").collect():
+    for (batch_no,) in changes.select("batch_no").distinct().orderBy("batch_no").toLocalIterator():
         apply_change_batch(store, batch_no, changes.where(F.col("batch_no") == batch_no))
 
 
 def apply_change_batch(store: Store, batch_id: int | str, changes: DataFrame) -> None:
-    """Apply one batch to ``FILE_VERSIONS`` and ``FILE_WORD_COUNTS``. A known batch id is skipped."""
-    body = F.when(~F.col("is_deleted"), F.col("body")).alias("body")
-    offered = changes.select("file_path", F.struct("changed_at", "change_id", body).alias("version"))
+    """Apply one batch of changes to ``FILE_WORD_COUNTS`` and the tables behind it. A known batch id is skipped."""
 
     def apply(draft: Draft) -> None:
-        stored = draft.read(FILE_VERSIONS, keys=changes.select("file_path").distinct())
-        draft.merge(FILE_WORD_COUNTS, _count_changes(stored, offered))
-        draft.merge(FILE_VERSIONS, offered)
+        offered = changes.withColumn("change", F.struct("changed_at", "change_id"))
+        latest = offered.groupBy("file_path").agg(F.max("change").alias("change"))
+        known, old_texts = draft.look_up(changes.select("file_path"), LATEST_CHANGES, FILE_TEXTS)
+        contests = latest.join(known.toDF("file_path", "known"), "file_path", "left")
+        winners = contests.where(F.col("known").isNull() | (F.col("change") > F.col("known")))
+        new_texts = offered.where(~F.col("is_deleted")).join(winners, ["file_path", "change"], "left_semi")
+        added = new_texts.select("file_path", "body", F.lit(1).alias("sign")).dropna().distinct()
+        removed = old_texts.join(winners, "file_path", "left_semi").withColumn("sign", F.lit(-1))
+        texts = materialize(added.unionByName(removed))
+        draft.merge(FILE_WORD_COUNTS, count_with_holders(texts, split_words("body"), "n_files", weight=F.col("sign")))
+        draft.merge(FILE_TEXTS, texts)
+        draft.merge(LATEST_CHANGES, latest)
 
     store.apply(batch_id, apply)
-
-
-def _count_changes(stored: DataFrame, offered: DataFrame) -> DataFrame:
-    """What to add to each word's counts: those of the new winners less those of the texts they replace."""
-    contenders = stored.withColumn("old", F.col("version")).unionByName(offered, allowMissingColumns=True)
-    files = contenders.groupBy("file_path").agg(F.max("old").alias("old"), F.max("version").alias("new"))
-    changed = files.where(~F.col("new.change_id").eqNullSafe(F.col("old.change_id")))
-    texts = changed.select(F.stack(F.lit(2), F.lit(-1), "old.body", F.lit(1), "new.body").alias("sign", "body"))
-    return count_with_holders(texts, split_words("body"), "n_files", weight=F.col("sign"))

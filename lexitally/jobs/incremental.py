@@ -1,12 +1,13 @@
 """Keeping stored counts current as lines arrive, without recounting earlier text."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lexitally.functions.instants import arrived_late, utc_day
-from lexitally.operators.aggregates import count_words
-from lexitally.operators.batches import days_written
-from lexitally.operators.tokens import explode_tokens
+from lexitally.operators.batches import days_written, in_arrival_order
+from lexitally.operators.tokens import explode_tokens, explode_words
 from lexitally.sources.store import Draft, Store, Table
 from lexitally.sources.tables import SCHEMAS
 
@@ -15,12 +16,12 @@ WORD_TOTALS = Table(
     "word string, cnt bigint, first_received timestamp, last_received timestamp",
     merge={"cnt": F.sum, "first_received": F.min, "last_received": F.max},
 )
-# A load or a backfill recounts its own column from all rows so far, so the larger
-# value is the newer one, and merging the same recount twice changes nothing.
+# One row: up to which microsecond of arrival ``merge_new_lines`` has come, and over how many lines.
+PROGRESS = Table("progress", "merged_until bigint, n_lines bigint", merge={"merged_until": F.max, "n_lines": F.sum})
 DAILY_COUNTS = Table(
     "daily_counts",
     "written_day date, word string, on_time_cnt bigint, late_cnt bigint",
-    merge={"on_time_cnt": F.max, "late_cnt": F.max},
+    merge={"on_time_cnt": F.sum, "late_cnt": F.sum},
     day=lambda: F.col("written_day"),
 )
 UNDATED_LINES = Table("undated_lines", SCHEMAS["text_lines"])
@@ -28,34 +29,55 @@ UNDATED_LINES = Table("undated_lines", SCHEMAS["text_lines"])
 
 def merge_line_batch(store: Store, batch_id: int | str, lines: DataFrame) -> None:
     """Add a batch of ``(line, received_at)`` to ``WORD_TOTALS``. A known batch id is skipped."""
-    occurrences = explode_tokens(lines, "received_at").select(
-        "word",
-        F.lit(1).alias("cnt"),
-        F.col("received_at").alias("first_received"),
-        F.col("received_at").alias("last_received"),
-    )
-    store.apply(batch_id, lambda draft: draft.merge(WORD_TOTALS, occurrences))
+    store.apply(batch_id, lambda draft: draft.merge(WORD_TOTALS, _occurrences(lines)))
+
+
+def merge_new_lines(store: Store, lines: DataFrame, n_batches: int = 1) -> None:
+    """Add to ``WORD_TOTALS`` the lines of a growing table that were received since the last call.
+
+    Progress is stored with every batch, so the table may grow between a stop and the restart. It
+    must grow in order of ``received_at``: a line that appears among those already merged is an error.
+    """
+    received = F.col("received_at")
+    if progress := store.read(PROGRESS).dropna().first():
+        merged_until = F.timestamp_micros(F.lit(progress.merged_until))
+        if lines.where(received <= merged_until).count() > progress.n_lines:
+            raise ValueError("the table has gained lines that were received before the last merge")
+        lines = lines.where(received > merged_until)
+    for batch in in_arrival_order(lines, "received_at", n_batches):
+
+        def merge(draft: Draft, batch: DataFrame = batch) -> None:
+            draft.merge(WORD_TOTALS, _occurrences(batch))
+            draft.merge(PROGRESS, batch.select(F.unix_micros(received), F.lit(1)).toDF("merged_until", "n_lines"))
 
+        store.apply(None, merge)
 
-def load_daily_counts(store: Store, lines: DataFrame) -> None:
-    """First load: store the daily word counts of the lines that came on time, and keep undated lines aside."""
+
+def load_daily_counts(store: Store, delivery_id: int | str, lines: DataFrame) -> None:
+    """Add the daily word counts of a delivery's punctual lines, and keep its undated lines aside.
+
+    Deliveries add up, and one whose id has been loaded before is skipped.
+    """
 
     def load(draft: Draft) -> None:
         draft.merge(UNDATED_LINES, lines.where(F.col("written_at").isNull()))
-        draft.merge(DAILY_COUNTS, _daily_counts(lines.where(~arrived_late()), "on_time_cnt", "late_cnt"))
+        _add_days(draft, lines.where(~arrived_late()))
 
-    store.apply("first_load", load)
+    store.apply(f"load {delivery_id}", load)
 
 
-def backfill_late_lines(store: Store, lines: DataFrame) -> None:
-    """Correct the days on which late lines were written, and leave all other days untouched.
+def backfill_late_lines(store: Store, delivery_id: int | str, lines: DataFrame) -> None:
+    """Add a delivery's late lines to the days on which they were written, and leave all other days untouched.
 
-    ``lines`` must hold all late lines so far of any day that it touches. Lines that were
-    on time are ignored, and running this twice changes nothing.
+    Deliveries add up, and one whose id has been backfilled before is skipped.
     """
-    late = lines.where(arrived_late())
-    recounts = _daily_counts(late, "late_cnt", "on_time_cnt")
-    store.apply(None, lambda draft: draft.merge(DAILY_COUNTS, recounts, days_written(late)))
+    store.apply(f"backfill {delivery_id}", lambda draft: _add_days(draft, lines.where(arrived_late())))
+
+
+def replace_days(store: Store, lines: DataFrame, days: Sequence[str]) -> None:
+    """Count the given ISO days anew from ``lines``, punctual and late. A day without lines becomes empty."""
+    counts = DAILY_COUNTS.merged(_daily_occurrences(lines.where(utc_day("written_at").cast("string").isin(list(days)))))
+    store.apply(None, lambda draft: draft.replace(DAILY_COUNTS, counts, days))
 
 
 def read_daily_counts(store: Store, days: list[str] | None = None) -> DataFrame:
@@ -64,6 +86,16 @@ def read_daily_counts(store: Store, days: list[str] | None = None) -> DataFrame:
     return store.read(DAILY_COUNTS, days=days).select("written_day", "word", total.alias("cnt"), "late_cnt")
 
 
-def _daily_counts(lines: DataFrame, counted: str, left_at_zero: str) -> DataFrame:
-    counts = count_words(lines.withColumn("written_day", utc_day("written_at")), "written_day")
-    return counts.withColumnRenamed("cnt", counted).withColumn(left_at_zero, F.lit(0))
+def _occurrences(lines: DataFrame) -> DataFrame:
+    times = (F.col("received_at").alias(name) for name in ("first_received", "last_received"))
+    return explode_tokens(lines, "received_at").select("word", F.lit(1).alias("cnt"), *times)
+
+
+def _add_days(draft: Draft, lines: DataFrame) -> None:
+    draft.merge(DAILY_COUNTS, _daily_occurrences(lines), days_written(lines))
+
+
+def _daily_occurrences(lines: DataFrame) -> DataFrame:
+    late = arrived_late().cast("int")
+    counts = (1 - late).alias("on_time_cnt"), late.alias("late_cnt")
+    return explode_words(lines, utc_day("written_at").alias("written_day"), *counts)

@@ -3,17 +3,27 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-
-from lexitally.jobs import audits, counting, feed_histograms, file_changes, incremental, sorting, stored_runs
+from pyspark.sql import functions as F
+
+from lexitally.jobs import (
+    audits,
+    counting,
+    feed_histograms,
+    file_changes,
+    incremental,
+    sorting,
+    stored_runs,
+    text_folders,
+)
 from lexitally.operators.aggregates import total_shard_sets
-from lexitally.operators.batches import in_arrival_order
 from lexitally.operators.pairs import complete_pairs
 from lexitally.session import default_settings
 from lexitally.sources.file_tables import unpack_files
 from lexitally.sources.scratch import scratch_folder
 from lexitally.sources.store import Store
+from lexitally.sources.stored_counts import export_runs
 from lexitally.sources.tables import load_table, load_text_table, table_path
-from lexitally.sources.text_files import every_folder_in, relative_path
+from lexitally.sources.text_files import relative_path
 
 _N_BATCHES = 3
 
@@ -67,16 +77,37 @@ def genre_word_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def folder_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count every lower-cased token straight from the raw input files."""
     folder = unpack_files(load_text_table(spark, data_dir, "input_files"))
-    return counting.word_count(spark, every_folder_in(folder), scratch_folder(spark, "output"))
+    return counting.word_count(spark, folder, scratch_folder(spark, "output"))
 
 
 def folder_cumulative_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute running totals of upper-cased tokens that restart in every raw input file."""
     folder = unpack_files(load_text_table(spark, data_dir, "input_files"))
-    totals = counting.folder_cumulative_counts(spark, every_folder_in(folder), scratch_folder(spark, "output"))
+    totals = counting.folder_cumulative_counts(spark, folder, scratch_folder(spark, "output"))
     return totals.select(relative_path(spark, "file_uri", folder).alias("file_path"), "word", "running_cnt")
 
 
+def ingest_text_folder(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the raw input files into a stored table of lines, keyed by file and byte offset."""
+    folder = unpack_files(load_text_table(spark, data_dir, "input_files"))
+    return text_folders.ingest_text_folder(spark, folder, scratch_folder(spark, "output"))
+
+
+def search_text_folder(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Index the raw input files, and find the ten most relevant ones for each entry of the watch list."""
+    folder = unpack_files(load_text_table(spark, data_dir, "input_files"))
+    watched = load_table(spark, data_dir, "listed_words").where(F.col("list_name") == "watch")
+    searches = watched.select(F.col("word").alias("search"))
+    return text_folders.search_text_folder(spark, folder, scratch_folder(spark, "index"), searches)
+
+
+def count_merge_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the lines, merge the result with the text of all stored runs, and build the total's histogram."""
+    runs, merged, histogram = (scratch_folder(spark, label) for label in ("runs", "merged", "histogram"))
+    export_runs(load_table(spark, data_dir, "count_lines"), runs)
+    return stored_runs.count_merge_histogram(spark, table_path(data_dir, "text_lines"), runs, merged, histogram)
+
+
 def histogram_from_stored_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the frequency histogram of each stored run, setting bad lines aside."""
     return _run(stored_runs.histogram_from_stored_counts, spark, data_dir, "count_lines")
@@ -131,8 +162,7 @@ def merge_word_count_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     # A batch lies in one stretch of the table, which must by itself have a split for every core.
     splits = str(_N_BATCHES * spark.sparkContext.defaultParallelism)
     with default_settings(spark, {"spark.sql.files.minPartitionNum": splits}):
-        for batch_id, batch in in_arrival_order(lines, "received_at", _N_BATCHES):
-            incremental.merge_line_batch(store, batch_id, batch)
+        incremental.merge_new_lines(store, lines, _N_BATCHES)
     return store.read(incremental.WORD_TOTALS)
 
 
@@ -146,8 +176,8 @@ def upsert_counts_from_file_changes(spark: SparkSession, data_dir: str) -> DataF
 def backfill_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store daily word counts of the punctual lines, then correct the days with the late ones."""
     store, lines = Store(spark, scratch_folder(spark, "store")), load_text_table(spark, data_dir)
-    incremental.load_daily_counts(store, lines)
-    incremental.backfill_late_lines(store, lines)
+    incremental.load_daily_counts(store, "history", lines)
+    incremental.backfill_late_lines(store, "history", lines)
     return incremental.read_daily_counts(store)
 
 

@@ -1,31 +1,37 @@
-"""Jobs over the stored output of earlier counting runs, a table of ``(run_id, line_no, line)``.
+"""Jobs over the stored output of earlier counting runs.
 
-Lines that a job cannot use are kept with its output, for ``read_rejects``, each with its run,
-its line number and a reason.
+``source`` is an output folder of a counting job, a folder or glob of several, or a Parquet table
+of ``(run_id, line_no, line)``. Lines that a job cannot use are kept with its output, for
+``read_rejects``, each with its run, its place in it and a reason.
 """
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexitally.functions.numbers import exact_sum
 from lexitally.functions.text import has_line_break
+from lexitally.jobs.counting import word_count
 from lexitally.operators.aggregates import count_by_key, frequency_histogram
-from lexitally.operators.ordering import number_rows, with_next_key
+from lexitally.operators.ordering import with_next_key
 from lexitally.operators.pairs import lower_key, swap_key_value
 from lexitally.operators.skew import join_lookup
 from lexitally.session import shuffle_partitions
-from lexitally.sources.kv_text import write_kv_text
-from lexitally.sources.outputs import check_output
-from lexitally.sources.scratch import materialize
+from lexitally.sources import filesystem
+from lexitally.sources.kv_text import read_kv_text, write_kv_text, write_sorted_pairs
+from lexitally.sources.outputs import check_output, in_total_order, read_numbered
+from lexitally.sources.scratch import materialize, scratch_folder, scratch_scope
 from lexitally.sources.stored_counts import read_stored_runs, unusable_lines, valid_counts
 
 
-def histogram_from_stored_counts(spark: SparkSession, source: str, output: str) -> DataFrame:
+def histogram_from_stored_counts(
+    spark: SparkSession, source: str, output: str, *, source_format: str | None = None
+) -> DataFrame:
     """Write each run's ``freq<TAB>n_words`` lines to its own subfolder, over any earlier output.
 
     Every valid line stands for one word, even if the word repeats.
     """
-    stored = _open(spark, source, output)
+    stored = _open(spark, source, source_format, output)
     histograms = materialize(frequency_histogram(valid_counts(stored), "run_id"))
     write_kv_text(
         histograms,
@@ -42,30 +48,60 @@ def histogram_from_stored_counts(spark: SparkSession, source: str, output: str)
     return histograms
 
 
-def merge_stored_runs(spark: SparkSession, source: str, output: str) -> DataFrame:
+def merge_stored_runs(spark: SparkSession, source: str, output: str, *, source_format: str | None = None) -> DataFrame:
     """Merge all runs, whatever their case, into sorted ``word<TAB>cnt`` text over any earlier output.
 
     The result is ``(word, cnt, n_runs)``. A total beyond 64 bits is an error.
     """
-    stored = _open(spark, source, output)
-    totals = exact_sum("cnt").alias("cnt"), F.count_distinct("run_id").alias("n_runs")
-    merged = materialize(lower_key(valid_counts(stored)).groupBy("word").agg(*totals))
-    writable, rejects = merged.where(~has_line_break("word")), unusable_lines(stored, words_are_written=True)
-    write_kv_text(writable, output, "word", "cnt", replace=True, rejects=rejects, order_by=["word"])
-    return merged
-
-
-def sort_by_count(spark: SparkSession, source: str, output: str, *, files: int | None = None) -> DataFrame:
+    return _merge(_open(spark, source, source_format, output), output)
+
+
+def count_merge_histogram(
+    spark: SparkSession,
+    source: str,
+    earlier_runs: str,
+    merged: str,
+    histogram: str,
+    *,
+    source_format: str | None = None,
+) -> DataFrame:
+    """Count new text, merge it with the text folders of earlier runs, and write the total's histogram.
+
+    Each of the three stages starts once the one before has succeeded, and reads the text that it
+    wrote. ``merged`` and ``histogram`` replace any earlier output. The result is ``(freq, n_words)``.
+    """
+    outputs = [filesystem.to_uri(spark, output) for output in (merged, histogram)]
+    if filesystem.lies_within(*outputs) or filesystem.lies_within(*reversed(outputs)):
+        raise ValueError("the merged counts and the histogram need separate folders")
+    with scratch_scope(spark):
+        earlier, counted = read_stored_runs(spark, earlier_runs, "text"), scratch_folder(spark, "new-counts")
+        for output in (merged, histogram):
+            for given in (source, earlier_runs):
+                check_output(earlier, output, replace=True, source=given)
+        word_count(spark, source, counted, source_format=source_format)
+        _merge(earlier.union(read_stored_runs(spark, counted)), merged)
+    totals = read_kv_text(spark, merged, "word string, cnt bigint")
+    return write_sorted_pairs(frequency_histogram(totals), histogram, replace=True)
+
+
+def sort_by_count(
+    spark: SparkSession, source: str, output: str, *, files: int | None = None, source_format: str | None = None
+) -> DataFrame:
     """Write all valid lines as ``freq<TAB>word``, sorted across several files, over any earlier output.
 
     The result is ``(row_no, freq, word)``. Counts sort by value, and equal counts by word.
     """
-    stored = _open(spark, source, output)
-    numbered = number_rows(swap_key_value(valid_counts(stored)), ["freq", "word"])
-    writable, rejects = numbered.where(~has_line_break("word")), unusable_lines(stored, words_are_written=True)
-    files = files or max(2, shuffle_partitions(spark))
-    write_kv_text(writable, output, "freq", "word", replace=True, rejects=rejects, order_by=["row_no"], files=files)
-    return numbered
+    stored, numbered = _open(spark, source, source_format, output), scratch_folder(spark, "sorted")
+    pairs, rejects = swap_key_value(valid_counts(stored)), unusable_lines(stored, words_are_written=True)
+    # One sort feeds both the text and the numbered table.
+    ordered = in_total_order(pairs, ["freq", "word"], files or max(2, shuffle_partitions(spark)))
+    ordered.persist(StorageLevel.DISK_ONLY)
+    try:
+        ordered.write.parquet(numbered)
+        write_kv_text(ordered.where(~has_line_break("word")), output, "freq", "word", replace=True, rejects=rejects)
+    finally:
+        ordered.unpersist()
+    return read_numbered(spark, numbered, pairs.schema)
 
 
 def compare_runs(stored: DataFrame) -> DataFrame:
@@ -88,7 +124,15 @@ def compare_runs(stored: DataFrame) -> DataFrame:
     )
 
 
-def _open(spark: SparkSession, source: str, output: str) -> DataFrame:
-    stored = read_stored_runs(spark, source)
+def _open(spark: SparkSession, source: str, source_format: str | None, output: str) -> DataFrame:
+    stored = read_stored_runs(spark, source, source_format)
     check_output(stored, output, replace=True, source=source)
     return stored
+
+
+def _merge(stored: DataFrame, output: str) -> DataFrame:
+    totals = exact_sum("cnt").alias("cnt"), F.count_distinct("run_id").alias("n_runs")
+    merged = materialize(lower_key(valid_counts(stored)).groupBy("word").agg(*totals))
+    writable, rejects = merged.where(~has_line_break("word")), unusable_lines(stored, words_are_written=True)
+    write_kv_text(writable, output, "word", "cnt", replace=True, rejects=rejects, order_by=["word"])
+    return merged

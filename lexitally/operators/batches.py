@@ -8,15 +8,15 @@ from pyspark.sql import functions as F
 from lexitally.functions.instants import utc_day
 
 
-def in_arrival_order(rows: DataFrame, arrived_at: str, n_batches: int) -> Iterator[tuple[str, DataFrame]]:
-    """Cut a table into equal spans of arrival time, each with an id that names its span."""
+def in_arrival_order(rows: DataFrame, arrived_at: str, n_batches: int) -> Iterator[DataFrame]:
+    """Cut a table into equal spans of arrival time."""
     first, last = rows.agg(F.unix_micros(F.min(arrived_at)), F.unix_micros(F.max(arrived_at))).first()
     if first is None:
         return
     span = (last - first) // n_batches + 1
     for start in range(first, last + 1, span):
         bounds = (F.timestamp_micros(F.lit(micros)) for micros in (start, start + span - 1))
-        yield f"{start}_{span}", rows.where(F.col(arrived_at).between(*bounds))
+        yield rows.where(F.col(arrived_at).between(*bounds))
 
 
 def days_written(lines: DataFrame) -> list[str]:

@@ -8,27 +8,35 @@ from collections.abc import Iterator
 from typing import BinaryIO
 
 _CHUNK_BYTES = 1 << 20
-_DECOMPRESSORS = {".gz": gzip.open, ".bz2": bz2.open}
+ARCHIVE_ENDINGS = (".gz", ".bz2")
 
 
 class DamagedFileError(Exception):
     """A compressed file is corrupt or stops short."""
 
 
-def content_chunks(name: str, stored: BinaryIO) -> Iterator[bytes]:
-    """The content of a file in pieces: all archive members, without a byte-order mark."""
-    decompress = _DECOMPRESSORS.get(name[name.rfind(".") :])
-    stream = decompress(stored) if decompress else stored
+def decompressed_chunks(name: str, stored: BinaryIO) -> Iterator[bytes]:
+    """The bytes of a file in pieces, through all members if it is an archive."""
+    if not name.endswith(ARCHIVE_ENDINGS):
+        yield from _chunks(stored)
+        return
     try:
-        yield stream.read(_CHUNK_BYTES).removeprefix(codecs.BOM_UTF8)
-        while chunk := stream.read(_CHUNK_BYTES):
-            yield chunk
+        yield from _chunks(gzip.GzipFile(fileobj=stored)) if name.endswith(".gz") else _bzip2_chunks(stored)
     except (OSError, EOFError, zlib.error) as error:
-        if decompress is None:
-            raise
         raise DamagedFileError(f"damaged compressed file {name}: {error}") from error
 
 
+def content_chunks(name: str, stored: BinaryIO) -> Iterator[bytes]:
+    """The same without a leading byte-order mark."""
+    chunks, start = decompressed_chunks(name, stored), b""
+    for chunk in chunks:
+        start += chunk
+        if len(start) >= len(codecs.BOM_UTF8):
+            break
+    yield start.removeprefix(codecs.BOM_UTF8)
+    yield from chunks
+
+
 def inspect_content(name: str, n_bytes: int, stored: BinaryIO) -> tuple[str, int | None]:
     """A file's status (damaged, empty, bad_encoding or ok) and, unless damaged, its line count."""
     if n_bytes == 0:
@@ -50,6 +58,25 @@ def inspect_content(name: str, n_bytes: int, stored: BinaryIO) -> tuple[str, int
     return ("ok" if is_utf8 and _decodes(decoder, b"") else "bad_encoding"), n_lines
 
 
+def _chunks(stream: BinaryIO) -> Iterator[bytes]:
+    while chunk := stream.read(_CHUNK_BYTES):
+        yield chunk
+
+
+def _bzip2_chunks(stored: BinaryIO) -> Iterator[bytes]:
+    # bz2.open would take a later member whose start is corrupt for trailing garbage, and drop it in silence.
+    unused = b""
+    while data := unused or stored.read(_CHUNK_BYTES):
+        member = bz2.BZ2Decompressor()
+        yield member.decompress(data, _CHUNK_BYTES)
+        while not member.eof:
+            data = stored.read(_CHUNK_BYTES) if member.needs_input else b""
+            if member.needs_input and not data:
+                raise EOFError("the last member stops short")
+            yield member.decompress(data, _CHUNK_BYTES)
+        unused = member.unused_data
+
+
 def _decodes(decoder: codecs.IncrementalDecoder, chunk: bytes) -> bool:
     try:
         decoder.decode(chunk, final=not chunk)

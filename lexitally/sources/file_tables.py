@@ -1,22 +1,17 @@
-"""Moving between a table of whole files and a folder of them."""
+"""Turning a table of whole files into a folder of them."""
 
 import posixpath
 import uuid
 from collections.abc import Iterator
-from itertools import islice
 
 import pyarrow as pa
-import pyarrow.fs
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from lexitally.sources import filesystem
 from lexitally.sources.filesystem import locate_for_arrow
-from lexitally.sources.scratch import materialize, scratch_folder
+from lexitally.sources.scratch import scratch_folder
 
 _DRAFTS = ".unpacking"
-_ENTRIES = "file_path string, is_folder boolean, n_bytes bigint"
-_ENTRIES_PER_BATCH = 10_000
 
 
 def unpack_files(files: DataFrame, folder: str | None = None) -> str:
@@ -48,37 +43,3 @@ def unpack_files(files: DataFrame, folder: str | None = None) -> str:
     written = files.select("file_path", "file_bytes").mapInArrow(write, "file_path string")
     written.write.format("noop").mode("append").save()
     return folder
-
-
-def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Every file below a folder as ``(file_path, n_bytes)``, with paths relative to it.
-
-    Spark's own readers leave out hidden and empty files; this does not. Tasks list the
-    folders of one depth at a time.
-    """
-    folder_uri = filesystem.to_uri(spark, folder)
-
-    def list_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, root = locate_for_arrow(folder_uri)
-        entries = (
-            {
-                "file_path": posixpath.join(parent, entry.base_name),
-                "is_folder": entry.type == pyarrow.fs.FileType.Directory,
-                "n_bytes": entry.size or 0,
-            }
-            for batch in batches
-            for parent in batch["file_path"].to_pylist()
-            for entry in file_system.get_file_info(pyarrow.fs.FileSelector(posixpath.join(root, parent)))
-        )
-        while rows := list(islice(entries, _ENTRIES_PER_BATCH)):
-            yield pa.RecordBatch.from_pylist(rows)
-
-    def entries_of(folders: DataFrame) -> DataFrame:
-        spread = folders.repartition(spark.sparkContext.defaultParallelism, "file_path")
-        return materialize(spread.mapInArrow(list_entries, _ENTRIES))
-
-    found = deepest = entries_of(spark.range(1).select(F.lit("").alias("file_path")))
-    while not deepest.where("is_folder").isEmpty():
-        deepest = entries_of(deepest.where("is_folder"))
-        found = found.unionByName(deepest)
-    return found.where(~F.col("is_folder")).drop("is_folder")

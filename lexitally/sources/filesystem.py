@@ -38,6 +38,13 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(location) or ())
 
 
+def describe_matches(spark: SparkSession, pattern: str) -> list[tuple[str, bool, int]]:
+    """For each path that matches a pattern: its URI, whether it is a folder, and its size."""
+    file_system, location = _locate(spark, pattern)
+    matches = file_system.globStatus(location) or ()
+    return [(match.getPath().toUri().toString(), match.isDirectory(), match.getLen()) for match in matches]
+
+
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     """The stored size of a file, or of everything in a folder."""
     file_system, location = _locate(spark, path)
@@ -58,6 +65,11 @@ def to_uri(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toUri().toString()
 
 
+def path_of(uri: str) -> str:
+    """The plain path in a percent-encoded URI."""
+    return unquote(urlsplit(uri).path)
+
+
 def lies_within(uri: str, folder_uri: str) -> bool:
     """Whether a URI names the given folder or something inside it, following local links."""
     inner, outer = _components(uri), _components(folder_uri)

@@ -13,13 +13,14 @@ from pyspark.sql.types import IntegralType, StringType, StructField, StructType
 from lexitally.functions.columns import ColumnOrName
 from lexitally.functions.numbers import parse_integer
 from lexitally.functions.text import has_line_break
+from lexitally.session import shuffle_partitions
 from lexitally.sources import filesystem
-from lexitally.sources.outputs import check_output, in_total_order, save_mode
+from lexitally.sources.outputs import MAX_SORTED_FILES, check_output, in_total_order, save_mode
 
 # Readers of the text skip this subfolder because of its name.
 _REJECTS = "_rejects"
 _MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
-_BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
+BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 # monotonically_increasing_id counts the rows of each partition in its low 33 bits.
 _ROW_IDS_PER_PARTITION = 1 << 33
 
@@ -82,7 +83,9 @@ def write_kv_text(
     reason = _reason_unwritable(key, value, in_subfolders=bool(partition_by))
     failure = F.raise_error(F.concat(F.lit("cannot write key/value text: "), reason))
     line = F.when(reason.isNull(), F.concat_ws("\t", _as_text(key), _as_text(value))).otherwise(failure)
-    writer = _protect_leading_mark(rows.select(line.alias("_line"), *partition_by)).write.mode(save_mode(replace))
+    lines = rows.select(line.alias("_line"), *partition_by)
+    # Nothing may hide the order of subfolders from the writer, or it sorts by them again, and not stably.
+    writer = (lines if partition_by else _protect_leading_mark(lines)).write.mode(save_mode(replace))
     writer = writer.options(partitionOverwriteMode="static", maxRecordsPerFile=0).partitionBy(*partition_by)
     writer.option(_MARK_SUCCESS, rejects is None).text(output)
     if rejects is not None:
@@ -101,10 +104,16 @@ def read_rejects(spark: SparkSession, output: str) -> DataFrame:
     return spark.read.parquet(f"{output}/{_REJECTS}/*.parquet")
 
 
-def write_sorted_pairs(pairs: DataFrame, output: str, *, replace: bool = False) -> DataFrame:
-    """Write a two-column table as key/value text in key order, and return what was written."""
+def write_sorted_pairs(pairs: DataFrame, output: str, *, replace: bool = False, in_ranges: bool = False) -> DataFrame:
+    """Write a two-column table as key/value text in key order, and return what was written.
+
+    Set ``in_ranges`` if each task already holds the next range of keys, which saves the shuffle.
+    """
     key, value = pairs.columns
-    write_kv_text(pairs, output, key, value, replace=replace, order_by=[key])
+    if in_ranges and shuffle_partitions(pairs.sparkSession) <= MAX_SORTED_FILES:
+        write_kv_text(pairs.sortWithinPartitions(key), output, key, value, replace=replace)
+    else:
+        write_kv_text(pairs, output, key, value, replace=replace, order_by=[key])
     return read_kv_text(pairs.sparkSession, output, pairs.schema)
 
 
@@ -120,7 +129,7 @@ def _reason_unwritable(key_name: str, value_name: str, *, in_subfolders: bool =
         .when(key.contains("\t"), "tab_in_key")
         .when(has_line_break(key), "line_break_in_key")
         .when(has_line_break(value), "line_break_in_value")
-        .when(F.lit(in_subfolders) & key.startswith(_BYTE_ORDER_MARK), "byte_order_mark_in_key")
+        .when(F.lit(in_subfolders) & key.startswith(BYTE_ORDER_MARK), "byte_order_mark_in_key")
     )
 
 
@@ -133,7 +142,7 @@ def _protect_leading_mark(lines: DataFrame) -> DataFrame:
     # in-memory table, and so their ids, before that table is divided among tasks.
     in_tasks = lines.withColumn("_line", F.explode(F.array("_line")))
     line, opens_file = F.col("_line"), F.monotonically_increasing_id() % _ROW_IDS_PER_PARTITION == 0
-    marked = F.when(opens_file & line.startswith(_BYTE_ORDER_MARK), F.concat(F.lit(_BYTE_ORDER_MARK), line))
+    marked = F.when(opens_file & line.startswith(BYTE_ORDER_MARK), F.concat(F.lit(BYTE_ORDER_MARK), line))
     return in_tasks.withColumn("_line", marked.otherwise(line))
 
 

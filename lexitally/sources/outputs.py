@@ -17,8 +17,8 @@ MAX_SORTED_FILES = 100_000
 def check_output(rows: DataFrame, output: str, *, replace: bool, source: str | None = None) -> None:
     """Fail, before any work is done, if a result of ``rows`` may not be written to ``output``.
 
-    An existing folder is refused unless ``replace`` is set, and even then if it holds the
-    path ``source`` or any file that ``rows`` reads, since Spark would clear those too.
+    An existing folder is refused unless ``replace`` is set, and even then if it overlaps a
+    match of ``source`` or holds any file that ``rows`` reads, since Spark would clear those too.
     """
     spark = rows.sparkSession
     if not filesystem.exists(spark, output):
@@ -26,8 +26,9 @@ def check_output(rows: DataFrame, output: str, *, replace: bool, source: str | N
     if not replace:
         raise FileExistsError(f"output folder {output} already exists")
     output_uri = filesystem.to_uri(spark, output)
-    inputs = rows.inputFiles() + ([filesystem.to_uri(spark, source)] if source else [])
-    if any(filesystem.lies_within(uri, output_uri) for uri in inputs):
+    roots = [uri for uri, _, _ in filesystem.describe_matches(spark, source)] if source else []
+    overlaps = any(filesystem.lies_within(output_uri, root) for root in roots)
+    if overlaps or any(filesystem.lies_within(uri, output_uri) for uri in roots + rows.inputFiles()):
         raise ValueError(f"output folder {output} holds the input and cannot be replaced")
 
 

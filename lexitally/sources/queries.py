@@ -6,13 +6,13 @@ from lexitally.sources.file_tables import unpack_files
 from lexitally.sources.kv_text import read_kv_text, split_kv_lines, split_writable, write_kv_text
 from lexitally.sources.scratch import scratch_folder
 from lexitally.sources.tables import load_table, load_text_table
-from lexitally.sources.text_files import every_folder_in, read_text, relative_path
+from lexitally.sources.text_files import read_text, relative_path
 
 
 def text_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the raw input files into one row per line, with the path of its file."""
     folder = unpack_files(load_text_table(spark, data_dir, "input_files"))
-    lines = read_text(spark, every_folder_in(folder))
+    lines = read_text(spark, folder)
     return lines.select(relative_path(spark, "file_uri", folder).alias("file_path"), "line")
 
 

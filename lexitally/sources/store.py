@@ -10,7 +10,8 @@ together have outgrown it, so folders stay few and a row is seldom copied. In a
 is divided by day this is decided per day, and days that a batch does not touch are neither
 read nor written.
 
-A store has one writer at a time.
+A store has one writer at a time. It removes the outdated folders that it wrote itself, and
+never any other; ``Store.outdated_folders`` names those that earlier processes left.
 """
 
 import json
@@ -21,12 +22,16 @@ from typing import NamedTuple
 from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lexitally.sources import filesystem
 from lexitally.sources.scratch import scratch_scope
 
 REWRITE_BYTES = 64 << 20
+# Clustered rows are sorted by one of so many hash buckets, in pages so small that most can be skipped.
+_BUCKET, _N_BUCKETS, _ROWS_PER_PAGE = "_bucket", 1 << 20, 256
+_MAX_BUCKETS_TO_PICK = 4096
 
 
 class _Piece(NamedTuple):
@@ -47,6 +52,7 @@ class Table:
             ``F.sum``. All other columns form the key. Without any, all rows are kept.
         day: Gives the date by which the table is divided, if it is.
         drop_zeros: Whether a row disappears when all its values have summed to zero.
+        cluster_by: The key column by which ``look_up`` finds rows without reading the others.
     """
 
     name: str
@@ -54,6 +60,7 @@ class Table:
     merge: Mapping[str, Callable[[str], Column]] = field(default_factory=dict)
     day: Callable[[], Column] | None = None
     drop_zeros: bool = False
+    cluster_by: str | None = None
 
     def merged(self, rows: DataFrame) -> DataFrame:
         """Reduce rows of this table to one per key."""
@@ -74,15 +81,26 @@ class Snapshot:
         self._root = root
         self.pieces = list(pieces)
 
-    def read(self, table: Table, *, days: Collection[str] | None = None, keys: DataFrame | None = None) -> DataFrame:
-        """One row per key, optionally only for some ISO ``days`` or for the keys in ``keys``."""
+    def read(self, table: Table, *, days: Collection[str] | None = None) -> DataFrame:
+        """One row per key, optionally only for some ISO ``days``."""
         pieces = self._pieces_of(table, days)
         rows = self._scan(table, pieces)
-        if keys is not None:
-            rows = rows.join(keys, keys.columns, "left_semi").select(*rows.columns)
         is_merged = len(pieces) == len({piece.day for piece in pieces})
         return rows if is_merged else table.merged(rows)
 
+    def look_up(self, keys: DataFrame, *tables: Table) -> list[DataFrame]:
+        """The rows of tables that are clustered by the one column of ``keys``, for its values only.
+
+        Parquet's statistics let the scan skip the files and pages of all other buckets. With
+        thousands of keys few could be skipped, and the tables are read through.
+        """
+        (key,) = keys.columns
+        buckets = [bucket for (bucket,) in keys.select(_bucket_of(key)).distinct().take(_MAX_BUCKETS_TO_PICK + 1)]
+        is_selective = 0 < len(buckets) <= _MAX_BUCKETS_TO_PICK
+        picked = f"{_BUCKET} IN ({', '.join(map(str, buckets))})" if is_selective else "true"
+        scans = (self._scan(table, self._pieces_of(table, None), picked) for table in tables)
+        return [table.merged(rows.join(keys.distinct(), key, "left_semi")) for table, rows in zip(tables, scans)]
+
     def top_folders(self) -> set[str]:
         """The folders directly under the store that this snapshot reads from."""
         return {f"{self._root}/{piece.folder.split('/')[0]}" for piece in self.pieces}
@@ -90,10 +108,11 @@ class Snapshot:
     def _pieces_of(self, table: Table, days: Collection[str | None] | None) -> list[_Piece]:
         return [piece for piece in self.pieces if piece.table == table.name and (days is None or piece.day in days)]
 
-    def _scan(self, table: Table, pieces: list[_Piece]) -> DataFrame:
+    def _scan(self, table: Table, pieces: list[_Piece], condition: str = "true") -> DataFrame:
         if not pieces:
             return self._spark.createDataFrame([], table.schema).limit(0)
-        return self._spark.read.schema(table.schema).parquet(*(f"{self._root}/{piece.folder}" for piece in pieces))
+        reader = self._spark.read.schema(f"{table.schema}, {_BUCKET} int" if table.cluster_by else table.schema)
+        return reader.parquet(*(f"{self._root}/{piece.folder}" for piece in pieces)).where(condition).drop(_BUCKET)
 
 
 class Draft(Snapshot):
@@ -113,9 +132,9 @@ class Draft(Snapshot):
         due = [piece for day in (days if table.day else [None]) for piece in self._due_for_rewrite(table, day)]
         self._write(table, table.merged(self._scan(table, due).unionByName(changes)), in_place_of=due)
 
-    def replace(self, table: Table, rows: DataFrame) -> None:
-        """Put ``rows`` in the place of a whole table."""
-        self._write(table, rows, in_place_of=self._pieces_of(table, None))
+    def replace(self, table: Table, rows: DataFrame, days: Collection[str] | None = None) -> None:
+        """Put ``rows`` in the place of a whole table, or of the ISO ``days`` to which they all belong."""
+        self._write(table, rows, in_place_of=self._pieces_of(table, days))
 
     def _due_for_rewrite(self, table: Table, day: str | None) -> list[_Piece]:
         pieces = self._pieces_of(table, [day])
@@ -128,7 +147,11 @@ class Draft(Snapshot):
         self.written.add(path)
         name = posixpath.basename(path)
         rows = rows.to(StructType.fromDDL(table.schema))
-        if table.day is None:
+        if table.cluster_by:
+            clustered = rows.withColumn(_BUCKET, _bucket_of(table.cluster_by)).sortWithinPartitions(_BUCKET)
+            clustered.write.option("parquet.page.row.count.limit", _ROWS_PER_PAGE).parquet(path)
+            folders = {None: name}
+        elif table.day is None:
             rows.write.parquet(path)
             folders = {None: name}
         else:
@@ -161,6 +184,14 @@ class Store:
         """A table as the last complete batch left it, optionally only some ISO ``days``."""
         return self._current.read(table, days=days)
 
+    def outdated_folders(self) -> list[str]:
+        """The folders that neither of the last two batches uses. They may be deleted while no batch is running."""
+        notes = filesystem.glob(self.spark, f"{self.root}/_batches/*.json")[-2:]
+        pieces = (_Piece(*piece) for note in notes for piece in json.loads(filesystem.read_note(self.spark, note)))
+        in_use = Snapshot(self.spark, self.root, pieces).top_folders()
+        found = filesystem.glob(self.spark, f"{self.root}/*-{'[0-9a-f]' * 32}")
+        return sorted({f"{self.root}/{posixpath.basename(folder)}" for folder in found} - in_use)
+
     def apply(self, batch_id: int | str | None, change: Callable[[Draft], object]) -> bool:
         """Let ``change`` alter the tables, all of them or none, unless this batch already has.
 
@@ -193,3 +224,7 @@ class Store:
         for folder in folders:
             filesystem.discard(self.spark, folder)
         self._written -= folders
+
+
+def _bucket_of(key: str) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(_N_BUCKETS)).cast("int")

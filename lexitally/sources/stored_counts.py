@@ -1,22 +1,48 @@
 """Parsing the ``word<TAB>count`` lines that earlier counting runs have stored.
 
-Stored runs are a table of ``(run_id, line_no, line)``. A line is valid if everything
-after its first tab is ASCII digits that fit a signed 64-bit count. Nothing is trimmed,
-and a word made of digits is never taken for a count.
+Stored runs are a table of ``(run_id, line_no, line)``, or folders of key/value text. A line is
+valid if everything after its first tab is ASCII digits that fit a signed 64-bit count. Nothing
+is trimmed, and a word made of digits is never taken for a count.
 """
 
+import posixpath
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexitally.functions.numbers import parse_integer
 from lexitally.functions.text import has_line_break
-from lexitally.sources.kv_text import key_of, value_of
+from lexitally.sources.file_lines import read_listed_files
+from lexitally.sources.kv_text import BYTE_ORDER_MARK, key_of, value_of
+from lexitally.sources.listing import base_folder, list_files
 from lexitally.sources.tables import SCHEMAS
+from lexitally.sources.text_files import is_table, refusing_parquet
+
+
+def read_stored_runs(spark: SparkSession, source: str, source_format: str | None = None) -> DataFrame:
+    """Scan a Parquet table of stored runs, or the output folders of counting jobs.
+
+    In text, each folder below ``source``, which may be a glob, is a run, and its path is the
+    ``run_id``. ``file_path`` and ``byte_offset`` then take the place of ``line_no``. Marker files
+    and hidden subfolders, such as that of a job's rejects, are skipped.
+    """
+    if is_table(source, source_format):
+        return spark.read.schema(SCHEMAS["count_lines"]).parquet(source)
+    is_hidden = F.col("below_root").rlike(r"(\A|/)[_.]") | F.col("file_path").rlike(r"(\A|/)[_.][^/]*\z")
+    path = F.concat_ws("/", F.lit(posixpath.basename(base_folder(spark, source).rstrip("/"))), "file_path")
+    run_id = F.regexp_extract(path, "(?s)(.*)/", 1).alias("run_id")
+    files = list_files(spark, source).where(~is_hidden).select(run_id, "file_path", "file_uri", "n_bytes")
+    return refusing_parquet(read_listed_files(files).drop("file_uri"), source)
 
 
-def read_stored_runs(spark: SparkSession, source: str) -> DataFrame:
-    """Scan a Parquet table of stored runs."""
-    return spark.read.schema(SCHEMAS["count_lines"]).parquet(source)
+def export_runs(stored: DataFrame, folder: str) -> None:
+    """Write the non-null lines of a table of runs as text, with one subfolder of a new folder per run."""
+    lines = stored.select("run_id", "line").dropna()
+    is_marked = F.col("line").startswith(BYTE_ORDER_MARK)
+    lines.where(~is_marked).write.partitionBy("run_id").text(folder)
+    # Readers drop U+FEFF at the start of a file, so such a line opens a file of its own behind a second one.
+    protected = lines.where(is_marked).withColumn("line", F.concat(F.lit(BYTE_ORDER_MARK), "line"))
+    protected.write.mode("append").option("maxRecordsPerFile", 1).partitionBy("run_id").text(folder)
 
 
 def parse_counts(stored: DataFrame) -> DataFrame:
@@ -25,12 +51,12 @@ def parse_counts(stored: DataFrame) -> DataFrame:
 
 
 def valid_counts(stored: DataFrame) -> DataFrame:
-    """The valid lines, as ``(run_id, line_no, word, cnt)``."""
+    """The valid lines, with ``word`` and ``cnt`` in the place of ``line``."""
     return parse_counts(stored).where(F.col("cnt").isNotNull()).drop("line")
 
 
 def unusable_lines(stored: DataFrame, *, words_are_written: bool) -> DataFrame:
-    """The invalid lines, as ``(run_id, line_no, line, reason)``.
+    """The invalid lines with all their columns and a ``reason``.
 
     For a job that writes words as text, valid lines whose word holds a line break are listed too.
     """
@@ -42,4 +68,4 @@ def unusable_lines(stored: DataFrame, *, words_are_written: bool) -> DataFrame:
         .otherwise("count_not_digits")
     )
     unusable = parse_counts(stored).where(F.col("cnt").isNull() | (F.lit(words_are_written) & has_line_break("line")))
-    return unusable.select("run_id", "line_no", "line", reason.alias("reason"))
+    return unusable.select(*stored.columns, reason.alias("reason"))

@@ -1,60 +1,90 @@
 """Reading raw text files as lines, once or as a stream.
 
-Files whose name starts with ``_`` or a dot are skipped, and so are folders of such
-names found while descending. Compressed files are decoded by their extension, and a
-damaged one fails the job. LF, CR and CRLF end a line, a leading byte-order mark is
-dropped, and invalid UTF-8 becomes U+FFFD.
-"""
+Files whose name starts with ``_`` or a dot are skipped, and all others are read, whatever their
+folders are called. ``.gz`` and ``.bz2`` files are decompressed, and a damaged one fails the job.
+LF, CR and CRLF end a line, a leading byte-order mark is dropped, and invalid UTF-8 becomes U+FFFD.
 
-from collections.abc import Callable, Iterator
-from urllib.parse import unquote, urlsplit
+Spark's own reader takes the ordinary files. It would pass over some others, mistake them for
+archives or, in the case of bzip2, overlook their damage, so those are read by ``file_lines``.
+"""
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from lexitally.functions.columns import ColumnOrName
+from lexitally.functions.columns import ColumnOrName, as_column
 from lexitally.sources import filesystem
-from lexitally.sources.file_content import content_chunks
-from lexitally.sources.filesystem import locate_for_arrow
+from lexitally.sources.file_lines import read_listed_files
+from lexitally.sources.listing import list_files
 from lexitally.sources.tables import use_all_cores
 
-_LINES = "file_uri string, line string"
-_FILE_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
 _READ_EVERYTHING = {"recursiveFileLookup": "true", "ignoreCorruptFiles": "false", "ignoreMissingFiles": "false"}
 # By default a file stream ignores files that are a week older than the newest one.
 ANY_FILE_AGE = "365000d"
 
+# The file names that Spark cannot be trusted with, and the folders that it does not enter.
+_UNUSUAL_NAME = r"(?::|\.(?:_COPYING_|G[Zz]|gZ|(?i:bz2|deflate|gzip|lz4|lzo|snappy|zst|zstd))\z)"
+_SKIPPED_FOLDER = r"(?:\A|/)(?:_(?!(?:common_)?metadata)[^=/]*|\.[^/]*|[^/]*\._COPYING_)/"
+_PARQUET_OPENING = "PAR1\x15"
+
 
 def read_text(spark: SparkSession, source: str) -> DataFrame:
     """Read a text file, folder or glob as ``(file_uri, line)``. A missing path is an error."""
-    return _checked_lines(lambda: spark.read, source)
+    ordinary, unusual = _ordinary_lines(spark.read, source), list_unusual_files(spark, source)
+    return ordinary if unusual.isEmpty() else ordinary.union(read_listed_files(unusual).select(*ordinary.columns))
 
 
-def watch_text(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
-    """Stream ``(file_uri, line)`` from the text files that land in a folder or glob."""
+def read_positioned_text(spark: SparkSession, source: str) -> DataFrame:
+    """Read a text file, folder or glob as ``(file_path, file_id, byte_offset, line)``.
+
+    ``file_path`` is relative to the source's folder. ``file_id`` is its hash, so it stays the same
+    as further files arrive; should two paths collide, the later one is hashed again.
+    """
+    path_hash = F.xxhash64("file_path")
+    place = F.row_number().over(Window.partitionBy(path_hash).orderBy("file_path"))
+    file_id = F.when(place == 1, path_hash).otherwise(F.xxhash64("file_path", place)).alias("file_id")
+    files = list_files(spark, source).where(~is_hidden("file_path"))
+    return read_listed_files(files.select("file_path", file_id, "file_uri", "n_bytes")).drop("file_uri")
 
-    def reader() -> DataStreamReader:
-        stream = spark.readStream.option("maxFileAge", ANY_FILE_AGE)
-        return stream.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else stream
 
-    return _checked_lines(reader, source)
+def watch_ordinary_text(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
+    """Stream ``(file_uri, line)`` from the files that land in a folder or glob, except ``list_unusual_files``."""
+    reader = spark.readStream.option("maxFileAge", ANY_FILE_AGE)
+    return _ordinary_lines(reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader, source)
 
 
-def read_lines(spark: SparkSession, source: str) -> DataFrame:
-    """Read the input of a counting job, which has at least the column ``line``.
+def list_unusual_files(spark: SparkSession, source: str) -> DataFrame:
+    """``(file_uri, n_bytes)`` for the visible files of a source that are not left to Spark's reader."""
+    name = F.substring_index("file_path", "/", -1)
+    is_unusual = name.rlike(_UNUSUAL_NAME) | F.col("below_root").rlike(_SKIPPED_FOLDER)
+    return list_files(spark, source).where(~is_hidden(name) & is_unusual).select("file_uri", "n_bytes")
 
-    A source whose name ends in ``.parquet`` is a table; any other is raw text.
+
+def read_lines(
+    spark: SparkSession, source: str, source_format: str | None = None, *, positions: bool = False
+) -> DataFrame:
+    """Read the input of a job, which has at least the column ``line``. Parquet is never taken for text.
+
+    Args:
+        source_format: ``parquet`` or ``text``. By default only a name ending in ``.parquet`` is a table.
+        positions: Whether raw text needs the columns ``file_id`` and ``byte_offset``.
     """
-    if source.rstrip("/").endswith(".parquet"):
+    if is_table(source, source_format):
         return use_all_cores(spark.read.parquet(source), source)
-    return read_text(spark, source)
+    return refusing_parquet(read_positioned_text(spark, source) if positions else read_text(spark, source), source)
+
+
+def is_table(source: str, source_format: str | None) -> bool:
+    """Whether a source is to be read as Parquet rather than as text."""
+    if source_format not in (None, "parquet", "text"):
+        raise ValueError(f"the format must be parquet or text, not {source_format}")
+    return source_format == "parquet" if source_format else source.rstrip("/").endswith(".parquet")
 
 
-def every_folder_in(root: str) -> str:
-    """A source for all of ``root`` that also takes in the folders in it whose own name is hidden."""
-    return f"{root}/*"
+def refusing_parquet(lines: DataFrame, source: str) -> DataFrame:
+    """Fail on a ``line`` that is the start of a Parquet file."""
+    failure = F.raise_error(F.lit(f"{source} holds Parquet files, not text; give its format as parquet"))
+    return lines.where(F.when(F.col("line").startswith(_PARQUET_OPENING), failure).otherwise(True))
 
 
 def is_hidden(path: ColumnOrName) -> Column:
@@ -65,30 +95,15 @@ def is_hidden(path: ColumnOrName) -> Column:
 
 def relative_path(spark: SparkSession, file_uri: ColumnOrName, folder: str) -> Column:
     """The plain path of a file below ``folder``, from the percent-encoded URI of the file."""
-    prefix = unquote(urlsplit(filesystem.to_uri(spark, folder)).path).rstrip("/") + "/"
-    encoded = F.regexp_replace(file_uri, "^[^:/]+:(//[^/]*)?", "")
+    prefix = filesystem.path_of(filesystem.to_uri(spark, folder)).rstrip("/") + "/"
+    encoded = F.regexp_replace(as_column(file_uri), "^[^:/]+:(//[^/]*)?", "")
     # url_decode is made for web forms, in which a plus sign stands for a space.
     path = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
     return F.substr(path, F.lit(len(prefix) + 1))
 
 
-def _checked_lines(reader: Callable[[], DataFrameReader | DataStreamReader], source: str) -> DataFrame:
+def _ordinary_lines(reader: DataFrameReader | DataStreamReader, source: str) -> DataFrame:
     # Spark skips most hidden names by itself, but not those that hold an equals sign.
-    visible = ~is_hidden("_metadata.file_name")
-    text = reader().options(**_READ_EVERYTHING).text(source).where(visible)
-    lines = text.select(F.col("_metadata.file_path").alias("file_uri"), F.make_valid_utf8("value").alias("line"))
-    # Spark's splittable bzip2 reader hunts for blocks, so it passes over a ruined header
-    # or a cut-off end in silence. This branch adds no rows but fails on such a file.
-    listing = reader().options(**_READ_EVERYTHING, pathGlobFilter="*.bz2").format("binaryFile").schema(_FILE_LISTING)
-    archives = listing.load(source).where(visible).select(F.col("_metadata.file_path").alias("file_uri"))
-    return lines.unionByName(archives.mapInArrow(_fail_on_damage, _LINES))
-
-
-def _fail_on_damage(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for uri in batch["file_uri"].to_pylist():
-            file_system, path = locate_for_arrow(uri)
-            with file_system.open_input_stream(path, compression=None) as stored:
-                for _ in content_chunks(path, stored):
-                    pass
-    return iter(())
+    name = F.col("_metadata.file_name")
+    text = reader.options(**_READ_EVERYTHING).text(source).where(~is_hidden(name) & ~name.rlike(_UNUSUAL_NAME))
+    return text.select(F.col("_metadata.file_path").alias("file_uri"), F.make_valid_utf8("value").alias("line"))

@@ -5,7 +5,7 @@ lookup lists one subfolder and skips, by Parquet's statistics, the files and pag
 cannot hold the word. A very common word simply spans several files.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,9 +19,12 @@ def write_word_table(rows: DataFrame, output: str, then_by: Sequence[str] = ())
     write_table(arranged, output, partition_by=["initial"])
 
 
-def read_word_table(spark: SparkSession, folder: str, schema: str, word: str | None = None) -> DataFrame:
-    """The rows of one word, or all rows."""
+def read_word_table(
+    spark: SparkSession, folder: str, schema: str, words: str | Collection[str] | None = None
+) -> DataFrame:
+    """The rows of one word, of several, or all rows."""
     rows = spark.read.schema(f"{schema}, initial string").parquet(folder)
-    if word is not None:
-        rows = rows.where((F.col("initial") == word[:1]) & (F.col("word") == word))
+    if words is not None:
+        words = [words] if isinstance(words, str) else list(words)
+        rows = rows.where(F.col("initial").isin([word[:1] for word in words]) & F.col("word").isin(words))
     return rows.drop("initial")

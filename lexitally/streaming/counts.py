@@ -1,30 +1,28 @@
 """Totals over a whole stream, however late its rows arrive."""
 
-from collections.abc import Iterator
+import time
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lexitally.functions.numbers import checked_bigint, widen
 from lexitally.functions.text import split_words
-from lexitally.operators.aggregates import count_tokens, count_with_holders
+from lexitally.operators.aggregates import count_by_key, count_with_holders
 from lexitally.operators.pairs import complete_pairs
-from lexitally.operators.tokens import explode_words
-from lexitally.sources.scratch import materialize
+from lexitally.operators.tokens import explode_tokens, explode_words
+from lexitally.sources.file_lines import read_listed_files
+from lexitally.sources.scratch import scratch_scope
 from lexitally.sources.store import Draft, Store, Table
-from lexitally.sources.text_files import relative_path
+from lexitally.sources.text_files import list_unusual_files, relative_path, watch_ordinary_text
 from lexitally.streaming.sink import start_into_store
 
-# These rows are whole totals from the stream's state. A total only grows, so the largest is the newest.
-WORD_COUNTS = Table("word_counts", "word string, cnt bigint", merge={"cnt": F.max})
+WORD_COUNTS = Table("word_counts", "word string, cnt bigint", merge={"cnt": F.sum})
 DISTINCT_LINE_COUNTS = Table(
     "distinct_line_counts", "word string, cnt bigint, n_lines bigint", merge={"cnt": F.sum, "n_lines": F.sum}
 )
 FOLDER_COUNTS = Table("folder_counts", "folder string, word string, cnt bigint", merge={"cnt": F.sum})
-WORD_FREQUENCIES = Table("word_frequencies", "word string, cnt bigint", merge={"cnt": F.sum})
+UNUSUAL_FILES_COUNTED = Table("unusual_files_counted", "file_uri string")
 HISTOGRAM = Table("histogram", "freq bigint, n_words bigint", merge={"n_words": F.sum}, drop_zeros=True)
 # Totals are stored wide, so that one which leaves 64 bits between batches can still come back.
 WEIGHT_TOTALS = Table(
@@ -32,48 +30,79 @@ WEIGHT_TOTALS = Table(
 )
 INCOMPLETE_TOKENS = Table("incomplete_tokens", "word string, weight bigint")
 
-_LINE_IDENTITY = ["file_id", "byte_offset"]
-
 
 def keep_word_counts(lines: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
-    """Upsert into ``WORD_COUNTS`` the new total of each lower-cased token that a batch holds."""
-    return start_into_store(count_tokens(lines), store, lambda draft, changed: draft.merge(WORD_COUNTS, changed), every)
+    """Add the lower-cased tokens of each batch to ``WORD_COUNTS``. The stream itself keeps no state."""
+    tokens = explode_tokens(lines).withColumn("cnt", F.lit(1))
+    return start_into_store(tokens, store, lambda draft, batch: draft.merge(WORD_COUNTS, batch), every)
 
 
-def keep_distinct_line_counts(lines: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
+def keep_distinct_line_counts(
+    lines: DataFrame, store: Store, every: str | None = None, state_partitions: int | None = None
+) -> StreamingQuery:
     """Count words into ``DISTINCT_LINE_COUNTS``, taking each ``(file_id, byte_offset)`` once.
 
-    A line may be delivered again at any time, so the stream's state keeps these two numbers
-    for every line it has seen.
+    A line may be delivered again at any time, so the stream's state counts the deliveries of
+    every line it has seen. A line is new if all of them belong to the current batch. Unlike
+    ``dropDuplicates``, this thins out a flood of one line before any shuffle.
     """
 
-    def count(draft: Draft, new_lines: DataFrame) -> None:
-        draft.merge(DISTINCT_LINE_COUNTS, count_with_holders(new_lines, split_words("line"), "n_lines"))
-
-    delivered = lines.select(*_LINE_IDENTITY, "line")
-    first_deliveries = delivered.mapInArrow(_drop_nearby_copies, delivered.schema).dropDuplicates(_LINE_IDENTITY)
-    return start_into_store(first_deliveries, store, count, every)
+    def count(draft: Draft, batch: DataFrame) -> None:
+        is_new = (F.sum("added") == F.max("total")).alias("is_new")
+        delivered = batch.groupBy("file_id", "byte_offset").agg(is_new, F.first("line", ignorenulls=True).alias("line"))
+        draft.merge(DISTINCT_LINE_COUNTS, count_with_holders(delivered.where("is_new"), split_words("line"), "n_lines"))
 
+    deliveries = _with_totals(lines.select("file_id", "byte_offset", "line"), "file_id", "byte_offset")
+    return start_into_store(deliveries, store, count, every, state_partitions)
 
-def keep_folder_counts(lines: DataFrame, root: str, store: Store, every: str | None = None) -> StreamingQuery:
-    """Count the words of ``watch_text`` lines into ``FOLDER_COUNTS``, by their file's folder below ``root``."""
-    folder = F.regexp_extract(relative_path(store.spark, "file_uri", root), "(?s)^(.*)/", 1).alias("folder")
-    words = explode_words(lines.select(folder, "line"), "folder").withColumn("cnt", F.lit(1))
-    return start_into_store(words, store, lambda draft, batch: draft.merge(FOLDER_COUNTS, batch), every)
 
+def keep_frequency_histogram(
+    lines: DataFrame, store: Store, every: str | None = None, state_partitions: int | None = None
+) -> StreamingQuery:
+    """Keep ``HISTOGRAM`` current by moving each token of a batch from its old frequency to its new one.
 
-def keep_frequency_histogram(lines: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
-    """Keep ``HISTOGRAM`` current by moving each token of a batch from its old frequency to its new one."""
+    Frequencies are keyed state, so a batch touches only its own words.
+    """
 
     def move_words(draft: Draft, batch: DataFrame) -> None:
-        added = materialize(count_tokens(batch))
-        known = draft.read(WORD_FREQUENCIES, keys=added.select("word")).withColumnRenamed("cnt", "old_cnt")
-        leave_and_enter = F.stack(F.lit(2), "old_cnt", F.lit(-1), F.zeroifnull("old_cnt") + F.col("cnt"), F.lit(1))
-        moves = known.join(added, "word", "right").select(leave_and_enter.alias("freq", "n_words"))
-        draft.merge(HISTOGRAM, moves.where(F.col("freq").isNotNull()))
-        draft.merge(WORD_FREQUENCIES, added)
+        words = batch.groupBy("word").agg(F.max("total").alias("new"), (F.max("total") - F.sum("added")).alias("old"))
+        moves = words.select(F.stack(F.lit(2), "old", F.lit(-1), "new", F.lit(1)).alias("freq", "n_words"))
+        draft.merge(HISTOGRAM, moves.where(F.col("freq") > 0))
+
+    return start_into_store(_with_totals(explode_tokens(lines), "word"), store, move_words, every, state_partitions)
+
+
+def watch_folder(
+    spark: SparkSession,
+    folder: str,
+    store: Store,
+    pause_seconds: float | None = None,
+    files_per_batch: int | None = None,
+) -> None:
+    """Count the words of the raw files that land below a folder into ``FOLDER_COUNTS``, by subfolder.
+
+    This returns once all files so far are counted, or with ``pause_seconds`` looks again forever.
+    Spark's file stream brings the ordinary files. The others are found by listing the folder, and
+    the store remembers them together with their counts.
+    """
+
+    def count(draft: Draft, lines: DataFrame) -> None:
+        subfolder = F.regexp_extract(relative_path(spark, "file_uri", folder), "(?s)^(.*)/", 1).alias("folder")
+        draft.merge(FOLDER_COUNTS, explode_words(lines.select(subfolder, "line"), "folder").withColumn("cnt", F.lit(1)))
+
+    def count_unusual(draft: Draft) -> None:
+        count(draft, read_listed_files(unusual))
+        draft.merge(UNUSUAL_FILES_COUNTED, unusual.select("file_uri"))
 
-    return start_into_store(lines.select("line"), store, move_words, every)
+    while True:
+        start_into_store(watch_ordinary_text(spark, folder, files_per_batch), store, count).awaitTermination()
+        with scratch_scope(spark):
+            unusual = list_unusual_files(spark, folder).join(store.read(UNUSUAL_FILES_COUNTED), "file_uri", "left_anti")
+            if not unusual.isEmpty():
+                store.apply(None, count_unusual)
+        if pause_seconds is None:
+            return
+        time.sleep(pause_seconds)
 
 
 def keep_weight_totals(tokens: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
@@ -92,9 +121,7 @@ def read_weight_totals(store: Store) -> DataFrame:
     return store.read(WEIGHT_TOTALS).withColumn("total", checked_bigint("total"))
 
 
-def _drop_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Thin out copies before the shuffle, which would send a flood of one line to a single task."""
-    for batch in batches:
-        numbered = pa.table(batch.select(_LINE_IDENTITY)).append_column("row", pa.array(np.arange(len(batch))))
-        firsts = numbered.group_by(_LINE_IDENTITY, use_threads=False).aggregate([("row", "min")])
-        yield batch.take(firsts["row_min"].combine_chunks())
+def _with_totals(stream: DataFrame, *keys: str) -> DataFrame:
+    """Each batch's rows with ``added`` 1, and for each of their keys a row with its ``total`` over all batches."""
+    totals = count_by_key(stream, *keys, name="total")
+    return stream.withColumn("added", F.lit(1)).unionByName(totals, allowMissingColumns=True)

@@ -9,6 +9,7 @@ from lexitally.operators.batches import days_written
 from lexitally.operators.ordering import top_per_group
 from lexitally.operators.tokens import explode_words
 from lexitally.operators.word_lists import only_watch_words, without_stop_words
+from lexitally.sources.scratch import materialize
 from lexitally.sources.store import Draft, Store, Table
 from lexitally.sources.tables import SCHEMAS
 from lexitally.streaming.sink import start_into_store
@@ -72,6 +73,7 @@ def keep_watch_word_alerts(
     every: str | None = None,
     window: str = "6 hours",
     min_count: int = 3,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Keep one row in ``ALERTS`` for each window in which a watch word reaches ``min_count``.
 
@@ -81,14 +83,23 @@ def keep_watch_word_alerts(
     watched = only_watch_words(explode_words(_dated(lines), "written_at"), listed_words)
     counts = watched.groupBy(F.window("written_at", window, "1 hour"), "word").agg(F.count("*").alias("cnt"))
     alerts = counts.where(F.col("cnt") >= min_count).select(F.col("window.start").alias("window_start"), "word", "cnt")
-    return start_into_store(alerts, store, lambda draft, changed: draft.merge(ALERTS, changed), every)
+    return start_into_store(alerts, store, lambda draft, changed: draft.merge(ALERTS, changed), every, state_partitions)
 
 
 def keep_first_sightings(lines: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
     """Keep in ``FIRST_SIGHTINGS`` the earliest line of each word, ties going by file and offset."""
-    sighting = F.struct(F.col("written_at").alias("first_written"), "file_id", "byte_offset").alias("sighting")
-    sightings = explode_words(_dated(lines), sighting)
-    return start_into_store(sightings, store, lambda draft, batch: draft.merge(FIRST_SIGHTINGS, batch), every)
+
+    def register(draft: Draft, batch: DataFrame) -> None:
+        # The earliest time is a hash aggregate. Only the rows that tie on it are sorted by file and offset.
+        by_word = explode_words(batch, "written_at").groupBy("word")
+        earliest = materialize(by_word.agg(F.min("written_at").alias("written_at")))
+        first_lines = batch.join(earliest.select("written_at").distinct(), "written_at", "left_semi")
+        tied = explode_words(first_lines, *place).join(earliest, ["word", "written_at"], "left_semi")
+        sighting = F.struct(F.col("written_at").alias("first_written"), "file_id", "byte_offset").alias("sighting")
+        draft.merge(FIRST_SIGHTINGS, tied.select("word", sighting))
+
+    place = ["written_at", "file_id", "byte_offset"]
+    return start_into_store(_dated(lines).select(*place, "line"), store, register, every)
 
 
 def read_first_sightings(store: Store) -> DataFrame:

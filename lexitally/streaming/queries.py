@@ -1,20 +1,23 @@
 """The streaming jobs run over the history in a dataset folder. Their stores are in scratch space."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from lexitally.operators.batches import in_arrival_order
 from lexitally.session import default_settings, preferred_settings
+from lexitally.sources import filesystem
 from lexitally.sources.file_tables import unpack_files
 from lexitally.sources.scratch import scratch_folder, scratch_scope
 from lexitally.sources.store import Store
 from lexitally.sources.tables import SCHEMAS, load_table, load_text_table, table_path
-from lexitally.sources.text_files import every_folder_in, watch_text
 from lexitally.streaming import counts, event_time
 from lexitally.streaming.inputs import replay
 
+_TEXT_BYTES_PER_STATE_PARTITION = 4 << 30
+
 
 def stream_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep token counts current as lines arrive."""
@@ -23,12 +26,14 @@ def stream_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_word_count_once(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep word counts current, counting each line once however often it is delivered."""
-    return _catch_up(counts.keep_distinct_line_counts, spark, data_dir, "text_lines").read(counts.DISTINCT_LINE_COUNTS)
+    job = _with_state_for(counts.keep_distinct_line_counts, spark, data_dir)
+    return _catch_up(job, spark, data_dir, "text_lines").read(counts.DISTINCT_LINE_COUNTS)
 
 
 def stream_frequency_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the frequency histogram current as lines arrive."""
-    return _catch_up(counts.keep_frequency_histogram, spark, data_dir, "text_lines").read(counts.HISTOGRAM)
+    job = _with_state_for(counts.keep_frequency_histogram, spark, data_dir)
+    return _catch_up(job, spark, data_dir, "text_lines").read(counts.HISTOGRAM)
 
 
 def stream_weight_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,8 +54,8 @@ def stream_daily_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_watch_word_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raise an alert when a watched word occurs three times within six hours."""
-    store = _catch_up(event_time.keep_watch_word_alerts, spark, data_dir, "text_lines", "listed_words")
-    return store.read(event_time.ALERTS)
+    job = _with_state_for(event_time.keep_watch_word_alerts, spark, data_dir)
+    return _catch_up(job, spark, data_dir, "text_lines", "listed_words").read(event_time.ALERTS)
 
 
 def stream_new_words(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,12 +67,18 @@ def stream_folder_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep word counts per folder current while the raw input files land in waves."""
     store, landing = Store(spark, scratch_folder(spark, "store")), scratch_folder(spark, "landing")
     with default_settings(spark, preferred_settings(spark)):
-        for _, wave in in_arrival_order(load_text_table(spark, data_dir, "input_files"), "modified_at", n_batches=3):
+        for wave in in_arrival_order(load_text_table(spark, data_dir, "input_files"), "modified_at", n_batches=3):
             unpack_files(wave, landing)
-            counts.keep_folder_counts(watch_text(spark, every_folder_in(landing)), landing, store).awaitTermination()
+            counts.watch_folder(spark, landing, store)
     return store.read(counts.FOLDER_COUNTS)
 
 
+def _with_state_for(job: Callable[..., StreamingQuery], spark: SparkSession, data_dir: str) -> Callable:
+    """A stateful job with one partition of state for each share of the lines, and at least one per core."""
+    n_shares = filesystem.size_in_bytes(spark, table_path(data_dir, "text_lines")) // _TEXT_BYTES_PER_STATE_PARTITION
+    return partial(job, state_partitions=max(n_shares, spark.sparkContext.defaultParallelism))
+
+
 def _catch_up(
     job: Callable[..., StreamingQuery], spark: SparkSession, data_dir: str, streamed: str, *fixed: str
 ) -> Store:

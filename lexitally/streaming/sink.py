@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from lexitally.session import default_settings
+from lexitally.session import default_settings, overridden_settings
 from lexitally.sources.store import Draft, Store
 
 # State grows with the vocabulary or the corpus, so it is kept on disk rather than on the heap.
@@ -20,12 +20,19 @@ _STATE_ON_DISK = {
 
 
 def start_into_store(
-    stream: DataFrame, store: Store, change: Callable[[Draft, DataFrame], object], every: str | None = None
+    stream: DataFrame,
+    store: Store,
+    change: Callable[[Draft, DataFrame], object],
+    every: str | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Start a query that calls ``change(draft, rows)`` with each batch's new or updated rows.
 
     After a stop Spark may offer its last batch again, under the same number, and the store
     then skips it. The checkpoint lies inside the store so that the two always belong together.
+
+    The first start fixes the number of ``state_partitions`` for good, so size it for the state that
+    the stream will reach. By default it is the session's number of shuffle partitions.
     """
 
     def apply_batch(rows: DataFrame, batch_no: int) -> None:
@@ -35,7 +42,6 @@ def start_into_store(
 
     writer = stream.writeStream.outputMode("update").foreachBatch(apply_batch)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    # Each partition of the state is a database of its own, so their number should suit the cluster.
-    one_per_core = {"spark.sql.shuffle.partitions": str(store.spark.sparkContext.defaultParallelism)}
-    with default_settings(store.spark, _STATE_ON_DISK | one_per_core):
+    partitions = {"spark.sql.shuffle.partitions": str(state_partitions)} if state_partitions else {}
+    with default_settings(store.spark, _STATE_ON_DISK), overridden_settings(store.spark, partitions):
         return writer.option("checkpointLocation", f"{store.root}/_checkpoint").start()

@@ -47,6 +47,18 @@ READABLE_FILES = {
     "drop/k=v/nested": b"one, two\n",
     "_underscored/visible.txt": b"five\n",
     "top.txt": b"\n",
+    # Names that Spark's own reader skips, takes for archives or cannot open.
+    "drop/_inner/deep.txt": b"six key\n",
+    "drop/.inner/more/deeper.gz": gzip.compress(b"ha, seven\n"),
+    "drop/_k=v/entered": b"eight\n",
+    "drop/_metadata/entered": b"nine\n",
+    "drop/upload._COPYING_": b"ten\n",
+    "drop/part._COPYING_/inside": b"w4\nw5 key\n",
+    "drop/plain.deflate": b"eleven\n",
+    "drop/plain.zst": b"twelve\n",
+    "drop/PLAIN.GZ": b"thirteen\n",
+    "drop/log 10:30.txt": b"fourteen\n",
+    "10:30/in?a#folder": b"fifteen\n",
 }
 HIDDEN_FILES = {
     "inbox/_SUCCESS": b"",
@@ -57,7 +69,18 @@ HIDDEN_FILES = {
     "drop/_cut.bz2": bz2.compress(b"hidden\n" * 50)[:20],
 }
 _PROSE = " ".join(f"w{number * 7919 % 10007}" for number in range(3000)).encode()
+
+
+def _with_ruined_second_member(place: int) -> bytes:
+    member = bytearray(bz2.compress(b"two\nthree\n"))
+    member[place] ^= 0xFF
+    return bz2.compress(b"one\n") + member
+
+
 DAMAGED_FILES = {
+    "second-header.bz2": _with_ruined_second_member(0),
+    "second-block-marker.bz2": _with_ruined_second_member(5),
+    "second-body.bz2": _with_ruined_second_member(30),
     "cut.gz": gzip.compress(_PROSE)[:500],
     "no-trailer.gz": gzip.compress(_PROSE)[:-3],
     "plain.gz": b"not compressed\n",

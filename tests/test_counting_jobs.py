@@ -10,6 +10,7 @@ from lexitally.operators.queries import random_weight
 from tests.support import plain
 from tests.support.comparison import assert_rows
 from tests.support.datasets import START, read_rows, text_in, write_files, write_parquet
+from tests.support.plans import recorded_plans
 
 CORPUS = {"a": b"The cat, the dog.\n\n", "b": b" Dog 7 the\n...\n"}
 EXPECTED = {
@@ -69,6 +70,14 @@ def test_staged_text_is_removed_after_a_failure(spark, corpus, tmp_path, monkeyp
     assert not new_scratch_folders()
 
 
+def test_running_totals_are_written_from_their_ranges(spark, tmp_path):
+    source = write_parquet(tmp_path / "lines.parquet", "text_lines", [(1, 0, "", "a b b", START, START)])
+    with recorded_plans(spark) as plans:
+        counting.cumulative_word_count(spark, source, f"{tmp_path}/out")
+    # Counting and ranging shuffle the words in the first plan. Below the broadcast only range totals move.
+    assert [plan.partition("BroadcastExchange")[0].count("Exchange") for plan in plans] == [2, 1]
+
+
 def test_histogram_is_in_numeric_order(spark, tmp_path):
     source = write_files(tmp_path / "in", {"a": b"a " * 10 + b"b b"})
     counting.word_frequency_histogram(spark, source, f"{tmp_path}/out")

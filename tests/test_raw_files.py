@@ -16,12 +16,20 @@ from lexitally.sources.text_files import read_text
 from lexitally.streaming.queries import stream_folder_word_count
 from tests.support import plain
 from tests.support.comparison import assert_rows
-from tests.support.datasets import DAMAGED_FILES, HIDDEN_FILES, READABLE_FILES, read_rows, table_of, write_files
+from tests.support.datasets import (
+    DAMAGED_FILES,
+    HIDDEN_FILES,
+    READABLE_FILES,
+    lines_of,
+    read_rows,
+    table_of,
+    write_files,
+)
 
 
 @pytest.fixture(params=["sample", "awkward"])
-def data_dir(request, sample_data, awkward_dataset) -> str:
-    return str(sample_data / "sf0.001") if request.param == "sample" else awkward_dataset
+def data_dir(request, awkward_dataset) -> str:
+    return str(request.getfixturevalue("sample_data") / "sf0.001") if request.param == "sample" else awkward_dataset
 
 
 @pytest.fixture
@@ -57,9 +65,9 @@ def test_word_counts_per_folder_as_files_land(spark, data_dir, lines_by_file):
     assert_rows(stream_folder_word_count(spark, data_dir), [(*key, cnt) for key, cnt in counts.items()])
 
 
-@pytest.mark.parametrize(("source", "expected"), [("a/1.txt", "1"), ("a", "12"), ("*/*.txt", "13"), ("", "123")])
+@pytest.mark.parametrize(("source", "expected"), [("a/1.txt", "1"), ("a", "12"), ("*/*.txt", "13"), ("", "1234")])
 def test_source_may_be_a_file_a_folder_or_a_glob(spark, tmp_path, source, expected):
-    write_files(tmp_path, {"a/1.txt": b"1", "a/2.log": b"2", "b/3.txt": b"3", "b/_temporary/4.txt": b"4"})
+    write_files(tmp_path, {"a/1.txt": b"1", "a/2.log": b"2", "b/3.txt": b"3", "b/_c/4.txt": b"4", "b/_c/_5": b"5"})
     assert_rows(read_text(spark, f"{tmp_path}/{source}").select("line"), expected)
 
 
@@ -77,6 +85,14 @@ def test_damaged_archive_fails_the_job(spark, configure, tmp_path, name):
     assert not (tmp_path / "out/_SUCCESS").exists()
 
 
+def test_parquet_is_never_counted_as_text(spark, tmp_path):
+    lines_of(spark, "two words").write.parquet(f"{tmp_path}/table")
+    with pytest.raises(Exception, match="holds Parquet files"):
+        counting.word_count(spark, f"{tmp_path}/table", f"{tmp_path}/junk")
+    counts = counting.word_count(spark, f"{tmp_path}/table", f"{tmp_path}/out", source_format="parquet")
+    assert_rows(counts, [("two", 1), ("words", 1)])
+
+
 @pytest.mark.parametrize("path", ["../outside", "a/../../outside"])
 def test_unpacking_never_leaves_its_folder(spark, tmp_path, path):
     with pytest.raises(Exception, match="not a path inside"):

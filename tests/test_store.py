@@ -10,6 +10,7 @@ from lexitally.sources.store import REWRITE_BYTES, Store, Table
 from lexitally.sources.tables import SCHEMAS
 from tests.support.comparison import assert_rows
 from tests.support.datasets import START, at, table_of
+from tests.support.plans import rows_scanned
 
 COUNTS = Table("counts", "word string, cnt bigint", merge={"cnt": F.sum}, drop_zeros=True)
 
@@ -101,13 +102,58 @@ def test_backfill_touches_only_its_days_and_can_be_repeated(spark, open_store):
         (1, 3, None, "undated", None, START),
     ]
     lines = table_of(spark, SCHEMAS["text_lines"], rows)
-    incremental.load_daily_counts(open_store(), lines)
+    incremental.load_daily_counts(open_store(), 1, lines)
     quiet_day_files = incremental.read_daily_counts(open_store(), ["2025-03-04"]).inputFiles()
     for _ in range(2):
-        incremental.backfill_late_lines(open_store(), lines)
+        incremental.backfill_late_lines(open_store(), 1, lines)
 
     first, second = date(2025, 3, 3), date(2025, 3, 4)
     expected = [(first, "a", 2, 1), (first, "b", 1, 0), (first, "c", 1, 1), (second, "a", 1, 0)]
     assert_rows(incremental.read_daily_counts(open_store()), expected)
     assert incremental.read_daily_counts(open_store(), ["2025-03-04"]).inputFiles() == quiet_day_files
     assert_rows(open_store().read(incremental.UNDATED_LINES).select("line"), [("undated",)])
+
+
+def test_deliveries_add_up_and_a_day_can_be_replaced(spark, open_store):
+    def delivery(line: str, day: int, days_late: int = 0):
+        return table_of(spark, SCHEMAS["text_lines"], [(1, 0, None, line, at(days=day), at(days=day + days_late))])
+
+    first, second = date(2025, 3, 3), date(2025, 3, 4)
+    for day in (0, 1):
+        incremental.load_daily_counts(open_store(), day, delivery("a", day))
+    for delivery_id, line in enumerate(["a a", "a"]):
+        incremental.backfill_late_lines(open_store(), delivery_id, delivery(line, 0, days_late=2))
+    assert_rows(incremental.read_daily_counts(open_store()), [(first, "a", 4, 3), (second, "a", 1, 0)])
+    incremental.replace_days(open_store(), delivery("b", 0).union(delivery("ignored", 1)), ["2025-03-03"])
+    assert_rows(incremental.read_daily_counts(open_store()), [(first, "b", 1, 0), (second, "a", 1, 0)])
+
+
+def test_grown_table_is_not_recounted(spark, open_store):
+    def table(*days: int):
+        return table_of(spark, "line string, received_at timestamp", [("a", at(days=day)) for day in days])
+
+    for days in ([0, 1, 9], [0, 1, 9, 12], [0, 1, 9, 12]):
+        incremental.merge_new_lines(open_store(), table(*days), n_batches=3)
+        assert_rows(open_store().read(incremental.WORD_TOTALS).select("cnt"), [(len(days),)])
+    with pytest.raises(ValueError, match="before the last merge"):
+        incremental.merge_new_lines(open_store(), table(0, 1, 5, 9, 12))
+
+
+def test_changing_one_file_reads_a_small_part_of_the_stored_texts(spark, tmp_path):
+    def look_up_one(draft):
+        (text,) = draft.look_up(table_of(spark, "file_path string", [("file 7",)]), file_changes.FILE_TEXTS)
+        assert_rows(text, [("file 7", "text 7", 1)])
+        assert 0 < rows_scanned(text, "body") <= len(log) / 10
+
+    store = Store(spark, f"{tmp_path}/store")
+    log = [(no, f"file {no}", START, 1, False, f"text {no}") for no in range(30_000)]
+    file_changes.apply_change_log(store, table_of(spark, SCHEMAS["file_changes"], log))
+    store.apply(None, look_up_one)
+
+
+def test_folders_that_earlier_processes_left_are_named(spark, tmp_path):
+    written = []
+    for batch_no in range(4):
+        add(Store(spark, f"{tmp_path}/store"), batch_no, ("a", 1))
+        written += set(map(str, tmp_path.glob("store/counts-*"))) - set(written)
+    assert Store(spark, f"{tmp_path}/store").outdated_folders() == sorted(written[:2])

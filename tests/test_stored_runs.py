@@ -1,12 +1,13 @@
 import pyarrow.parquet
 import pytest
 
-from lexitally.jobs import audits, stored_runs
+from lexitally.jobs import audits, counting, stored_runs
 from lexitally.jobs.sorting import sort_table
 from lexitally.sources.kv_text import read_kv_text, read_rejects
 from lexitally.sources.tables import SCHEMAS
 from tests.support.comparison import assert_rows
-from tests.support.datasets import MAX_LONG, table_of, text_in, write_parquet
+from tests.support.datasets import MAX_LONG, table_of, text_in, write_files, write_parquet
+from tests.support.plans import recorded_plans
 
 VALID = [(1, 0, "\t10"), (1, 1, "7\t2"), (1, 2, "b\t002"), (2, 0, "B\t10"), (2, 1, "É\t0")]
 INVALID = [
@@ -42,7 +43,9 @@ def test_merging_again_replaces_output_and_rejects(spark, source, tmp_path):
 
 
 def test_counts_sort_numerically_across_files(spark, source, tmp_path):
-    stored_runs.sort_by_count(spark, source, f"{tmp_path}/out", files=3)
+    with recorded_plans(spark) as plans:
+        stored_runs.sort_by_count(spark, source, f"{tmp_path}/out", files=3)
+    assert ["Exchange" in plan.partition("InMemoryTableScan")[0] for plan in plans] == [False] * 3
     assert len(list(tmp_path.glob("out/part-*"))) == 3
     assert text_in(tmp_path / "out") == "0\tÉ\n2\t7\n2\tb\n10\t\n10\tB\n"
 
@@ -76,3 +79,37 @@ def test_a_flood_of_equal_rows_is_sorted_into_several_files(spark, tmp_path):
     assert [tuple(row.values()) for file in files for row in file] == sorted(rows)
     assert max(map(len, files)) < len(rows) / 3
     assert_rows(numbered, [(place, *row) for place, row in enumerate(sorted(rows), start=1)])
+
+
+def test_histograms_stay_sorted_when_the_sort_spills(spark, tmp_path):
+    rows = [(run_id, no, f"w\t{no}") for run_id in (0, 1) for no in range(10_000)]
+    source, settings = write_parquet(tmp_path / "runs.parquet", "count_lines", rows), spark._jsc.sc().env().conf()
+    settings.set("spark.shuffle.spill.numElementsForceSpillThreshold", "500")
+    try:
+        stored_runs.histogram_from_stored_counts(spark, source, f"{tmp_path}/out")
+    finally:
+        settings.remove("spark.shuffle.spill.numElementsForceSpillThreshold")
+    for run_id in (0, 1):
+        written = "".join(part.read_text() for part in sorted(tmp_path.glob(f"out/run_id={run_id}/part-*")))
+        assert written.split()[::2] == list(map(str, range(10_000)))
+
+
+def test_output_of_the_counting_jobs_feeds_the_stored_run_jobs(spark, tmp_path):
+    counting.word_count(spark, write_files(tmp_path / "one", {"a": b"a a b"}), f"{tmp_path}/runs/lower")
+    counting.upper_word_count(spark, write_files(tmp_path / "two", {"a": b"b c"}), f"{tmp_path}/runs/upper")
+    merged = stored_runs.merge_stored_runs(spark, f"{tmp_path}/runs/*", f"{tmp_path}/merged")
+    assert_rows(merged, [("a", 2, 1), ("b", 2, 2), ("c", 1, 1)])
+    histogram = stored_runs.histogram_from_stored_counts(spark, f"{tmp_path}/merged", f"{tmp_path}/out")
+    assert_rows(histogram, [("merged", 1, 1), ("merged", 2, 2)])
+
+
+def test_new_text_is_counted_merged_and_summarized(spark, tmp_path):
+    source = write_files(tmp_path / "new", {"text": b"a B b"})
+    runs = write_files(tmp_path / "runs", {"x/part-0": b"A\t9\r\nbroken\n", "x/_SUCCESS": b"", "y/part-0": b"c\t2"})
+    for _ in range(2):
+        stored_runs.count_merge_histogram(spark, source, runs, f"{tmp_path}/merged", f"{tmp_path}/histogram")
+    assert text_in(tmp_path / "merged") == "a\t10\nb\t2\nc\t2\n"
+    assert text_in(tmp_path / "histogram") == "2\t2\n10\t1\n"
+    assert_rows(read_rejects(spark, f"{tmp_path}/merged"), [("runs/x", "x/part-0", 5, "broken", "no_tab")])
+    with pytest.raises(ValueError, match="holds the input"):
+        stored_runs.count_merge_histogram(spark, source, runs, f"{tmp_path}/merged", f"{runs}/x")

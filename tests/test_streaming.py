@@ -1,5 +1,6 @@
 """Streaming jobs that are stopped and started again."""
 
+import re
 from pathlib import Path
 
 import pytest
@@ -9,11 +10,11 @@ from lexitally.catalog import equivalent_sql
 from lexitally.cli import main
 from lexitally.sources.store import Store
 from lexitally.sources.tables import SCHEMAS, load_table
-from lexitally.sources.text_files import watch_text
 from lexitally.streaming import counts, event_time, queries
 from lexitally.streaming.inputs import replay, watch_table
 from tests.support.comparison import assert_matches_sql, assert_rows
 from tests.support.datasets import DAMAGED_FILES, MAX_LONG, START, at, read_rows, write_files, write_parquet
+from tests.support.plans import recorded_plans
 
 # For each query whose SQL states the result: the job, its tables with the streamed one first, and how to read it.
 JOBS = {
@@ -116,15 +117,27 @@ def test_command_line_streams_a_table_against_a_word_list(spark, tmp_path):
 
 
 def test_watched_folder_picks_up_only_new_files(spark, tmp_path):
-    for files in ({"x/1": b"a b"}, {"x/2": b"a", "y/1": b"a", "y/.partial": b"a"}):
+    for files in ({"x/1": b"a b", "_z/1": b"c"}, {"x/2": b"a", "y/1": b"a", "y/.partial": b"a"}, {"_z/2": b"c"}):
         main(["watch-folder", write_files(tmp_path / "in", files), f"{tmp_path}/store"])
-    expected = [("x", "a", 2), ("x", "b", 1), ("y", "a", 1)]
+    expected = [("x", "a", 2), ("x", "b", 1), ("y", "a", 1), ("_z", "c", 2)]
     assert_rows(Store(spark, f"{tmp_path}/store").read(counts.FOLDER_COUNTS), expected)
 
 
-@pytest.mark.parametrize("name", ["cut.gz", "no-trailer.bz2"])
+@pytest.mark.parametrize("name", ["cut.gz", "no-trailer.bz2", "second-block-marker.bz2"])
 def test_damaged_archive_stops_the_stream_before_it_is_counted(spark, tmp_path, name):
     folder, store = write_files(tmp_path / "in", {name: DAMAGED_FILES[name]}), Store(spark, f"{tmp_path}/store")
-    with pytest.raises(StreamingQueryException, match=name):
-        counts.keep_folder_counts(watch_text(spark, folder), folder, store).awaitTermination()
+    with pytest.raises(Exception, match=name):
+        counts.watch_folder(spark, folder, store)
     assert_rows(store.read(counts.FOLDER_COUNTS), [])
+
+
+def test_state_has_the_chosen_partitions_and_text_stays_in_the_jvm(spark, tmp_path):
+    def job(lines, store):
+        return counts.keep_distinct_line_counts(lines, store, state_partitions=3)
+
+    with recorded_plans(spark) as plans:
+        store = run_once(spark, job, "text_lines", [(1, 0, "", "a a", None, START)] * 1000, tmp_path)
+    assert_rows(store.read(counts.DISTINCT_LINE_COUNTS), [("a", 2, 1)])
+    assert len(list(tmp_path.glob("store/_checkpoint/state/0/[0-9]*"))) == 3
+    assert spark.conf.get("spark.sql.shuffle.partitions") != "3"
+    assert plans and not re.search("Python|Arrow|Pandas", "".join(plans))
