@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lexitally.analytics import collocations, feeds, phrases, search, sketches, timeline, vocabulary
+from lexitally.analytics import collocations, feeds, phrases, search, sketches, spelling, timeline, vocabulary
 from lexitally.sources.scratch import scratch_folder
 from lexitally.sources.tables import load_table, load_text_table
 
@@ -27,6 +27,11 @@ def word_rank_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return vocabulary.word_rank_coverage(load_text_table(spark, data_dir))
 
 
+def spelling_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Suggest for every rare word the commonest known word that is one edit away."""
+    return spelling.spelling_suggestions(load_text_table(spark, data_dir))
+
+
 def good_turing_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extend the frequency histogram with estimates of how much vocabulary is still unseen."""
     return vocabulary.good_turing_histogram(load_text_table(spark, data_dir))

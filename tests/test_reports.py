@@ -5,7 +5,7 @@ from collections import Counter
 import pytest
 import regex
 
-from lexitally.analytics import phrases, queries, vocabulary
+from lexitally.analytics import phrases, queries, spelling, vocabulary
 from lexitally.catalog import equivalent_sql
 from lexitally.jobs.queries import compare_stored_runs
 from lexitally.operators import similarity
@@ -42,6 +42,21 @@ def test_phrase_counts_once_per_row_and_only_at_full_length(spark):
     assert_rows(phrases.frequent_phrases(lines, min_support=2, max_words=5), [("a b c d", 4, 2)])
 
 
+def test_every_kind_of_edit_finds_the_commonest_known_word(spark):
+    long_word = "ab" * 200
+    lines = lines_of(spark, f"cat cut act a {long_word} " * 2, "cut", f"CAAT ct cot cta tac b c4t {long_word[1:]}")
+    expected = [
+        ("caat", 1, 1, "cat", 2),
+        ("ct", 1, 3, "cut", 3),
+        ("cot", 1, 2, "cut", 3),
+        ("cta", 1, 1, "cat", 2),
+        ("tac", 1, 0, None, None),
+        ("b", 1, 1, "a", 2),
+        (long_word[1:], 1, 1, long_word, 2),
+    ]
+    assert_rows(spelling.spelling_suggestions(lines, min_known=2), expected)
+
+
 def test_unicode_words_stay_whole(spark, sample_data):
     documents = [(row["lang"], row["text"]) for row in read_rows(sample_data / "sf0.001", "documents")]
     documents += [
