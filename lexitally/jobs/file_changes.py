@@ -4,8 +4,8 @@ For each path the change with the latest ``changed_at`` wins, then the highest
 ``change_id``, whichever batch brought it. The winners are stored, deletes included, so
 that an older change that comes late can never bring a file back.
 
-Winners are chosen on a narrow table. Texts lie in a second one, which is never sorted by
-content. Both are clustered by path, so a batch reads little besides the files that it changes.
+Winners are chosen on a narrow table. Texts lie in a second one, of which a batch reads only
+the Parquet files that hold a path it changes.
 """
 
 from pyspark.sql import DataFrame
@@ -20,7 +20,6 @@ LATEST_CHANGES = Table(
     "latest_changes",
     "file_path string, change struct<changed_at: timestamp, change_id: bigint>",
     merge={"change": F.max},
-    cluster_by="file_path",
 )
 # A text is taken back by adding it again with the sign -1.
 FILE_TEXTS = Table(
@@ -28,7 +27,7 @@ FILE_TEXTS = Table(
     "file_path string, body string, sign bigint",
     merge={"sign": F.sum},
     drop_zeros=True,
-    cluster_by="file_path",
+    rows_per_file=10_000,
 )
 FILE_WORD_COUNTS = Table(
     "file_word_counts",
@@ -50,7 +49,8 @@ def apply_change_batch(store: Store, batch_id: int | str, changes: DataFrame) ->
     def apply(draft: Draft) -> None:
         offered = changes.withColumn("change", F.struct("changed_at", "change_id"))
         latest = offered.groupBy("file_path").agg(F.max("change").alias("change"))
-        known, old_texts = draft.look_up(changes.select("file_path"), LATEST_CHANGES, FILE_TEXTS)
+        paths = changes.select("file_path").distinct()
+        known, old_texts = draft.look_up(LATEST_CHANGES, paths), draft.look_up(FILE_TEXTS, paths)
         contests = latest.join(known.toDF("file_path", "known"), "file_path", "left")
         winners = contests.where(F.col("known").isNull() | (F.col("change") > F.col("known")))
         new_texts = offered.where(~F.col("is_deleted")).join(winners, ["file_path", "change"], "left_semi")

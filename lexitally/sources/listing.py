@@ -19,8 +19,8 @@ from lexitally.sources.scratch import materialize
 
 _ENTRIES = "file_uri string, file_path string, below_root string, is_folder boolean, n_bytes bigint"
 _ENTRIES_PER_PAGE = 10_000
-# A task that has listed so many entries leaves the folders it has not entered to the next round of tasks.
-_ENTRIES_PER_ROUND = 20_000
+# A task that has listed so many entries leaves the folders it has not entered to the tasks of the next pass.
+_ENTRIES_PER_PASS = 20_000
 BYTES_PER_TASK = 128 << 20
 _BYTES_TO_OPEN_A_FILE = 64 << 10
 
@@ -71,10 +71,10 @@ def _walk(folders: Iterator[dict]) -> Iterator[dict]:
     n_listed = 0
     for given in folders:
         waiting = [given]
-        while waiting and (waiting[-1] is given or n_listed < _ENTRIES_PER_ROUND):
+        while waiting and (waiting[-1] is given or n_listed < _ENTRIES_PER_PASS):
             for entry in _entries_of(waiting.pop()):
                 n_listed += 1
-                if entry["is_folder"] and n_listed < _ENTRIES_PER_ROUND:
+                if entry["is_folder"] and n_listed < _ENTRIES_PER_PASS:
                     waiting.append(entry)
                 else:
                     yield entry

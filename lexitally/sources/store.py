@@ -16,8 +16,10 @@ never any other; ``Store.outdated_folders`` names those that earlier processes l
 
 import json
 import posixpath
+from bisect import bisect_left
 from collections.abc import Callable, Collection, Iterable, Mapping
 from dataclasses import dataclass, field
+from itertools import count
 from typing import NamedTuple
 from urllib.parse import quote
 
@@ -29,9 +31,6 @@ from lexitally.sources import filesystem
 from lexitally.sources.scratch import scratch_scope
 
 REWRITE_BYTES = 64 << 20
-# Clustered rows are sorted by one of so many hash buckets, in pages so small that most can be skipped.
-_BUCKET, _N_BUCKETS, _ROWS_PER_PAGE = "_bucket", 1 << 20, 256
-_MAX_BUCKETS_TO_PICK = 4096
 
 
 class _Piece(NamedTuple):
@@ -52,7 +51,7 @@ class Table:
             ``F.sum``. All other columns form the key. Without any, all rows are kept.
         day: Gives the date by which the table is divided, if it is.
         drop_zeros: Whether a row disappears when all its values have summed to zero.
-        cluster_by: The key column by which ``look_up`` finds rows without reading the others.
+        rows_per_file: A limit that keeps the files of wide rows small enough for ``look_up`` to skip most.
     """
 
     name: str
@@ -60,7 +59,7 @@ class Table:
     merge: Mapping[str, Callable[[str], Column]] = field(default_factory=dict)
     day: Callable[[], Column] | None = None
     drop_zeros: bool = False
-    cluster_by: str | None = None
+    rows_per_file: int = 0
 
     def merged(self, rows: DataFrame) -> DataFrame:
         """Reduce rows of this table to one per key."""
@@ -88,18 +87,18 @@ class Snapshot:
         is_merged = len(pieces) == len({piece.day for piece in pieces})
         return rows if is_merged else table.merged(rows)
 
-    def look_up(self, keys: DataFrame, *tables: Table) -> list[DataFrame]:
-        """The rows of tables that are clustered by the one column of ``keys``, for its values only.
+    def look_up(self, table: Table, keys: DataFrame) -> DataFrame:
+        """The rows that agree with a row of ``keys`` in its columns.
 
-        Parquet's statistics let the scan skip the files and pages of all other buckets. With
-        thousands of keys few could be skipped, and the tables are read through.
+        In a table with ``rows_per_file``, those columns alone are scanned first, and only the
+        files that hold a match are read whole.
         """
-        (key,) = keys.columns
-        buckets = [bucket for (bucket,) in keys.select(_bucket_of(key)).distinct().take(_MAX_BUCKETS_TO_PICK + 1)]
-        is_selective = 0 < len(buckets) <= _MAX_BUCKETS_TO_PICK
-        picked = f"{_BUCKET} IN ({', '.join(map(str, buckets))})" if is_selective else "true"
-        scans = (self._scan(table, self._pieces_of(table, None), picked) for table in tables)
-        return [table.merged(rows.join(keys.distinct(), key, "left_semi")) for table, rows in zip(tables, scans)]
+        pieces = self._pieces_of(table, None)
+        rows, file = self._scan(table, pieces), F.col("_metadata.file_name")
+        if pieces and table.rows_per_file:
+            matches = rows.select(*keys.columns, file.alias("_file")).join(keys, keys.columns, "left_semi")
+            rows = rows.where(file.isin([name for (name,) in matches.select("_file").distinct().collect()]))
+        return table.merged(rows.join(keys, keys.columns, "left_semi").select(*rows.columns))
 
     def top_folders(self) -> set[str]:
         """The folders directly under the store that this snapshot reads from."""
@@ -108,11 +107,10 @@ class Snapshot:
     def _pieces_of(self, table: Table, days: Collection[str | None] | None) -> list[_Piece]:
         return [piece for piece in self.pieces if piece.table == table.name and (days is None or piece.day in days)]
 
-    def _scan(self, table: Table, pieces: list[_Piece], condition: str = "true") -> DataFrame:
+    def _scan(self, table: Table, pieces: list[_Piece]) -> DataFrame:
         if not pieces:
             return self._spark.createDataFrame([], table.schema).limit(0)
-        reader = self._spark.read.schema(f"{table.schema}, {_BUCKET} int" if table.cluster_by else table.schema)
-        return reader.parquet(*(f"{self._root}/{piece.folder}" for piece in pieces)).where(condition).drop(_BUCKET)
+        return self._spark.read.schema(table.schema).parquet(*(f"{self._root}/{piece.folder}" for piece in pieces))
 
 
 class Draft(Snapshot):
@@ -147,12 +145,8 @@ class Draft(Snapshot):
         self.written.add(path)
         name = posixpath.basename(path)
         rows = rows.to(StructType.fromDDL(table.schema))
-        if table.cluster_by:
-            clustered = rows.withColumn(_BUCKET, _bucket_of(table.cluster_by)).sortWithinPartitions(_BUCKET)
-            clustered.write.option("parquet.page.row.count.limit", _ROWS_PER_PAGE).parquet(path)
-            folders = {None: name}
-        elif table.day is None:
-            rows.write.parquet(path)
+        if table.day is None:
+            rows.write.option("maxRecordsPerFile", table.rows_per_file).parquet(path)
             folders = {None: name}
         else:
             # Rebalancing gives a small day one file and divides a large day among tasks.
@@ -174,11 +168,8 @@ class Store:
         self.root = root.rstrip("/")
         self._rewrite_bytes = rewrite_bytes
         self._written: set[str] = set()
-        notes = filesystem.glob(spark, f"{self.root}/_batches/*.json")
-        self._n_notes = len(notes)
-        self._applied = {posixpath.basename(note).removesuffix(".json").partition("-")[2] for note in notes}
-        pieces = json.loads(filesystem.read_note(spark, notes[-1])) if notes else []
-        self._current = Snapshot(spark, self.root, map(_Piece._make, pieces))
+        self._n_notes = self._count_notes()
+        self._last_label, self._current = self._read_note(self._n_notes - 1)
 
     def read(self, table: Table, *, days: Collection[str] | None = None) -> DataFrame:
         """A table as the last complete batch left it, optionally only some ISO ``days``."""
@@ -186,9 +177,9 @@ class Store:
 
     def outdated_folders(self) -> list[str]:
         """The folders that neither of the last two batches uses. They may be deleted while no batch is running."""
-        notes = filesystem.glob(self.spark, f"{self.root}/_batches/*.json")[-2:]
-        pieces = (_Piece(*piece) for note in notes for piece in json.loads(filesystem.read_note(self.spark, note)))
-        in_use = Snapshot(self.spark, self.root, pieces).top_folders()
+        n_notes = self._count_notes()
+        (_, previous), (_, current) = map(self._read_note, (n_notes - 2, n_notes - 1))
+        in_use = previous.top_folders() | current.top_folders()
         found = filesystem.glob(self.spark, f"{self.root}/*-{'[0-9a-f]' * 32}")
         return sorted({f"{self.root}/{posixpath.basename(folder)}" for folder in found} - in_use)
 
@@ -198,7 +189,7 @@ class Store:
         Returns whether it did. Pass no ``batch_id`` for a change that is harmless to repeat.
         """
         label = "" if batch_id is None else quote(str(batch_id), safe="")
-        if label and label in self._applied:
+        if label and (label == self._last_label or filesystem.exists(self.spark, self._mark(label))):
             return False
         previous = self._current
         draft = Draft(self.spark, self.root, previous.pieces, self._rewrite_bytes)
@@ -208,23 +199,40 @@ class Store:
         except Exception:
             self._discard(draft.written)
             raise
-        note = f"{self.root}/_batches/{self._n_notes:012d}"
-        if filesystem.glob(self.spark, f"{note}-*.json"):
+        if filesystem.exists(self.spark, self._note(self._n_notes)):
             raise RuntimeError(f"another writer has changed {self.root}; open the store again")
-        filesystem.write_note(self.spark, f"{note}-{label}.json", json.dumps(draft.pieces))
+        # Only the last note is ever read, so its batch is marked as applied before another note follows it.
+        if self._last_label:
+            filesystem.make_folder(self.spark, self._mark(self._last_label))
+        filesystem.write_note(self.spark, self._note(self._n_notes), json.dumps([label, draft.pieces]))
         self._n_notes += 1
-        self._applied.add(label)
+        self._last_label = label
         self._current = draft
         self._written |= draft.written
         # The previous tables stay for one more batch, for queries that are still reading them.
         self._discard(self._written - draft.top_folders() - previous.top_folders())
         return True
 
+    def _note(self, number: int) -> str:
+        return f"{self.root}/_batches/{number:012d}.json"
+
+    def _mark(self, label: str) -> str:
+        return f"{self.root}/_applied/batch-{label}"
+
+    def _count_notes(self) -> int:
+        """Notes are numbered without gaps, so a few probes find their end however old the store is."""
+
+        def is_missing(number: int) -> bool:
+            return not filesystem.exists(self.spark, self._note(number))
+
+        beyond = next(2**power for power in count() if is_missing(2**power))
+        return bisect_left(range(beyond), True, key=is_missing)
+
+    def _read_note(self, number: int) -> tuple[str, Snapshot]:
+        label, pieces = json.loads(filesystem.read_note(self.spark, self._note(number))) if number >= 0 else ("", [])
+        return label, Snapshot(self.spark, self.root, map(_Piece._make, pieces))
+
     def _discard(self, folders: set[str]) -> None:
         for folder in folders:
             filesystem.discard(self.spark, folder)
         self._written -= folders
-
-
-def _bucket_of(key: str) -> Column:
-    return F.pmod(F.xxhash64(key), F.lit(_N_BUCKETS)).cast("int")

@@ -1,6 +1,7 @@
 """Fixtures shared by all tests."""
 
 import os
+import threading
 from collections.abc import Callable, Iterator
 from pathlib import Path
 
@@ -79,3 +80,22 @@ def new_scratch_folders(spark) -> Callable[[], set[Path]]:
     shared = Path(spark.conf.get("spark.checkpoint.dir"))
     before = set(shared.glob("lexitally-*/*"))
     return lambda: set(shared.glob("lexitally-*/*")) - before
+
+
+@pytest.fixture
+def losing_shuffle_output(spark):
+    """Make Spark forget all finished shuffle output again and again, as the loss of an executor does."""
+    environment, finished = spark.sparkContext._jsc.sc().env(), threading.Event()
+
+    def lose() -> None:
+        pause = 0.1
+        # The pauses grow, so that even a slow machine gets the job done.
+        while not finished.wait(pause):
+            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+            pause *= 1.15
+
+    thread = threading.Thread(target=lose)
+    thread.start()
+    yield
+    finished.set()
+    thread.join()

@@ -1,7 +1,5 @@
 """Results that depend on an order must not change when Spark has to redo part of a job."""
 
-import threading
-
 import pytest
 
 from lexitally.analytics.queries import word_rank_coverage
@@ -11,25 +9,6 @@ from lexitally.operators.queries import running_sum_by_shard
 from tests.support.comparison import assert_matches_sql
 
 
-@pytest.fixture
-def losing_shuffle_output(spark):
-    """Make Spark forget all finished shuffle output again and again, as the loss of an executor does."""
-    environment, finished = spark.sparkContext._jsc.sc().env(), threading.Event()
-
-    def lose() -> None:
-        pause = 0.1
-        # The pauses grow, so that even a slow machine gets the job done.
-        while not finished.wait(pause):
-            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-            pause *= 1.15
-
-    thread = threading.Thread(target=lose)
-    thread.start()
-    yield
-    finished.set()
-    thread.join()
-
-
 @pytest.mark.parametrize("query", [running_sum_by_shard, word_rank_coverage, sort_by_int_key])
 def test_result_is_whole_after_stages_are_redone(spark, sample_data, as_if_large, losing_shuffle_output, query):
     data_dir = str(sample_data / "sf0.01")

@@ -10,11 +10,13 @@ import pyarrow as pa
 import pytest
 
 from lexitally.models import clusters, genres, topics, word_vectors
+from lexitally.operators import neighbours
 from lexitally.operators.neighbours import nearest_neighbours
 from lexitally.sources.tables import load_table
 from tests.support import plain
 from tests.support.comparison import assert_rows
 from tests.support.datasets import read_rows, table_of
+from tests.support.plans import executed_plan
 
 LINES = "file_id bigint, line string"
 LABELS = "file_id bigint, genre string"
@@ -156,3 +158,9 @@ def test_search_finds_the_true_neighbours(spark, block_size, least_recall):
     assert len(rows) == 3000
     assert [row.cosine for row in rows] == pytest.approx([cosines[int(r.word), int(r.neighbour)] for r in rows])
     assert np.mean([row.cosine >= third_best[int(row.word)] - 1e-6 for row in rows]) >= least_recall
+
+
+def test_vectors_pass_through_one_shuffle_per_search(spark):
+    vectors = spark.createDataFrame(pa.table({"word": list("abcd"), "vector": list(np.eye(4, dtype=np.float32))}))
+    found = neighbours._search_orders(vectors, k=1, orders=range(3), tasks=2, block_size=4, seed=0)
+    assert executed_plan(found).count("Exchange") == 1

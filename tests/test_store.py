@@ -141,12 +141,12 @@ def test_grown_table_is_not_recounted(spark, open_store):
 
 def test_changing_one_file_reads_a_small_part_of_the_stored_texts(spark, tmp_path):
     def look_up_one(draft):
-        (text,) = draft.look_up(table_of(spark, "file_path string", [("file 7",)]), file_changes.FILE_TEXTS)
+        text = draft.look_up(file_changes.FILE_TEXTS, table_of(spark, "file_path string", [("file 7",)]))
         assert_rows(text, [("file 7", "text 7", 1)])
         assert 0 < rows_scanned(text, "body") <= len(log) / 10
 
     store = Store(spark, f"{tmp_path}/store")
-    log = [(no, f"file {no}", START, 1, False, f"text {no}") for no in range(30_000)]
+    log = [(no, f"file {no}", START, 1, False, f"text {no}") for no in range(100_000)]
     file_changes.apply_change_log(store, table_of(spark, SCHEMAS["file_changes"], log))
     store.apply(None, look_up_one)
 

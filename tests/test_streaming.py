@@ -141,3 +141,12 @@ def test_state_has_the_chosen_partitions_and_text_stays_in_the_jvm(spark, tmp_pa
     assert len(list(tmp_path.glob("store/_checkpoint/state/0/[0-9]*"))) == 3
     assert spark.conf.get("spark.sql.shuffle.partitions") != "3"
     assert plans and not re.search("Python|Arrow|Pandas", "".join(plans))
+
+
+def test_only_the_earliest_occurrences_of_a_word_are_sorted(spark, tmp_path):
+    rows = [(2, 0, "", "a b", START, START), (1, 7, "", "a", START, START), (0, 0, "", "a b", at(days=1), START)]
+    with recorded_plans(spark) as plans:
+        store = run_once(spark, event_time.keep_first_sightings, "text_lines", rows, tmp_path)
+    assert_rows(event_time.read_first_sightings(store).drop("first_written"), [("a", 1, 7), ("b", 2, 0)])
+    all_tokens, ties = (plan for plan in plans if "Generate" in plan)
+    assert "Sort" not in all_tokens and "LeftSemi" in ties.rpartition("SortAggregate")[2]

@@ -57,8 +57,8 @@ def test_lines_do_not_depend_on_where_a_file_is_split(spark, tmp_path, monkeypat
     assert_rows(lines.select("file_path", "byte_offset", "line"), expected)
 
 
-def test_large_tree_is_listed_in_several_rounds(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(listing, "_ENTRIES_PER_ROUND", 3)
+def test_large_tree_is_listed_in_several_passes(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(listing, "_ENTRIES_PER_PASS", 3)
     monkeypatch.setattr(listing, "_ENTRIES_PER_PAGE", 2)
     files = {f"{no % 2}/{no % 3}/{no % 5}/{no}": b"x" * no for no in range(40)}
     listed = listing.list_files(spark, write_files(tmp_path, files))
