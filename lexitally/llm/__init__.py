@@ -1,6 +1,6 @@
 """Preparing a text corpus for language-model training: filtering, deduplicating, scrubbing and packing.
 
-Operators on documents take a DataFrame with the columns ``doc_id`` and ``text``. One that
+Operators on documents take a DataFrame with an integer ``doc_id`` and a ``text``. One that
 adds columns replaces input columns of the same names and passes all others through; one
 that returns a table of its own ignores them. An empty input gives an empty result.
 

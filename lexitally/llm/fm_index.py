@@ -50,7 +50,7 @@ class FMIndex:
 def suffix_array(text: np.ndarray) -> np.ndarray:
     """The starts of a text's suffixes in sorted order. Its last symbol must occur only once.
 
-    Each round doubles the length by which suffixes are ranked, and sorts only those still tied.
+    Each step doubles the length by which suffixes are ranked, and sorts only those still tied.
     """
     size, width = len(text), len(text).bit_length()
     rank = bounds_of(np.bincount(text))[text]

@@ -64,7 +64,7 @@ SENTENCES = {
     "CC_BY": _commons("", ""),
     "RIGHTS_RESERVED": r"\ball rights reserved\b",
     # The rest of a notice that refers back to "the License". It is known, but names nothing.
-    "REFERENCE": r"\b(?:under|of|with|see) (?:the|this) license\b",
+    "THE_LICENSE": r"\b(?:under|of|with|see) (?:the|this) license\b",
 }
 
 

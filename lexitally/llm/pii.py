@@ -58,7 +58,7 @@ def replace_personal_data(docs: DataFrame, key: bytes) -> DataFrame:
 def assign_surrogates(entities: DataFrame, key: bytes) -> DataFrame:
     """``(kind, value, surrogate, attempt)`` for distinct rows ``(kind, value)``, free of collisions.
 
-    In each round, every unserved entity proposes its next surrogate. A proposal loses against a
+    At each attempt, every unserved entity proposes its next surrogate. A proposal loses against a
     real value, an earlier surrogate, or the same proposal by an entity that sorts first.
     """
 
@@ -67,16 +67,16 @@ def assign_surrogates(entities: DataFrame, key: bytes) -> DataFrame:
         rows = zip(kinds.to_pylist(), values.to_pylist(), attempts.to_pylist())
         return pa.array([surrogate(key, *row) for row in rows], pa.string())
 
-    taken, unserved, rounds = entities.select(F.col("value").alias("surrogate")), entities, []
+    taken, unserved, served = entities.select(F.col("value").alias("surrogate")), entities, []
     is_first = F.row_number().over(Window.partitionBy("surrogate").orderBy(F.asc_nulls_first("kind"), "value")) == 1
     for attempt in count():
         proposals = unserved.select("kind", "value", propose("kind", "value", F.lit(attempt)).alias("surrogate"))
         claims = proposals.unionByName(taken, allowMissingColumns=True).withColumn("wins", is_first)
         judged = materialize(claims.where(F.col("kind").isNotNull()))
-        rounds.append(judged.where("wins").drop("wins").withColumn("attempt", F.lit(attempt)))
-        taken, unserved = taken.union(rounds[-1].select("surrogate")), judged.where(~F.col("wins"))
+        served.append(judged.where("wins").drop("wins").withColumn("attempt", F.lit(attempt)))
+        taken, unserved = taken.union(served[-1].select("surrogate")), judged.where(~F.col("wins"))
         if unserved.isEmpty():
-            return reduce(DataFrame.union, rounds)
+            return reduce(DataFrame.union, served)
 
 
 def _retries_by_document(docs: DataFrame, key: bytes) -> DataFrame:

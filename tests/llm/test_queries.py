@@ -9,6 +9,7 @@ from tokenizers import Tokenizer
 
 from lexitally.catalog import equivalent_sql
 from lexitally.llm import queries
+from lexitally.llm.__main__ import main
 from tests.llm.test_simhash import brute_force as simhash_groups
 from tests.support.comparison import assert_matches_sql, assert_rows
 from tests.support.datasets import read_rows
@@ -31,6 +32,11 @@ def test_query_gives_the_rows_of_its_sql(spark, data_dir, query):
     assert_matches_sql(query(spark, data_dir), equivalent_sql(query), data_dir)
 
 
+def test_results_are_whole_after_stages_are_redone(spark, data_dir, vocabulary, as_if_large, losing_shuffle_output):
+    assert_matches_sql(queries.substring_dedup(spark, data_dir), equivalent_sql(queries.substring_dedup), data_dir)
+    assert_rows(queries.best_fit_packing(spark, data_dir), queries.best_fit_packing(spark, data_dir).collect())
+
+
 def test_fingerprints_are_sixteen_hex_digits(spark, data_dir, texts):
     expected = [(doc_id, f"{bits:016x}", lowest) for doc_id, bits, lowest in simhash_groups(texts, radius=3)]
     assert_rows(queries.simhash_near_dedup(spark, data_dir), expected)
@@ -61,7 +67,8 @@ def test_no_mail_address_survives_and_plain_prose_is_untouched(spark, data_dir,
     assert all(replaced[doc_id] == text for doc_id, text in texts.items() if not re.search("[0-9]", text))
 
 
-def test_every_licence_line_is_recognised(spark, data_dir, texts):
-    declared = {row.doc_id: row.licenses for row in queries.license_scan(spark, data_dir).collect() if row.licenses}
+def test_every_licence_line_is_recognised_from_the_command_line(spark, data_dir, texts, tmp_path):
+    main(["license_scan", data_dir, f"{tmp_path}/out"])
+    declared = {row.doc_id: row.licenses for row in spark.read.parquet(f"{tmp_path}/out").collect() if row.licenses}
     assert declared.keys() == {doc_id for doc_id, text in texts.items() if re.search("(?i)license|rights res", text)}
     assert declared and not any("Unknown" in licenses for licenses in declared.values())
