@@ -9,8 +9,9 @@ and only tiles that agree in a range are paired. The ranges widen as the corpus
 """
 
 import math
+import re
 from functools import partial
-from itertools import islice, repeat
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +27,8 @@ from lexitally.operators.skew import join_lookup
 from lexitally.sources.scratch import materialize
 
 _SEED = 42
-_SHINGLES_PER_VOTE = 0xFFFF
+# A long text is taken in stretches of whole words, few enough for their votes to fit 16 bits.
+_STRETCH = re.compile(rb"(?s).{1,65536}\S*")
 # So few rows of a tile are compared at a time that the result stays in the processor's cache.
 _ROWS_PER_STEP = 64
 
@@ -89,13 +91,15 @@ def drop_near_duplicates(docs: DataFrame, radius: int = 3, shingle_words: int =
 
 
 def _fingerprint(text: bytes, shingle_words: int) -> bytes:
-    words = text.lower().split()
-    shingles = map(b" ".join, zip(*(words[start:] for start in range(min(shingle_words, len(words))))))
-    hashes = map(xxh64_intdigest, shingles, repeat(_SEED))
-    votes, n_shingles = np.zeros(64, np.int64), 0
-    while len(some := np.fromiter(islice(hashes, _SHINGLES_PER_VOTE), "<u8")):
-        votes += np.unpackbits(some.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.uint16)
-        n_shingles += len(some)
+    votes, n_shingles, words = np.zeros(64, np.int64), 0, []
+    for stretch in _STRETCH.finditer(text):
+        words = words[max(0, len(words) - shingle_words + 1) :] + stretch[0].lower().split()
+        shingles = map(b" ".join, zip(*(words[start:] for start in range(shingle_words))))
+        hashes = np.fromiter(map(xxh64_intdigest, shingles, repeat(_SEED)), "<u8")
+        votes += np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.uint16)
+        n_shingles += len(hashes)
+    if words and not n_shingles:
+        return xxh64_intdigest(b" ".join(words), _SEED).to_bytes(8, "little")
     return np.packbits(2 * votes > n_shingles).tobytes()
 
 
