@@ -6,6 +6,7 @@ a count per item and a spanning forest, so a large group of near copies stays li
 """
 
 from collections.abc import Callable, Iterator, Sequence
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +20,10 @@ from lexitally.sources.scratch import materialize
 # Given two tiles, returns the positions in each of the pairs that are linked.
 Comparison = Callable[[pa.StructArray, pa.StructArray], tuple[np.ndarray, np.ndarray]]
 
+_FOREST = "id bigint, lowest bigint, n_linked bigint"
+_ITEMS_PER_PART = 1536
+_ROWS_PER_FOREST, _BATCHES_PER_FOREST = 1_000_000, 200
+
 
 def merge_copies(rows: DataFrame, id_column: str, content: Sequence[str]) -> DataFrame:
     """One stored item ``(*content, id, n_copies)`` per distinct content, named by its lowest id."""
@@ -66,22 +71,31 @@ def with_components(items: DataFrame, pairs: DataFrame, compare: Comparison) ->
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = zip(*batch.columns)
-            found = [_links(compare, left.values, right.values, diagonal.as_py()) for left, right, diagonal in rows]
-            ids, lowest, n_linked = map(np.concatenate, zip(*found))
-            nodes, places = np.unique(ids, return_inverse=True)
-            roots = _lowest_connected(len(nodes), places, np.searchsorted(nodes, lowest))
-            totals = np.bincount(places, n_linked, len(nodes)).astype(np.int64)
-            yield pa.record_batch({"id": nodes, "lowest": nodes[roots], "n_linked": totals})
-
-    forests = materialize(pairs.mapInArrow(link, "id bigint, lowest bigint, n_linked bigint"))
-    components = connected_components(forests.where(F.col("id") != F.col("lowest")).select("id", "lowest"))
+            yield _joined([_links(compare, *part) for pair in zip(*batch.columns) for part in _parts(*pair)])
+
+    def join_forests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        while some := [batch.columns for batch in islice(batches, _BATCHES_PER_FOREST)]:
+            yield _joined(some)
+
+    forests = materialize(pairs.mapInArrow(link, _FOREST))
+    # Joining as many forests as fit in a task flattens their trees, which saves most of the shuffles that follow.
+    flattened = forests.coalesce(forests.count() // _ROWS_PER_FOREST + 1).mapInArrow(join_forests, _FOREST)
+    components = connected_components(flattened.where(F.col("id") != F.col("lowest")).select("id", "lowest"))
     totals = forests.groupBy("id").agg(F.sum("n_linked").alias("n_linked"))
     linked = totals.join(components.toDF("id", "component_id"), "id")
     defaults = {"component_id": F.coalesce("component_id", "id"), "n_linked": F.zeroifnull("n_linked")}
     return items.join(linked, "id", "left").withColumns(defaults)
 
 
+def _parts(left: pa.ListScalar, right: pa.ListScalar, is_diagonal: pa.BooleanScalar) -> Iterator[tuple]:
+    """Cut a pair of tiles into parts whose links fit in memory even if every item is linked to every other."""
+    is_diagonal = is_diagonal.as_py()
+    left, right = left.values, (left if is_diagonal else right).values
+    for row in range(0, len(left), _ITEMS_PER_PART):
+        for column in range(row if is_diagonal else 0, len(right), _ITEMS_PER_PART):
+            yield left[row:][:_ITEMS_PER_PART], right[column:][:_ITEMS_PER_PART], is_diagonal and row == column
+
+
 def _links(compare: Comparison, left: pa.StructArray, right: pa.StructArray, is_diagonal: bool) -> tuple:
     """For each linked item of two tiles: its id, the lowest id it is connected to, and its partners' copies."""
     rows, columns = compare(left, right)
@@ -96,6 +110,15 @@ def _links(compare: Comparison, left: pa.StructArray, right: pa.StructArray, is_
     return nodes[n_linked > 0], lowest[n_linked > 0], n_linked[n_linked > 0]
 
 
+def _joined(forests: Sequence[Sequence]) -> pa.RecordBatch:
+    """One forest with a row per item, from several that may share items."""
+    ids, lowest, n_linked = map(np.concatenate, zip(*forests))
+    nodes, places = np.unique(np.concatenate([ids, lowest]), return_inverse=True)
+    roots = _lowest_connected(len(nodes), places[: len(ids)], places[len(ids) :])
+    totals = np.bincount(places[: len(ids)], n_linked, len(nodes)).astype(np.int64)
+    return pa.record_batch({"id": nodes, "lowest": nodes[roots], "n_linked": totals})
+
+
 def _lowest_connected(n_nodes: int, ones: np.ndarray, others: np.ndarray) -> np.ndarray:
     """For nodes numbered from 0, the lowest node that each can reach over the given links."""
     lowest = np.arange(n_nodes)

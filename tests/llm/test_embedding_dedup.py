@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from lexitally.llm import tiles
 from lexitally.llm.embedding_dedup import QuantisedVectors, group_similar_vectors
 from tests.llm.support import lowest_reachable, with_clashing_columns
 from tests.support.comparison import assert_rows
@@ -31,7 +32,10 @@ def test_bound_never_rules_out_a_pair_that_reaches_the_threshold(n_dimensions):
         assert not possible[40:, 40:][cosines[40:, 40:] < threshold - 0.03].any()
 
 
-def test_groups_are_those_of_brute_force(spark, configure):
+def test_groups_are_those_of_brute_force(spark, configure, monkeypatch):
+    monkeypatch.setattr(tiles, "_ITEMS_PER_PART", 10)
+    monkeypatch.setattr(tiles, "_BATCHES_PER_FOREST", 1)
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     draw = np.random.default_rng(0)
     vectors, labels = draw.normal(size=(300, 5)), draw.choice([0, 0, 0, 1], 300)
