@@ -35,8 +35,8 @@ def list_files(spark: SparkSession, source: str) -> DataFrame:
     if not roots:
         raise FileNotFoundError(f"there is nothing at {source}")
     base = filesystem.path_of(filesystem.to_uri(spark, base_folder(spark, source))).rstrip("/") + "/"
-    rows = [(uri.rstrip("/"), filesystem.path_of(uri)[len(base) :], "", *status) for uri, *status in roots]
-    found = latest = spark.createDataFrame(pa.table(list(zip(*rows)), _ENTRIES.split()[::2]), _ENTRIES)
+    rows = [_entry(uri.rstrip("/"), filesystem.path_of(uri)[len(base) :], "", *status) for uri, *status in roots]
+    found = latest = spark.createDataFrame(pa.Table.from_pylist(rows))
     n_folders = sum(is_folder for _, is_folder, _ in roots)
     while n_folders:
         tasks = min(n_folders, spark.sparkContext.defaultParallelism)
@@ -90,10 +90,9 @@ def _entries_of(folder: dict) -> Iterator[dict]:
         listed = file_system.get_file_info(pyarrow.fs.FileSelector(path))
         entries = ((entry.base_name, not entry.is_file, entry.size or 0) for entry in listed)
     for name, is_folder, n_bytes in entries:
-        yield {
-            "file_uri": f"{folder['file_uri']}/{quote(name)}",
-            "file_path": posixpath.join(folder["file_path"], name),
-            "below_root": posixpath.join(folder["below_root"], name),
-            "is_folder": is_folder,
-            "n_bytes": n_bytes,
-        }
+        paths = (posixpath.join(folder[column], name) for column in ("file_path", "below_root"))
+        yield _entry(f"{folder['file_uri']}/{quote(name)}", *paths, is_folder, n_bytes)
+
+
+def _entry(uri: str, path: str, below_root: str, is_folder: bool, n_bytes: int) -> dict:
+    return {"file_uri": uri, "file_path": path, "below_root": below_root, "is_folder": is_folder, "n_bytes": n_bytes}
