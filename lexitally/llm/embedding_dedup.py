@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from lexitally.llm.tiles import merge_copies, tile_pairs, with_components
 from lexitally.operators.skew import join_lookup
+from lexitally.sources.scratch import materialize
 
 _LARGEST_CODE = 127
 # Far more than the rounding of the few single-precision operations that evaluate the bound.
@@ -25,7 +26,7 @@ _ROUNDING_SLACK = 1e-5
 _ROWS_PER_STEP = 128
 
 
-def group_similar_vectors(embeddings: DataFrame, threshold: float = 0.93, *, tile_size: int = 1536) -> DataFrame:
+def group_similar_vectors(embeddings: DataFrame, threshold: float = 0.93, *, tile_size: int = 8192) -> DataFrame:
     """``(vec_id, n_links, component_id, kept)`` for the rows ``(vec_id, embedding, label)``.
 
     Two vectors are linked if their labels and lengths are equal and their cosine is at least
@@ -35,10 +36,14 @@ def group_similar_vectors(embeddings: DataFrame, threshold: float = 0.93, *, til
     A vector links with nothing if its label is null, or if it is null, empty, zero or has a null
     or non-finite component. There is one result per distinct id: of rows that share an id, the
     greatest by label and vector stands for it. Rows without an id are left out.
+
+    Args:
+        tile_size: About the most vectors in a tile. A vector is shuffled once for every tile of its
+            label, and a task holds a few tiles, so lower this only for vectors of many dimensions.
     """
     if not -1 <= threshold <= 1:
         raise ValueError("a cosine lies between -1 and 1")
-    vectors = (
+    vectors = materialize(
         embeddings.where(F.col("vec_id").isNotNull())
         .groupBy(F.col("vec_id").cast("bigint").alias("vec_id"))
         .agg(F.max(F.struct("label", "embedding")).alias("row"))
