@@ -5,7 +5,7 @@ and only those that repeat are extended to twice their length, level by level, u
 survives or the full window is reached. A longer repeat is a union of full windows.
 
 Documents are shuffled once, into shards. At each level, a shard sends the fingerprints of its
-distinct candidates to buckets, and each bucket answers with one bit per fingerprint: whether
+distinct candidates to buckets, and each bucket answers with one flag per fingerprint: whether
 another shard sent it too. No positions travel, and a passage that a third of all documents
 share costs one fingerprint per window and shard.
 """
@@ -27,7 +27,9 @@ _MESSAGES = "bucket bigint, shard bigint, payload binary"
 _RESULT = f"doc_id bigint, n_words bigint, spans {SPANS}, text string"
 # Odd multipliers of two independent polynomial hashes modulo 2**64.
 _ROUTING_BASE, _PROOF_BASE = 0xD1342543DE82EF95, 0xF1357AEA2E62A9C5
-_SHARDS_PER_BUCKET = 4
+_LEAST_SHARD_BYTES = 128 << 10
+# Fewer buckets make for longer messages, and several to a task even out the tasks.
+_SHARDS_PER_BUCKET, _BUCKETS_PER_TASK = 4, 4
 
 
 def remove_repeated_passages(
@@ -48,14 +50,16 @@ def remove_repeated_passages(
 
     Args:
         first_window: The most words in a window of the first level.
-        shard_bytes: The mean amount of text that a task holds at once.
+        shard_bytes: The mean amount of text that a task holds at once, in about thirty times that
+            much memory. Beyond a terabyte, raise it as far as memory allows: once there are as many
+            buckets as a shard has words, every fingerprint travels as a row of its own.
     """
     lengths = window_lengths(window, first_window)
     texts = docs.select(F.col("doc_id").cast("bigint"), "text")
     n_bytes = texts.agg(F.sum(F.zeroifnull(F.octet_length("text")) + 8)).first()[0] or 0
     tasks = shuffle_partitions(docs.sparkSession)
-    n_shards = max(math.ceil(n_bytes / shard_bytes), tasks)
-    n_buckets = max(n_shards // _SHARDS_PER_BUCKET, tasks)
+    n_shards = max(math.ceil(n_bytes / shard_bytes), min(tasks, n_bytes // _LEAST_SHARD_BYTES), 1)
+    n_buckets = max(n_shards // _SHARDS_PER_BUCKET, min(n_shards, _BUCKETS_PER_TASK * tasks))
     # Every level reads this one shuffle again.
     shards = texts.withColumn("shard", F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_shards))).repartition("shard")
 
@@ -77,18 +81,14 @@ def window_lengths(window: int, first_window: int) -> list[int]:
 
 
 def _per_shard(shards: DataFrame, answers: DataFrame | None, step: Callable, schema: str) -> DataFrame:
-    def in_order(shard: pa.Table, its_answers: pa.Table | None) -> pa.Table:
-        # Shuffled rows arrive in any order, but every level must number a shard's words alike.
-        return step(shard.sort_by([("doc_id", "ascending"), ("text", "ascending")]), its_answers)
-
     if answers is None:
-        return shards.groupBy("shard").applyInArrow(lambda shard: in_order(shard, None), schema)
-    return shards.groupBy("shard").cogroup(answers.groupBy("shard")).applyInArrow(in_order, schema)
+        return shards.groupBy("shard").applyInArrow(lambda shard: step(shard, None), schema)
+    return shards.groupBy("shard").cogroup(answers.groupBy("shard")).applyInArrow(step, schema)
 
 
 def _asking(shorter: int | None, length: int, n_buckets: int, *, is_last: bool) -> Callable:
     def ask(shard: pa.Table, answers: pa.Table | None) -> pa.Table:
-        words = Words(shard["text"])
+        words = Words(_in_fixed_order(shard)["text"])
         hashes = words.hashes()
         windows = _WindowHashes(hashes, _ROUTING_BASE)
         is_candidate = words.remaining() >= length
@@ -110,7 +110,7 @@ def _asking(shorter: int | None, length: int, n_buckets: int, *, is_last: bool)
         messages = {
             "bucket": np.append(buckets.astype(np.int64), ~shard["shard"][0].as_py()),
             "shard": pa.repeat(shard["shard"][0], len(buckets) + 1),
-            "payload": pa.concat_arrays([payloads, pa.array([_pack(is_candidate)])]),
+            "payload": pa.concat_arrays([payloads, pa.array([np.packbits(is_candidate).tobytes()])]),
         }
         return pa.table(messages)
 
@@ -121,18 +121,18 @@ def _answering(*, is_last: bool) -> Callable:
     def answer(questions: pa.Table) -> pa.Table:
         if questions["bucket"][0].as_py() < 0:
             return questions
-        sent = [np.frombuffer(data, np.uint64 if is_last else np.uint32) for data in questions["payload"].to_pylist()]
-        fingerprints = np.concatenate(sent)
+        fingerprints = _payloads(questions, np.uint64 if is_last else np.uint32)
         distinct, n_shards = _distinct(fingerprints)
-        is_shared = _is_among(fingerprints, distinct[n_shards > 1])
-        bitmaps = [_pack(bits) for bits in np.split(is_shared, np.cumsum([len(part) for part in sent])[:-1])]
-        return questions.drop_columns("payload").append_column("payload", pa.array(bitmaps))
+        bounds = bounds_of(pc.binary_length(questions["payload"]).to_numpy()) // fingerprints.itemsize
+        flags = as_binary(_is_among(fingerprints, distinct[n_shards > 1]), bounds).cast(pa.binary())
+        return questions.drop_columns("payload").append_column("payload", flags)
 
     return answer
 
 
 def _cutting(window: int) -> Callable:
     def cut(shard: pa.Table, answers: pa.Table) -> pa.Table:
+        shard = _in_fixed_order(shard)
         words = Words(shard["text"])
         spans = Spans(words, _repeated(_WindowHashes(words.hashes(), _ROUTING_BASE), window, answers), window)
         columns = [shard["doc_id"], words.counts, spans.per_text(), spans.cut_out()]
@@ -141,6 +141,11 @@ def _cutting(window: int) -> Callable:
     return cut
 
 
+def _in_fixed_order(shard: pa.Table) -> pa.Table:
+    # Shuffled rows arrive in any order, but every level and every retry must number a shard's words alike.
+    return shard.sort_by([("doc_id", "ascending"), ("text", "ascending")])
+
+
 class _WindowHashes:
     """Prefix sums from which the polynomial hash of any run of words follows in constant time."""
 
@@ -155,24 +160,16 @@ class _WindowHashes:
 
 def _repeated(windows: _WindowHashes, length: int, answers: pa.Table) -> np.ndarray:
     """The first words of those candidates of a level that occur twice, in this shard or across shards."""
-    is_candidate, *is_shared = map(_unpack, answers.sort_by("bucket")["payload"].to_pylist())
-    firsts = np.flatnonzero(is_candidate)
-    if not len(firsts):
-        return firsts
+    answers = answers.sort_by("bucket")
+    firsts = np.flatnonzero(np.unpackbits(_payloads(answers[:1], np.uint8)))
     routes = windows.at(firsts, length)
-    # Buckets are ranges of the routing hash, so their answers line up with its distinct values.
+    # Buckets are ranges of the routing hash, so their flags line up with its distinct values.
     distinct, counts = _distinct(routes)
-    return firsts[_is_among(routes, distinct[np.concatenate(is_shared) | (counts > 1)])]
-
-
-def _pack(bits: np.ndarray) -> bytes:
-    """The number of padding bits, and then the bits eight to a byte."""
-    return bytes([-len(bits) % 8]) + np.packbits(bits).tobytes()
+    return firsts[_is_among(routes, distinct[_payloads(answers[1:], np.bool_) | (counts > 1)])]
 
 
-def _unpack(data: bytes) -> np.ndarray:
-    packed = np.frombuffer(data, np.uint8)[1:]
-    return np.unpackbits(packed, count=8 * len(packed) - data[0]).view(np.bool_)
+def _payloads(messages: pa.Table, dtype: type) -> np.ndarray:
+    return np.frombuffer(b"".join(messages["payload"].to_numpy()), dtype)
 
 
 def _distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -1,8 +1,10 @@
 import random
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
+from lexitally.llm import substring_dedup
 from lexitally.llm.substring_dedup import remove_repeated_passages, window_lengths
 from tests.llm.support import DOCS, ODD_TEXTS, docs_of, prose, with_clashing_columns
 from tests.support.comparison import assert_rows
@@ -47,5 +49,13 @@ def test_text_keeps_its_white_space_and_is_shuffled_once(spark):
     assert executed_plan(cleaned).count("ReusedExchange") == 3
 
 
+def test_rows_of_a_shard_may_arrive_in_another_order_at_each_level():
+    shard = pa.table({"doc_id": [1, 2, 3], "text": ["a b c", "x", "y z a b"], "shard": [0] * 3})
+    questions = substring_dedup._asking(None, 2, n_buckets=1, is_last=True)(shard, None)
+    answers = pa.concat_tables(map(substring_dedup._answering(is_last=True), [questions[:1], questions[1:]]))
+    cut = substring_dedup._cutting(2)(shard.take([1, 2, 0]), answers)
+    assert cut.sort_by("doc_id")["text"].to_pylist() == [" c", "x", "y z "]
+
+
 def test_empty_table(spark):
     assert remove_repeated_passages(docs_of(spark, [])).collect() == []
