@@ -12,6 +12,11 @@ def unused_name(rows: DataFrame, wanted: str) -> str:
     return wanted
 
 
+def document_key() -> Column:
+    """A join key for the columns ``doc_id`` and ``text``. It is never null, and tells apart texts that share an id."""
+    return F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
+
+
 def with_fields(rows: DataFrame, result: Column) -> DataFrame:
     """Add each field of a struct as a column, replacing any column of the same name."""
     name = unused_name(rows, "result")

@@ -13,12 +13,11 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lexitally.llm.tiles import merge_copies, tile_pairs, with_components
 from lexitally.operators.skew import join_lookup
-from lexitally.sources.scratch import materialize
 
 _LARGEST_CODE = 127
 # Far more than the rounding of the few single-precision operations that evaluate the bound.
@@ -34,8 +33,8 @@ def group_similar_vectors(embeddings: DataFrame, threshold: float = 0.93, *, til
     reachable over links, and the vector of that id is ``kept``.
 
     A vector links with nothing if its label is null, or if it is null, empty, zero or has a null
-    or non-finite component. There is one result per distinct id: of rows that share an id, the
-    greatest by label and vector stands for it. Rows without an id are left out.
+    or non-finite component. Every row gets a result and counts as a vector of its own, whatever its
+    id. A group in which no row has an id is named null, and all its rows are kept.
 
     Args:
         tile_size: About the most vectors in a tile. A vector is shuffled once for every tile of its
@@ -43,26 +42,23 @@ def group_similar_vectors(embeddings: DataFrame, threshold: float = 0.93, *, til
     """
     if not -1 <= threshold <= 1:
         raise ValueError("a cosine lies between -1 and 1")
-    vectors = materialize(
-        embeddings.where(F.col("vec_id").isNotNull())
-        .groupBy(F.col("vec_id").cast("bigint").alias("vec_id"))
-        .agg(F.max(F.struct("label", "embedding")).alias("row"))
-        .select("vec_id", "row.*")
-    )
+    vectors = embeddings.select("vec_id", "label", "embedding")
     is_finite = F.forall("embedding", lambda value: F.abs(value) < float("inf"))
     is_usable = F.col("label").isNotNull() & is_finite & F.exists("embedding", lambda value: value != 0)
     usable = vectors.where(is_usable)
 
     distinct = merge_copies(usable, "vec_id", ["label", "embedding"])
-    routed = distinct.withColumns({"n_dimensions": F.size("embedding"), "level": F.lit(0)})
+    routed = distinct.drop("lowest_id").withColumns({"n_dimensions": F.size("embedding"), "level": F.lit(0)})
     pairs = tile_pairs(routed, ["label", "n_dimensions"], tile_size)
-    grouped = with_components(distinct, pairs, partial(_above_threshold, threshold=threshold))
+    digested = distinct.select("id", "lowest_id", "n_copies", _digest())
+    grouped = with_components(digested, pairs, partial(_above_threshold, threshold=threshold))
 
     n_links = (F.col("n_linked") + F.col("n_copies") - 1).alias("n_links")
-    members = join_lookup(usable, grouped, ["label", "embedding"], weight="n_copies")
+    outcomes = grouped.select("digest", "n_copies", n_links, "component_id")
+    members = join_lookup(usable.select("vec_id", _digest()), outcomes, "digest", weight="n_copies")
     loners = vectors.where(~is_usable.eqNullSafe(True)).select("vec_id", F.lit(0), "vec_id")
-    everything = members.select("vec_id", n_links, "component_id").union(loners)
-    return everything.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+    everything = members.select("vec_id", "n_links", "component_id").union(loners)
+    return everything.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
 
 
 class QuantisedVectors:
@@ -98,6 +94,11 @@ class QuantisedVectors:
         return possible
 
 
+def _digest() -> Column:
+    """128 bits that stand for a label and a vector, so that results are joined back without shuffling vectors."""
+    return F.struct(*(F.xxhash64(F.lit(half), "label", "embedding").alias(half) for half in "ab")).alias("digest")
+
+
 def _above_threshold(left: pa.StructArray, right: pa.StructArray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
     ours, theirs = (
         QuantisedVectors(np.asarray(tile.field("embedding").flatten(), np.float64).reshape(len(tile), -1))

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lexitally.llm.columns import unused_name, with_fields
+from lexitally.llm.columns import document_key, unused_name, with_fields
 from lexitally.operators.skew import join_lookup
 from lexitally.sources.scratch import materialize, scratch_folder, scratch_scope
 
@@ -61,7 +61,7 @@ def drop_template_lines(docs: DataFrame, tree: TemplateTree = TemplateTree()) ->
     """
     key, drops, lines = (unused_name(docs, name) for name in ("document", "drops", "lines"))
     per_document = _lines_to_drop(docs, tree).toDF(key, drops)
-    joined = docs.join(per_document, _document_key() == F.col(key), "left").withColumn(lines, F.split("text", "\n"))
+    joined = docs.join(per_document, document_key() == F.col(key), "left").withColumn(lines, F.split("text", "\n"))
 
     def described(drop: Column) -> Column:
         template = _written_out(F.get(lines, drop["line_no"]), drop["kept_fields"], tree)
@@ -103,7 +103,7 @@ def _lines_to_drop(docs: DataFrame, tree: TemplateTree) -> DataFrame:
 
 def _parse(docs: DataFrame, tree: TemplateTree) -> DataFrame:
     """``(document, line_no, leaf, fields, shape)`` for each line that has tokens, with hashes for all text."""
-    lines = docs.select(_document_key().alias("document"), "text").select(
+    lines = docs.select(document_key().alias("document"), "text").select(
         "document", F.posexplode(F.split("text", "\n")).alias("line_no", "line")
     )
     tokenized = lines.where(F.col("line").rlike(r"\S")).withColumn("tokens", _tokens(F.col("line")))
@@ -145,11 +145,6 @@ def _templates(lines: DataFrame, tree: TemplateTree) -> DataFrame:
     return ranked.select("shape", "n_lines", template.alias("template"), bits.alias("kept_fields"))
 
 
-def _document_key() -> Column:
-    # With the text's hash, rows that share an id never get each other's line numbers.
-    return F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
-
-
 def _tokens(line: Column) -> Column:
     # A line without any plain word, such as a row of numbers, is data. It matches only its exact copies.
     has_variables = line.rlike(_VARIABLE_CHARACTER) & line.rlike(_PLAIN_WORD)

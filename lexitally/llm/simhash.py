@@ -15,12 +15,12 @@ from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from lexitally.functions.columns import ColumnOrName
-from lexitally.llm.columns import unused_name
+from lexitally.llm.columns import document_key, unused_name
 from lexitally.llm.tiles import merge_copies, tile_pairs, with_components
 from lexitally.llm.words import utf8_of
 from lexitally.operators.skew import join_lookup
@@ -55,9 +55,8 @@ def group_near_duplicates(
     """``(doc_id, fingerprint, component_id)``, the last being the lowest id reachable over links.
 
     Two documents are linked if their fingerprints differ in at most ``radius`` bits. All texts
-    without words have the fingerprint zero and so form one group. There is one result per
-    distinct id: of rows that share an id, the one whose text has the lowest hash stands for it.
-    Rows without an id cannot be named in a group and are left out.
+    without words have the fingerprint zero and so form one group. Every row gets a result and is
+    linked by its own text, whatever its id. A group in which no row has an id is named null.
 
     Args:
         tile_size: About the most fingerprints in a tile.
@@ -65,29 +64,27 @@ def group_near_duplicates(
     """
     if not 0 <= radius < 64 or shingle_words < 1:
         raise ValueError("the radius must be 0 to 63 bits, and a shingle at least one word")
-    hashed = docs.where(F.col("doc_id").isNotNull()).select(
-        F.col("doc_id").cast("bigint"),
-        F.xxhash64("text").alias("rank"),
-        fingerprint("text", shingle_words).alias("bits"),
-    )
-    fingerprints = materialize(hashed.groupBy("doc_id").agg(F.min_by("bits", "rank").alias("fingerprint")))
+    fingerprints = materialize(docs.select("doc_id", fingerprint("text", shingle_words).alias("fingerprint")))
     distinct = merge_copies(fingerprints, "doc_id", ["fingerprint"])
     width = min(64 // (radius + 1), math.ceil(math.log2(max(1.0, distinct.count() / group_size))))
     routed = distinct.select("*", F.bit_count("fingerprint").alias("level"), _bit_ranges(radius, width))
     pairs = tile_pairs(routed, ["range_no", "range_bits"], tile_size, reach=radius)
     grouped = with_components(distinct, pairs, partial(_within_radius, radius=radius))
-    members = join_lookup(fingerprints, grouped.drop("id", "n_linked"), "fingerprint", weight="n_copies")
-    return members.select("doc_id", "fingerprint", "component_id")
+    names = grouped.select("fingerprint", "n_copies", "component_id")
+    return join_lookup(fingerprints, names, "fingerprint", weight="n_copies").drop("n_copies")
 
 
 def drop_near_duplicates(docs: DataFrame, radius: int = 3, shingle_words: int = 3) -> DataFrame:
-    """One unchanged row of ``docs`` for each group of ``group_near_duplicates``: that of its lowest id."""
-    groups = group_near_duplicates(docs, radius, shingle_words)
-    firsts = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id")
-    place = unused_name(docs, "place")
-    among_repeats = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.xxhash64("text")))
-    kept = docs.join(firsts, docs["doc_id"] == firsts["doc_id"], "left_semi")
-    return kept.withColumn(place, among_repeats).where(F.col(place) == 1).drop(place)
+    """One unchanged row of ``docs`` for each group of ``group_near_duplicates``: that of its lowest id.
+
+    A row without an id stays only if its group has no other kind. Ties go to the lowest hash of the text.
+    """
+    precedence = F.struct(F.col("doc_id").isNull().alias("is_unnamed"), document_key().alias("document"))
+    groups = group_near_duplicates(docs.select(precedence.alias("doc_id"), "text"), radius, shingle_words)
+    key, first = unused_name(docs, "document"), unused_name(docs, "first")
+    firsts = groups.where(F.col("doc_id") == F.col("component_id")).select(F.col("doc_id").alias(first)).distinct()
+    distinct = docs.withColumn(key, precedence).dropDuplicates([key])
+    return distinct.join(firsts, F.col(key) == F.col(first), "left_semi").drop(key)
 
 
 def _fingerprint(text: bytes, shingle_words: int) -> bytes:

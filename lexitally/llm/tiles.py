@@ -26,8 +26,12 @@ _ROWS_PER_FOREST, _BATCHES_PER_FOREST = 1_000_000, 200
 
 
 def merge_copies(rows: DataFrame, id_column: str, content: Sequence[str]) -> DataFrame:
-    """One stored item ``(*content, id, n_copies)`` per distinct content, named by its lowest id."""
-    return materialize(rows.groupBy(*content).agg(F.min(id_column).alias("id"), F.count("*").alias("n_copies")))
+    """One stored item ``(*content, lowest_id, n_copies, id)`` per distinct content.
+
+    An item's ``id`` is a number of its own, so the ids of rows may repeat or be null.
+    """
+    merged = rows.groupBy(*content).agg(F.min(id_column).alias("lowest_id"), F.count("*").alias("n_copies"))
+    return materialize(merged.withColumn("id", F.monotonically_increasing_id()))
 
 
 def tile_pairs(items: DataFrame, group: Sequence[str], tile_size: int, reach: int = 0) -> DataFrame:
@@ -63,10 +67,11 @@ def tile_pairs(items: DataFrame, group: Sequence[str], tile_size: int, reach: in
 
 
 def with_components(items: DataFrame, pairs: DataFrame, compare: Comparison) -> DataFrame:
-    """Compare the tile pairs, and add ``component_id`` and ``n_linked`` to the merged items.
+    """Compare the tile pairs, and add ``root``, ``component_id`` and ``n_linked`` to the merged items.
 
-    A component is named by its lowest id. ``n_linked`` sums the copies of an item's direct
-    partners, once for every pair of tiles in which the two met.
+    ``root`` is one item of the component, and ``component_id`` the least of its items' ``lowest_id``.
+    ``n_linked`` sums the copies of an item's direct partners, once for every pair of tiles in which
+    the two met.
     """
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -82,9 +87,15 @@ def with_components(items: DataFrame, pairs: DataFrame, compare: Comparison) ->
     flattened = forests.coalesce(forests.count() // _ROWS_PER_FOREST + 1).mapInArrow(join_forests, _FOREST)
     components = connected_components(flattened.where(F.col("id") != F.col("lowest")).select("id", "lowest"))
     totals = forests.groupBy("id").agg(F.sum("n_linked").alias("n_linked"))
-    linked = totals.join(components.toDF("id", "component_id"), "id")
-    defaults = {"component_id": F.coalesce("component_id", "id"), "n_linked": F.zeroifnull("n_linked")}
-    return items.join(linked, "id", "left").withColumns(defaults)
+    linked = materialize(totals.join(components.toDF("id", "root"), "id").join(items.select("id", "lowest_id"), "id"))
+    names = linked.groupBy("root").agg(F.min("lowest_id").alias("component_id"), F.count("*").alias("n_items"))
+    named = join_lookup(linked.drop("lowest_id"), names, "root", weight="n_items").drop("n_items")
+    defaults = {
+        "root": F.coalesce("root", "id"),
+        "component_id": F.coalesce("component_id", "lowest_id"),
+        "n_linked": F.zeroifnull("n_linked"),
+    }
+    return items.join(named, "id", "left").withColumns(defaults)
 
 
 def _parts(left: pa.ListScalar, right: pa.ListScalar, is_diagonal: pa.BooleanScalar) -> Iterator[tuple]:

@@ -60,8 +60,15 @@ def test_threshold_is_sharp_and_odd_vectors_link_with_nothing(spark):
     alone = [(2, at_cosine(0.93 - 1e-12, -1), 1), (3, [1.0, 0.0, 0.0], 1), (4, [1.0, 0.0], 2)]
     alone += [(5, [1.0, 0.0], None), (6, [1.0, 0.0], None), *((no, vector, 1) for no, vector in enumerate(odd, 7))]
     rows = embeddings_of(spark, [*linked, *alone, linked[1], (None, [1.0, 0.0], 1)])
-    expected = [(0, 1, 0, True), (1, 1, 0, False), *((no, 0, no, True) for no, _, _ in alone)]
-    assert_rows(group_similar_vectors(rows), expected)
+    grouped = [(0, 3, 0, True), (1, 3, 0, False), (1, 3, 0, False), (None, 3, 0, False)]
+    assert_rows(group_similar_vectors(rows), [*grouped, *((no, 0, no, True) for no, _, _ in alone)])
+
+
+def test_vectors_that_share_an_id_keep_their_own_links(spark):
+    east, north, west = [1.0, 0.0], [0.0, 1.0], [-1.0, 0.0]
+    rows = [(1, east, 0), (5, [1.0, -0.0], 0), (5, north, 0), (9, [0.1, 2.0], 0), (None, west, 0), (None, None, 0)]
+    expected = [(1, 1, 1, True), (5, 1, 1, False), (5, 1, 5, True), (9, 1, 5, False), *[(None, 0, None, True)] * 2]
+    assert_rows(group_similar_vectors(embeddings_of(spark, rows)), expected)
 
 
 def test_empty_table(spark):

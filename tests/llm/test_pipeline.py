@@ -41,7 +41,7 @@ def test_each_stage_takes_effect_and_leaves_clean_documents_whole(spark, corpus,
     data_dir, bodies = corpus
     docs = with_clashing_columns(load_documents(spark, data_dir))
     *filters, (_, pack) = corpus_pipeline.STAGES
-    for (_, stage), expected_losses in zip(filters, [set(JUNK), set(), {NEAR_COPY, None}, {LEAK}], strict=True):
+    for (_, stage), expected_losses in zip(filters, [set(JUNK), set(), {NEAR_COPY}, {LEAK}], strict=True):
         kept = materialize(stage(spark, docs, data_dir))
         assert kept.dtypes == docs.dtypes
         before, after = ({row.doc_id for row in table.select("doc_id").collect()} for table in (docs, kept))
@@ -49,7 +49,8 @@ def test_each_stage_takes_effect_and_leaves_clean_documents_whole(spark, corpus,
         docs = kept
     assert docs.where("n_chars IS DISTINCT FROM length(text)").isEmpty()
 
-    pieces, tokenizer = sorted(pack(spark, docs, data_dir).collect()), Tokenizer.from_file(vocabulary)
+    pieces, tokenizer = pack(spark, docs, data_dir).orderBy("piece").collect(), Tokenizer.from_file(vocabulary)
+    assert {row.doc_id for row in pieces} - set(ODD) == {*CLEAN, None}
     for doc_id, body in bodies.items():
         ids = np.frombuffer(b"".join(row.ids for row in pieces if row.doc_id == doc_id), "<u4").tolist()
         assert tokenizer.decode(ids[:-1]) == (body if doc_id else f"{body}\nPage 0 of the archive")

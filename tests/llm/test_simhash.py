@@ -56,10 +56,23 @@ def test_items_within_reach_meet_once_and_a_hot_group_is_cut_into_tiles(spark):
     assert max(len(pair.left) for pair in pairs) <= 16
 
 
-def test_one_row_of_each_group_stays(spark):
-    rows = [(3, "a b c"), (2, "A  B C"), (2, "A  B C"), (5, None), (4, " "), (None, "no id"), (6, "p q"), (6, "r s")]
-    kept = sorted(drop_near_duplicates(with_clashing_columns(table_of(spark, DOCS, rows))).collect())
-    assert [row[:2] for row in kept] in ([(2, "A  B C"), (4, " "), (6, text)] for text in ("p q", "r s"))
+def test_rows_with_repeated_or_null_ids_are_each_linked_by_their_own_text(spark):
+    expected = [(2, "a b c", 2), (2, "a b c", 2), (6, "A B C", 2), (None, "a b c", 2), (6, "r s", 6), (7, "r s", 6)]
+    expected += [(None, "no id", None)]
+    groups = group_near_duplicates(table_of(spark, DOCS, [row[:2] for row in expected])).collect()
+    assert_rows(
+        [(doc_id, bits % 2**64, lowest) for doc_id, bits, lowest in groups],
+        [(doc_id, plain_fingerprint(text), lowest) for doc_id, text, lowest in expected],
+    )
+
+
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_one_row_of_each_group_stays(spark, configure, broadcast_limit):
+    configure("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
+    staying = [(2, "A  B C"), (4, " "), (6, "p q"), (6, "r s"), (None, "no id")]
+    going = [(3, "a b c"), (2, "A  B C"), (5, None), (6, "a b c"), (None, "no id"), (None, "p q")]
+    kept = drop_near_duplicates(with_clashing_columns(table_of(spark, DOCS, going + staying))).collect()
+    assert_rows([row[:2] for row in kept], staying)
     assert all(list(row[2:]) == CLASHING_NAMES for row in kept)
 
 
