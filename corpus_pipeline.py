@@ -28,7 +28,7 @@ def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the lowest id of each group of near duplicates, once. Rows without an id go."""
+    """Keep the lowest id of each group of near duplicates, once. A null id ranks last."""
     return drop_near_duplicates(docs, radius=3, shingle_words=3)
 
 
