@@ -3,15 +3,16 @@
 Fingerprints are compared exactly, tile against tile, by exclusive-or and bit counts. A tile holds
 fingerprints of one population count, and tiles whose counts differ beyond the radius never meet.
 
-That alone would leave half of all pairs. So a large corpus is first divided without losing a
-link: of ``radius + 1`` separate bit ranges, two linked fingerprints must agree in at least one,
-and only tiles that agree in a range are paired. The ranges widen as the corpus grows.
+That alone would leave half of all pairs. So the fingerprints are first divided without losing a
+link (Manku et al., 2007): of ``radius + k`` separate bit ranges, two linked fingerprints must agree
+in at least ``k``, and only tiles that agree in such a choice of ranges are paired. The ranges widen,
+and ``k`` rises, as the corpus grows, so the groups that agree by chance stay about the same size.
 """
 
 import math
 import re
 from functools import partial
-from itertools import repeat
+from itertools import combinations, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -60,15 +61,15 @@ def group_near_duplicates(
 
     Args:
         tile_size: About the most fingerprints in a tile.
-        group_size: About the most fingerprints that should agree in a bit range by chance.
+        group_size: About the most fingerprints that should agree in a choice of bit ranges by chance.
     """
     if not 0 <= radius < 64 or shingle_words < 1:
         raise ValueError("the radius must be 0 to 63 bits, and a shingle at least one word")
     fingerprints = materialize(docs.select("doc_id", fingerprint("text", shingle_words).alias("fingerprint")))
     distinct = merge_copies(fingerprints, "doc_id", ["fingerprint"])
-    width = min(64 // (radius + 1), math.ceil(math.log2(max(1.0, distinct.count() / group_size))))
-    routed = distinct.select("*", F.bit_count("fingerprint").alias("level"), _bit_ranges(radius, width))
-    pairs = tile_pairs(routed, ["range_no", "range_bits"], tile_size, reach=radius)
+    masks = routing_masks(distinct.count(), radius, group_size)
+    routed = distinct.select("id", "n_copies", "fingerprint", F.bit_count("fingerprint").alias("level"), _masked(masks))
+    pairs = tile_pairs(routed, ["mask_no", "masked_bits"], tile_size, reach=radius)
     grouped = with_components(distinct, pairs, partial(_within_radius, radius=radius))
     names = grouped.select("fingerprint", "n_copies", "component_id")
     return join_lookup(fingerprints, names, "fingerprint", weight="n_copies").drop("n_copies")
@@ -87,6 +88,23 @@ def drop_near_duplicates(docs: DataFrame, radius: int = 3, shingle_words: int =
     return distinct.join(firsts, F.col(key) == F.col(first), "left_semi").drop(key)
 
 
+def routing_masks(n_fingerprints: int, radius: int, group_size: int) -> list[int]:
+    """Bit masks, under at least one of which any two fingerprints within the radius are equal.
+
+    More masks can be wider and so make smaller groups, but a fingerprint joins a group for each.
+    The choice minimises masks times group size, counting no group as smaller than ``group_size``.
+    """
+
+    def cost(layout: tuple[int, int]) -> float:
+        n_agreeing, width = layout
+        return math.comb(radius + n_agreeing, n_agreeing) * max(n_fingerprints / 2 ** (n_agreeing * width), group_size)
+
+    layouts = [(k, width) for k in range(1, 65 - radius) for width in range(1, 64 // (radius + k) + 1)]
+    n_agreeing, width = min([(0, 0), *layouts], key=cost)
+    ranges = [((1 << width) - 1) << (number * width) for number in range(radius + n_agreeing)]
+    return [sum(chosen) for chosen in combinations(ranges, n_agreeing)]
+
+
 def _fingerprint(text: bytes, shingle_words: int) -> bytes:
     votes, n_shingles, words = np.zeros(64, np.int64), 0, []
     for stretch in _STRETCH.finditer(text):
@@ -100,10 +118,10 @@ def _fingerprint(text: bytes, shingle_words: int) -> bytes:
     return np.packbits(2 * votes > n_shingles).tobytes()
 
 
-def _bit_ranges(radius: int, width: int) -> Column:
-    starts = [number * width for number in range(radius + 1)] if width else [0]
-    ranges = [F.shiftrightunsigned("fingerprint", start).bitwiseAND((1 << width) - 1) for start in starts]
-    return F.posexplode(F.array(*ranges)).alias("range_no", "range_bits")
+def _masked(masks: list[int]) -> Column:
+    signed = np.array(masks, np.uint64).view(np.int64).tolist()
+    masked = [F.col("fingerprint").bitwiseAND(mask) for mask in signed]
+    return F.posexplode(F.array(*masked)).alias("mask_no", "masked_bits")
 
 
 def _within_radius(left: pa.StructArray, right: pa.StructArray, radius: int) -> tuple[np.ndarray, np.ndarray]:

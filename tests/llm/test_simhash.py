@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from lexitally.llm.simhash import drop_near_duplicates, group_near_duplicates
+from lexitally.llm import simhash
+from lexitally.llm.simhash import drop_near_duplicates, group_near_duplicates, routing_masks
 from lexitally.llm.tiles import tile_pairs
 from tests.llm.support import CLASHING_NAMES, DOCS, ODD_TEXTS, docs_of, lowest_reachable, prose, with_clashing_columns
 from tests.support.comparison import assert_rows
@@ -27,8 +28,20 @@ def brute_force(texts: dict[int, str | None], radius: int) -> list[tuple[int, in
     return [(doc_id, prints[doc_id], lowest) for doc_id, lowest in lowest_reachable(prints, links).items()]
 
 
-@pytest.mark.parametrize(("radius", "sizes"), [(3, {}), (6, {"tile_size": 4, "group_size": 20})])
-def test_groups_are_those_of_brute_force(spark, configure, radius, sizes):
+@pytest.mark.parametrize("n_fingerprints", [0, 10**5, 10**9, 10**11, 10**13])
+def test_masks_lose_no_link_and_keep_groups_small_at_any_size(n_fingerprints):
+    masks = routing_masks(n_fingerprints, radius=3, group_size=16_384)
+    differences = map(sum, combinations([1 << bit for bit in range(64)], 3))
+    assert all(any(difference & mask == 0 for mask in masks) for difference in differences)
+    assert len(masks) <= 20 and all(n_fingerprints >> mask.bit_count() <= 16_384 for mask in masks)
+
+
+@pytest.mark.parametrize(
+    ("radius", "sizes", "routed_as_if_times"),
+    [(3, {}, 1), (3, {}, 10**7), (3, {}, 10**11), (6, {"tile_size": 4, "group_size": 20}, 2)],
+)
+def test_groups_are_those_of_brute_force(spark, configure, monkeypatch, radius, sizes, routed_as_if_times):
+    monkeypatch.setattr(simhash, "routing_masks", lambda n, *rest: routing_masks(n * routed_as_if_times, *rest))
     configure("spark.sql.autoBroadcastJoinThreshold", "-1" if sizes else "10m")
     draw, texts = random.Random(radius), [*ODD_TEXTS, "One", "one  TWO", "a b c d", "a b " * 40_000]
     for _ in range(4):
