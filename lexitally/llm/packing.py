@@ -13,6 +13,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lexitally.llm.repeated_rows import number_repeats
 from lexitally.llm.token_ids import TextEncoder
 from lexitally.llm.words import as_binary, bounds_of, ranges, slices_by_size
 
@@ -40,7 +41,8 @@ def pack_documents(
 
     Documents are shuffled first, so that every task gets a mix of lengths even if copies
     or one source fill whole files, and a task that is run again packs the same way. Every row
-    is packed, repeated rows and null ids included. A null or empty text is ``end_id`` alone.
+    is packed, null ids included, and repeated rows spread over all tasks. A null or empty text
+    is ``end_id`` alone.
 
     Args:
         tokenizer_file: A ``tokenizers`` JSON file. Only the submitting machine needs it.
@@ -59,8 +61,8 @@ def pack_documents(
                 ids = [np.concatenate([encoder.encode(text or ""), end]) for text in batch["text"][rows].to_pylist()]
                 yield _placed(_pieces(batch["doc_id"][rows], ids, max_tokens), bins)
 
-    texts = docs.select(F.col("doc_id").cast("bigint"), F.make_valid_utf8("text").alias("text"))
-    return texts.repartition("doc_id", "text").sortWithinPartitions("doc_id", "text").mapInArrow(pack, _PIECES)
+    texts = number_repeats(docs.select(F.col("doc_id").cast("bigint"), F.make_valid_utf8("text").alias("text")))
+    return texts.repartition(*texts.columns).sortWithinPartitions("doc_id", "text").mapInArrow(pack, _PIECES)
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:

@@ -19,6 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lexitally.llm.repeated_rows import number_repeats
 from lexitally.llm.words import SPANS, Spans, Words, as_binary, bounds_of, scramble
 from lexitally.session import shuffle_partitions
 
@@ -42,8 +43,9 @@ def remove_repeated_passages(
     document. All occurrences go, the first included. ``spans`` lists the maximal removed runs as
     ``first_word``, from 0, and ``n_words``. The white space around them stays.
 
-    There is one result per input row, so repeated rows erase each other like any other copies,
-    and ids may be null. A null text counts as empty. A document is never split between shards.
+    There is one result per input row, and ids may be null. Repeated rows spread over all shards
+    and erase each other like any other copies. A null text counts as empty. A document is never
+    split between shards.
 
     No repeat is missed. Full windows are matched by a 64-bit hash within a bucket that another
     hash chose, so the chance of a false match is below 1e-12 per window at any size of corpus.
@@ -60,8 +62,9 @@ def remove_repeated_passages(
     tasks = shuffle_partitions(docs.sparkSession)
     n_shards = max(math.ceil(n_bytes / shard_bytes), min(tasks, n_bytes // _LEAST_SHARD_BYTES), 1)
     n_buckets = max(n_shards // _SHARDS_PER_BUCKET, min(n_shards, _BUCKETS_PER_TASK * tasks))
+    shard = F.pmod(F.xxhash64("doc_id", "text", "repeat_no"), F.lit(n_shards)).alias("shard")
     # Every level reads this one shuffle again.
-    shards = texts.withColumn("shard", F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_shards))).repartition("shard")
+    shards = number_repeats(texts).select("doc_id", "text", shard).repartition("shard")
 
     answers = None
     for shorter, length in zip([None, *lengths], lengths):
