@@ -100,7 +100,7 @@ def routing_masks(n_fingerprints: int, radius: int, group_size: int) -> list[int
         return math.comb(radius + n_agreeing, n_agreeing) * max(n_fingerprints / 2 ** (n_agreeing * width), group_size)
 
     layouts = [(k, width) for k in range(1, 65 - radius) for width in range(1, 64 // (radius + k) + 1)]
-    n_agreeing, width = min([(0, 0), *layouts], key=cost)
+    n_agreeing, width = min(layouts, key=cost)
     ranges = [((1 << width) - 1) << (number * width) for number in range(radius + n_agreeing)]
     return [sum(chosen) for chosen in combinations(ranges, n_agreeing)]
 

@@ -36,9 +36,13 @@ def test_masks_lose_no_link_and_keep_groups_small_at_any_size(n_fingerprints):
     assert len(masks) <= 20 and all(n_fingerprints >> mask.bit_count() <= 16_384 for mask in masks)
 
 
+def test_a_fingerprint_joins_four_groups_in_any_corpus_up_to_a_billion():
+    assert {len(routing_masks(10**power, radius=3, group_size=16_384)) for power in range(10)} == {4}
+
+
 @pytest.mark.parametrize(
     ("radius", "sizes", "routed_as_if_times"),
-    [(3, {}, 1), (3, {}, 10**7), (3, {}, 10**11), (6, {"tile_size": 4, "group_size": 20}, 2)],
+    [(3, {}, 1), (3, {}, 10**7), (3, {}, 10**11), (6, {"tile_size": 4, "group_size": 20}, 1)],
 )
 def test_groups_are_those_of_brute_force(spark, configure, monkeypatch, radius, sizes, routed_as_if_times):
     monkeypatch.setattr(simhash, "routing_masks", lambda n, *rest: routing_masks(n * routed_as_if_times, *rest))
