@@ -79,13 +79,24 @@ def drop_near_duplicates(docs: DataFrame, radius: int = 3, shingle_words: int =
     """One unchanged row of ``docs`` for each group of ``group_near_duplicates``: that of its lowest id.
 
     A row without an id stays only if its group has no other kind. Ties go to the lowest hash of the text.
+    The texts are shuffled once if some row is repeated or the rows that go are too many to broadcast,
+    and else not at all.
     """
     precedence = F.struct(F.col("doc_id").isNull().alias("is_unnamed"), document_key().alias("document"))
     groups = group_near_duplicates(docs.select(precedence.alias("doc_id"), "text"), radius, shingle_words)
-    key, first = unused_name(docs, "document"), unused_name(docs, "first")
-    firsts = groups.where(F.col("doc_id") == F.col("component_id")).select(F.col("doc_id").alias(first)).distinct()
-    distinct = docs.withColumn(key, precedence).dropDuplicates([key])
-    return distinct.join(firsts, F.col(key) == F.col(first), "left_semi").drop(key)
+    tallies = groups.groupBy("doc_id", (F.col("doc_id") != F.col("component_id")).alias("goes")).count()
+    is_repeated = F.col("count") > 1
+    surplus = materialize(tallies.where(F.col("goes") | is_repeated))
+
+    key, outranked = unused_name(docs, "document"), unused_name(docs, "outranked")
+    # Stored fields are nullable. Left to the join, this cast would hide how the rows are already partitioned.
+    distinct = docs.withColumn(key, precedence.cast(surplus.schema["doc_id"].dataType))
+    if not surplus.where(is_repeated).isEmpty():
+        distinct = distinct.dropDuplicates([key])
+    going = surplus.where("goes").select(F.col("doc_id").alias(outranked))
+    # An anti join could be moved ahead of the removal of repeats, and would then need a shuffle of its own.
+    marked = distinct.join(going, F.col(key) == F.col(outranked), "left")
+    return marked.where(F.col(outranked).isNull()).drop(key, outranked)
 
 
 def routing_masks(n_fingerprints: int, radius: int, group_size: int) -> list[int]:

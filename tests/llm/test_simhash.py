@@ -13,6 +13,7 @@ from lexitally.llm.tiles import tile_pairs
 from tests.llm.support import CLASHING_NAMES, DOCS, ODD_TEXTS, docs_of, lowest_reachable, prose, with_clashing_columns
 from tests.support.comparison import assert_rows
 from tests.support.datasets import table_of
+from tests.support.plans import executed_nodes
 
 
 def plain_fingerprint(text: str | None) -> int:
@@ -93,5 +94,21 @@ def test_one_row_of_each_group_stays(spark, configure, broadcast_limit):
     assert all(list(row[2:]) == CLASHING_NAMES for row in kept)
 
 
+@pytest.mark.parametrize(
+    ("broadcast_limit", "n_repeats", "n_shuffles"), [("10m", 0, 0), ("-1", 0, 1), ("10m", 500, 1), ("-1", 500, 1)]
+)
+def test_dropping_shuffles_texts_at_most_once_and_thins_repeats_first(
+    spark, configure, broadcast_limit, n_repeats, n_shuffles
+):
+    configure("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
+    staying = [(1, "a b c"), (3, "p q")]
+    kept = drop_near_duplicates(table_of(spark, DOCS, [*staying, (2, "A B C"), *[staying[1]] * n_repeats]))
+    shuffles = [node for node in executed_nodes(kept) if node.nodeName() == "Exchange"]
+    of_texts = [node for node in shuffles if "string" in node.schema().simpleString()]
+    assert len(of_texts) == n_shuffles
+    assert all(node.metrics().apply("shuffleRecordsWritten").value() < 100 for node in of_texts)
+    assert_rows(kept, staying)
+
+
 def test_empty_table(spark):
     assert group_near_duplicates(docs_of(spark, [])).collect() == []
