@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from lexitally.llm.columns import unused_name, with_fields
 from lexitally.llm.pii_entities import Mention, find_mentions
 from lexitally.llm.surrogates import spelled_like, surrogate
+from lexitally.operators.skew import Salting
 from lexitally.sources.scratch import materialize, scratch_folder, scratch_scope
 
 _ENTITY = pa.struct([("kind", pa.string()), ("value", pa.string())])
@@ -93,9 +94,13 @@ def _retries_by_document(docs: DataFrame, key: bytes) -> DataFrame:
     with scratch_scope(docs.sparkSession):
         listed = docs.select(F.xxhash64("doc_id", "text"), distinct_entities(F.make_valid_utf8("text")))
         found = materialize(listed.toDF("document", "entities").select("document", F.inline("entities")))
-        retried = assign_surrogates(materialize(found.select("kind", "value").distinct()), key).where("attempt > 0")
+        entities = materialize(found.groupBy("kind", "value").count())
+        retried = assign_surrogates(entities, key).where("attempt > 0")
+        # An entity that many documents mention would fill one task of the join even if it never collided.
+        salting = Salting.find(entities, ["kind", "value"], weight="count")
+        affected = salting.spread(found).join(salting.replicate(retried), salting.join_columns)
         retries = F.collect_set(F.struct("kind", "value", "attempt")).alias("retries")
-        return materialize(found.join(retried, ["kind", "value"]).groupBy("document").agg(retries), result)
+        return materialize(affected.groupBy("document").agg(retries), result)
 
 
 def _rewritten(key: bytes, text: str, mentions: list[Mention], attempts: dict) -> tuple[str, list[tuple]]:
