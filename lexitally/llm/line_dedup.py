@@ -31,8 +31,7 @@ class TemplateTree:
     Attributes:
         min_documents: In how many documents a template must occur.
         leading_tokens: How many tokens, after their number, choose a line's leaf.
-        similarity: The least share of a line's fields that its template keeps.
-        max_fields: A field is one token, but a longer line is cut into this many even runs of tokens.
+        similarity: The least share of a line's fields that its template keeps. Every token is a field.
         keep_first: Whether a template's lines stay in the lowest ``doc_id`` that has them. Without
             this, a document that was copied often enough would vanish from the corpus altogether.
     """
@@ -40,12 +39,11 @@ class TemplateTree:
     min_documents: int = 5
     leading_tokens: int = 2
     similarity: float = 0.7
-    max_fields: int = 16
     keep_first: bool = True
 
     def __post_init__(self) -> None:
-        if not (0 < self.similarity <= 1 and 1 <= self.max_fields < 32):
-            raise ValueError("similarity must be above 0 and at most 1, and max_fields 1 to 31")
+        if not 0 < self.similarity <= 1:
+            raise ValueError("similarity must be above 0 and at most 1")
 
 
 def drop_template_lines(docs: DataFrame, tree: TemplateTree = TemplateTree()) -> DataFrame:
@@ -64,7 +62,7 @@ def drop_template_lines(docs: DataFrame, tree: TemplateTree = TemplateTree()) ->
     joined = docs.join(per_document, document_key() == F.col(key), "left").withColumn(lines, F.split("text", "\n"))
 
     def described(drop: Column) -> Column:
-        template = _written_out(F.get(lines, drop["line_no"]), drop["kept_fields"], tree)
+        template = _written_out(F.get(lines, drop["line_no"]), drop["kept_fields"])
         return F.struct(drop["line_no"].alias("line_no"), template.alias("template"))
 
     staying = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col(drops)["line_no"])
@@ -107,15 +105,8 @@ def _parse(docs: DataFrame, tree: TemplateTree) -> DataFrame:
         "document", F.posexplode(F.split("text", "\n")).alias("line_no", "line")
     )
     tokenized = lines.where(F.col("line").rlike(r"\S")).withColumn("tokens", _tokens(F.col("line")))
-    n_tokens = F.size("tokens")
-    n_fields = F.least(n_tokens, F.lit(tree.max_fields))
-
-    def field_hash(number: Column) -> Column:
-        start, end = (F.ceil(bound * n_tokens.cast("double") / n_fields).cast("int") for bound in (number, number + 1))
-        return F.hash(F.slice("tokens", start + 1, end - start))
-
-    leaf = F.xxhash64(n_tokens, F.slice("tokens", 1, tree.leading_tokens))
-    fields = F.transform(F.sequence(F.lit(0), n_fields - 1), field_hash)
+    leaf = F.xxhash64(F.size("tokens"), F.slice("tokens", 1, tree.leading_tokens))
+    fields = F.transform("tokens", lambda token: F.hash(token))
     parsed = tokenized.select("document", "line_no", leaf.alias("leaf"), fields.alias("fields"))
     return parsed.withColumn("shape", F.xxhash64("leaf", "fields"))
 
@@ -125,11 +116,11 @@ def _templates(lines: DataFrame, tree: TemplateTree) -> DataFrame:
 
     A field's support is the number of lines in its leaf that have the same value in the same
     place. A line keeps its best supported fields, as many as the similarity asks for, and any
-    that tie with those. ``kept_fields`` has one bit for each.
+    that tie with those. ``kept_fields`` lists their places in ascending order.
     """
     leaves = lines.groupBy("leaf").agg(F.count("*").alias("size")).where(F.col("size") >= tree.min_documents)
-    shapes = lines.groupBy("leaf", "fields", "shape").agg(F.count("*").alias("n_lines"))
-    crowded = materialize(join_lookup(shapes, leaves, "leaf", weight="size").drop("size"))
+    in_large_leaves = join_lookup(lines, leaves, "leaf", weight="size")
+    crowded = materialize(in_large_leaves.groupBy("leaf", "fields", "shape").agg(F.count("*").alias("n_lines")))
     cells = crowded.withColumn("n_needed", F.ceil(F.round(F.size("fields") * tree.similarity, 9)).cast("int"))
     cells = cells.select("shape", "n_lines", "n_needed", "leaf", F.posexplode("fields").alias("place", "value"))
     cells = cells.select("shape", "n_lines", "n_needed", "place", F.xxhash64("leaf", "place", "value").alias("cell"))
@@ -140,9 +131,9 @@ def _templates(lines: DataFrame, tree: TemplateTree) -> DataFrame:
     ranked = shared.groupBy("shape", "n_lines", "n_needed").agg(best_first).where(F.size("cells") >= F.col("n_needed"))
     least_support = F.get("cells", F.col("n_needed") - 1)["support"]
     kept = F.filter("cells", lambda cell: cell["support"] >= least_support)
-    bits = F.aggregate(kept["place"], F.lit(0), lambda so_far, place: so_far + _bit(place))
+    places = F.sort_array(kept["place"])
     template = F.xxhash64(F.sort_array(kept["cell"]))
-    return ranked.select("shape", "n_lines", template.alias("template"), bits.alias("kept_fields"))
+    return ranked.select("shape", "n_lines", template.alias("template"), places.alias("kept_fields"))
 
 
 def _tokens(line: Column) -> Column:
@@ -152,17 +143,15 @@ def _tokens(line: Column) -> Column:
     return F.regexp_extract_all(masked, F.lit(r"\S+"), 0)
 
 
-def _written_out(line: Column, kept_fields: Column, tree: TemplateTree) -> Column:
+def _written_out(line: Column, kept_fields: Column) -> Column:
     def template(tokens: Column) -> Column:
-        def generalised(token: Column, place: Column) -> Column:
-            field = F.floor(place.cast("double") * F.least(F.size(tokens), F.lit(tree.max_fields)) / F.size(tokens))
-            return F.when(kept_fields.bitwiseAND(_bit(field.cast("int"))) != 0, token).otherwise(WILDCARD)
+        # Filling the gaps between kept places takes linear time, unlike searching them for every token.
+        def after_its_gap(place: Column, number: Column) -> Column:
+            previous = F.coalesce(F.get(kept_fields, number - 1), F.lit(-1))
+            return F.concat(F.repeat(F.lit(f"{WILDCARD} "), place - previous - 1), F.get(tokens, place))
 
-        return F.array_join(F.transform(tokens, generalised), " ")
+        last_gap = F.repeat(F.lit(f" {WILDCARD}"), F.size(tokens) - F.array_max(kept_fields) - 1)
+        return F.concat(F.array_join(F.transform(kept_fields, after_its_gap), " "), last_gap)
 
     # Passing the tokens through a list of one computes them once instead of once per token.
     return F.transform(F.array(_tokens(line)), template)[0]
-
-
-def _bit(place: Column) -> Column:
-    return F.call_function("shiftleft", F.lit(1), place)

@@ -16,10 +16,7 @@ def cells_of(line: str, tree: TemplateTree) -> list[tuple]:
     tokens = re.findall(r"[^ \t-\r]+", line)
     masked = ["<*>" if re.search("[0-9@/]", token) else token for token in tokens]
     tokens = masked if any(letter.isalpha() for token in masked for letter in token) else tokens
-    fields = defaultdict(tuple)
-    for place, token in enumerate(tokens):
-        fields[place * min(len(tokens), tree.max_fields) // len(tokens)] += (token,)
-    return [(len(tokens), *tokens[: tree.leading_tokens], *field) for field in fields.items()]
+    return [(len(tokens), *tokens[: tree.leading_tokens], *field) for field in enumerate(tokens)]
 
 
 def brute_force(texts: list[str], tree: TemplateTree) -> list[tuple]:
@@ -51,7 +48,24 @@ def test_variable_fields_are_generalised_and_prose_stays(spark):
     assert not re.search("Python|Arrow|Pandas", executed_plan(cleaned))
 
 
-@pytest.mark.parametrize("tree", [TemplateTree(), TemplateTree(3, 1, similarity=0.6, max_fields=3, keep_first=False)])
+def test_similarity_counts_single_tokens_in_lines_of_any_length(spark):
+    draw = random.Random(1)
+
+    def varied(words: list[str], n_variable: int, value: str) -> str:
+        places = set(range(len(words) - 1, 1, -3)[:n_variable])
+        return " ".join(value if place in places else word for place, word in enumerate(words))
+
+    # Up to three tokens in ten may vary. The last line has one more, so it stays.
+    sizes = [(17, 5), (40, 12), (208, 5), (5000, 1500), (200, 61)]
+    patterns = [(prose(draw, n_words).split(), n_variable) for n_words, n_variable in sizes]
+    texts = ["\n".join(varied(*pattern, name) for pattern in patterns) for name in "UVWXYZ"]
+    first, *later = sorted(drop_template_lines(docs_of(spark, texts)).collect())
+    assert [len(row.dropped) for row in (first, *later)] == [0, 4, 4, 4, 4, 4]
+    templates = [(line_no, varied(*pattern, "<*>")) for line_no, pattern in enumerate(patterns[:-1])]
+    assert all((row.clean_text, row.dropped) == (row.text.split("\n")[-1], templates) for row in later)
+
+
+@pytest.mark.parametrize("tree", [TemplateTree(), TemplateTree(3, 1, similarity=0.6, keep_first=False)])
 def test_dropped_lines_are_those_of_brute_force(spark, configure, tree):
     configure("spark.sql.autoBroadcastJoinThreshold", "10m" if tree.keep_first else "-1")
     draw = random.Random(3)
