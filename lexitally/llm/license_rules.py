@@ -5,11 +5,15 @@ from typing import NamedTuple
 # From the freest terms to the strictest.
 CATEGORIES = ("public_domain", "permissive", "copyleft", "unknown", "restricted", "proprietary")
 
-# Only a sentence that holds one of these is looked at. Every known sentence must do so.
-CUES = (
-    r"(?i)licen[cs]|copyright|rights[\W_]++reserved|public[\W_]++domain|commons|cc[\W_]?(?:by|0)"
-    r"|permission|redistribut|advertising|misrepresented"
+# The short names are bounded by hand, because \b would take an underscore for part of the word.
+_LICENSE_WORDS = (
+    r"licen[cs]|copyright|rights[\W_]++reserved|public[\W_]++domain|commons|cc[\W_]*+(?:by|0)"
+    r"|permission|redistribut|advertising|endorse|misrepresented"
+    r"|gpl|apache|bsd|(?<![a-z0-9])(?:mpl|isc)(?![a-z0-9])"
 )
+# Only a sentence that holds one of these is looked at. That must change no result, so every
+# alternative of every known sentence holds one, however it is punctuated.
+CUES = rf"(?i){_LICENSE_WORDS}|later"
 
 # A licence must be granted, not merely mentioned, and a sentence that denies the grant is passed over.
 GRANT = r"(?:^license|\b(?:under|subject to|governed by|covered by|license identifier)) (?:\w++ ){0,14}?"
@@ -55,7 +59,8 @@ SENTENCES = {
     "LGPL_3": _gnu("lesser general", "lgpl", "3"),
     "GPL_2": _gnu(_GENERAL, "gpl", "2"),
     "GPL_3": _gnu(_GENERAL, "gpl", "3"),
-    "OR_LATER": r"\bany later version\b|\bor later\b",
+    # "Or later" is common in prose. It counts where it continues the sentence before, or stands in one about licensing.
+    "OR_LATER": rf"\bany later version\b|^or later\b|^(?=.*\bor later\b).*(?:{_LICENSE_WORDS})",
     "CC_BY_NC_SA": _commons(" non ?commercial share ?alike", " nc sa"),
     "CC_BY_NC_ND": _commons(r" non ?commercial no ?deriv\w*+", " nc nd"),
     "CC_BY_NC": _commons(" non ?commercial", " nc"),

@@ -2,6 +2,7 @@
 
 import re
 
+from lexitally.llm.license_rules import SENTENCES
 from lexitally.llm.licenses import keep_licensed, scan_licenses
 from tests.llm.support import CLASHING_NAMES, DOCS, ODD_TEXTS, docs_of, with_clashing_columns
 from tests.support.comparison import assert_rows
@@ -47,6 +48,54 @@ NOTICES = {
     "Licensed under the Frobnicator Terms.": (["Unknown"], "unknown"),
     "The MIT License is popular. She lost her driving licence.": ([], "none"),
     "This file is not licensed under the MIT License.": ([], "none"),
+    "This program is released under the GNU GPL v3.": (["GPL-3.0-only"], "copyleft"),
+    "Released under AGPLv3.": (["AGPL-3.0-only"], "copyleft"),
+    "Distributed under Apache 2.0.": (["Apache-2.0"], "permissive"),
+    "Available under BSD 3-Clause.": (["BSD-3-Clause"], "permissive"),
+    "Subject to MPL 2.0.": (["MPL-2.0"], "copyleft"),
+    "Released under GPLv2 or later.": (["GPL-2.0-or-later"], "copyleft"),
+    "Released under GPLv2. You may also choose any later version.": (["GPL-2.0-or-later"], "copyleft"),
+    "Released under GPLv2. It needs Python 3 or later.": (["GPL-2.0-only"], "copyleft"),
+    "Apache runs on BSD. The GPL v3 is long.": ([], "none"),
+}
+
+# For each known sentence, a wording of every alternative of its pattern, with no word to spare.
+WORDINGS = {
+    **{name: [pattern] for name, pattern in SENTENCES.items() if re.fullmatch("[a-z ]+", pattern)},
+    "ISC_PERMISSION": [
+        f"permission to use copy modify {joined} distribute this software for any purpose with or"
+        for joined in ("and", "and or")
+    ],
+    "BSD_SOURCE": [f"redistributions of source code must retain {a} copyright notice" for a in ("the", "the above")],
+    "BSD_BINARY": [f"redistributions in binary form must reproduce {a} copyright notice" for a in ("the", "the above")],
+    "UNENCUMBERED": ["free and unencumbered software released into the public domain", "under unlicense"],
+    "CC_ZERO": ["under cc0", "under cc 0", "under creative commons zero"],
+    "PUBLIC_DOMAIN": [
+        f"{verb} the public domain" for verb in ("is in", "are in", "placed in", "released into", "dedicated to")
+    ],
+    "MIT": [
+        *(f"under {name} license" for name in ("mit", "mit style")),
+        *(f"{grant} mit" for grant in ("license", "license identifier", "licensed under")),
+    ],
+    "ISC": [f"{a} isc" for a in ("license", "under", "subject to", "governed by", "covered by", "license identifier")],
+    "APACHE_2": ["under apache 2", "under apache v2", "under apache software license version 2"],
+    "BSD_3": ["under bsd 3 clause", "under 3 clause bsd", "under new bsd"],
+    "BSD_2": ["under bsd 2 clause", "under 2 clause bsd", "under simplified bsd"],
+    "MPL_2": ["under mpl 2", "under mpl v2", "under mozilla public license version 2"],
+    "AGPL_3": ["under agpl 3", "under agplv3", "under affero general public license version 3"],
+    "LGPL_2_1": ["under lgpl 2 1", "under lgplv2 1", "under lesser general public license version 2 1"],
+    "LGPL_3": ["under lgpl 3", "under lgplv3", "under lesser general public license version 3"],
+    "GPL_2": ["under gpl 2", "under gplv2", "under general public license version 2"],
+    "GPL_3": ["under gpl 3", "under gplv3", "under general public licence version 3"],
+    "OR_LATER": ["any later version", "or later", "gpl 3 or later"],
+    "CC_BY_NC_SA": ["under cc by nc sa", "under creative commons attribution noncommercial sharealike"],
+    "CC_BY_NC_ND": ["under cc by nc nd", "under creative commons attribution non commercial no derivatives"],
+    "CC_BY_NC": ["under cc by nc", "under creative commons attribution noncommercial"],
+    "CC_BY_ND": ["under cc by nd", "under creative commons attribution noderivs"],
+    "CC_BY_SA": ["under cc by sa", "under creative commons attribution share alike"],
+    "CC_BY": ["under cc by", "under creative commons attribution"],
+    "RIGHTS_RESERVED": ["all rights reserved"],
+    "THE_LICENSE": ["under the license", "of this license", "with the license", "see the license"],
 }
 
 
@@ -57,6 +106,27 @@ def test_notices_are_named_by_their_sentences_in_order(spark):
     assert scanned[MIT_START + MIT_NOTICE].sentence_ids == ["MIT_PERMISSION", "MIT_KEEP_NOTICE"]
 
 
+def test_cues_hide_no_known_sentence(spark, monkeypatch):
+    assert WORDINGS.keys() == SENTENCES.keys()
+    cases = [
+        (name, gap + cased(wording).replace(" ", gap) + gap)
+        for name, wordings in WORDINGS.items()
+        for wording in wordings
+        for gap in (" ", "_", " - ", "\n * ", "\N{NO-BREAK SPACE}")
+        for cased in (str.lower, str.upper)
+    ]
+    docs = docs_of(spark, [text for _, text in cases])
+    with_cues = sorted(scan_licenses(docs).collect())
+    assert [(name, text) for (name, text), row in zip(cases, with_cues) if name not in row.sentence_ids] == []
+    monkeypatch.setattr("lexitally.llm.licenses.CUES", "")
+    assert with_cues == sorted(scan_licenses(docs).collect())
+
+
+def test_copyleft_granted_by_its_short_name_is_not_kept(spark):
+    texts = ["Released under AGPLv3.", "Subject to MPL 2.0.", "Distributed under Apache 2.0."]
+    assert_rows(keep_licensed(docs_of(spark, texts)), [(2, texts[2])])
+
+
 def test_odd_rows_declare_nothing(spark):
     rows = [*enumerate(ODD_TEXTS), (None, "a"), (None, "a")]
     scanned = scan_licenses(with_clashing_columns(table_of(spark, DOCS, rows), "licenses"))
