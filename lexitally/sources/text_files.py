@@ -1,4 +1,4 @@
-"""Reading raw text files as lines, once or as a stream.
+"""Reading raw text files as lines.
 
 Files whose name starts with ``_`` or a dot are skipped, and all others are read, whatever their
 folders are called. ``.gz`` and ``.bz2`` files are decompressed, and a damaged one fails the job.
@@ -10,7 +10,6 @@ archives or, in the case of bzip2, overlook their damage, so those are read by `
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
 from lexitally.functions.columns import ColumnOrName, as_column
 from lexitally.sources import filesystem
@@ -47,12 +46,6 @@ def read_positioned_text(spark: SparkSession, source: str) -> DataFrame:
     return read_listed_files(files.select("file_path", file_id, "file_uri", "n_bytes")).drop("file_uri")
 
 
-def watch_ordinary_text(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
-    """Stream ``(file_uri, line)`` from the files that land in a folder or glob, except ``list_unusual_files``."""
-    reader = spark.readStream.option("maxFileAge", ANY_FILE_AGE)
-    return _ordinary_lines(reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader, source)
-
-
 def list_unusual_files(spark: SparkSession, source: str) -> DataFrame:
     """``(file_uri, n_bytes)`` for the visible files of a source that are not left to Spark's reader."""
     name = F.substring_index("file_path", "/", -1)
@@ -102,7 +95,7 @@ def relative_path(spark: SparkSession, file_uri: ColumnOrName, folder: str) -> C
     return F.substr(path, F.lit(len(prefix) + 1))
 
 
-def _ordinary_lines(reader: DataFrameReader | DataStreamReader, source: str) -> DataFrame:
+def _ordinary_lines(reader: DataFrameReader, source: str) -> DataFrame:
     # Spark skips most hidden names by itself, but not those that hold an equals sign.
     name = F.col("_metadata.file_name")
     text = reader.options(**_READ_EVERYTHING).text(source).where(~is_hidden(name) & ~name.rlike(_UNUSUAL_NAME))

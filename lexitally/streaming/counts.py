@@ -11,10 +11,13 @@ from lexitally.functions.text import split_words
 from lexitally.operators.aggregates import count_by_key, count_with_holders
 from lexitally.operators.pairs import complete_pairs
 from lexitally.operators.tokens import explode_tokens, explode_words
+from lexitally.sources import filesystem
 from lexitally.sources.file_lines import read_listed_files
-from lexitally.sources.scratch import scratch_scope
+from lexitally.sources.listing import list_files
+from lexitally.sources.scratch import materialize, scratch_scope
 from lexitally.sources.store import Draft, Store, Table
-from lexitally.sources.text_files import list_unusual_files, relative_path, watch_ordinary_text
+from lexitally.sources.text_files import is_hidden, relative_path
+from lexitally.streaming.inputs import watch_table
 from lexitally.streaming.sink import start_into_store
 
 WORD_COUNTS = Table("word_counts", "word string, cnt bigint", merge={"cnt": F.sum})
@@ -22,7 +25,7 @@ DISTINCT_LINE_COUNTS = Table(
     "distinct_line_counts", "word string, cnt bigint, n_lines bigint", merge={"cnt": F.sum, "n_lines": F.sum}
 )
 FOLDER_COUNTS = Table("folder_counts", "folder string, word string, cnt bigint", merge={"cnt": F.sum})
-UNUSUAL_FILES_COUNTED = Table("unusual_files_counted", "file_uri string")
+FILES_COUNTED = Table("files_counted", "file_uri string")
 HISTOGRAM = Table("histogram", "freq bigint, n_words bigint", merge={"n_words": F.sum}, drop_zeros=True)
 # Totals are stored wide, so that one which leaves 64 bits between batches can still come back.
 WEIGHT_TOTALS = Table(
@@ -82,24 +85,35 @@ def watch_folder(
     """Count the words of the raw files that land below a folder into ``FOLDER_COUNTS``, by subfolder.
 
     This returns once all files so far are counted, or with ``pause_seconds`` looks again forever.
-    Spark's file stream brings the ordinary files. The others are found by listing the folder, and
-    the store remembers them together with their counts.
+    A file stream on the folder itself would hold every file's name and status in one process. So
+    tasks list the folder and write the new names to tables under ``arrivals`` in the store, and
+    the stream runs over those. The store remembers the files together with their counts.
     """
-
-    def count(draft: Draft, lines: DataFrame) -> None:
-        subfolder = F.regexp_extract(relative_path(spark, "file_uri", folder), "(?s)^(.*)/", 1).alias("folder")
-        draft.merge(FOLDER_COUNTS, explode_words(lines.select(subfolder, "line"), "folder").withColumn("cnt", F.lit(1)))
-
-    def count_unusual(draft: Draft) -> None:
-        count(draft, read_listed_files(unusual))
-        draft.merge(UNUSUAL_FILES_COUNTED, unusual.select("file_uri"))
+    arrivals = f"{store.root}/arrivals"
+    if filesystem.exists(spark, f"{store.root}/_checkpoint") and not filesystem.exists(spark, arrivals):
+        raise ValueError(f"{store.root} does not list the files that it has counted; count into a new store")
+    filesystem.make_folder(spark, arrivals)
+    subfolder = F.regexp_extract(relative_path(spark, "file_uri", folder), "(?s)^(.*)/", 1)
+
+    def not_counted(files: DataFrame) -> DataFrame:
+        return files.join(store.read(FILES_COUNTED).hint("merge"), "file_uri", "left_anti")
+
+    def count(draft: Draft, announced: DataFrame) -> None:
+        # After a stop, a file may be announced twice, or have been repaired or taken away meanwhile.
+        files = materialize(not_counted(waiting.join(announced.hint("merge"), "file_uri", "left_semi")))
+        lines = read_listed_files(files.withColumn("folder", subfolder))
+        draft.merge(FOLDER_COUNTS, explode_words(lines, "folder").withColumn("cnt", F.lit(1)))
+        draft.merge(FILES_COUNTED, files.select("file_uri"))
 
     while True:
-        start_into_store(watch_ordinary_text(spark, folder, files_per_batch), store, count).awaitTermination()
         with scratch_scope(spark):
-            unusual = list_unusual_files(spark, folder).join(store.read(UNUSUAL_FILES_COUNTED), "file_uri", "left_anti")
-            if not unusual.isEmpty():
-                store.apply(None, count_unusual)
+            visible = list_files(spark, folder).where(~is_hidden("file_path"))
+            waiting = materialize(not_counted(visible.select("file_uri", "n_bytes")))
+            if not waiting.isEmpty():
+                names = waiting.select("file_uri").write.option("maxRecordsPerFile", files_per_batch or 0)
+                names.parquet(filesystem.new_folder(arrivals, "files"))
+            stream = watch_table(spark, f"{arrivals}/*", FILES_COUNTED.schema, 1 if files_per_batch else None)
+            start_into_store(stream, store, count).awaitTermination()
         if pause_seconds is None:
             return
         time.sleep(pause_seconds)

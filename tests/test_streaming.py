@@ -1,5 +1,6 @@
 """Streaming jobs that are stopped and started again."""
 
+import gzip
 import re
 from pathlib import Path
 
@@ -123,6 +124,31 @@ def test_watched_folder_picks_up_only_new_files(spark, tmp_path):
     assert_rows(Store(spark, f"{tmp_path}/store").read(counts.FOLDER_COUNTS), expected)
 
 
+def test_stream_tracks_lists_of_files_rather_than_every_file(spark, tmp_path):
+    folder = write_files(tmp_path / "in", {f"x/raw-{no}": b"a" for no in range(100)})
+    counts.watch_folder(spark, folder, store := Store(spark, f"{tmp_path}/store"), files_per_batch=50)
+    assert_rows(store.read(counts.FOLDER_COUNTS), [("x", "a", 100)])
+    tracked = [log.read_text().count('"path"') for log in tmp_path.glob("store/_checkpoint/sources/0/[0-9]*")]
+    assert tracked == [1, 1]
+
+
+def test_watched_folder_counts_each_file_once_after_a_failure_and_a_stop(spark, tmp_path):
+    folder = write_files(tmp_path / "in", {"x/1": b"a", "x/cut.gz": DAMAGED_FILES["cut.gz"]})
+    with pytest.raises(StreamingQueryException, match="cut.gz"):
+        counts.watch_folder(spark, folder, Store(spark, f"{tmp_path}/store"))
+    write_files(tmp_path / "in", {"x/cut.gz": gzip.compress(b"b"), "x/2": b"a"})
+    with pytest.raises(StreamingQueryException, match="stopped"):
+        counts.watch_folder(spark, folder, StoreThatStops(spark, f"{tmp_path}/store"))
+    counts.watch_folder(spark, folder, store := Store(spark, f"{tmp_path}/store"))
+    assert_rows(store.read(counts.FOLDER_COUNTS), [("x", "a", 2), ("x", "b", 1)])
+
+
+def test_store_that_does_not_list_its_counted_files_is_refused(spark, tmp_path):
+    (tmp_path / "store/_checkpoint").mkdir(parents=True)
+    with pytest.raises(ValueError, match="new store"):
+        counts.watch_folder(spark, write_files(tmp_path / "in", {"1": b"a"}), Store(spark, f"{tmp_path}/store"))
+
+
 @pytest.mark.parametrize("name", ["cut.gz", "no-trailer.bz2", "second-block-marker.bz2"])
 def test_damaged_archive_stops_the_stream_before_it_is_counted(spark, tmp_path, name):
     folder, store = write_files(tmp_path / "in", {name: DAMAGED_FILES[name]}), Store(spark, f"{tmp_path}/store")
