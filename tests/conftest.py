@@ -8,6 +8,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from lexitally.operators import shares
 from lexitally.session import get_session
 from tests.support import datasets
 
@@ -74,6 +75,15 @@ def as_if_large(configure) -> None:
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
 
 
+@pytest.fixture
+def n_shares(spark, awkward_dataset, monkeypatch) -> int:
+    """Make the awkward lines too many for one share per core or per shuffle partition. Gives their shares."""
+    wanted = 2 * max(spark.sparkContext.defaultParallelism, 8)
+    n_bytes = (Path(awkward_dataset) / "text_lines.parquet").stat().st_size
+    monkeypatch.setattr(shares, "_STORED_BYTES_PER_SHARE", n_bytes // wanted + 1)
+    return wanted
+
+
 @pytest.fixture
 def new_scratch_folders(spark) -> Callable[[], set[Path]]:
     """Gives the scratch folders that have appeared, and are still there, since the test began."""
