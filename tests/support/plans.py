@@ -49,3 +49,8 @@ def recorded_plans(spark: SparkSession) -> Iterator[list[str]]:
     for execution in map(history.execution, range(first, n_executions())):
         if execution.isDefined():
             plans.append(re.split("== Initial Plan ==|\n\n", execution.get().physicalPlanDescription())[0])
+
+
+def rows_shuffled(plans: list[str]) -> list[int]:
+    """The number of rows in each shuffle of some recorded plans, to three digits."""
+    return [int(float(rows)) for rows in re.findall(r"ShuffleQueryStage.*rowCount=([\d.E+]+)", "\n".join(plans))]

@@ -16,7 +16,7 @@ from lexitally.sources.tables import load_table
 from tests.support import plain
 from tests.support.comparison import assert_rows
 from tests.support.datasets import read_rows, table_of
-from tests.support.plans import executed_plan
+from tests.support.plans import executed_plan, recorded_plans, rows_shuffled
 
 LINES = "file_id bigint, line string"
 LABELS = "file_id bigint, genre string"
@@ -138,6 +138,27 @@ def test_rare_words_lead_their_topic_behind_any_number_of_commoner_ones(spark, t
     assert initials == dict(enumerate([{"c"}] * 4 + [{"z"}] * 3))
 
 
+def test_topics_are_learned_without_shuffling_a_row_per_file_and_word(spark, configure, tmp_path):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    texts = [" ".join(f"{letter}{no}" for no in range(100)) for letter in "ab"] * 150
+    with recorded_plans(spark) as plans:
+        lines = table_of(spark, LINES, list(enumerate(texts)))
+        _, mixes = topics.learn_topics(lines, f"{tmp_path}/out", n_topics=2)
+    assert mixes.where("share > 0.9").count() == 300
+    assert max(rows_shuffled(plans)) < 300 * 100 / 10
+
+
+def test_dividing_files_among_parts_changes_no_topic(themed_lines, monkeypatch, tmp_path):
+    def learn(folder: str) -> dict[tuple[int, str], float]:
+        described = topics.describe_mixes(*topics.learn_topics(themed_lines, f"{tmp_path}/{folder}", n_topics=4))
+        return {(row.file_id, row.leading_words): row.share for row in described.collect()}
+
+    whole = learn("whole")
+    monkeypatch.setattr(topics, "_SMALLEST_PART", 10_000)
+    monkeypatch.setattr(topics, "_LARGEST_WHOLE_FILE", 1000)
+    assert learn("divided") == pytest.approx(whole)
+
+
 def test_neighbours_of_a_word_share_its_theme(themed_lines, tmp_path):
     vectors = word_vectors.learn_word_vectors(themed_lines, f"{tmp_path}/out", dimensions=6)
     rows = [row for row in nearest_neighbours(vectors, k=5).collect() if row.word[0] in THEMES]
