@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from lexitally.operators.aggregates import count_by_key
 from lexitally.operators.graphs import page_rank
 from lexitally.operators.ordering import top_per_group
+from lexitally.operators.shares import in_small_shares
 from lexitally.operators.tokens import explode_word_pairs
 from lexitally.sources.word_tables import read_word_table, write_word_table
 
@@ -29,5 +30,6 @@ def read_suggestions(spark: SparkSession, model: str, word: str | None = None) -
 
 def word_graph_rank(lines: DataFrame) -> DataFrame:
     """``(word, score)``: PageRank, to within 0.1%, in the graph of how often each word follows another."""
-    edges = count_by_key(explode_word_pairs(lines), "word", "next_word").toDF("node", "target", "weight")
-    return page_rank(edges).withColumnRenamed("node", "word")
+    with in_small_shares(lines) as shares:
+        edges = count_by_key(explode_word_pairs(shares), "word", "next_word").toDF("node", "target", "weight")
+        return page_rank(edges).withColumnRenamed("node", "word")

@@ -9,12 +9,14 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lexitally.operators.packed_matrix import count_parts
 from lexitally.operators.skew import Salting, join_lookup
-from lexitally.session import shuffle_partitions
 from lexitally.sources.scratch import LatestTable, materialize, scratch_folder, scratch_scope
 
 _EDGES_PER_TASK = 100_000
-_STEPS_PER_CHECK = 6
+_MOST_MOVES_PER_TASK = 3_000_000
+# A check also corrects the jump, without which further steps gain little.
+_STEPS_PER_CHECK = 2
 
 
 class NotSettledError(RuntimeError):
@@ -67,11 +69,12 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3,
         if n_edges is None:
             return materialize(nodes.select("node", F.lit(0.0).alias("score")), result)
         hubs = _find_hubs(nodes, "id", max_degree)
-        tasks = min(shuffle_partitions(spark), math.ceil(n_edges / _EDGES_PER_TASK))
+        # In every step, each task sends a sum for each of its targets, so a few large tasks send least.
+        tasks = count_parts(spark, n_edges, _EDGES_PER_TASK, _MOST_MOVES_PER_TASK)
         moves = hubs.spread(_moves(edges, nodes, damping)).repartition(tasks, *hubs.join_columns).persist()
         try:
             first_guess = nodes.select("id", (1 - damping + damping * F.col("weight") / mean_weight).alias("score"))
-            scores = _settle(moves, first_guess, hubs, 1 - damping, tolerance, max_steps)
+            scores = _settle(moves, first_guess, hubs, tasks, 1 - damping, tolerance, max_steps)
         finally:
             moves.unpersist()
         return materialize(nodes.join(scores, "id").select("node", "score"), result)
@@ -128,7 +131,7 @@ def _moves(edges: DataFrame, nodes: DataFrame, damping: float) -> DataFrame:
 
 
 def _settle(
-    moves: DataFrame, scores: DataFrame, hubs: Salting, jump: float, tolerance: float, max_steps: int
+    moves: DataFrame, scores: DataFrame, hubs: Salting, tasks: int, jump: float, tolerance: float, max_steps: int
 ) -> DataFrame:
     """Step until the scores settle. The cached moves stay put; only scores and their sums are shuffled."""
     score, latest = F.col("score"), LatestTable()
@@ -139,7 +142,9 @@ def _settle(
             F.max("jump_chance").alias("jump_chance"),
         ]
         for _ in range(_STEPS_PER_CHECK):
-            flows = moves.join(hubs.replicate(scores.select("id", "score")).hint("shuffle_hash"), hubs.join_columns)
+            # Unless the scores are divided just as the moves are, Spark may shuffle the moves instead.
+            sent = hubs.replicate(scores.select("id", "score")).repartition(tasks, *hubs.join_columns)
+            flows = moves.join(sent.hint("shuffle_hash"), hubs.join_columns)
             scores = flows.groupBy(F.col("target_id").alias("id")).agg(*outcome)
         scores = latest.keep(scores)
         change, total, jumping = scores.agg(

@@ -10,6 +10,7 @@ from lexitally.operators import graphs
 from tests.support import plain
 from tests.support.comparison import assert_rows
 from tests.support.datasets import read_rows, table_of
+from tests.support.plans import recorded_plans
 
 EDGES = "node string, target string, weight bigint"
 
@@ -53,6 +54,16 @@ def test_ranks_are_right_when_a_hub_is_divided(spark, small_hubs):
     assert dict(scores.collect()) == pytest.approx(solve_page_rank(["hub", *leaves], weights, 0.3), rel=1e-3)
 
 
+def test_ranks_settle_in_few_steps_despite_dead_ends(spark):
+    draw, nodes = random.Random(4), [f"n{no}" for no in range(60)]
+    weights = {(node, target): draw.randint(1, 9) for node in nodes[:55] for target in nodes}
+    rows = [(*edge, weight) for edge, weight in weights.items()] + [(node, None, 1) for node in nodes]
+    with recorded_plans(spark) as plans:
+        scores = graphs.page_rank(table_of(spark, EDGES, rows), max_steps=6)
+    assert dict(scores.collect()) == pytest.approx(solve_page_rank(nodes, weights), rel=1e-3)
+    assert 0 < "".join(plans).count("ShuffledHashJoin") <= 6
+
+
 def test_scores_that_have_not_settled_are_never_returned(spark, new_scratch_folders):
     edges = table_of(spark, EDGES, [("a", "b", 1), ("b", "a", 1), ("c", "a", 9)])
     with pytest.raises(graphs.NotSettledError):
