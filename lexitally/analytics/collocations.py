@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from lexitally.functions.text import phrase_at
 from lexitally.operators.aggregates import count_by_key, count_words
 from lexitally.operators.graphs import connected_components
+from lexitally.operators.shares import in_small_shares
 from lexitally.operators.skew import join_lookup
 from lexitally.operators.tokens import explode_word_pairs, explode_word_positions
 from lexitally.sources.scratch import materialize
@@ -17,8 +18,10 @@ def ngram_counts(lines: DataFrame, sizes: Sequence[int] = (2, 3), min_count: int
     """``(ngram, n, cnt)`` for the sequences of ``n`` consecutive words that recur."""
     candidates = [F.struct(phrase_at("words", "pos", n).alias("ngram"), F.lit(n).alias("n")) for n in sizes]
     room = (F.size("words") - F.col("pos")).alias("room")
-    ngrams = explode_word_positions(lines).select(room, F.inline(F.array(*candidates)))
-    return count_by_key(ngrams.where(F.col("n") <= F.col("room")), "ngram", "n").where(F.col("cnt") >= min_count)
+    with in_small_shares(lines) as shares:
+        ngrams = explode_word_positions(shares).select(room, F.inline(F.array(*candidates)))
+        counts = count_by_key(ngrams.where(F.col("n") <= F.col("room")), "ngram", "n").where(F.col("cnt") >= min_count)
+        return counts if shares is lines else materialize(counts)
 
 
 def count_nearby_pairs(lines: DataFrame, max_distance: int) -> DataFrame:
