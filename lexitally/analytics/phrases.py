@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 
 from lexitally.functions.text import phrase_at, split_words
 from lexitally.operators.aggregates import count_by_key
+from lexitally.operators.shares import in_small_shares
+from lexitally.operators.sieve import Sieve
 from lexitally.operators.skew import join_lookup
 from lexitally.sources.scratch import materialize, scratch_folder, scratch_scope
 
-_LONGEST_IN_FIRST_PASS = 3
-
 
 def frequent_phrases(lines: DataFrame, min_support: int = 5, max_words: int = 12) -> DataFrame:
     """``(phrase, n_words, support)`` for the frequent phrases that are not part of a longer one.
@@ -25,16 +25,21 @@ def frequent_phrases(lines: DataFrame, min_support: int = 5, max_words: int = 12
     ``min_support`` rows hold it.
     """
     result = scratch_folder(lines.sparkSession, "phrases")
-    with scratch_scope(lines.sparkSession):
+    with scratch_scope(lines.sparkSession), in_small_shares(lines):
         candidates = _distinct_lines(lines)
-        known, longest, found = 1, min(_LONGEST_IN_FIRST_PASS, max_words), []
-        while True:
-            supports = _count_extensions(candidates, known, longest)
-            found.append(materialize(supports.where(F.col("support") >= min_support)))
-            if longest == max_words:
-                return materialize(_maximal(reduce(DataFrame.unionByName, found)), result)
-            known, longest = longest, min(2 * longest, max_words)
+        known = min(2, max_words)
+        found = [_frequent(_extensions(candidates, 1, known), min_support)]
+        if known < max_words:
+            # Most lines hold a frequent pair, so narrowing their starts would shuffle more than it saves.
+            pairs, triples = Sieve.of(found[0], "phrase"), _extensions(candidates, 1, 3, shortest=3)
+            for end in (2, -2):
+                triples = pairs.sift(triples, F.substring_index("phrase", " ", end))
+            known, found = 3, [*found, _frequent(triples, min_support)]
+        while known < max_words:
+            longest = min(2 * known, max_words)
             candidates = materialize(_narrow_starts(candidates, found[-1], known))
+            known, found = longest, [*found, _frequent(_extensions(candidates, known, longest), min_support)]
+        return materialize(_maximal(reduce(DataFrame.unionByName, found)), result)
 
 
 def _distinct_lines(lines: DataFrame) -> DataFrame:
@@ -44,8 +49,8 @@ def _distinct_lines(lines: DataFrame) -> DataFrame:
     return split.where(F.size("words") > 1).withColumn("starts", F.sequence(F.lit(0), F.size("words") - 1))
 
 
-def _count_extensions(candidates: DataFrame, known: int, longest: int) -> DataFrame:
-    """The support of phrases of ``known`` + 1 to ``longest`` words.
+def _extensions(candidates: DataFrame, known: int, longest: int, shortest: int | None = None) -> DataFrame:
+    """``(phrase, n_words, copies)`` for each line's phrases of ``shortest``, or ``known`` + 1, to ``longest`` words.
 
     ``starts`` lists, in order, where a line has a frequent phrase of ``known`` words. A
     phrase that is longer by ``extra`` words needs as many further starts right after its own.
@@ -57,12 +62,14 @@ def _count_extensions(candidates: DataFrame, known: int, longest: int) -> DataFr
         phrases = F.array_distinct(F.transform(starts, lambda start: phrase_at("words", start, n_words)))
         return F.struct(phrases.alias("phrases"), F.lit(n_words).alias("n_words"))
 
-    return (
-        candidates.select("copies", F.inline(F.array(*map(phrases_of, range(known + 1, longest + 1)))))
-        .select(F.explode("phrases").alias("phrase"), "n_words", "copies")
-        .groupBy("phrase", "n_words")
-        .agg(F.sum("copies").alias("support"))
-    )
+    lengths = range(shortest or known + 1, longest + 1)
+    by_length = candidates.select("copies", F.inline(F.array(*map(phrases_of, lengths))))
+    return by_length.select(F.explode("phrases").alias("phrase"), "n_words", "copies")
+
+
+def _frequent(phrases: DataFrame, min_support: int) -> DataFrame:
+    supports = phrases.groupBy("phrase", "n_words").agg(F.sum("copies").alias("support"))
+    return materialize(supports.where(F.col("support") >= min_support))
 
 
 def _narrow_starts(candidates: DataFrame, frequent: DataFrame, length: int) -> DataFrame:
@@ -70,19 +77,20 @@ def _narrow_starts(candidates: DataFrame, frequent: DataFrame, length: int) -> D
 
     Phrases are matched by hash. A collision only keeps a start that the next count turns down.
     """
-    wanted = (
+    wanted = materialize(
         frequent.where(F.col("n_words") == length)
         .groupBy(F.xxhash64("phrase").alias("phrase_hash"))
         .agg(F.sum("support").alias("support"))
     )
     places = candidates.select("line_id", "words", F.explode("starts").alias("start"))
     places = places.select("line_id", "start", F.xxhash64(phrase_at("words", "start", length)).alias("phrase_hash"))
-    kept = (
-        join_lookup(places, wanted, "phrase_hash", weight="support")
+    kept = materialize(
+        join_lookup(Sieve.of(wanted, "phrase_hash").sift(places, "phrase_hash"), wanted, "phrase_hash", "support")
         .groupBy("line_id")
         .agg(F.sort_array(F.collect_list("start")).alias("starts"))
+        .where(F.size("starts") > 1)
     )
-    return candidates.drop("starts").join(kept.where(F.size("starts") > 1), "line_id")
+    return Sieve.of(kept, "line_id").sift(candidates.drop("starts"), "line_id").join(kept, "line_id")
 
 
 def _maximal(frequent: DataFrame) -> DataFrame:

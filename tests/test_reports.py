@@ -8,9 +8,10 @@ import regex
 from lexitally.analytics import phrases, queries, spelling, vocabulary
 from lexitally.catalog import equivalent_sql
 from lexitally.jobs.queries import compare_stored_runs
-from lexitally.operators import similarity
+from lexitally.operators import sieve, similarity
 from tests.support.comparison import assert_matches_sql, assert_rows
 from tests.support.datasets import lines_of, read_rows, table_of
+from tests.support.plans import recorded_plans, rows_shuffled
 
 
 @pytest.mark.parametrize(
@@ -42,6 +43,21 @@ def test_phrase_counts_once_per_row_and_only_at_full_length(spark):
     assert_rows(phrases.frequent_phrases(lines, min_support=2, max_words=5), [("a b c d", 4, 2)])
 
 
+def test_words_outside_frequent_pairs_are_shuffled_once(spark, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    unique = [" ".join(f"w{line_no}x{no}" for no in range(100)) for line_no in range(50)]
+    with recorded_plans(spark) as plans:
+        found = phrases.frequent_phrases(lines_of(spark, *unique, *["a b c d"] * 5))
+    assert_rows(found, [("a b c d", 4, 5)])
+    assert 5000 < sum(rows_shuffled(plans)) < 6000
+
+
+def test_overfull_sieve_changes_no_phrase(spark, awkward_dataset, monkeypatch):
+    monkeypatch.setattr(sieve, "_MAX_ROWS", 1)
+    query = queries.frequent_phrases
+    assert_matches_sql(query(spark, awkward_dataset), equivalent_sql(query), awkward_dataset)
+
+
 def test_every_kind_of_edit_finds_the_commonest_known_word(spark):
     long_word = "ab" * 200
     lines = lines_of(spark, f"cat cut act a {long_word} " * 2, "cut", f"CAAT ct cot cta tac b c4t {long_word[1:]}")
