@@ -45,13 +45,14 @@ def word_cooccurrence(lines: DataFrame, max_distance: int = 3, min_count: int =
     # rare pairs are thus used once and never stored.
     nobody, if_frequent = F.lit(None), F.when(F.col("cnt") >= min_count, F.col("word_a"))
     entries = F.stack(F.lit(3), "word_a", nobody, "word_b", nobody, if_frequent, "word_b").alias("word_a", "word_b")
-    totals = materialize(
-        count_nearby_pairs(lines, max_distance)
-        .select(entries, "cnt")
-        .where(F.col("word_a").isNotNull())
-        .groupBy("word_a", "word_b")
-        .agg(F.sum("cnt").alias("cnt"))
-    )
+    with in_small_shares(lines) as shares:
+        totals = materialize(
+            count_nearby_pairs(shares, max_distance)
+            .select(entries, "cnt")
+            .where(F.col("word_a").isNotNull())
+            .groupBy("word_a", "word_b")
+            .agg(F.sum("cnt").alias("cnt"))
+        )
     words = totals.where(F.col("word_b").isNull()).select(F.col("word_a").alias("word"), F.col("cnt").alias("total"))
     frequent_pairs = totals.where(F.col("word_b").isNotNull())
     pairs = join_both_words(frequent_pairs, words.where(F.col("total") >= min_count), weight="total")
@@ -68,7 +69,9 @@ def collocation_groups(lines: DataFrame, min_count: int = 3, one_in: int = 20) -
     """
     # An occurrence has two neighbours at most, so rarer words cannot be linked.
     words = materialize(count_words(lines).where(2 * F.col("cnt") >= min_count))
-    pairs = join_both_words(count_nearby_pairs(lines, 1).where(F.col("cnt") >= min_count), words, weight="cnt")
+    with in_small_shares(lines) as shares:
+        frequent_pairs = materialize(count_nearby_pairs(shares, 1).where(F.col("cnt") >= min_count))
+    pairs = join_both_words(frequent_pairs, words, weight="cnt")
     links = pairs.where(one_in * F.col("cnt") >= F.greatest("cnt_a", "cnt_b")).select("word_a", "word_b")
     members = connected_components(links).toDF("word", "group_word")
     return join_lookup(members, count_by_key(members, "group_word", name="group_size"), "group_word", "group_size")

@@ -15,12 +15,13 @@ _SUGGESTIONS = "word string, choice int, next_word string, cnt bigint, probabili
 
 def train_next_word_model(lines: DataFrame, output: str, k: int = 3) -> None:
     """Store, in a new folder, the ``k`` commonest followers of each word and their probabilities."""
-    pairs = count_by_key(explode_word_pairs(lines).where(F.col("next_word").isNotNull()), "word", "next_word")
-    totals = pairs.groupBy("word").agg(F.sum("cnt").alias("followed"))
-    # Choosing before joining leaves at most k rows of any word, however many followers it has.
-    best = top_per_group(pairs, ["word"], [F.desc("cnt"), "next_word"], k, "choice").join(totals, "word")
-    suggestions = best.withColumn("probability", F.col("cnt") / F.col("followed")).drop("followed")
-    write_word_table(suggestions.repartitionByRange("word"), output, then_by=["choice"])
+    with in_small_shares(lines) as shares:
+        pairs = count_by_key(explode_word_pairs(shares).where(F.col("next_word").isNotNull()), "word", "next_word")
+        totals = pairs.groupBy("word").agg(F.sum("cnt").alias("followed"))
+        # Choosing before joining leaves at most k rows of any word, however many followers it has.
+        best = top_per_group(pairs, ["word"], [F.desc("cnt"), "next_word"], k, "choice").join(totals, "word")
+        suggestions = best.withColumn("probability", F.col("cnt") / F.col("followed")).drop("followed")
+        write_word_table(suggestions.repartitionByRange("word"), output, then_by=["choice"])
 
 
 def read_suggestions(spark: SparkSession, model: str, word: str | None = None) -> DataFrame:
