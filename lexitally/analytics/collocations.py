word_cooccurrence: shuffle rare pairs as one row per word

Symptom: word_cooccurrence shuffled 697 MB for a table of 74 MB (1.3 million lines).
Evidence: Most pairs do not repeat within a task, so summing first still sent 20.9 million rows (523 MB). The lines were shuffled too (80 MB), only to keep those sums small.
Fix: Only pairs among the thousand commonest words are summed first. Any other word is sent with its partners in one row and counted afterwards, so the lines stay in place. Small inputs keep their plan. collocation_groups shares this counting.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1071 -> 1014 s, shuffle 7.21 -> 3.08 GB, spill 0.00 -> 0.00 GB, read 0.91 -> 1.91 GB, longest task 11 -> 5 s, peak JVM execution memory of a task 302 -> 138 MB; at 6 GB of input CPU 4740 -> 3742 s, shuffle 42.82 -> 17.79 GB, spill 0.00 -> 0.00 GB, read 4.70 -> 10.97 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 570 -> 319 MB; with hot keys, at 1 GB of input CPU 949 -> 1045 s, shuffle 7.21 -> 3.08 GB, spill 0.00 -> 0.00 GB, read 0.90 -> 1.91 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 302 -> 138 MB.

@@ -5,14 +5,18 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lexitally.functions.numbers import DEFAULT_SEED
 from lexitally.functions.text import phrase_at
 from lexitally.operators.aggregates import count_by_key, count_words
 from lexitally.operators.graphs import connected_components
-from lexitally.operators.shares import in_small_shares
-from lexitally.operators.skew import join_lookup
-from lexitally.operators.tokens import explode_word_pairs, explode_word_positions
+from lexitally.operators.shares import deal_by_key, in_small_shares, worth_dealing
+from lexitally.operators.skew import CommonKeys, join_lookup
+from lexitally.operators.tokens import explode_word_pairs, explode_word_positions, explode_words
 from lexitally.sources.scratch import materialize
 
+# The part of the lines in which common keys are looked for. It decides where a key is counted, never its count.
+_PLANNING_FRACTION = 0.01
+
 
 def ngram_counts(lines: DataFrame, sizes: Sequence[int] = (2, 3), min_count: int = 2) -> DataFrame:
     """``(ngram, n, cnt)`` for the sequences of ``n`` consecutive words that recur."""
@@ -25,10 +29,34 @@ def ngram_counts(lines: DataFrame, sizes: Sequence[int] = (2, 3), min_count: int
 
 
 def count_nearby_pairs(lines: DataFrame, max_distance: int) -> DataFrame:
-    """``(word_a, word_b, cnt)`` for different words at most ``max_distance`` apart, in either order."""
+    """``(word_a, word_b, cnt)`` for different words at most ``max_distance`` apart, in either order.
+
+    Pairs of two common words are few and repeat, so they are counted before the shuffle. That would
+    save little on the other pairs of a large text, which are shuffled several to a row and counted afterwards.
+    """
+    ordered = F.least("word", "next_word").alias("word_a"), F.greatest("word", "next_word").alias("word_b")
     pairs = explode_word_pairs(lines, range(1, max_distance + 1)).where(F.col("word") != F.col("next_word"))
-    ordered = pairs.select(F.least("word", "next_word"), F.greatest("word", "next_word")).toDF("word_a", "word_b")
-    return count_by_key(ordered, "word_a", "word_b")
+    if not worth_dealing(lines):
+        return count_by_key(pairs.select(*ordered), "word_a", "word_b")
+    common = CommonKeys.find(explode_words(lines.sample(_PLANNING_FRACTION, DEFAULT_SEED)), "word")
+    common_pairs = pairs.where(common.holds("word") & common.holds("next_word")).select(*ordered)
+    other_counts = count_by_key(_deal_uncommon_pairs(lines, max_distance, common), "word", "next_word")
+    return count_by_key(common_pairs, "word_a", "word_b").unionByName(other_counts.select(*ordered, "cnt"))
+
+
+def _deal_uncommon_pairs(lines: DataFrame, max_distance: int, common: CommonKeys) -> DataFrame:
+    """``(word, next_word)``, dealt by ``word``, for each nearby pair of different words that are not both common.
+
+    ``word`` is the one that is not common or, if neither is, the first in byte order.
+    """
+    distances = [distance for distance in range(-max_distance, max_distance + 1) if distance]
+    nearby = {f"near_{no}": F.get("words", F.col("pos") + distance) for no, distance in enumerate(distances)}
+    partners = [F.when((F.col(name) > F.col("word")) | common.holds(name), F.col(name)) for name in nearby]
+    places = explode_word_positions(lines).where(~common.holds("word")).withColumns(nearby)
+    company = places.select(F.concat_ws(" ", "word", *partners).alias("company"))
+    dealt = deal_by_key(company, {"word": F.substring_index("company", " ", 1)}, made_from=lines)
+    pairs = dealt.select("word", F.explode(F.split("company", " ")).alias("next_word"))
+    return pairs.where(F.col("word") != F.col("next_word"))
 
 
 def join_both_words(pairs: DataFrame, words: DataFrame, weight: str) -> DataFrame:
@@ -45,9 +73,9 @@ def word_cooccurrence(lines: DataFrame, max_distance: int = 3, min_count: int =
     # rare pairs are thus used once and never stored.
     nobody, if_frequent = F.lit(None), F.when(F.col("cnt") >= min_count, F.col("word_a"))
     entries = F.stack(F.lit(3), "word_a", nobody, "word_b", nobody, if_frequent, "word_b").alias("word_a", "word_b")
-    with in_small_shares(lines) as shares:
+    with in_small_shares(lines):
         totals = materialize(
-            count_nearby_pairs(shares, max_distance)
+            count_nearby_pairs(lines, max_distance)
             .select(entries, "cnt")
             .where(F.col("word_a").isNotNull())
             .groupBy("word_a", "word_b")
@@ -69,8 +97,8 @@ def collocation_groups(lines: DataFrame, min_count: int = 3, one_in: int = 20) -
     """
     # An occurrence has two neighbours at most, so rarer words cannot be linked.
     words = materialize(count_words(lines).where(2 * F.col("cnt") >= min_count))
-    with in_small_shares(lines) as shares:
-        frequent_pairs = materialize(count_nearby_pairs(shares, 1).where(F.col("cnt") >= min_count))
+    with in_small_shares(lines):
+        frequent_pairs = materialize(count_nearby_pairs(lines, 1).where(F.col("cnt") >= min_count))
     pairs = join_both_words(frequent_pairs, words, weight="cnt")
     links = pairs.where(one_in * F.col("cnt") >= F.greatest("cnt_a", "cnt_b")).select("word_a", "word_b")
     members = connected_components(links).toDF("word", "group_word")

@@ -15,6 +15,27 @@ from lexitally.sources.scratch import materialize
 
 _SALT = "_salt"
 _RANGE_CHUNK = 4096
+_MAX_COMMON_KEYS = 1000
+
+
+@dataclass(frozen=True)
+class CommonKeys:
+    """The hashes of the thousand commonest keys of a table. Any other key has under a thousandth of its rows."""
+
+    hashes: tuple[int, ...]
+
+    @classmethod
+    def find(cls, rows: DataFrame, key: str) -> "CommonKeys":
+        """Find the commonest values of the column ``key``."""
+        counts = rows.groupBy(F.xxhash64(key).alias("key_hash")).count()
+        return cls(tuple(row.key_hash for row in counts.orderBy(F.desc("count"), "key_hash").take(_MAX_COMMON_KEYS)))
+
+    def holds(self, key: str) -> Column:
+        """True if the column ``key`` has one of these values."""
+        if not self.hashes:
+            return F.lit(False)
+        # Column.isin would make several calls to the JVM for each value.
+        return F.expr(f"xxhash64(`{key}`) IN ({', '.join(map(str, self.hashes))})")
 
 
 @dataclass(frozen=True)
