ngram_counts: shuffle one row per word position

Symptom: ngram_counts shuffled 486 MB for a table of 74 MB (1.3 million lines).
Evidence: Two- and three-word sequences were sent separately and seldom repeat within a task, which left 18.5 million rows (406 MB). The lines were shuffled too (80 MB), only to keep the first sums small.
Fix: Send only the longest sequence at each position, to the task for its first words, and cut the shorter ones from it there. The thousand commonest starts are divided among tasks and added up afterwards. Small inputs are still summed first.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 646 -> 697 s, shuffle 5.06 -> 2.93 GB, spill 0.00 -> 0.00 GB, read 0.69 -> 1.21 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 235 -> 202 MB; at 6 GB of input CPU 3496 -> 3241 s, shuffle 30.35 -> 17.48 GB, spill 0.00 -> 0.00 GB, read 4.23 -> 7.31 GB, longest task 10 -> 5 s, peak JVM execution memory of a task 436 -> 236 MB; with hot keys, at 1 GB of input CPU 616 -> 726 s, shuffle 5.06 -> 2.93 GB, spill 0.00 -> 0.00 GB, read 0.69 -> 1.21 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 235 -> 202 MB.

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lexitally.functions.numbers import DEFAULT_SEED
 from lexitally.functions.text import phrase_at
-from lexitally.operators.aggregates import count_by_key, count_words
+from lexitally.operators.aggregates import count_by_key, count_words, sum_counts_by_key
 from lexitally.operators.graphs import connected_components
 from lexitally.operators.shares import deal_by_key, in_small_shares, worth_dealing
 from lexitally.operators.skew import CommonKeys, join_lookup
@@ -20,12 +20,44 @@ _PLANNING_FRACTION = 0.01
 
 def ngram_counts(lines: DataFrame, sizes: Sequence[int] = (2, 3), min_count: int = 2) -> DataFrame:
     """``(ngram, n, cnt)`` for the sequences of ``n`` consecutive words that recur."""
-    candidates = [F.struct(phrase_at("words", "pos", n).alias("ngram"), F.lit(n).alias("n")) for n in sizes]
-    room = (F.size("words") - F.col("pos")).alias("room")
     with in_small_shares(lines) as shares:
-        ngrams = explode_word_positions(shares).select(room, F.inline(F.array(*candidates)))
-        counts = count_by_key(ngrams.where(F.col("n") <= F.col("room")), "ngram", "n").where(F.col("cnt") >= min_count)
-        return counts if shares is lines else materialize(counts)
+        if worth_dealing(lines):
+            counts = _count_ngrams_by_start(lines, sizes, min_count)
+        else:
+            counts = count_by_key(_leading_ngrams(_longest_phrases(lines, sizes), sizes), "ngram", "n")
+        recurring = counts.where(F.col("cnt") >= min_count)
+        return recurring if shares is lines else materialize(recurring)
+
+
+def _count_ngrams_by_start(lines: DataFrame, sizes: Sequence[int], min_count: int) -> DataFrame:
+    """``(ngram, n, cnt)`` for all sequences that occur ``min_count`` times, and for some rarer ones.
+
+    Sequences seldom repeat within a task, so counting them before the shuffle would save little. Only the
+    longest at each position is sent, to the task for its first words, where the shorter ones are cut from it.
+    """
+    start = F.substring_index("phrase", " ", min(sizes))
+    planning = _longest_phrases(lines.sample(_PLANNING_FRACTION, DEFAULT_SEED), sizes)
+    common = CommonKeys.find(planning.withColumn("start", start), "start")
+    # A common start would overload one task, so it is counted in slices that are added up afterwards.
+    slice_no = F.when(common.holds("start"), F.spark_partition_id()).alias("slice_no")
+    phrases = _longest_phrases(lines, sizes).withColumn("start", start).select(slice_no, "phrase")
+    dealt = deal_by_key(phrases, {"start": start, "slice_no": F.col("slice_no")}, made_from=lines, n_tables=3)
+    counts = count_by_key(_leading_ngrams(dealt, sizes), "start", "slice_no", "ngram", "n")
+    may_recur = counts.where((F.col("cnt") >= min_count) | F.col("slice_no").isNotNull())
+    return sum_counts_by_key(may_recur, "ngram", "n", count="cnt")
+
+
+def _longest_phrases(lines: DataFrame, sizes: Sequence[int]) -> DataFrame:
+    """The ``phrase`` of up to the largest size, at each position where the line has room for the smallest."""
+    places = explode_word_positions(lines).where(F.size("words") - F.col("pos") >= min(sizes))
+    return places.select(phrase_at("words", "pos", max(sizes)).alias("phrase"))
+
+
+def _leading_ngrams(phrases: DataFrame, sizes: Sequence[int]) -> DataFrame:
+    """Repeat each row for every ``ngram`` of ``n`` words with which its ``phrase`` begins."""
+    candidates = [F.struct(F.substring_index("phrase", " ", n).alias("ngram"), F.lit(n).alias("n")) for n in sizes]
+    sized = phrases.withColumn("room", F.size(F.split("phrase", " ")))
+    return sized.select("*", F.inline(F.array(*candidates))).where(F.col("n") <= F.col("room"))
 
 
 def count_nearby_pairs(lines: DataFrame, max_distance: int) -> DataFrame:
