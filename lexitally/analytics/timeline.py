vocabulary_by_feed_and_day: shuffle word counts once for all grains

Symptom: vocabulary_by_feed_and_day shuffled 490 MB for a table of 74 MB (1.3 million lines).
Evidence: The distinct count sent every word again for each of the four grains, which made 15.7 million rows (361 MB) on top of the word counts (129 MB).
Fix: Shuffle the counts once by word, sorted so that they compress. Mark each word's first row per feed, per day and overall, and count the marks.
Effect: at 1 GB of input CPU 610 -> 610 s, shuffle 3.28 -> 1.78 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 26 -> 25 s, peak JVM execution memory of a task 738 -> 738 MB; at 6 GB of input CPU 2283 -> 2179 s, shuffle 13.76 -> 8.48 GB, spill 0.10 -> 0.10 GB, read 3.68 -> 3.68 GB, longest task 59 -> 54 s, peak JVM execution memory of a task 885 -> 885 MB; with hot keys, at 1 GB of input CPU 651 -> 650 s, shuffle 3.28 -> 1.78 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 29 -> 28 s, peak JVM execution memory of a task 738 -> 738 MB.

@@ -1,6 +1,6 @@
 """Reports on how word use changes from one UTC day of ``written_at`` to the next."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lexitally.functions.instants import utc_day
@@ -18,10 +18,22 @@ def vocabulary_by_feed_and_day(lines: DataFrame) -> DataFrame:
     ``grain`` says which, and tells a null feed or day from a column that is not grouped by.
     """
     counts = count_words(lines.withColumn("written_day", utc_day("written_at")), "feed", "written_day")
-    groups = counts.cube("feed", "written_day").agg(
-        F.get(F.lit(_GRAINS), F.grouping_id().cast("int")).alias("grain"),
+    # A word counts for a group only in its first row there. A plain count can then stand in for a
+    # distinct count, which would shuffle every word once per grain.
+    firsts = {
+        "first_in_feed": _is_first_of_word(within=["feed"], order=["written_day"]),
+        "first_in_day": _is_first_of_word(within=["written_day"], order=["feed"]),
+        "first_of_all": _is_first_of_word(within=[], order=["feed", "written_day"]),
+    }
+    # One shuffle serves all three windows, and a word has at most one row per feed and day.
+    # Sorted rows compress better on their way.
+    marked = counts.sortWithinPartitions("feed", "word").repartition("word").withColumns(firsts)
+    grain_no = F.grouping_id().cast("int")
+    words_by_grain = [F.count("*"), F.count_if("first_in_feed"), F.count_if("first_in_day"), F.count_if("first_of_all")]
+    groups = marked.cube("feed", "written_day").agg(
+        F.get(F.lit(_GRAINS), grain_no).alias("grain"),
         F.sum("cnt").alias("n_tokens"),
-        F.count_distinct("word").alias("n_words"),
+        F.zeroifnull(F.get(F.array(*words_by_grain), grain_no)).alias("n_words"),
     )
     return groups.where(F.col("n_words") > 0).select("grain", "feed", "written_day", "n_tokens", "n_words")
 
@@ -67,5 +79,9 @@ def vocabulary_growth(lines: DataFrame) -> DataFrame:
     )
 
 
+def _is_first_of_word(within: list[str], order: list[str]) -> Column:
+    return F.row_number().over(Window.partitionBy("word", *within).orderBy(*order)) == 1
+
+
 def _dated(lines: DataFrame) -> DataFrame:
     return lines.where(F.col("written_at").isNotNull()).withColumn("written_day", utc_day("written_at"))

@@ -5,14 +5,16 @@ from collections import Counter
 import pytest
 import regex
 
-from lexitally.analytics import phrases, queries, spelling, vocabulary
+from lexitally.analytics import phrases, queries, spelling, timeline, vocabulary
 from lexitally.catalog import equivalent_sql
 from lexitally.jobs.queries import compare_stored_runs
 from lexitally.operators import sieve, similarity
 from tests.support.comparison import assert_matches_sql, assert_rows
-from tests.support.datasets import lines_of, read_rows, table_of
+from tests.support.datasets import at, lines_of, read_rows, table_of
 from tests.support.plans import recorded_plans, rows_shuffled
 
+DATED_LINES = "feed string, line string, written_at timestamp"
+
 
 @pytest.mark.parametrize(
     "query",
@@ -38,6 +40,35 @@ def test_feeds_are_compared_across_blocks(spark, awkward_dataset, monkeypatch):
     assert_matches_sql(query(spark, awkward_dataset), equivalent_sql(query), awkward_dataset)
 
 
+def test_words_are_not_shuffled_once_per_grain(spark):
+    rows = [(f"f{no % 2}", " ".join(f"w{no}x{pos}" for pos in range(100)), at(days=no % 3)) for no in range(50)]
+    with recorded_plans(spark) as plans:
+        report = timeline.vocabulary_by_feed_and_day(table_of(spark, DATED_LINES, rows)).collect()
+    assert ("all", None, None, 5000, 5000) in report
+    assert 2 * 5000 <= sum(rows_shuffled(plans)) < 2 * 5000 + 500
+
+
+def test_null_feed_and_day_have_vocabularies_of_their_own(spark, as_if_large):
+    day = at().date()
+    rows = [("f", "a B", at()), ("f", "a B", at()), ("f", "b c", None), (None, "a d", at()), (None, "a", None)]
+    rows += [("F", "a", at()), ("wordless", None, at(days=1)), ("wordless", "", None), ("f", "...", at(days=2))]
+    expected = [
+        ("feed_day", "f", day, 4, 2),
+        ("feed_day", "f", None, 2, 2),
+        ("feed_day", "F", day, 1, 1),
+        ("feed_day", None, day, 2, 2),
+        ("feed_day", None, None, 1, 1),
+        ("feed", "f", None, 6, 3),
+        ("feed", "F", None, 1, 1),
+        ("feed", None, None, 3, 2),
+        ("day", None, day, 7, 3),
+        ("day", None, None, 3, 3),
+        ("all", None, None, 10, 4),
+    ]
+    assert_rows(timeline.vocabulary_by_feed_and_day(table_of(spark, DATED_LINES, rows)), expected)
+    assert_rows(timeline.vocabulary_by_feed_and_day(table_of(spark, DATED_LINES, rows[-3:])), [])
+
+
 def test_phrase_counts_once_per_row_and_only_at_full_length(spark):
     lines = lines_of(spark, "a b c d, x", "y A B C D", "p q p q p q", "c d z", None)
     assert_rows(phrases.frequent_phrases(lines, min_support=2, max_words=5), [("a b c d", 4, 2)])
